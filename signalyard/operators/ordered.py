@@ -71,6 +71,14 @@ def previous_row(*names: str) -> Measure:
     )
 
 
+def with_range_slices(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add column ``name``, which cuts the rows in ``order`` into slices of about equal size.
+
+    The bounds come from a sample, so the outcome is checkpointed to keep them fixed.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def ordered_scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -84,8 +92,7 @@ def ordered_scan(
     range-partitioned and checkpointed, which balances any distribution for one more pass.
     """
     if slices is None:
-        ranged = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        sliced = with_range_slices(rows, [*keys, *order], "_slice")
     else:
         sliced = rows.withColumn("_slice", slices)
     # One struct serves as join and window key: null keys match, and both steps share a shuffle.

@@ -1,4 +1,4 @@
-"""Typed columns from JSON and CSV text, parsed once per row and without failing on bad rows."""
+"""Typed columns from JSON, CSV and XML text, parsed once per row and without failing on bad rows."""
 
 from __future__ import annotations
 
@@ -22,6 +22,8 @@ _STRICT_JSON = {
 }
 _QUOTED = r'"(?:[^"]++|"")*+'
 _UNCLOSED_QUOTE = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_XML_MISC = r"(?>\s+|(?s:<!--.*?-->|<\?.*?\?>))*+"
+_XML_PROLOG = rf"\A\uFEFF?(?:<\?xml\s[^>]*>)?(?:{_XML_MISC}<!DOCTYPE[^>\[]*>)?"
 
 
 @dataclass(frozen=True)
@@ -127,3 +129,18 @@ def with_csv_fields(rows: DataFrame, text: str, names: Sequence[str]) -> DataFra
     complete = F.isnull(f"_parsed.{CORRUPT}") & (line != "") & ~line.rlike(_UNCLOSED_QUOTE)
     fields = {name: F.col("_parsed")[name] for name in names}
     return parsed.withColumns({**fields, "is_complete": is_true(complete)}).drop("_parsed")
+
+
+def with_xml_root(rows: DataFrame, text: str, root: str, root_type: str) -> DataFrame:
+    """Add column ``root``: the parsed XML in column ``text``, null unless it is one well-formed such element.
+
+    Spark's parser neither checks the root's name nor reads past its end, so the document is parsed
+    inside a wrapper, where anything beside the root shows up.
+    """
+    body = F.regexp_replace(text, _XML_PROLOG, "")
+    wrapped = F.concat(F.lit("<document>"), body, F.lit("</document>"))
+    schema = f"`{root}` array<{root_type}>, {CORRUPT} string"
+    parsed = computed_once(rows, _parsed=F.from_xml(wrapped, schema, {"columnNameOfCorruptRecord": CORRUPT}))
+    alone = body.rlike(rf"\A{_XML_MISC}<{root}[\s/>]") & body.rlike(rf"(?:</{root}\s*>|<{root}[^<]*/>){_XML_MISC}\z")
+    complete = F.isnull(f"_parsed.{CORRUPT}") & (F.size(F.col("_parsed")[root]) == 1) & alone
+    return parsed.withColumn(root, F.when(complete, F.get(F.col("_parsed")[root], 0))).drop("_parsed")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from signalyard.operators.ordered import ordered_scan, position
 from signalyard.operators.parsing import CORRUPT, CSV_OPTIONS
 from signalyard.session import configure
+from signalyard.sources import folders
 from signalyard.sources.catalog import SCHEMAS, read_table
 from signalyard.workspace import materialize
 
@@ -41,6 +42,14 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_path", "line_no", "line_text")
 
 
+def append_new_lines(lines: DataFrame, folder: str) -> None:
+    """Append the texts in the only column of ``lines`` to a text log, except those it already has."""
+    spark, lines = lines.sparkSession, lines.toDF("value")
+    if folders.exists(spark, folder):
+        lines = lines.join(spark.read.text(folder), "value", "left_anti")
+    lines.write.mode("append").text(folder)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Path, name, size and time of each non-empty file below ``folder``; no content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -66,6 +75,11 @@ def read_csv_fields(spark: SparkSession, folder: str, names: Sequence[str]) -> D
     return read_csv(spark, folder, schema).select(*names, F.isnull(CORRUPT).alias("is_complete"))
 
 
+def export_schema(spark: SparkSession, schema: StructType, folder: str) -> None:
+    """Save a schema as one line of JSON, which ``StructType.fromJson`` can turn into a declared one."""
+    spark.range(1, numPartitions=1).select(F.lit(schema.json())).write.mode("overwrite").text(folder)
+
+
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """A bucket export: JSON lines with each document's ``doc_key``, text ``doc`` and ``updated_at``."""
     return configure(spark).read.json(folder, schema=SCHEMAS["bucket_docs"], mode="FAILFAST")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalyard.functions.columns import ColumnOrName
 from signalyard.operators.sizing import input_bytes
 from signalyard.sources import folders
 
@@ -74,14 +75,17 @@ def register(rows: DataFrame, name: str, path: str | None = None, split_by: Sequ
     return table
 
 
-def compacted(table: DataFrame, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """A stored table regrouped, without a shuffle, to be written as files of about ``file_bytes``."""
-    return table.coalesce(max(1, math.ceil(input_bytes(table) / file_bytes)))
+def compact(table: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """A stored table in files of about ``file_bytes``, rewritten to ``path`` if it has too many."""
+    needed = max(1, math.ceil(input_bytes(table) / file_bytes))
+    if len(table.inputFiles()) < 2 * needed:
+        return table
+    return overwrite(table.coalesce(needed), path)
 
 
-def highest(rows: DataFrame, name: str):
-    """The greatest value of one column, such as a last key or a high-water mark; None if empty."""
-    return rows.agg(F.max(name)).first()[0]
+def highest(rows: DataFrame, value: ColumnOrName) -> int | None:
+    """The greatest ``value``, such as a last key or a high-water mark; None without one."""
+    return rows.agg(F.max(value)).first()[0]
 
 
 class SnapshotTable:

@@ -23,9 +23,7 @@ def sorted_labels(labels: ColumnOrName = "label_set") -> Column:
 
 def label_text(labels: ColumnOrName = "label_set") -> Column:
     """The labels as ``name=value``, sorted by name and joined by commas."""
-    pairs = F.transform(
-        sorted_labels(labels), lambda entry: F.concat_ws("=", entry["key"], F.coalesce(entry["value"], F.lit("")))
-    )
+    pairs = F.transform(sorted_labels(labels), lambda pair: F.array_join(F.array(pair["key"], pair["value"]), "=", ""))
     return F.array_join(pairs, ",")
 
 

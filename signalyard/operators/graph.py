@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.operators.joins import skew_join
@@ -13,10 +13,9 @@ SMALL_TREE_NODES = 512
 
 
 def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same pass, count those that meet ``condition``."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
-    return stored, observation.get.get("rows", 0)
+    """Checkpoint ``rows`` and count those that meet ``condition``."""
+    stored = materialize(rows)
+    return stored, stored.where(condition).count()
 
 
 def _climb_in_row(nodes: DataFrame) -> DataFrame:

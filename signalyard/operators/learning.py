@@ -36,6 +36,8 @@ def with_probability(rows: DataFrame, name: str, classifier: ProbabilisticClassi
     if training.isEmpty():
         return rows.withColumn(name, F.lit(0.5))
     model = classifier.fit(training).setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
+    # The training summary holds the session, which cannot always be shipped to executors with the model.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return model.transform(rows).withColumn(name, F.coalesce(F.get(vector_to_array(F.col(name)), 1), F.lit(0.0)))
 
 

@@ -31,11 +31,11 @@ def _up_to(window: WindowSpec, end: int) -> WindowSpec:
 
 
 def running_sum(value: ColumnOrName) -> Measure:
-    """The sum of the non-null ``value`` over the group up to and including this row."""
+    """The sum of ``value`` over the group up to and including this row; nulls add nothing."""
     return Measure(
         lambda order: F.sum(value),
         lambda summary, slices: F.coalesce(F.sum(summary).over(_up_to(slices, -1)), F.lit(0)),
-        lambda inherited, rows: inherited + F.sum(value).over(_up_to(rows, 0)),
+        lambda inherited, rows: inherited + F.coalesce(F.sum(value).over(_up_to(rows, 0)), F.lit(0)),
     )
 
 

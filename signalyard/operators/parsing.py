@@ -81,7 +81,9 @@ def _with_object(rows: DataFrame, text: str, object_type: str) -> tuple[DataFram
     Spark's parser stops reading after the first value. Inside a list, whatever follows that value
     becomes a syntax error or a second element, so only complete texts pass.
     """
-    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit("]}"))
+    # The parser reports bad text by exception, which is slow, so what is plainly no object skips it.
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    wrapped = F.when(F.col(text).endswith("}") | trimmed.endswith("}"), F.concat(F.lit('{"values":['), text, F.lit("]}")))
     schema = f"values array<{object_type}>, {CORRUPT} string"
     parsed = computed_once(rows, _parsed=F.from_json(wrapped, schema, _STRICT_JSON))
     complete = F.isnull(f"_parsed.{CORRUPT}") & (F.size("_parsed.values") == 1)

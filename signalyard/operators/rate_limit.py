@@ -19,8 +19,8 @@ from signalyard.clock import DAY
 _DRAINED = -1
 
 
-def _replay(opening: Column, rate: int, burst: int, block_s: int) -> Column:
-    """Run a block's seconds from the ``opening`` level; ``level`` is as of the block's end."""
+def _replay(opening: Column, rate: int, burst: int) -> Column:
+    """Run a block's ``ticks`` from the ``opening`` level at its ``start`` through to its ``end``."""
 
     def state(level: Column, second: Column, rejected: Column, peak: Column, first: Column) -> Column:
         fields = {"level": level, "second": second, "rejected": rejected, "peak": peak, "first_rejected": first}
@@ -35,12 +35,11 @@ def _replay(opening: Column, rate: int, burst: int, block_s: int) -> Column:
         first = F.coalesce(now["first_rejected"], F.when(wanted > burst, tick["second"]))
         return state(level, tick["second"], now["rejected"] + wanted - level, F.greatest(now["peak"], level), first)
 
-    start = F.col("block") * block_s
     return F.aggregate(
         "ticks",
-        state(opening, start, F.lit(0), F.lit(0), F.lit(None)),
+        state(opening, F.col("start"), F.lit(0), F.lit(0), F.lit(None)),
         admit,
-        lambda end: end.withField("level", leaked(end, start + block_s)),
+        lambda last: last.withField("level", leaked(last, F.col("end"))),
     )
 
 
@@ -54,23 +53,24 @@ def audit_rate_limit(
     """
     if rate < 1 or rate != int(rate):
         raise ValueError("rate must be a whole number of requests per second")
+    in_order = Window.partitionBy(*keys).orderBy("end")
     blocks = (
         requests.groupBy(*keys, F.unix_seconds("ts").alias("second"))
         .count()
-        .groupBy(*keys, F.floor(F.col("second") / block_s).alias("block"))
+        .groupBy(*keys, ((F.floor(F.col("second") / block_s) + 1) * block_s).alias("end"))
         .agg(
             F.sum("count").alias("requests"),
             F.sort_array(F.collect_list(F.struct("second", "count"))).alias("ticks"),
         )
+        # A block starts where the key's previous one ended, so the bucket also drains in between.
+        .withColumn("start", F.coalesce(F.lag("end").over(in_order), F.col("end") - block_s))
     )
     drained = F.lit(_DRAINED).cast("bigint")
     effect = F.struct(
-        (F.col("requests") - rate * block_s).alias("shift"),
-        F.transform(
-            F.array(drained, F.lit(burst)), lambda level: _replay(level, rate, burst, block_s)["level"]
-        ).alias("limits"),
+        (F.col("requests") - rate * (F.col("end") - F.col("start"))).alias("shift"),
+        F.transform(F.array(drained, F.lit(burst)), lambda level: _replay(level, rate, burst)["level"]).alias("limits"),
     )
-    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opening = F.aggregate(
         "effects",
         drained,
@@ -78,7 +78,7 @@ def audit_rate_limit(
     )
     return (
         blocks.withColumn("effects", F.collect_list(effect).over(earlier))
-        .select(*keys, "requests", _replay(opening, rate, burst, block_s).alias("outcome"))
+        .select(*keys, "requests", _replay(opening, rate, burst).alias("outcome"))
         .groupBy(*keys)
         .agg(
             F.sum("requests").alias("requests"),

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 # Stored bytes that a single task gets through in seconds, however they are skewed.
 ONE_TASK_BYTES = 32 * 2**20
 
+# Stored bytes that a single task gets through sooner than a shuffle can be set up.
+TRIVIAL_BYTES = 2**20
+
 
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
@@ -37,4 +40,4 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
         return rows
-    return rows.repartition(cores) if input_bytes(rows) <= cores * ONE_TASK_BYTES else rows
+    return rows.repartition(cores) if TRIVIAL_BYTES < input_bytes(rows) <= cores * ONE_TASK_BYTES else rows

@@ -12,6 +12,7 @@ from signalyard.functions.columns import first_label, is_true
 from signalyard.functions.text import lower
 from signalyard.operators.parsing import untyped, with_json_fields
 from signalyard.operators.ranking import top_per_group
+from signalyard.operators.sizing import spread
 from signalyard.session import configure
 from signalyard.sources import lake
 from signalyard.sources.catalog import SCHEMAS
@@ -38,7 +39,7 @@ def refine_silver(spark: SparkSession, out_dir: str) -> DataFrame:
         "bad_value": has_value & ~is_true(F.col("value") >= 0),
     }
     checked = (
-        with_json_fields(bronze, "payload", {**EVENT_FIELDS, "raw_value": untyped("value")})
+        with_json_fields(spread(bronze), "payload", {**EVENT_FIELDS, "raw_value": untyped("value")})
         .withColumn("event_type", lower("event_type"))
         .withColumn("reason", first_label(reasons))
     )

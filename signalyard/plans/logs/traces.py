@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.graph import find_roots
 from signalyard.operators.parsing import json_objects
+from signalyard.operators.sizing import spread
 from signalyard.sources.catalog import read_table
 from signalyard.sources.logs import APP_FIELDS, APP_GROUPS, in_group, read_app_records
 
@@ -46,7 +47,7 @@ def trace_span_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     A span's first record names its parent. ``broken_chain`` marks spans whose way up ends at a missing
     parent or in a cycle.
     """
-    events = read_table(spark, data_dir, "log_events").where(in_group(APP_GROUPS))
+    events = spread(read_table(spark, data_dir, "log_events").where(in_group(APP_GROUPS)))
     fields = {name: APP_FIELDS[name] for name in ("trace_id", "span_id", "parent_span_id")}
     spans = (
         json_objects(events, "message", fields)

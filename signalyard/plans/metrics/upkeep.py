@@ -12,12 +12,14 @@ from signalyard.clock import DEFAULT_NOW, HOUR, MINUTE
 from signalyard.functions.columns import first_match
 from signalyard.functions.labels import label_text, sorted_labels
 from signalyard.functions.times import bin_start
+from signalyard.operators.joins import skew_join
 from signalyard.operators.relabel import ADDRESS, LabelRule, NameRule, relabel
 from signalyard.operators.series import SERIES, Grid, counter_windows
+from signalyard.operators.sizing import spread
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
 from signalyard.sources.metrics import read_series
-from signalyard.workspace import output_folder
+from signalyard.workspace import output_folder, spill
 
 # The bean names that brokers and their coordinators export, and what they become.
 BEAN_RULES = (
@@ -56,15 +58,21 @@ def metric_relabel(
 ) -> DataFrame:
     """Write all samples under clean names and labels to ``samples``; return what each series became."""
     out = output_folder(spark, "metric_relabel", out_dir)
-    samples = read_table(spark, data_dir, "metric_samples")
-    lake.overwrite(relabel(samples, name_rules, label_rules), f"{out}/samples")
+    identity = ["old_metric", "address", "old_entries"]
+    samples = spread(read_table(spark, data_dir, "metric_samples")).select(
+        F.col("metric").alias("old_metric"), "address", sorted_labels().alias("old_entries"), "ts", "reading"
+    )
     series = (
-        samples.groupBy("metric", "address", sorted_labels().alias("labels"))
+        samples.groupBy(*identity)
         .agg(F.count("*").alias("samples"))
-        .withColumn("label_set", F.map_from_entries("labels"))
-        .withColumns({"old_metric": F.col("metric"), "old_labels": label_text()})
+        .withColumns({"metric": F.col("old_metric"), "label_set": F.map_from_entries("old_entries")})
+        .withColumn("old_labels", label_text())
     )
-    return relabel(series, name_rules, label_rules).select(
+    # The rules run once per series, not once per sample.
+    renamed = spill(relabel(series, name_rules, label_rules))
+    clean = skew_join(samples, renamed, identity).select("metric", "address", "label_set", "ts", "reading")
+    lake.overwrite(clean, f"{out}/samples")
+    return renamed.select(
         F.col("old_metric").alias("metric"),
         "address",
         "old_labels",

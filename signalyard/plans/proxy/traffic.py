@@ -13,8 +13,7 @@ from signalyard.functions.patterns import matches_whole
 from signalyard.functions.text import text_after
 from signalyard.operators.rate_limit import audit_rate_limit
 from signalyard.sources import lake
-from signalyard.sources.access_logs import parse_access_lines, read_requests
-from signalyard.sources.files import shipped_lines
+from signalyard.sources.access_logs import read_access_lines
 from signalyard.workspace import output_folder
 
 # User agents that count as mobile.
@@ -38,7 +37,7 @@ def access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     A rerun replaces the days it covers. Unusable lines go to ``quarantine``.
     """
     out = output_folder(spark, "access_log_ingest", out_dir)
-    lines = parse_access_lines(shipped_lines(spark, data_dir, "access"))
+    lines = read_access_lines(spark, data_dir)
     unusable = lines.where(~F.col("is_request")).select("file_path", "line_no", "line_text")
     lake.append_new(unusable, f"{out}/quarantine", ["file_path", "line_no"])
 
@@ -72,7 +71,8 @@ def rate_limit_audit(
 ) -> DataFrame:
     """Find the clients that each proxy would turn away under a rate limit."""
     exempt = is_true(any_of(F.col("target").startswith(path) for path in exempt_paths))
-    return audit_rate_limit(read_requests(spark, data_dir).where(~exempt), ["host", "remote_addr"], rate, burst)
+    limited = read_access_lines(spark, data_dir).where(F.col("is_request") & ~exempt)
+    return audit_rate_limit(limited, ["host", "remote_addr"], rate, burst)
 
 
 def edge_traffic_screening(
@@ -86,7 +86,8 @@ def edge_traffic_screening(
     """Count requests, clients and firewall denials per day and region of the client's address."""
     denied = any_of(text_after("target", "?").rlike(rule) for rule in deny_rules)
     return (
-        read_requests(spark, data_dir)
+        read_access_lines(spark, data_dir)
+        .where("is_request")
         .groupBy(F.to_date("ts").alias("request_day"), "remote_addr")
         .agg(F.count("*").alias("requests"), F.count_if(denied).alias("denied"))
         .withColumn("region", narrowest_range("remote_addr", regions, default_region))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.numbers import parse_integer
 from signalyard.functions.text import non_empty
 from signalyard.operators.parsing import computed_once, int32, integer, number, string, with_json_fields
+from signalyard.operators.sizing import spread
 from signalyard.sources.files import shipped_lines
 
 # The members of a JSON access line.
@@ -28,8 +29,14 @@ COMBINED_GROUPS = ("remote_addr", "time_local", "request", "status", "bytes_sent
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
+def _combined_groups() -> Column:
+    """All groups from one match, by rewriting the line to them with line feeds (which no line holds) between."""
+    template = "".join(f"\n${number}" for number in range(1, len(COMBINED_GROUPS) + 1))
+    return F.when(~F.col("is_json"), F.split(F.regexp_replace("line_text", COMBINED_LINE, template), "\n"))
+
+
 def _combined(name: str) -> Column:
-    return non_empty(F.regexp_extract("line_text", COMBINED_LINE, COMBINED_GROUPS.index(name) + 1))
+    return F.get("groups", COMBINED_GROUPS.index(name) + 1)
 
 
 def _either_form(name: str, combined: Column | None = None) -> Column:
@@ -45,7 +52,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of either form, and ``is_request``: false for a line that is unusable."""
     json_fields = {f"json_{name}": field for name, field in JSON_FIELDS.items()}
     essentials = computed_once(
-        with_json_fields(lines, "line_text", json_fields),
+        with_json_fields(lines, "line_text", json_fields).withColumn("groups", _combined_groups()),
         remote_addr=_either_form("remote_addr"),
         ts=F.try_to_timestamp(_either_form("time_local"), F.lit(TIME_FORMAT)),
         status=_either_form("status", parse_integer(_combined("status"), "int")),
@@ -60,9 +67,9 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
             "upstream_addr": _given(F.col("json_upstream_addr")),
             "user_agent": _given(_either_form("user_agent")),
         }
-    ).drop("is_json", *json_fields)
+    ).drop("is_json", "groups", *json_fields)
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable lines of the shipped access logs."""
-    return parse_access_lines(shipped_lines(spark, data_dir, "access")).where("is_request")
+def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines of the shipped access logs, parsed."""
+    return parse_access_lines(spread(shipped_lines(spark, data_dir, "access")))

@@ -76,8 +76,11 @@ def register(rows: DataFrame, name: str, path: str | None = None, split_by: Sequ
 
 
 def compact(table: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """A stored table in files of about ``file_bytes``, rewritten to ``path`` if it has too many."""
-    needed = max(1, math.ceil(input_bytes(table) / file_bytes))
+    """A stored table in files of about ``file_bytes``, rewritten to ``path`` if it has far too many.
+
+    A file per core is never too many: with fewer, the table's readers would leave cores idle.
+    """
+    needed = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(input_bytes(table) / file_bytes))
     if len(table.inputFiles()) < 2 * needed:
         return table
     return overwrite(table.coalesce(needed), path)

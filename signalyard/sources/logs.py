@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators.parsing import Field, int32, json_objects, number, string
+from signalyard.operators.sizing import spread
 from signalyard.sources.catalog import read_table
 
 APP_GROUPS = "/app/"
@@ -58,7 +59,7 @@ def json_events(
 
     Redeliveries are removed after parsing, so the shuffle carries a few values and not the message.
     """
-    parsed = json_objects(events.where(in_group(group)), "message", fields)
+    parsed = json_objects(spread(events.where(in_group(group))), "message", fields)
     return parsed.select("event_id", *keep, *fields).distinct()
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from signalyard.operators.series import select_series
+from signalyard.operators.sizing import spread
 from signalyard.sources.catalog import read_table
 
 
 def read_series(spark: SparkSession, data_dir: str, matcher: Column, *labels: str) -> DataFrame:
     """The clean samples of the matching series, with the named labels as columns."""
-    return select_series(read_table(spark, data_dir, "metric_samples"), matcher, labels)
+    return select_series(spread(read_table(spark, data_dir, "metric_samples")), matcher, labels)

@@ -65,7 +65,11 @@ def parse_size(text: ColumnOrName) -> Column:
 
 def zero_padded(integer: ColumnOrName, width: int) -> Column:
     """``integer`` as text of at least ``width`` characters; longer numbers are never cut."""
-    return F.when(F.isnotnull(integer), F.format_string(f"%0{width}d", integer))
+    integer = column(integer)
+    digits = integer.cast("string")
+    # The formatter is slow, so it gets only the numbers whose sign must come before the zeros.
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
+    return F.when(integer < 0, F.format_string(f"%0{width}d", integer)).otherwise(padded)
 
 
 def hash_fraction(seed: int, *identity: ColumnOrName) -> Column:

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalyard.functions.columns import ColumnOrName, column
+from signalyard.functions.columns import ColumnOrName, any_of, column
 from signalyard.functions.text import matches_of
 
+
+class Entity(NamedTuple):
+    """A regular expression, and a ``clue`` that every match contains and that is far cheaper to look for."""
+
+    pattern: str
+    clue: str = ""
+
+
 # Kinds of personal data, in the order they are looked for: an address in a link is part of the link.
 ENTITY_PATTERNS = {
-    "URL": r"https?://[^\s]+",
-    "EMAIL": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
-    "DATETIME": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d",
-    "PHONE": r"\d{3}-\d{3}-\d{4}",
+    "URL": Entity(r"https?://[^\s]+", "://"),
+    "EMAIL": Entity(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "@"),
+    "DATETIME": Entity(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", "-"),
+    "PHONE": Entity(r"\d{3}-\d{3}-\d{4}", "-"),
 }
 
 
@@ -56,22 +65,27 @@ def spaced_fields(text: ColumnOrName) -> Column:
     return matches_of(text, r'"[^"]*"|\[[^\]]*\]|[^ ]+')
 
 
-def redact(text: ColumnOrName, patterns: Mapping[str, str] = ENTITY_PATTERNS) -> Column:
+def _has_clue(text: Column, kinds: Mapping[str, Entity]) -> Column:
+    return any_of(text.contains(entity.clue) for entity in kinds.values())
+
+
+def redact(text: ColumnOrName, kinds: Mapping[str, Entity] = ENTITY_PATTERNS) -> Column:
     """``text`` with each match replaced by ``[KIND]``; a pattern sees the outcome of the one before."""
-    redacted = column(text)
-    for kind, pattern in patterns.items():
-        redacted = F.regexp_replace(redacted, pattern, f"[{kind}]")
-    return redacted
+    redacted = text = column(text)
+    for kind, entity in kinds.items():
+        redacted = F.regexp_replace(redacted, entity.pattern, f"[{kind}]")
+    return F.when(_has_clue(text, kinds), redacted).otherwise(text)
 
 
-def entities(text: ColumnOrName, patterns: Mapping[str, str] = ENTITY_PATTERNS) -> Column:
+def entities(text: ColumnOrName, kinds: Mapping[str, Entity] = ENTITY_PATTERNS) -> Column:
     """What :func:`redact` removes, as ``KIND:text`` in pattern order and then from left to right."""
 
     def tagged(kind: str, found: Column) -> Column:
         return F.transform(found, lambda match: F.concat(F.lit(f"{kind}:"), match))
 
-    lists, remaining = [], column(text)
-    for kind, pattern in patterns.items():
-        lists.append(tagged(kind, matches_of(remaining, pattern)))
-        remaining = redact(remaining, {kind: pattern})
-    return F.concat(*lists)
+    lists = []
+    remaining = text = column(text)
+    for kind, entity in kinds.items():
+        lists.append(tagged(kind, matches_of(remaining, entity.pattern)))
+        remaining = F.regexp_replace(remaining, entity.pattern, f"[{kind}]")
+    return F.when(_has_clue(text, kinds), F.concat(*lists)).otherwise(F.array())

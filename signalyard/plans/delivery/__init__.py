@@ -1,7 +1,12 @@
 """Jobs around software delivery: build controllers, their logs, load tests and source repositories."""
 
 from signalyard.plans.delivery.build_logs import ci_log_shipping, load_test_gate, log_file_grep
-from signalyard.plans.delivery.controllers import ci_health_metrics, plugin_audit, slow_build_watch
+from signalyard.plans.delivery.controllers import (
+    ci_health_metrics,
+    executor_saturation_alert,
+    plugin_audit,
+    slow_build_watch,
+)
 from signalyard.plans.delivery.dependencies import build_file_dependencies, transitive_dependencies
 from signalyard.plans.delivery.secrets import secret_scan
 
@@ -9,6 +14,7 @@ __all__ = [
     "build_file_dependencies",
     "ci_health_metrics",
     "ci_log_shipping",
+    "executor_saturation_alert",
     "load_test_gate",
     "log_file_grep",
     "plugin_audit",

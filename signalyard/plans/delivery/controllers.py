@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.clock import MINUTE
 from signalyard.functions.columns import every_match, first_label, is_true
 from signalyard.functions.numbers import array_total
 from signalyard.functions.text import matches_of, text_after
+from signalyard.operators.alerting import alert_states
 from signalyard.operators.joins import skew_join
+from signalyard.operators.series import Grid, latest_readings
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
 from signalyard.sources.files import append_new_lines, shipped_lines
@@ -46,6 +49,29 @@ def ci_health_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
     return health
 
 
+def executor_saturation_alert(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    above_pct: float = 85,
+    for_s: int = 10 * MINUTE,
+    grid: Grid = Grid(step_s=30),
+) -> DataFrame:
+    """Alert when nearly all of a controller's executors stay busy; the states go to ``alert_states``."""
+    out = output_folder(spark, "executor_saturation_alert", out_dir)
+    figures = _health_figures()
+    utilisation = (
+        read_table(spark, data_dir, "ci_polls")
+        .groupBy("controller", F.col("polled_at").alias("ts"))
+        .agg(F.max(F.try_divide(100 * figures["busy_executors"], figures["total_executors"])).alias("reading"))
+        .where(F.isnotnull("reading"))
+    )
+    saturated = latest_readings(utilisation, grid).where(F.col("reading") > above_pct)
+    states = alert_states(saturated.withColumnRenamed("reading", "busy_pct"), ["controller"], grid, for_s)
+    return lake.overwrite(states, f"{out}/alert_states")
+
+
 def slow_build_watch(
     spark: SparkSession,
     data_dir: str,

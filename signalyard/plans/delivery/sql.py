@@ -46,6 +46,19 @@ SELECT poll_id, controller, polled_at, len(queue_items)::INT AS queue_length,
        len([j FOR j IN jobs IF j.outcome = 'FAILURE'])::INT AS failed_jobs
 FROM ci_polls"""
 
+EXECUTOR_SATURATION_ALERT = f"""
+WITH steps AS (
+    SELECT controller, step, last(pct ORDER BY polled_at, pct) AS busy_pct
+    FROM (SELECT *, 100 * busy_executors / total_executors AS pct,
+                 unnest(range(ceil(epoch(polled_at) / 30)::BIGINT * 30, ceil(epoch(polled_at))::BIGINT + 300, 30)) AS step
+          FROM ({CI_HEALTH_METRICS}) WHERE total_executors <> 0)
+    GROUP BY ALL),
+runs AS (SELECT *, step - 30 * row_number() OVER (PARTITION BY controller ORDER BY step) AS run
+         FROM steps WHERE busy_pct > 85)
+SELECT controller, to_timestamp(step) AS step_ts, busy_pct, to_timestamp(min(step) OVER w) AS active_since,
+       CASE WHEN step >= min(step) OVER w + 600 THEN 'firing' ELSE 'pending' END AS state
+FROM runs WINDOW w AS (PARTITION BY controller, run)"""
+
 SLOW_BUILD_WATCH = """
 WITH builds AS (SELECT *, unnest(jobs) AS job, unnest(range(1, len(jobs) + 1))::INT AS job_pos FROM ci_polls)
 SELECT poll_id, job_pos, finding, controller, polled_at, job.job_name, job.duration_ms, job.estimated_ms

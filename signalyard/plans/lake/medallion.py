@@ -16,8 +16,8 @@ from signalyard.operators.sizing import spread
 from signalyard.session import configure
 from signalyard.sources import lake
 from signalyard.sources.catalog import SCHEMAS
-from signalyard.sources.topics import EVENT_FIELDS, USER_EVENTS, read_topic
-from signalyard.workspace import output_folder
+from signalyard.sources.topics import EVENT_FIELDS, POSITION, USER_EVENTS, read_topic
+from signalyard.workspace import cached, output_folder
 
 EVENT_TYPES = ("view", "click", "purchase")
 
@@ -38,15 +38,17 @@ def refine_silver(spark: SparkSession, out_dir: str) -> DataFrame:
         "bad_event_type": ~is_true(F.col("event_type").isin(*EVENT_TYPES)),
         "bad_value": has_value & ~is_true(F.col("value") >= 0),
     }
+    is_valid, arrival = F.isnull("reason"), ["ts", *POSITION]
     checked = (
         with_json_fields(spread(bronze), "payload", {**EVENT_FIELDS, "raw_value": untyped("value")})
         .withColumn("event_type", lower("event_type"))
         .withColumn("reason", first_label(reasons))
+        .select(*arrival, "reason", F.when(~is_valid, F.col("payload")).alias("payload"), *EVENT_FIELDS)
     )
-    is_valid = F.isnull("reason")
-    lake.overwrite(checked.where(~is_valid).select(*bronze.columns, "reason").distinct(), f"{out_dir}/quarantine")
-    firsts = top_per_group(checked.where(is_valid), ["event_id"], ["ts", "partition_id", "record_offset"], 1)
-    return lake.overwrite(firsts.select(*EVENT_FIELDS), f"{out_dir}/silver")
+    with cached(checked):
+        lake.overwrite(checked.where(~is_valid).drop(*EVENT_FIELDS).distinct(), f"{out_dir}/quarantine")
+        firsts = top_per_group(checked.where(is_valid), ["event_id"], arrival, 1)
+        return lake.overwrite(firsts.select(*EVENT_FIELDS), f"{out_dir}/silver")
 
 
 def publish_gold(spark: SparkSession, out_dir: str) -> DataFrame:

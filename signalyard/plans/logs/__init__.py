@@ -4,6 +4,7 @@ from signalyard.plans.logs.embedded import embedded_metric_extraction
 from signalyard.plans.logs.errors import (
     error_timechart,
     http_errors_by_pod,
+    recent_errors,
     service_degraded_from_logs,
     service_level_mix,
 )
@@ -15,7 +16,7 @@ from signalyard.plans.logs.latency import (
     slowest_transactions,
 )
 from signalyard.plans.logs.messages import glob_parsed_actions, log_message_counts, log_pii_redaction
-from signalyard.plans.logs.serverless import function_power_tuning, function_runtime_report
+from signalyard.plans.logs.serverless import function_concurrency_sizing, function_power_tuning, function_runtime_report
 from signalyard.plans.logs.traces import trace_span_tree, trace_timelines
 from signalyard.plans.logs.usage import approx_distinct_users, latest_observation_tile, query_history_insights
 
@@ -24,6 +25,7 @@ __all__ = [
     "approx_latency_quantiles",
     "embedded_metric_extraction",
     "error_timechart",
+    "function_concurrency_sizing",
     "function_power_tuning",
     "function_runtime_report",
     "glob_parsed_actions",
@@ -35,6 +37,7 @@ __all__ = [
     "log_message_counts",
     "log_pii_redaction",
     "query_history_insights",
+    "recent_errors",
     "service_degraded_from_logs",
     "service_level_mix",
     "slowest_transactions",

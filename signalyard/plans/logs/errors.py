@@ -50,6 +50,18 @@ def error_timechart(
     )
 
 
+def recent_errors(spark: SparkSession, data_dir: str, *, count: int = 50, like: str = "%") -> DataFrame:
+    """List the latest application errors with their context; ``like`` narrows the message, in any case."""
+    context = ["ts", "log_stream", "service", "error_type", "trace_id"]
+    return (
+        read_app_records(spark, data_dir, *context, "level", "body")
+        .where((F.col("level") == "ERROR") & F.coalesce("body", F.lit("")).ilike(like))
+        .select("event_id", *context, "body")
+        .orderBy(F.desc("ts"), F.desc("event_id"))
+        .limit(count)
+    )
+
+
 def http_errors_by_pod(
     spark: SparkSession,
     data_dir: str,

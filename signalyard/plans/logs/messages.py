@@ -55,7 +55,7 @@ def log_pii_redaction(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    kinds: Mapping[str, str] = patterns.ENTITY_PATTERNS,
+    kinds: Mapping[str, patterns.Entity] = patterns.ENTITY_PATTERNS,
 ) -> DataFrame:
     """Redact links, mail addresses, date-times and phone numbers in application messages.
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalyard.clock import MINUTE
+from signalyard.functions.times import bin_start
 from signalyard.operators import percentiles
+from signalyard.operators.ordered import ordered_scan, running_sum
 from signalyard.operators.parsing import int32, integer, number, string
 from signalyard.sources.catalog import read_table
 from signalyard.sources.logs import FUNCTION_GROUPS, json_events, name_within
@@ -21,7 +24,7 @@ FUNCTION_FIELDS = {
 
 def _function_events(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     fields = {name: FUNCTION_FIELDS[name] for name in names}
-    events = json_events(read_table(spark, data_dir, "log_events"), FUNCTION_GROUPS, fields, ["log_group"])
+    events = json_events(read_table(spark, data_dir, "log_events"), FUNCTION_GROUPS, fields, ["log_group", "ts"])
     return events.withColumn("function_name", name_within(FUNCTION_GROUPS))
 
 
@@ -71,3 +74,32 @@ def function_power_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
             for mark, figure in (("is_cheapest", "avg_gb_seconds"), ("is_fastest", "avg_ms"))
         }
     )
+
+
+def function_concurrency_sizing(
+    spark: SparkSession, data_dir: str, *, runs_per_subnet: int = 250, headroom_pct: int = 20
+) -> DataFrame:
+    """Find each function's peak of simultaneous runs, and how many subnets that peak needs.
+
+    A run is reported when it ends. Its start and end become steps of plus and minus one, whose running
+    sum is the concurrency; a run that starts as another ends does not overlap it.
+    """
+    end = F.unix_micros("ts")
+    start = F.try_subtract(end, F.round(F.col("duration_ms") * 1000).try_cast("bigint"))
+    steps = (
+        _function_events(spark, data_dir, "type", "duration_ms")
+        .where((F.col("type") == "REPORT") & (start < end))
+        .select("function_name", F.explode(F.create_map(start, F.lit(1), end, F.lit(-1))).alias("at", "step"))
+        .groupBy("function_name", F.timestamp_micros("at").alias("at"))
+        .agg(F.sum("step").alias("step"))
+    )
+    peak = F.max("running")
+    return (
+        ordered_scan(steps, ["function_name"], ["at"], bin_start("at", MINUTE), running=running_sum("step"))
+        .groupBy("function_name")
+        .agg(
+            peak.alias("peak_concurrency"),
+            F.min_by("at", F.struct(-F.col("running"), "at")).alias("first_peak_at"),
+            F.ceil(peak * (100 + headroom_pct) / (100 * runs_per_subnet)).alias("subnets_needed"),
+        )
+    )

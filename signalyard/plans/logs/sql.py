@@ -15,7 +15,7 @@ _APP = f"""app AS (
     FROM {log_objects("/app/%")})"""
 
 _FUNCTIONS = f"""runs AS (
-    SELECT substr(log_group, 11) AS function_name, {string("j", "type")} AS type, {number("j", "duration")} AS ms,
+    SELECT ts, substr(log_group, 11) AS function_name, {string("j", "type")} AS type, {number("j", "duration")} AS ms,
            {number("j", "initDuration")} AS init, {integer("j", "memorySize")} AS memory_mb,
            {integer("j", "maxMemoryUsed")} AS used
     FROM {log_objects("/function/%")})"""
@@ -60,6 +60,11 @@ top AS (SELECT bin_start, error_type FROM errors WHERE error_type IS NOT NULL GR
 SELECT bin_start, coalesce(n, 0) AS errors, coalesce(n, 0) > 100 AS is_spike, error_type AS top_error_type
 FROM grid LEFT JOIN counts USING (bin_start) LEFT JOIN top USING (bin_start)"""
 
+RECENT_ERRORS = f"""
+WITH {_APP}
+SELECT event_id, ts, log_stream, service, error_type, trace_id, body
+FROM app WHERE level = 'ERROR' ORDER BY ts DESC, event_id DESC LIMIT 50"""
+
 HTTP_ERRORS_BY_POD = f"""
 WITH {_APP}
 SELECT bin_start, pod_name, status_code::INT AS status_code, count(*) AS error_count, avg(ms) AS avg_ms,
@@ -176,6 +181,18 @@ SELECT *, row_number() OVER (PARTITION BY function_name ORDER BY avg_gb_seconds,
        row_number() OVER (PARTITION BY function_name ORDER BY avg_ms, memory_mb) = 1 AS is_fastest
 FROM settings"""
 
+FUNCTION_CONCURRENCY_SIZING = f"""
+WITH {_FUNCTIONS},
+spans AS (SELECT function_name, ts - to_microseconds(round(ms * 1000)::BIGINT) AS started, ts AS ended
+          FROM runs WHERE type = 'REPORT' AND started < ended),
+moments AS (
+    SELECT function_name, moment, count(*) AS running
+    FROM (SELECT DISTINCT function_name, started AS moment FROM spans) JOIN spans USING (function_name)
+    WHERE started <= moment AND moment < ended GROUP BY ALL)
+SELECT function_name, max(running) AS peak_concurrency, first(moment ORDER BY running DESC, moment) AS first_peak_at,
+       (peak_concurrency * 12 + 2499) // 2500 AS subnets_needed
+FROM moments GROUP BY function_name"""
+
 QUERY_HISTORY_INSIGHTS = f"""
 WITH runs AS (
     SELECT event_id, ts, {string("j", "queryHash")} AS query_hash, {string("j", "query")} AS query,

@@ -2,10 +2,12 @@
 
 from signalyard.plans.metrics.alarms import composite_alarm_changes, threshold_alarm_states
 from signalyard.plans.metrics.clusters import (
+    autoscaler_dashboard_panels,
     cluster_utilisation_advice,
     high_cpu_alert,
     node_dashboard_panels,
     pod_health_alerts,
+    pod_restart_ranking,
     provisioning_stall_alert,
 )
 from signalyard.plans.metrics.services import (
@@ -17,6 +19,7 @@ from signalyard.plans.metrics.services import (
 from signalyard.plans.metrics.upkeep import counter_rates, metric_relabel, metric_retention_rollup
 
 __all__ = [
+    "autoscaler_dashboard_panels",
     "canary_gate",
     "cluster_utilisation_advice",
     "composite_alarm_changes",
@@ -28,6 +31,7 @@ __all__ = [
     "metric_retention_rollup",
     "node_dashboard_panels",
     "pod_health_alerts",
+    "pod_restart_ranking",
     "provisioning_stall_alert",
     "request_duration_recording",
     "threshold_alarm_states",

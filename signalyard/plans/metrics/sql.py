@@ -116,6 +116,22 @@ network AS (
     FROM {windows("metric = 'node_network_receive_bytes_total'")} WHERE rate IS NOT NULL GROUP BY ALL)
 SELECT * FROM cpu FULL JOIN in_use USING (address, step_ts) FULL JOIN network USING (address, step_ts)"""
 
+AUTOSCALER_DASHBOARD_PANELS = f"""
+WITH waiting AS (
+    SELECT labels['cluster'] AS cluster, step_ts, sum(latest) AS pending_pods
+    FROM {windows("metric = 'kube_pod_status_phase' AND label_set['phase'] = 'Pending'", step_s=60)} GROUP BY ALL),
+created AS (
+    SELECT labels['cluster'] AS cluster, step_ts, sum(increase) AS nodes_created_last_hour
+    FROM {windows("metric = 'autoscaler_nodes_created_total'", 3600, 60)} WHERE increase IS NOT NULL GROUP BY ALL)
+SELECT * FROM waiting FULL JOIN created USING (cluster, step_ts) WHERE cluster IS NOT NULL"""
+
+POD_RESTART_RANKING = """
+SELECT *, row_number() OVER (PARTITION BY namespace ORDER BY restarts DESC, pod)::INT AS place
+FROM (SELECT coalesce(label_set['namespace'], '') AS namespace, coalesce(label_set['pod'], '') AS pod,
+             max(reading) AS restarts
+      FROM metric_samples WHERE metric = 'kube_pod_container_status_restarts_total' AND isfinite(reading) GROUP BY ALL)
+WHERE restarts > 0 QUALIFY place <= 3"""
+
 CLUSTER_UTILISATION_ADVICE = f"""
 WITH hourly AS (
     SELECT labels['cluster'] AS cluster, metric, {bin_start("ts", 3600)} AS hour, avg(reading) AS mean

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import text
 from signalyard.functions.columns import is_true
-from signalyard.operators.learning import SEED, cached, evaluate, held_out, with_probability
+from signalyard.operators.learning import SEED, evaluate, held_out, with_probability
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
 from signalyard.sources.texts import read_corpus
-from signalyard.workspace import output_folder
+from signalyard.workspace import cached, output_folder
 
 UNKNOWN_LANGUAGE = "(Unknown)"
 

@@ -14,7 +14,7 @@ from signalyard.functions.text import text_after
 from signalyard.operators.rate_limit import audit_rate_limit
 from signalyard.sources import lake
 from signalyard.sources.access_logs import read_access_lines
-from signalyard.workspace import output_folder
+from signalyard.workspace import cached, output_folder
 
 # User agents that count as mobile.
 MOBILE_AGENT = "(?i)mobile|android|iphone"
@@ -37,14 +37,11 @@ def access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     A rerun replaces the days it covers. Unusable lines go to ``quarantine``.
     """
     out = output_folder(spark, "access_log_ingest", out_dir)
-    lines = read_access_lines(spark, data_dir)
-    unusable = lines.where(~F.col("is_request")).select("file_path", "line_no", "line_text")
-    lake.append_new(unusable, f"{out}/quarantine", ["file_path", "line_no"])
-
+    line, is_unusable = ["file_path", "line_no"], F.isnotnull("line_text")
     parts = F.when(matches_whole("request", "[^ ]+ [^ ]+ [^ ]+"), F.split("request", " "))
-    requests = lines.where("is_request").select(
-        "file_path",
-        "line_no",
+    typed = read_access_lines(spark, data_dir).select(
+        *line,
+        F.when(~F.col("is_request"), F.col("line_text")).alias("line_text"),
         "ts",
         "remote_addr",
         parts[0].alias("method"),
@@ -58,7 +55,10 @@ def access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         is_true(F.col("user_agent").rlike(MOBILE_AGENT)).alias("is_mobile"),
         F.to_date("ts").alias("request_day"),
     )
-    return lake.replace_folders(requests, f"{out}/requests", ["request_day"]).drop("request_day")
+    with cached(typed):
+        lake.append_new(typed.where(is_unusable).select(*line, "line_text"), f"{out}/quarantine", line)
+        requests = typed.where(~is_unusable).drop("line_text")
+        return lake.replace_folders(requests, f"{out}/requests", ["request_day"]).drop("request_day")
 
 
 def rate_limit_audit(

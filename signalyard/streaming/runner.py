@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from signalyard.session import configure
+from signalyard.session import configure, overridden
 from signalyard.sources import lake
 from signalyard.sources.catalog import stream_table
 from signalyard.sources.topics import from_broker_layout, kafka_options
 from signalyard.streaming.tables import BatchLog, KeyedTable
-from signalyard.workspace import output_folder
+from signalyard.workspace import cached, is_single_machine, output_folder
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -92,20 +93,22 @@ class StreamJob:
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off around stateful streams, but the handler is batch work.
-            conf, batch = batch.sparkSession.conf, batch.persist()
-            around_stream = conf.get(_ADAPTIVE)
-            conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
-            try:
+            with overridden(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)), cached(batch):
                 handle(batch, batch_id)
-            finally:
-                conf.set(_ADAPTIVE, around_stream)
-                batch.unpersist()
 
         self._run(stream.writeStream.foreachBatch(handle_cached))
 
+    def _state_partitions(self) -> int:
+        """Every batch commits a store per partition, and one machine gains nothing from more than its cores."""
+        configured = int(self.spark.conf.get(_PARTITIONS))
+        if is_single_machine(self.spark):
+            return min(configured, self.spark.sparkContext.defaultParallelism)
+        return configured
+
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.settings.every} if self.settings.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        with overridden(self.spark, _PARTITIONS, self._state_partitions()):
+            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -12,23 +12,26 @@ from signalyard.workspace import materialize, spill
 
 MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
+SALTS_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], frequency: str | None = None) -> DataFrame:
     """The keys too frequent for one shuffle partition, with the ``_salts`` that each one needs.
 
-    They are estimated from a sample, which only decides where rows go, never which rows come out.
+    Unless column ``frequency`` gives each key's count, it is estimated from a sample. That only decides
+    where rows go, never which rows come out.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    if frequency:
+        counts = rows.select(*keys, F.col(frequency).alias("count"))
+    else:
+        counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salted = counts.select(*keys, F.ceil(share * partitions * 4).alias("_salts"))
+    salted = counts.select(*keys, F.ceil(share * partitions * SALTS_PER_PARTITION).alias("_salts"))
     return materialize(salted.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
-) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
@@ -37,24 +40,18 @@ def _join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-) -> DataFrame:
-    """Join with the hot keys of ``left`` dealt over many tasks and their ``right`` rows repeated."""
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the unmatched rows of the right side")
-    keys = list(keys)
-    hot = F.broadcast(hot_keys(left, keys).select(F.struct(*keys).alias("_hot"), "_salts"))
-    is_hot = F.struct(*keys) == F.col("_hot")
+def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: a hot key's left rows are dealt over its salts, and its right rows get all."""
+    bounded = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = left.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
-    copies = right.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    sides = (side.drop("_hot", "_salts") for side in (dealt, copies))
-    return _join(*sides, [*keys, "_salt"], how, condition).drop("_salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(bounded, F.struct(*keys) == F.col("_hot"), "left").select(*side.columns, salt.alias("_salt"))
+
+    # A hash of the row, unlike a random number, deals the same way when a lost task runs again.
+    hashable = [name for name, data_type in left.dtypes if "map<" not in data_type and "variant" not in data_type]
+    dealt = with_salt(left, F.pmod(F.xxhash64(*hashable), salts))
+    return dealt, with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def skew_join(
@@ -63,18 +60,24 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    frequency: str | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for a ``left`` in which one key may hold most rows.
 
     A ``right`` side under the session's broadcast limit is broadcast by Spark, so ``left`` does not
-    move. Its size is measured if the estimate says no, and beyond the limit the join is salted.
+    move. Its size is measured if the estimate says no, and beyond the limit the hot keys are salted.
     Adaptive execution alone is not enough: it does not split a join whose side is an aggregate.
-    ``condition`` is an extra predicate over columns that only one side has.
+
+    ``condition`` is an extra predicate over columns that only one side has. ``frequency`` names a
+    column of ``right`` that counts the key's left rows, which saves sampling them.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"salting a {how} join would repeat the unmatched rows of the right side")
     if not (sizing.is_small(left) or sizing.fits_broadcast(right)):
         right = spill(right)
         if not sizing.fits_broadcast(right):
-            return salted_join(left, right, keys, how, condition)
+            hot = hot_keys(right if frequency else left, keys, frequency)
+            return _join(*_salted(left, right, keys, hot), [*keys, "_salt"], how, condition).drop("_salt")
     return _join(left, right, keys, how, condition)
 
 

@@ -1,15 +1,16 @@
-"""Typed columns from JSON, CSV and XML text, parsed once per row and without failing on bad rows."""
+"""Typed columns from JSON, CSV and XML text, without failing on bad rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import json_values
-from signalyard.functions.columns import is_true
+from signalyard.functions.columns import all_of, bind, is_true
 from signalyard.functions.times import iso_timestamp
 
 CORRUPT = "_corrupt"
@@ -20,50 +21,67 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": CORRUPT,
 }
+_FROM_VARIANT = {
+    "string": json_values.as_string,
+    "bigint": json_values.as_integer,
+    "double": json_values.as_number,
+    "boolean": json_values.as_boolean,
+    "variant": lambda value: value,
+}
+_LIKE_OTHER_JSON = r'\A(?:["\[{]|(?:true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
+
 _QUOTED = r'"(?:[^"]++|"")*+'
 _UNCLOSED_QUOTE = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 _XML_MISC = r"(?>\s+|(?s:<!--.*?-->|<\?.*?\?>))*+"
-_XML_PROLOG = rf"\A\uFEFF?(?:<\?xml\s[^>]*>)?(?:{_XML_MISC}<!DOCTYPE[^>\[]*>)?"
+_XML_PROLOG = rf"\A\ufeff?(?:<\?xml\s[^>]*>)?(?:{_XML_MISC}<!DOCTYPE[^>\[]*>)?"
 
 
 @dataclass(frozen=True)
 class Field:
-    """Where a value sits in a JSON object and how to read it. Absent or mistyped values are null."""
+    """Where a value sits in a JSON object and what type it must have. Absent or mistyped values are null."""
 
     path: tuple[str, ...]
-    read: Callable[[Column], Column]
+    data_type: str
+    convert: Callable[[Column], Column] = lambda value: value
 
 
 def string(*path: str) -> Field:
-    return Field(path, json_values.as_string)
+    return Field(path, "string")
 
 
 def integer(*path: str) -> Field:
-    return Field(path, json_values.as_integer)
+    return Field(path, "bigint")
 
 
 def int32(*path: str) -> Field:
-    return Field(path, lambda value: json_values.as_integer(value).try_cast("int"))
+    return Field(path, "bigint", lambda value: value.try_cast("int"))
 
 
 def number(*path: str) -> Field:
-    return Field(path, json_values.as_number)
+    return Field(path, "double")
 
 
 def boolean(*path: str) -> Field:
-    return Field(path, json_values.as_boolean)
+    return Field(path, "boolean")
 
 
 def timestamp(*path: str) -> Field:
-    return Field(path, lambda value: iso_timestamp(json_values.as_string(value)))
+    return Field(path, "string", iso_timestamp)
 
 
 def elements(*path: str) -> Field:
-    return Field(path, json_values.as_list)
+    """A list, whose elements stay untyped."""
+    return Field(path, "variant", json_values.as_list)
 
 
 def untyped(*path: str) -> Field:
-    return Field(path, lambda value: value)
+    """Any value, as a variant; unlike the other fields, it tells a missing member from a null one."""
+    return Field(path, "variant")
+
+
+def _struct(columns: Mapping[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in columns.items()))
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -71,41 +89,70 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Catalyst copies a projected expression into each filter it pushes down, but stops at a generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(_struct(columns))))
 
 
-def _with_object(rows: DataFrame, text: str, object_type: str) -> tuple[DataFrame, Column]:
-    """``rows`` with the parse attached as ``_parsed``, and the object in it (null if there is none).
+def _parse_whole(text: Column, value_type: str, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(is_complete, value)`` for the JSON value in ``text``.
 
     Spark's parser stops reading after the first value. Inside a list, whatever follows that value
     becomes a syntax error or a second element, so only complete texts pass.
     """
-    # The parser reports bad text by exception, which is slow, so what is plainly no object skips it.
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    wrapped = F.when(F.col(text).endswith("}") | trimmed.endswith("}"), F.concat(F.lit('{"values":['), text, F.lit("]}")))
-    schema = f"values array<{object_type}>, {CORRUPT} string"
-    parsed = computed_once(rows, _parsed=F.from_json(wrapped, schema, _STRICT_JSON))
-    complete = F.isnull(f"_parsed.{CORRUPT}") & (F.size("_parsed.values") == 1)
-    return parsed, F.when(complete, F.get("_parsed.values", 0))
+
+    def unwrap(parsed: Column) -> Column:
+        is_complete = parsed[CORRUPT].isNull() & parsed["ended"] & (F.size(parsed["values"]) == 1)
+        return use(is_complete, F.get(parsed["values"], 0))
+
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+    schema = f"values array<{value_type}>, ended boolean, {CORRUPT} string"
+    return bind(F.from_json(wrapped, schema, _STRICT_JSON), unwrap)
+
+
+def _may_be_object(text: Column) -> Column:
+    """The parser reports bad text by exception, which is slow, so what is plainly no object skips it."""
+    return text.endswith("}") | F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+
+
+def _struct_type(leaves: Iterable[tuple[Sequence[str], str]]) -> str:
+    """The nested struct type that has each ``(path, type)`` leaf."""
+    members: dict[str, list] = {}
+    for (name, *rest), data_type in leaves:
+        members.setdefault(name, []).append((rest, data_type))
+    types = []
+    for name, below in members.items():
+        if any(not rest for rest, _ in below) and len(below) > 1:
+            raise ValueError(f"member {name!r} is asked for in more than one way")
+        types.append(f"`{name}`: {_struct_type(below) if below[0][0] else below[0][1]}")
+    return f"struct<{', '.join(types)}>"
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
     """Add one column per field, and ``is_json``: whether column ``text`` is one whole JSON object.
 
-    Members that no field asks for are skipped by the parser rather than decoded.
+    Most rows are read straight into the wanted types, skipping all other members. That reading fails on
+    a mistyped number and would turn ``5`` into ``"5"``, so rows where either may have happened are read
+    again as variants, which know their JSON type but take twice as long.
     """
-    members = dict.fromkeys(field.path[0] for field in fields.values())
-    object_type = "struct<" + ", ".join(f"`{name}`: variant" for name in members) + ">"
-    parsed, found = _with_object(rows, text, object_type)
-    root = F.col("_parsed")
-    added = {"is_json": root.isNotNull()}
-    for name, field in fields.items():
-        value = root[field.path[0]]
-        for step in field.path[1:]:
-            value = json_values.member(value, step)
-        added[name] = field.read(value)
-    return parsed.withColumn("_parsed", found).withColumns(added).drop("_parsed")
+    source = F.col(text)
+
+    def read_as_variants(is_complete: Column, members: Column) -> Column:
+        values = {
+            name: _FROM_VARIANT[field.data_type](reduce(json_values.member, field.path[1:], members[field.path[0]]))
+            for name, field in fields.items()
+        }
+        return F.when(is_complete, _struct(values))
+
+    def read_as_typed(is_complete: Column, members: Column) -> Column:
+        values = {name: reduce(Column.getField, field.path, members) for name, field in fields.items()}
+        strings = (values[name] for name, field in fields.items() if field.data_type == "string")
+        is_certain = is_complete & all_of(~is_true(value.rlike(_LIKE_OTHER_JSON)) for value in strings)
+        variants = _struct_type(dict.fromkeys((field.path[:1], "variant") for field in fields.values()))
+        return F.when(is_certain, _struct(values)).otherwise(_parse_whole(source, variants, read_as_variants))
+
+    typed = _struct_type((field.path, field.data_type) for field in fields.values())
+    parsed = computed_once(rows, _parsed=F.when(_may_be_object(source), _parse_whole(source, typed, read_as_typed)))
+    added = {name: field.convert(F.col(f"_parsed.{name}")) for name, field in fields.items()}
+    return parsed.withColumns({"is_json": F.isnotnull("_parsed"), **added}).drop("_parsed")
 
 
 def json_objects(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
@@ -115,9 +162,9 @@ def json_objects(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> Dat
 
 def json_members(rows: DataFrame, text: str) -> DataFrame:
     """The rows whose column ``text`` is a JSON object, with all of it in the map ``members``."""
-    parsed, found = _with_object(rows, text, "variant")
-    objects = computed_once(parsed, members=json_values.as_members(found))
-    return objects.where(F.isnotnull("members")).drop("_parsed")
+    source = F.col(text)
+    members = _parse_whole(source, "variant", lambda complete, value: F.when(complete, json_values.as_members(value)))
+    return computed_once(rows, members=F.when(_may_be_object(source), members)).where(F.isnotnull("members"))
 
 
 def with_csv_fields(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
@@ -143,6 +190,7 @@ def with_xml_root(rows: DataFrame, text: str, root: str, root_type: str) -> Data
     wrapped = F.concat(F.lit("<document>"), body, F.lit("</document>"))
     schema = f"`{root}` array<{root_type}>, {CORRUPT} string"
     parsed = computed_once(rows, _parsed=F.from_xml(wrapped, schema, {"columnNameOfCorruptRecord": CORRUPT}))
-    alone = body.rlike(rf"\A{_XML_MISC}<{root}[\s/>]") & body.rlike(rf"(?:</{root}\s*>|<{root}[^<]*/>){_XML_MISC}\z")
-    complete = F.isnull(f"_parsed.{CORRUPT}") & (F.size(F.col("_parsed")[root]) == 1) & alone
-    return parsed.withColumn(root, F.when(complete, F.get(F.col("_parsed")[root], 0))).drop("_parsed")
+    opens, closes = rf"\A{_XML_MISC}<{root}[\s/>]", rf"(?:</{root}\s*>|<{root}[^<]*/>){_XML_MISC}\z"
+    found = F.col("_parsed")[root]
+    complete = F.isnull(f"_parsed.{CORRUPT}") & (F.size(found) == 1) & body.rlike(opens) & body.rlike(closes)
+    return parsed.withColumn(root, F.when(complete, F.get(found, 0))).drop("_parsed")

@@ -1,9 +1,10 @@
 """Replaying logged requests against a leaky-bucket rate limit.
 
-The limit is sequential by nature, yet no task sees a client's requests. They are counted per second
-first. One second then maps the bucket's level ``x`` to ``clamp(x + shift, low, high)``, and such maps
-compose, so a whole day reduces to three numbers. A window over those gives each day its opening
-level, and the days are replayed independently.
+The limit is sequential by nature, yet no task sees a client's requests. They are counted per second,
+and each day is replayed on its own. One second maps the bucket's level ``x`` to
+``clamp(x + shift, low, high)``, and such maps compose, so a whole day reduces to three numbers. A
+window over those gives each day its true opening level, and the few days that do not open with a
+drained bucket are replayed once more.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from signalyard.clock import DAY
 _DRAINED = -1
 
 
-def _replay(opening: Column, rate: int, burst: int) -> Column:
-    """Run a block's ``ticks`` from the ``opening`` level at its ``start`` through to its ``end``."""
+def _state(**fields: Column | int | None) -> Column:
+    return F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in fields.items()))
 
-    def state(level: Column, second: Column, rejected: Column, peak: Column, first: Column) -> Column:
-        fields = {"level": level, "second": second, "rejected": rejected, "peak": peak, "first_rejected": first}
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
+
+def _replay(opening: Column, rate: int, burst: int, block_s: int) -> Column:
+    """Run a block's ``ticks`` from the ``opening`` level at its ``start`` through to its end."""
 
     def leaked(now: Column, second: Column) -> Column:
         return F.greatest(now["level"] - (second - now["second"]) * rate, F.lit(_DRAINED))
@@ -32,20 +33,27 @@ def _replay(opening: Column, rate: int, burst: int) -> Column:
     def admit(now: Column, tick: Column) -> Column:
         wanted = leaked(now, tick["second"]) + tick["count"]
         level = F.least(wanted, F.lit(burst))
-        first = F.coalesce(now["first_rejected"], F.when(wanted > burst, tick["second"]))
-        return state(level, tick["second"], now["rejected"] + wanted - level, F.greatest(now["peak"], level), first)
+        return _state(
+            level=level,
+            second=tick["second"],
+            rejected=now["rejected"] + wanted - level,
+            peak=F.greatest(now["peak"], level),
+            first_rejected=F.coalesce(now["first_rejected"], F.when(wanted > burst, tick["second"])),
+        )
 
     return F.aggregate(
         "ticks",
-        state(opening, F.col("start"), F.lit(0), F.lit(0), F.lit(None)),
+        _state(level=opening, second=F.col("start"), rejected=0, peak=0, first_rejected=None),
         admit,
-        lambda last: last.withField("level", leaked(last, F.col("end"))),
+        lambda last: last.withField("level", leaked(last, F.col("start") + block_s)),
     )
 
 
-def audit_rate_limit(
-    requests: DataFrame, keys: Sequence[str], rate: int, burst: int, block_s: int = DAY
-) -> DataFrame:
+def _level_after(level: Column, effect: Column) -> Column:
+    return F.least(F.greatest(level + effect["shift"], effect["low"]), effect["high"])
+
+
+def audit_rate_limit(requests: DataFrame, keys: Sequence[str], rate: int, burst: int, block_s: int = DAY) -> DataFrame:
     """Per key, what a limit of ``rate`` requests a second with ``burst`` would have done.
 
     ``requests`` needs a ``ts``, of which whole seconds count. Returns ``requests``, ``rejected``, the
@@ -53,32 +61,32 @@ def audit_rate_limit(
     """
     if rate < 1 or rate != int(rate):
         raise ValueError("rate must be a whole number of requests per second")
-    in_order = Window.partitionBy(*keys).orderBy("end")
+
+    def replay(opening: Column) -> Column:
+        return _replay(opening, rate, burst, block_s)
+
     blocks = (
         requests.groupBy(*keys, F.unix_seconds("ts").alias("second"))
         .count()
-        .groupBy(*keys, ((F.floor(F.col("second") / block_s) + 1) * block_s).alias("end"))
+        .groupBy(*keys, (F.floor(F.col("second") / block_s) * block_s).alias("start"))
         .agg(
             F.sum("count").alias("requests"),
             F.sort_array(F.collect_list(F.struct("second", "count"))).alias("ticks"),
         )
-        # A block starts where the key's previous one ended, so the bucket also drains in between.
-        .withColumn("start", F.coalesce(F.lag("end").over(in_order), F.col("end") - block_s))
-    )
-    drained = F.lit(_DRAINED).cast("bigint")
-    effect = F.struct(
-        (F.col("requests") - rate * (F.col("end") - F.col("start"))).alias("shift"),
-        F.transform(F.array(drained, F.lit(burst)), lambda level: _replay(level, rate, burst)["level"]).alias("limits"),
-    )
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.aggregate(
-        "effects",
-        drained,
-        lambda level, block: F.least(F.greatest(level + block["shift"], block["limits"][0]), block["limits"][1]),
+        .withColumn("extremes", F.transform(F.lit([_DRAINED, burst]), replay))
     )
+    if_drained, if_full = F.col("extremes")[0], F.col("extremes")[1]
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    idle_s = F.coalesce(F.col("start") - F.lag("start").over(in_order) - block_s, F.lit(0))
+    shift = F.col("requests") - rate * (F.col("idle_s") + block_s)
+    effect = _state(shift=shift, low=if_drained["level"], high=if_full["level"])
+    carried = F.aggregate("effects", F.lit(_DRAINED).cast("bigint"), _level_after)
+    outcome = F.when(F.col("opening") <= _DRAINED, if_drained).otherwise(replay(F.col("opening")))
     return (
-        blocks.withColumn("effects", F.collect_list(effect).over(earlier))
-        .select(*keys, "requests", _replay(opening, rate, burst).alias("outcome"))
+        blocks.withColumn("idle_s", idle_s)
+        .withColumn("effects", F.collect_list(effect).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("opening", carried - rate * F.col("idle_s"))
+        .withColumn("outcome", outcome)
         .groupBy(*keys)
         .agg(
             F.sum("requests").alias("requests"),

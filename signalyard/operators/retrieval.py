@@ -94,8 +94,9 @@ def contenders(
     terms = materialize(asked.join(holders, "term").withColumn("idf", idf(entries.count(), "holders")))
     if (terms.agg(F.sum("holders")).first()[0] or 0) <= exhaustive_matches:
         return _scores(skew_join(postings, terms, ["term"]), keys)
-    wanted = skew_join(_candidates(postings, terms, keys, count), terms, ["item_id"])
-    return _scores(wanted.join(postings, [*keys, "term"]), keys)
+    candidates = spill(_candidates(postings, terms, keys, count))
+    their_postings = postings.join(candidates.select(*keys).distinct(), list(keys), "left_semi")
+    return _scores(skew_join(candidates, terms, ["item_id"]).join(their_postings, [*keys, "term"]), keys)
 
 
 def top_matches(entries: DataFrame, keys: Sequence[str], queries: DataFrame, count: int) -> DataFrame:
@@ -107,7 +108,7 @@ def characteristic_terms(counts: DataFrame, keys: Sequence[str], entries: int, c
     """From :func:`term_counts`, each entry's ``count`` terms with the highest TF-IDF ``score``."""
     # Most terms occur in one entry only. Leaving those out keeps the side that is joined in small.
     shared = counts.groupBy("term").agg(F.count("*").alias("holders")).where("holders > 1")
-    scored = skew_join(counts, shared, ["term"], "left").select(
+    scored = skew_join(counts, shared, ["term"], "left", frequency="holders").select(
         *keys, "term", (F.col("tf") * idf(entries, F.coalesce("holders", F.lit(1)))).alias("score")
     )
     return top_per_group(scored, keys, best_first("score", ["term"]), count)

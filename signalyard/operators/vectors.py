@@ -113,7 +113,7 @@ def _with_cells(vectors: DataFrame, cells: int, tables: int, seed: int) -> DataF
     return vectors.mapInArrow(assign, vectors.withColumn("cells", F.lit(None).cast("array<long>")).schema)
 
 
-def approximate_neighbours(vectors: DataFrame, count: int, tables: int = 12, seed: int = 42) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, count: int, tables: int = 6, seed: int = 42) -> DataFrame:
     """``count`` close neighbours of every vector, with their true cosines, in about linear time.
 
     Each hash table sorts the vectors into cells of similar direction, and only cell mates are compared.

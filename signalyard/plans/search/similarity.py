@@ -31,7 +31,7 @@ def vector_search(
 
 
 def approx_vector_neighbours(
-    spark: SparkSession, data_dir: str, *, count: int = 5, tables: int = 12, dimensions: int = DIMENSIONS
+    spark: SparkSession, data_dir: str, *, count: int = 5, tables: int = 6, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Find close neighbours of every stored vector. More hash ``tables`` find closer ones, at more cost."""
     found = approximate_neighbours(_stored_vectors(spark, data_dir, dimensions), count, tables)

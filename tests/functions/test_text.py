@@ -9,7 +9,7 @@ from tests.support import evaluated, frame, rows
 
 
 def test_words_split_at_unicode_white_space(spark):
-    assert evaluated(spark, text.words("x"), ["a b, c\n", " "]) == [["a", "b,", "c"], []]
+    assert evaluated(spark, text.words("x"), ["a\u00a0b,\u2003c\n", " "]) == [["a", "b,", "c"], []]
 
 
 def test_tokens_are_lower_case_letters_and_numbers(spark):

@@ -43,4 +43,4 @@ def test_group_join_matches_null_keys(facts):
 
 def test_joins_that_keep_the_right_side_are_refused(facts, versions):
     with pytest.raises(ValueError, match="full"):
-        joins.salted_join(facts, versions, ["key"], "full")
+        joins.skew_join(facts, versions, ["key"], "full")

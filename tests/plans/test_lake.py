@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from signalyard.plans import lake as jobs
 from signalyard.plans.lake.medallion import publish_gold, refine_silver
-from signalyard.plans.lake.products import copy_products
+from signalyard.plans.lake.products import copy_products, read_category
 from signalyard.sources import files, lake
 from signalyard.sources.databases import read_sliced
 from tests.support import assert_rows, at, frame, physical_plan, rows, stored
@@ -63,6 +63,7 @@ def test_the_catalog_table_keeps_odd_categories(spark, raw, out, managed):
     assert_rows(summary, [("Café/Bar ", 2, 1, Decimal("3.5000"), Decimal("3.5000")), (None, 1, 1, *[Decimal("10.0000")] * 2)])
     assert spark.catalog.getTable("shelf").tableType == ("MANAGED" if managed else "EXTERNAL")
     assert spark.table("shelf_view").count() == 3
+    assert rows(read_category(spark, None, "shelf"), "product_id") == [(2,)]
     if not managed:
         assert spark.read.parquet(str(next(Path(out, "products").glob("category=Caf*")))).count() == 2
 
@@ -93,7 +94,7 @@ def test_lines_are_numbered_through_a_file_that_is_read_in_splits(spark, raw):
 def test_staff_cleanup_logs_each_run_and_inserts_each_contact_once(spark, data, out):
     data.add_lines("staff", ["Id,Name,Age,Role,Email", "1,Weiß,30,Lead,w@x", "2,,30,Lead,  "])
     for run_time in (at(0), at(0), at(60)):
-        jobs.staff_cleanup_job(spark, data.path, out, now=run_time)
+        jobs.staff_cleanup_job(spark, data.path, out, run_at=run_time)
     logged = stored(spark, f"{out}/message_log", "log_message", "logged_at")
     assert_rows(logged, [("Employee: WEISS", at(0)), ("Employee: WEISS", at(60))])
     assert stored(spark, f"{out}/contacts", "staff_id", "contact_email") == [(1, "w@x")]

@@ -21,6 +21,11 @@ def held_out(key: str, seed: int = SEED) -> Column:
     return hash_fraction(seed, key) < TEST_SHARE
 
 
+def predicted(score: str, above: float = 0.5) -> Column:
+    """The label that a score stands for: 1 above the limit, else 0."""
+    return (F.col(score) > above).cast("int")
+
+
 def with_probability(rows: DataFrame, name: str, classifier: ProbabilisticClassifier, training: DataFrame) -> DataFrame:
     """Fit ``classifier`` on ``training`` and add its probability of label 1; 0.5 with nothing to learn from."""
     if training.isEmpty():

@@ -89,7 +89,8 @@ def contenders(
     Both ``entries`` and ``queries`` need an array ``tokens``; a query is named by ``item_id``.
     """
     asked = queries.select("item_id", F.explode(F.array_distinct("tokens")).alias("term"))
-    postings = spill(skew_join(term_counts(entries, keys, "tokens"), asked.select("term").distinct(), ["term"], "left_semi"))
+    vocabulary = asked.select("term").distinct()
+    postings = spill(skew_join(term_counts(entries, keys, "tokens"), vocabulary, ["term"], "left_semi"))
     holders = postings.groupBy("term").agg(F.count("*").alias("holders"))
     terms = materialize(asked.join(holders, "term").withColumn("idf", idf(entries.count(), "holders")))
     if (terms.agg(F.sum("holders")).first()[0] or 0) <= exhaustive_matches:

@@ -27,7 +27,8 @@ WITH objects AS (
     FROM (SELECT string_split(line_text, ',') AS f FROM file_lines WHERE kind = 'inventory' AND line_no > 1)
     WHERE len(f) = 3)
 SELECT split_part(name, '/', 1) AS top_folder,
-       CASE WHEN name LIKE 'logs/%' AND age >= 90 THEN 'GLACIER' WHEN name LIKE 'logs/%' AND age >= 30 THEN 'STANDARD_IA'
+       CASE WHEN name LIKE 'logs/%' AND age >= 90 THEN 'GLACIER'
+            WHEN name LIKE 'logs/%' AND age >= 30 THEN 'STANDARD_IA'
             WHEN name LIKE 'backups/%' AND age > 30 THEN 'EXPIRE' ELSE 'KEEP' END AS action,
        count(*) AS objects, coalesce(sum(bytes), 0)::BIGINT AS total_bytes,
        first(name ORDER BY bytes DESC, name) FILTER (bytes IS NOT NULL) AS largest_key

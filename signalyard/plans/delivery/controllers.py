@@ -84,7 +84,10 @@ def slow_build_watch(
     out = output_folder(spark, "slow_build_watch", out_dir)
     duration = F.col("job.duration_ms")
     findings = every_match(
-        [(duration > estimate_factor * F.col("job.estimated_ms"), "SLOW_BUILD"), (duration > longest_ms, "LONG_RUNNING")]
+        [
+            (duration > estimate_factor * F.col("job.estimated_ms"), "SLOW_BUILD"),
+            (duration > longest_ms, "LONG_RUNNING"),
+        ]
     )
     key = ["poll_id", "job_pos", "finding"]
     found = (

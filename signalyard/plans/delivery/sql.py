@@ -8,7 +8,8 @@ WITH numbered AS (
                                ELSE regexp_matches(line_text, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') END)
               OVER (PARTITION BY file_path, kind ORDER BY line_no) AS entry
     FROM file_lines WHERE kind IN ('server_log', 'build_log'))
-SELECT file_path, min(line_no) AS first_line, CASE kind WHEN 'build_log' THEN 'build' ELSE 'application' END AS log_type,
+SELECT file_path, min(line_no) AS first_line,
+       CASE kind WHEN 'build_log' THEN 'build' ELSE 'application' END AS log_type,
        arg_min(host, line_no) AS host, 'jenkins-logs-' || strftime(arg_min(read_at, line_no), '%Y.%m.%d') AS index_name,
        count(*) AS line_count, string_agg(line_text, chr(10) ORDER BY line_no) AS message
 FROM numbered GROUP BY file_path, kind, entry"""
@@ -50,7 +51,8 @@ EXECUTOR_SATURATION_ALERT = f"""
 WITH steps AS (
     SELECT controller, step, last(pct ORDER BY polled_at, pct) AS busy_pct
     FROM (SELECT *, 100 * busy_executors / total_executors AS pct,
-                 unnest(range(ceil(epoch(polled_at) / 30)::BIGINT * 30, ceil(epoch(polled_at))::BIGINT + 300, 30)) AS step
+                 unnest(range(ceil(epoch(polled_at) / 30)::BIGINT * 30,
+                              ceil(epoch(polled_at))::BIGINT + 300, 30)) AS step
           FROM ({CI_HEALTH_METRICS}) WHERE total_executors <> 0)
     GROUP BY ALL),
 runs AS (SELECT *, step - 30 * row_number() OVER (PARTITION BY controller ORDER BY step) AS run

@@ -37,12 +37,13 @@ def product_document_view(spark: SparkSession, data_dir: str) -> DataFrame:
         "size_lists": elements("sizes"),
     }
     price, is_missing, is_null = as_number("price"), F.isnull("price"), F.is_variant_null("price")
+    price_states = {"missing": is_missing, "null": is_null, "number": price.isNotNull()}
     whole_price = F.round(price).try_cast("decimal(38,0)").cast("string")
     categories = as_list("categories")
     sizes = F.transform(F.flatten(F.transform("size_lists", as_list)), lambda size: as_integer(size).try_cast("int"))
     return read_documents(spark, data_dir, "product", fields).select(
         "doc_key",
-        first_label({"missing": is_missing, "null": is_null, "number": price.isNotNull()}, "other").alias("price_state"),
+        first_label(price_states, "other").alias("price_state"),
         F.when(is_missing, 0.0).otherwise(price).alias("price_or_zero"),
         F.when(is_missing | is_null, "No price").otherwise(whole_price).alias("price_label"),
         is_true(F.col("name").rlike("(?i)lantern")).alias("is_lantern"),

@@ -45,9 +45,11 @@ SELECT doc_key,
        CASE WHEN price_type IS NULL THEN 'missing' WHEN price_type = 'NULL' THEN 'null'
             WHEN price IS NOT NULL THEN 'number' ELSE 'other' END AS price_state,
        CASE WHEN price_type IS NULL THEN 0 ELSE price END AS price_or_zero,
-       CASE WHEN price_state IN ('missing', 'null') THEN 'No price' ELSE round(price)::HUGEINT::VARCHAR END AS price_label,
+       CASE WHEN price_state IN ('missing', 'null') THEN 'No price'
+            ELSE round(price)::HUGEINT::VARCHAR END AS price_label,
        coalesce({string("j", "name")} ILIKE '%lantern%', false) AS is_lantern,
-       CASE WHEN json_exists(j, '$.categories') THEN list_contains({_strings_in("categories")}, 'Tents') END AS in_tents,
+       CASE WHEN json_exists(j, '$.categories')
+            THEN list_contains({_strings_in("categories")}, 'Tents') END AS in_tents,
        len(categories)::INT AS category_count, {string("categories[-1]")} AS last_category,
        CASE WHEN regexp_full_match(sizes, '\[(\[(-?\d+,?)*\],?)*\]')
             THEN regexp_extract_all(sizes, '-?\d+')::INT[] END AS all_sizes

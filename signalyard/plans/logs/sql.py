@@ -210,7 +210,8 @@ WITH recent AS (
 latest AS (
     SELECT log_group, log_stream, event_id, ingest_ts, message,
            count(*) OVER (PARTITION BY log_group, log_stream) AS events
-    FROM recent QUALIFY row_number() OVER (PARTITION BY log_group, log_stream ORDER BY ingest_ts DESC, event_id DESC) = 1)
+    FROM recent
+    QUALIFY row_number() OVER (PARTITION BY log_group, log_stream ORDER BY ingest_ts DESC, event_id DESC) = 1)
 SELECT 'all' AS selection, * FROM latest
 UNION ALL
 SELECT 'chosen', * FROM latest WHERE log_group IN ('/app/checkout', '/app/payments')"""

@@ -137,7 +137,8 @@ WITH hourly AS (
     SELECT labels['cluster'] AS cluster, metric, {bin_start("ts", 3600)} AS hour, avg(reading) AS mean
     FROM {series("metric IN ('node_cpu_utilization', 'node_memory_utilization')")}
     WHERE cluster IS NOT NULL AND ts >= '2025-03-08 00:00:00Z' AND ts < '2025-03-15 00:00:00Z' GROUP BY ALL)
-SELECT cluster, CASE metric WHEN 'node_cpu_utilization' THEN 'UNDERUTILIZED_CPU' ELSE 'UNDERUTILIZED_MEMORY' END AS advice,
+SELECT cluster,
+       CASE metric WHEN 'node_cpu_utilization' THEN 'UNDERUTILIZED_CPU' ELSE 'UNDERUTILIZED_MEMORY' END AS advice,
        avg(mean) AS mean_pct, count(*) AS hours
 FROM hourly GROUP BY cluster, metric HAVING mean_pct < CASE metric WHEN 'node_cpu_utilization' THEN 30 ELSE 40 END"""
 
@@ -189,9 +190,11 @@ FROM aged WHERE period_s IS NOT NULL GROUP BY ALL"""
 METRIC_RELABEL = rf"""
 WITH matched AS (
     SELECT metric, address, {LABEL_TEXT} AS old_labels, any_value(label_set) AS labels, count(*) AS samples,
-           regexp_extract(metric, '^kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>Value$',
+           regexp_extract(metric,
+                          '^kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>Value$',
                           ['type', 'name', 'client', 'topic', 'part']) AS a,
-           regexp_extract(metric, '^kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>Value$',
+           regexp_extract(metric,
+                          '^kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>Value$',
                           ['type', 'name', 'client', 'host', 'port']) AS b,
            regexp_extract(metric, '^org.apache.ZooKeeperService<name0=(.+)><>(\w+)$', 2) AS c
     FROM metric_samples GROUP BY metric, address, old_labels),

@@ -49,9 +49,9 @@ def answer_overlap_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     }
     scored = _compared(spark, data_dir, 2).withColumns(measures).select("file_path", "line_no", *measures)
     scores = lake.overwrite(scored, f"{out}/scores")
-    means = (F.avg(F.col(name).cast("double")).alias(name) for name in measures)
-    runs = scores.groupBy("file_path").agg(F.count("*").alias("answers"), *means)
-    lake.overwrite(runs.withColumnsRenamed({"exact_match": "accuracy", "number_match": "number_accuracy"}), f"{out}/runs")
+    titles = {"exact_match": "accuracy", "number_match": "number_accuracy"}
+    means = (F.avg(F.col(name).cast("double")).alias(titles.get(name, name)) for name in measures)
+    lake.overwrite(scores.groupBy("file_path").agg(F.count("*").alias("answers"), *means), f"{out}/runs")
     return scores
 
 

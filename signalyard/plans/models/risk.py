@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.columns import first_label
 from signalyard.functions.numbers import finite
-from signalyard.operators.learning import SEED, evaluate, held_out, with_probability
+from signalyard.operators.learning import SEED, evaluate, held_out, predicted, with_probability
 from signalyard.operators.sizing import spread
 from signalyard.plans.models.features import engineer, medians, read_applicants
 from signalyard.sources import lake
@@ -28,7 +28,8 @@ SIGNAL_LIMITS = {"f1": 0.5, "f2": 50, "f3": 2}
 
 
 def _labelled(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    return read_applicants(spark, data_dir).where(F.col("label").isin(0, 1)).withColumn("is_test", held_out("row_id", seed))
+    labelled = read_applicants(spark, data_dir).where(F.col("label").isin(0, 1))
+    return labelled.withColumn("is_test", held_out("row_id", seed))
 
 
 def _examples(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
@@ -68,12 +69,12 @@ def risk_model_ensemble(
     predictions = lake.overwrite(
         scored.drop("features")
         .withColumn("ensemble_prob", (1 - forest_weight) * F.col("lr_prob") + forest_weight * F.col("rf_prob"))
-        .withColumns({"prediction": (blend > 0.5).cast("int"), "confidence": confidence})
+        .withColumns({"prediction": predicted("ensemble_prob"), "confidence": confidence})
         .withColumn("abs_error", F.abs(F.col("prediction") - F.col("label")).cast("double")),
         f"{out}/predictions",
     )
     tested = predictions.where("is_test").unpivot("label", ["lr_prob", "rf_prob", "ensemble_prob"], "model", "score")
-    lake.overwrite(evaluate(tested.withColumn("prediction", (F.col("score") > 0.5).cast("int")), ["model"]), f"{out}/evaluation")
+    lake.overwrite(evaluate(tested.withColumn("prediction", predicted("score")), ["model"]), f"{out}/evaluation")
     return predictions
 
 
@@ -85,7 +86,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, *, seed: int =
         shares = _forest(seed).fit(training).featureImportances.toArray().tolist()
     ranked = sorted(zip(FEATURES, shares), key=lambda entry: (-entry[1], entry[0]))
     rows = (F.struct(F.lit(name), F.lit(share), F.lit(rank)) for rank, (name, share) in enumerate(ranked, 1))
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("feature", "importance", "importance_rank")
+    table = F.inline(F.array(*rows)).alias("feature", "importance", "importance_rank")
+    return spark.range(1, numPartitions=1).select(table)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
@@ -93,7 +95,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str, *, seed: int = SEED) -
     complete = _labelled(spark, data_dir, seed).select("row_id", "label", "is_test", *SIGNALS).dropna()
     examples = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(complete).drop(*SIGNALS)
     scored = with_probability(examples, "probability", LogisticRegression(maxIter=20), examples.where("NOT is_test"))
-    return scored.drop("features").withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    return scored.drop("features").withColumn("prediction", predicted("probability"))
 
 
 def classifier_evaluation(
@@ -101,7 +103,7 @@ def classifier_evaluation(
 ) -> DataFrame:
     """Judge exactly how well each single signal, cut at its limit, predicts the label."""
     rules = (
-        F.struct(F.lit(name).alias("model"), F.col(name).alias("score"), (F.col(name) > limit).cast("int").alias("prediction"))
+        F.struct(F.lit(name).alias("model"), F.col(name).alias("score"), predicted(name, limit).alias("prediction"))
         for name, limit in limits.items()
     )
     return evaluate(read_applicants(spark, data_dir).select("label", F.inline(F.array(*rules))), ["model"])

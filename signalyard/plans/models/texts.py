@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import text
 from signalyard.functions.columns import is_true
-from signalyard.operators.learning import SEED, evaluate, held_out, with_probability
+from signalyard.operators.learning import SEED, evaluate, held_out, predicted, with_probability
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
 from signalyard.sources.texts import read_corpus
@@ -45,7 +45,9 @@ def _with_language(documents: DataFrame) -> DataFrame:
     )
 
 
-def language_detection(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def language_detection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Learn to tell each document's predominant language, into ``languages``; see also ``test_accuracy``."""
     out = output_folder(spark, "language_detection", out_dir)
     has_letters = F.col("has_letters")
@@ -102,11 +104,16 @@ def text_label_classifier(
             training = encoder.transform(examples.where(F.isnotnull(name)))
             scored = with_probability(scored, f"{name}_belief", classifier, training)
     per_label = (
-        F.struct(F.lit(name).alias("label_name"), F.col(name).alias("actual"), "is_test", F.col(f"{name}_belief").alias("probability"))
+        F.struct(
+            F.lit(name).alias("label_name"),
+            F.col(name).alias("actual"),
+            "is_test",
+            F.col(f"{name}_belief").alias("probability"),
+        )
         for name in label_names
     )
     rows = scored.select("doc_id", F.inline(F.array(*per_label)))
-    predictions = lake.overwrite(rows.withColumn("prediction", (F.col("probability") > 0.5).cast("int")), f"{out}/predictions")
+    predictions = lake.overwrite(rows.withColumn("prediction", predicted("probability")), f"{out}/predictions")
     tested = predictions.where("is_test").withColumnsRenamed({"actual": "label", "probability": "score"})
     lake.overwrite(evaluate(tested, ["label_name"]), f"{out}/evaluation")
     return predictions

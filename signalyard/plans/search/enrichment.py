@@ -75,7 +75,9 @@ def document_enrichment_index(
     """
     out = output_folder(spark, "document_enrichment_index", out_dir)
     documents = read_corpus(spark, data_dir)
-    index = lake.overwrite(term_counts(documents, ["doc_id"], "tokens").sortWithinPartitions("term"), f"{out}/search_index")
+    # Sorted files let a lookup of one term skip nearly all pages.
+    postings = term_counts(documents, ["doc_id"], "tokens").sortWithinPartitions("term")
+    index = lake.overwrite(postings, f"{out}/search_index")
     mentions = lake.overwrite(_mentions(documents), f"{out}/knowledge/mentions")
     entities = mentions.groupBy("entity_id", "kind", "name").agg(F.count("*").alias("documents"))
     lake.overwrite(entities, f"{out}/knowledge/entities")

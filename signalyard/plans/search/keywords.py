@@ -78,9 +78,8 @@ def grounded_prompt_assembly(
     """Give each question a prompt with its best passages as context, written as JSON lines to ``prompts``."""
     path = f"{output_folder(spark, 'grounded_prompt_assembly', out_dir)}/prompts"
     passage, questions = ["doc_id", "passage_no"], read_questions(spark, data_dir)
-    passages = spill(
-        cut_passages(read_corpus(spark, data_dir), passage_tokens).select(*passage, F.array_join("tokens", " ").alias("words"))
-    )
+    cut = cut_passages(read_corpus(spark, data_dir), passage_tokens)
+    passages = spill(cut.select(*passage, F.array_join("tokens", " ").alias("words")))
     chosen = F.struct("place", F.concat_ws(":", *passage).alias("source"), "words")
     contexts = (
         top_matches(passages.withColumn("tokens", F.split("words", " ")), passage, questions, count)
@@ -118,7 +117,8 @@ def question_answer_lookup(
     """
     pair = ["conv_id", "turn"]
     pairs = materialize(answered_questions(read_table(spark, data_dir, "conversations"), without_role))
-    scores = materialize(contenders(pairs.withColumn("tokens", tokens("text")), pair, read_questions(spark, data_dir), count))
+    known_questions = pairs.withColumn("tokens", tokens("text"))
+    scores = materialize(contenders(known_questions, pair, read_questions(spark, data_dir), count))
     best = scores.groupBy("item_id").agg(F.max("score").alias("best"))
     confident = (
         group_join(scores, best, ["item_id"])

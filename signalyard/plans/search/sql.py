@@ -67,7 +67,8 @@ contexts AS (
            string_agg(array_to_string(words, ' '), chr(10) ORDER BY place) AS context
     FROM scores JOIN entries USING (doc_id, passage_no) WHERE place <= 3 GROUP BY item_id)
 SELECT item_id, coalesce(sources, []) AS sources,
-       concat('Answer the question using the context.', chr(10), 'Context: ', context, chr(10), 'Question: ', text) AS prompt
+       concat('Answer the question using the context.', chr(10), 'Context: ', context, chr(10),
+              'Question: ', text) AS prompt
 FROM benchmark LEFT JOIN contexts USING (item_id)"""
 
 _PAIRS = f"""
@@ -80,7 +81,8 @@ _PAIRS = f"""
 
 QUESTION_ANSWER_LOOKUP = f"""
 WITH {_scores(_PAIRS, "conv_id, turn")}
-SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY round(confidence, 6) DESC, conv_id, turn)::INT AS place,
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id ORDER BY round(confidence, 6) DESC, conv_id, turn)::INT AS place,
        conv_id, turn, confidence, answer
 FROM (SELECT item_id, conv_id, turn, 100 * score / nullif(max(score) OVER (PARTITION BY item_id), 0) AS confidence
       FROM scores) JOIN entries USING (conv_id, turn)

@@ -77,7 +77,9 @@ def product_order_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = _product_versions(spark, data_dir).select(
         F.col("source_key").alias("product_id"), "member_key", "start_date", "end_date"
     )
-    lines = read_table(spark, data_dir, "stage_orders").select("stage_id", "product_id", "order_date", "cust_no", "amount")
+    lines = read_table(spark, data_dir, "stage_orders").select(
+        "stage_id", "product_id", "order_date", "cust_no", "amount"
+    )
     was_valid = (F.col("start_date") <= F.col("order_date")) & (F.col("order_date") < F.col("end_date"))
     matched = skew_join(lines, versions, ["product_id"], "left", was_valid)
     status = F.when(F.isnull("member_key"), "unmatched").when(F.count("stage_id") > 0, "sold").otherwise("unsold")

@@ -124,7 +124,8 @@ FROM stage_orders WHERE order_date IS NOT NULL GROUP BY ALL"""
 
 CUSTOMER_YEAR_SETS = """
 SELECT tenant, count(DISTINCT cust_no) AS either_year,
-       count(DISTINCT cust_no) FILTER (y = 2024) + count(DISTINCT cust_no) FILTER (y = 2025) - either_year AS both_years,
+       count(DISTINCT cust_no) FILTER (y = 2024) + count(DISTINCT cust_no) FILTER (y = 2025)
+           - either_year AS both_years,
        count(DISTINCT cust_no) FILTER (y = 2024) - both_years AS only_2024,
        count(DISTINCT cust_no) FILTER (y = 2025) - both_years AS only_2025
 FROM (SELECT *, year(order_date) AS y FROM stage_orders) WHERE cust_no IS NOT NULL AND y IN (2024, 2025)

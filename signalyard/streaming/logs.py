@@ -106,8 +106,8 @@ def log_metric_filters(
 ) -> DataFrame:
     """Turn log events into per-minute points in the table ``metrics``, by term, field and JSON filters."""
     job = StreamJob(spark, "log_metric_filters", data_dir, out_dir, settings)
-    measured = {name: rule.value_field for name, rule in filters.items() if rule.value_field}
-    value = first_match(((F.col("metric") == name, parse_measure(message_field(at))) for name, at in measured.items()), 1.0)
+    measured = {name: message_field(rule.value_field) for name, rule in filters.items() if rule.value_field}
+    value = first_match(((F.col("metric") == name, parse_measure(text)) for name, text in measured.items()), 1.0)
     points = (
         match_events(job.source("log_events"), {name: rule.events for name, rule in filters.items()}, "metric")
         .select("event_id", "metric", "log_group", "ts", "ingest_ts", value.alias("value"))
@@ -132,7 +132,8 @@ def log_subscription_routing(
     """Fan log events out to one folder per subscription below ``destinations``, in a single atomic write."""
     job = StreamJob(spark, "log_subscription_routing", data_dir, out_dir, settings)
     routed = match_events(job.source("log_events"), subscriptions, "destination")
-    delivered = job.append_to("destinations", job.once(routed, ["event_id", "destination"], "ingest_ts"), ["destination"])
+    deliveries = job.once(routed, ["event_id", "destination"], "ingest_ts")
+    delivered = job.append_to("destinations", deliveries, ["destination"])
     return delivered.select("destination", "event_id", "log_group", "ts")
 
 

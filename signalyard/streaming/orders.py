@@ -68,4 +68,5 @@ def materialized_daily_summary(
     )
     summary = job.keyed("summary", lines.schema, STORE_DAY)
     job.each_batch(lines, lambda batch, batch_id: summary.merge(batch, _add_up, batch_id))
-    return summary.read().withColumn("avg_amount", F.try_divide(F.col("revenue").cast("double"), "amounts")).drop("amounts")
+    average = F.try_divide(F.col("revenue").cast("double"), "amounts")
+    return summary.read().withColumn("avg_amount", average).drop("amounts")

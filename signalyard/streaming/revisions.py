@@ -33,7 +33,8 @@ class Touched:
     def onward(self, rows: DataFrame, time: str, look_back_s: int = 0) -> DataFrame:
         """The touched keys' rows from ``look_back_s`` before their time on. Older files are not read."""
         recent = rows.where(F.col(time) >= plus_seconds(self._earliest, -look_back_s))
-        return skew_join(recent, self.starts, self.keys, "left_semi", F.col(time) >= plus_seconds("since", -look_back_s))
+        in_reach = F.col(time) >= plus_seconds("since", -look_back_s)
+        return skew_join(recent, self.starts, self.keys, "left_semi", in_reach)
 
     def before(self, rows: DataFrame, time: str) -> DataFrame:
         """The touched keys' rows before their time."""

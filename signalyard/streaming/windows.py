@@ -81,7 +81,8 @@ def stream_sliding_average(
     job = StreamJob(spark, "stream_sliding_average", data_dir, out_dir, settings)
     averages = job.keyed(
         "averages",
-        "partition_id int, record_offset long, user_id long, event_time timestamp, window_events long, moving_avg double",
+        """partition_id int, record_offset long, user_id long, event_time timestamp, window_events long,
+           moving_avg double""",
         POSITION,
     )
 
@@ -101,11 +102,15 @@ def stream_snapshot_groups(
 ) -> DataFrame:
     """Sum up the events that carry exactly the same instant, in ``snapshots``."""
     job = StreamJob(spark, "stream_snapshot_groups", data_dir, out_dir, settings)
-    snapshots = job.keyed("snapshots", "event_time timestamp, events long, users long, total_value double", ["event_time"])
+    snapshots = job.keyed(
+        "snapshots", "event_time timestamp, events long, users long, total_value double", ["event_time"]
+    )
 
     def evaluate(events: DataFrame) -> DataFrame:
         return events.groupBy("event_time").agg(
-            F.count("*").alias("events"), F.count_distinct("user_id").alias("users"), F.sum("value").alias("total_value")
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.sum("value").alias("total_value"),
         )
 
     def revise(arrived: DataFrame, history: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:

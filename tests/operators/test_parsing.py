@@ -49,7 +49,9 @@ def test_names_are_exact_and_the_last_repeat_wins(spark):
 def test_a_filter_on_a_field_does_not_parse_again(spark, data):
     events = spark.read.parquet(data.add_events("/app/shop", ["{}"]) + "/log_events.parquet")
     parsed = parsing.json_objects(events, "message", {"a": parsing.string("a"), "b": parsing.number("b")})
-    assert physical_plan(parsed.where("a = 'x' AND b > 1")).count("from_json") == physical_plan(parsed).count("from_json")
+    assert physical_plan(
+        parsed.where("a = 'x' AND b > 1")
+    ).count("from_json") == physical_plan(parsed).count("from_json")
 
 
 def test_csv_lines_keep_spaces_and_report_their_shape(spark):
@@ -66,7 +68,9 @@ def test_csv_lines_keep_spaces_and_report_their_shape(spark):
 
 
 def test_xml_must_be_one_well_formed_element_of_that_name(spark):
-    good = ['<?xml version="1.0"?>\n<!-- c --><p xmlns="u"><a>x</a></p>\n', "<!DOCTYPE p><p><a>&#120;</a></p><!-- c -->"]
+    good = [
+        '<?xml version="1.0"?>\n<!-- c --><p xmlns="u"><a>x</a></p>\n', "<!DOCTYPE p><p><a>&#120;</a></p><!-- c -->"
+    ]
     bad = [None, "", "<p><a>x</a>", "<p><a>x</a></p> junk", "<q><a>x</a></q>", "<p><a>x</a></p><p/>", "<p>a & b</p>"]
     parsed = parsing.with_xml_root(texts(spark, good + bad), "text", "p", "struct<a: string>")
     assert rows(parsed, "p") == [(("x",),)] * len(good) + [(None,)] * len(bad)

@@ -49,7 +49,9 @@ def replay_one_by_one(seconds, rate, burst):
 def test_the_rate_limit_equals_a_replay_of_every_request(spark, rate, burst, block_s):
     chance = random.Random(7)
     counts = [0, 0, 1, rate, rate + 2, 2 * rate, 4 * rate]
-    clients = {client: [s for s in range(90) for _ in range(chance.choice(counts[: client + 3]))] for client in range(5)}
+    clients = {
+        client: [s for s in range(90) for _ in range(chance.choice(counts[: client + 3]))] for client in range(5)
+    }
     requests = frame(spark, "client int, ts timestamp", [(c, at(s)) for c, seconds in clients.items() for s in seconds])
     assert_rows(
         audit_rate_limit(requests, ["client"], rate, burst, block_s),

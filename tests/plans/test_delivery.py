@@ -15,7 +15,12 @@ def test_an_entry_is_stitched_across_slices_but_not_across_files(spark, data):
     entries = stitch_entries(read_table(spark, data.path, "file_lines"), F.col("line_text").startswith("["), 3)
     assert_rows(
         entries.select("file_path", "first_line", "message"),
-        [("a", 1, "left over"), ("a", 2, "[1] start" + "\n  more" * 7 + "\n"), ("a", 11, "[2] start"), ("b", 1, "  alone")],
+        [
+            ("a", 1, "left over"),
+            ("a", 2, "[1] start" + "\n  more" * 7 + "\n"),
+            ("a", 11, "[2] start"),
+            ("b", 1, "  alone"),
+        ],
     )
 
 
@@ -37,7 +42,9 @@ def test_the_trend_remembers_runs_whose_files_are_gone(spark, data, sample_dir,
 def test_a_failed_request_is_unknown_and_an_empty_list_is_zero(spark, data, out):
     node = {"num_executors": 2, "offline": True, "executors": [None, {"current_executable": "job"}, {}]}
     future = [{"in_queue_since": int(NOON.timestamp()) * 1000 + 1999}, None]
-    polls = [(1, "c", NOON, None, None, None), (2, "c", NOON, [], [], []), (3, "c", NOON, future, [node, {}, None], [{}])]
+    polls = [
+        (1, "c", NOON, None, None, None), (2, "c", NOON, [], [], []), (3, "c", NOON, future, [node, {}, None], [{}])
+    ]
     delivery.ci_health_metrics(spark, data.add("ci_polls", polls), out)
     health = delivery.ci_health_metrics(spark, data.path, out)
     assert [row[3:] for row in rows(health)] == [(None,) * 6, (0,) * 6, (2, -1, 2, 1, 1, 0)]
@@ -94,8 +101,12 @@ def test_the_dependency_tree_skips_test_scopes_cycles_and_broken_files(spark, da
         listed = "".join(f"<dependency><artifactId> {n} </artifactId><scope>{s}</scope></dependency>" for n, s in needs)
         return f"<project><artifactId>{name}</artifactId><dependencies>{listed}</dependencies></project>"
 
-    bodies = [project("a", ("b", ""), ("t", "test")), project("b", ("c", "runtime"), ("a", "")), project("c", ("d", ""))[:-3]]
+    bodies = [
+        project("a", ("b", ""), ("t", "test")), project("b", ("c", "runtime"), ("a", "")), project("c", ("d", ""))[:-3]
+    ]
     data.add("repo_files", [(n, "repo", f"{n}/pom.xml", body) for n, body in enumerate(bodies)])
-    assert_rows(delivery.transitive_dependencies(spark, data.path), [("a", "b", 1), ("a", "c", 2), ("b", "a", 1), ("b", "c", 1)])
+    assert_rows(
+        delivery.transitive_dependencies(spark, data.path), [("a", "b", 1), ("a", "c", 2), ("b", "a", 1), ("b", "c", 1)]
+    )
     delivery.build_file_dependencies(spark, data.path, out)
     assert stored(spark, f"{out}/malformed", "file_path") == [("2/pom.xml",)]

@@ -31,7 +31,13 @@ ODD_DOCUMENTS = {
 
 @pytest.mark.parametrize(
     "name",
-    ["document_field_census", "category_price_tiers", "product_document_view", "user_orders_nested", "document_bulk_edit"],
+    [
+        "document_field_census",
+        "category_price_tiers",
+        "product_document_view",
+        "user_orders_nested",
+        "document_bulk_edit",
+    ],
 )
 def test_odd_documents_are_read_as_the_sql_reads_them(spark, data, name):
     result = getattr(documents, name)(spark, data.add_documents(ODD_DOCUMENTS))
@@ -51,7 +57,9 @@ def test_a_bulk_edit_touches_nothing_but_the_edited_values(spark, data, out):
 
 def test_applying_the_same_writes_again_alters_nothing(spark, data, out, tmp_path):
     export = tmp_path / "export.json"
-    stored = [{"doc_key": key, "doc": "old", "updated_at": NOON.isoformat()} for key in ("kept", "same", "edit", "gone")]
+    stored = [
+        {"doc_key": key, "doc": "old", "updated_at": NOON.isoformat()} for key in ("kept", "same", "edit", "gone")
+    ]
     export.write_text("\n".join(map(json.dumps, stored)))
     writes = [("same", "old"), ("edit", None), ("edit", "new"), ("gone", None), ("born", "new"), (None, "lost")]
     data.add("topic_records", [("doc-writes", 0, n, key, text, at(n)) for n, (key, text) in enumerate(writes)])
@@ -87,9 +95,13 @@ def test_masked_skill_counts_stay_within_their_range(spark, sample_dir):
 def test_a_denial_beats_a_grant_and_an_ungranted_column_is_hidden(spark):
     table = frame(spark, "tenant string, pay int", [("a", 1), ("b", 2), ("c", 3), (None, 4)])
     policy = Policy("tenant", grants={"pay": ["a", "b"]}, denials={"pay": ["b"]})
-    assert_rows(secured(table, policy, ["a", "b", "c", "stranger"]), [("a", "a", 1), ("b", "b", None), ("c", "c", None)])
+    assert_rows(
+        secured(table, policy, ["a", "b", "c", "stranger"]), [("a", "a", 1), ("b", "b", None), ("c", "c", None)]
+    )
 
 
 def test_a_mask_on_a_misspelt_column_is_an_error(spark):
     with pytest.raises(ValueError, match="emial"):
-        secured(frame(spark, "tenant string, email string", []), Policy("tenant", masks={"emial": masks.email()}), ["a"])
+        secured(
+            frame(spark, "tenant string, email string", []), Policy("tenant", masks={"emial": masks.email()}), ["a"]
+        )

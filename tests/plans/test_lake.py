@@ -36,10 +36,14 @@ def test_words_are_counted_across_files_and_saved_as_text(spark, raw, out):
 
 def test_rosters_load_whatever_one_odd_value_does_to_inference(spark, raw, out):
     header = "Id,Name,Age,Role,Email\n"
-    folder = raw(a=header + '5000000000,"Doe, ""J""",30,007, j@x \n\n2,Kim,41.5,1,\n', b=header + "x,Lee,29\n4,Max,28,2,,more")
+    folder = raw(
+        a=header + '5000000000,"Doe, ""J""",30,007, j@x \n\n2,Kim,41.5,1,\n', b=header + "x,Lee,29\n4,Max,28,2,,more"
+    )
     for _ in range(2):
         seniors = jobs.staff_csv_to_lake(spark, folder, out)
-        assert_rows(seniors, [(5_000_000_000, 'Doe, "J"', 30, "007", " j@x ", 30_000), (None, "Lee", 29, None, None, 29_000)])
+        assert_rows(
+            seniors, [(5_000_000_000, 'Doe, "J"', 30, "007", " j@x ", 30_000), (None, "Lee", 29, None, None, 29_000)]
+        )
     assert len(stored(spark, f"{out}/staff")) == 4
     assert sorted(stored(spark, f"{out}/raw_files", "file_name")) == [("a",), ("b",)]
     exported = StructType.fromJson(json.loads(spark.read.text(f"{out}/inferred_schema").first()[0]))
@@ -60,7 +64,9 @@ P-3,Bad id,Tents,1
 @pytest.mark.parametrize("managed", [False, True])
 def test_the_catalog_table_keeps_odd_categories(spark, raw, out, managed):
     summary = jobs.product_catalog_load(spark, raw(a=PRODUCTS), out, table="shelf", managed=managed)
-    assert_rows(summary, [("Café/Bar ", 2, 1, Decimal("3.5000"), Decimal("3.5000")), (None, 1, 1, *[Decimal("10.0000")] * 2)])
+    assert_rows(
+        summary, [("Café/Bar ", 2, 1, Decimal("3.5000"), Decimal("3.5000")), (None, 1, 1, *[Decimal("10.0000")] * 2)]
+    )
     assert spark.catalog.getTable("shelf").tableType == ("MANAGED" if managed else "EXTERNAL")
     assert spark.table("shelf_view").count() == 3
     assert rows(read_category(spark, None, "shelf"), "product_id") == [(2,)]

@@ -57,12 +57,16 @@ def test_the_baseline_predicts_held_out_rows(spark, sample_dir):
 
 
 def test_rows_without_features_and_a_single_class_still_get_scores(spark, data):
-    data.add("feature_rows", [{"row_id": n, "label": 0, "f1": math.nan} for n in range(10)] + [{"row_id": 10, "label": 2}])
+    data.add(
+        "feature_rows", [{"row_id": n, "label": 0, "f1": math.nan} for n in range(10)] + [{"row_id": 10, "label": 2}]
+    )
     assert rows(models.risk_model_ensemble(spark, data.path), "prediction") == [(0,)] * 10
 
 
 def test_languages_are_detected_in_held_out_documents(spark, sample_dir, out):
-    tested = rows(models.language_detection(spark, sample_dir, out).where("is_test AND has_letters"), "lang", "detected")
+    tested = rows(
+        models.language_detection(spark, sample_dir, out).where("is_test AND has_letters"), "lang", "detected"
+    )
     accuracy = sum(lang == detected for lang, detected in tested) / len(tested)
     assert accuracy >= 0.85
     assert_rows(stored(spark, f"{out}/test_accuracy"), [(len(tested), accuracy)])

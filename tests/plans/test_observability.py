@@ -65,7 +65,9 @@ def test_ingesting_a_day_again_keeps_other_days_and_doubles_nothing(spark, data,
     assert proxy.access_log_ingest(spark, data.path, out).count() == earlier + 1
     added = stored(spark, f"{out}/requests/request_day=2000-10-11", "url_path", "query", "bytes_sent", "is_mobile")
     assert added == [("/a", "b?c", None, True)]
-    assert sorted(n for path, n in stored(spark, f"{out}/quarantine", "file_path", "line_no") if path == "old.log") == [2, 3]
+    assert sorted(
+        n for path, n in stored(spark, f"{out}/quarantine", "file_path", "line_no") if path == "old.log"
+    ) == [2, 3]
 
 
 def test_recording_overlapping_ranges_equals_recording_once(spark, sample_dir, out):
@@ -84,7 +86,9 @@ def test_a_canary_exactly_at_its_limit_is_promoted(spark, data):
 
     data.add("metric_samples", counter("200", 19.0) + counter("503", 1.0))
     assert rows(metrics.canary_gate(spark, data.path), "verdict") == [("PROMOTE",)]
-    assert rows(metrics.canary_gate(spark, data.path, max_error_pct=4.9), "verdict", "failed_at") == [("ROLLBACK", at(30))]
+    assert rows(
+        metrics.canary_gate(spark, data.path, max_error_pct=4.9), "verdict", "failed_at"
+    ) == [("ROLLBACK", at(30))]
 
 
 def cost(line_id, day, billed, cluster="a"):

@@ -19,7 +19,9 @@ def shelf(data):
     return data.add("conversations", turns)
 
 
-@pytest.mark.parametrize("name", ["keyword_search", "key_phrases", "grounded_prompt_assembly", "question_answer_lookup"])
+@pytest.mark.parametrize(
+    "name", ["keyword_search", "key_phrases", "grounded_prompt_assembly", "question_answer_lookup"]
+)
 def test_empty_repeated_and_unmatched_texts_are_treated_as_in_the_sql(spark, shelf, name):
     assert_matches_sql(getattr(search, name)(spark, shelf), getattr(sql, name.upper()), shelf)
 
@@ -27,17 +29,23 @@ def test_empty_repeated_and_unmatched_texts_are_treated_as_in_the_sql(spark, she
 def test_a_search_request_chooses_mode_filter_facets_and_order(spark, shelf):
     request = {"search": "OSLO stove", "where": "n_chars > 0", "facets": ["lang"], "order_by": {"n_chars": "asc"}}
     assert rows(search.faceted_search(spark, shelf, mode="all", **request)) == []
-    assert_rows(search.faceted_search(spark, shelf, mode="any", **request), [("lang", None, 1, 0), ("lang", "en", 2, 2)])
+    assert_rows(
+        search.faceted_search(spark, shelf, mode="any", **request), [("lang", None, 1, 0), ("lang", "en", 2, 2)]
+    )
 
 
 def test_vector_search_skips_vectors_without_a_direction(spark, data):
     data.add("embeddings", [(1, [3.0, 4.0], 0), (2, [0.0, 0.0], 0), (3, [-1.0, 0.0], None), (4, None, 0)])
     queries = frame(spark, "query_id long, embedding array<double>", [(7, [2.0, 0.0]), (8, [0.0, 0.0])])
-    assert_rows(search.vector_search(spark, data.path, queries=queries, dimensions=2), [(7, 1, 1, 0.6), (7, 2, 3, -1.0)])
+    assert_rows(
+        search.vector_search(spark, data.path, queries=queries, dimensions=2), [(7, 1, 1, 0.6), (7, 2, 3, -1.0)]
+    )
 
 
 def test_enrichment_links_entities_and_keeps_the_telling_sentence(spark, data, out):
-    texts = ["Hello there. The kettle is a great kettle! Ask KIM@example.org", "Hello there. Broken, kim@example.org", None]
+    texts = [
+        "Hello there. The kettle is a great kettle! Ask KIM@example.org", "Hello there. Broken, kim@example.org", None
+    ]
     data.add("documents", [(n, text, "en", "web", 0) for n, text in enumerate(texts)])
     enriched = search.document_enrichment_index(
         spark, data.path, out, keywords=1, summary_sentences=1, skills={"characters": F.length}

@@ -31,8 +31,12 @@ def test_a_replay_includes_older_records_behind_its_first_offset(spark, data, ou
 
 
 def test_compaction_spares_recent_records_and_fresh_tombstones(spark, data):
-    log = [("a", "1", 50), ("a", "2", 30), ("b", "1", 50), ("b", None, 25), ("c", None, 24), ("d", "1", 0.5), ("d", "2", 2)]
-    records = [("doc-writes", 0, n, key, text, DEFAULT_NOW - timedelta(hours=age)) for n, (key, text, age) in enumerate(log)]
+    log = [
+        ("a", "1", 50), ("a", "2", 30), ("b", "1", 50), ("b", None, 25), ("c", None, 24), ("d", "1", 0.5), ("d", "2", 2)
+    ]
+    records = [
+        ("doc-writes", 0, n, key, text, DEFAULT_NOW - timedelta(hours=age)) for n, (key, text, age) in enumerate(log)
+    ]
     kept = topics.topic_compaction(spark, data.add("topic_records", records * 2))
     assert_rows(kept.select("record_offset", "is_latest"), [(1, True), (4, True), (5, False), (6, True)])
 

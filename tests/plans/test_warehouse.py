@@ -88,7 +88,9 @@ def test_the_unpivoted_table_has_one_row_per_filled_cell(spark, data, out):
     days = [date(2024, 2, 1), date(2024, 3, 1), date(2024, 12, 1)]
     data.add("stage_orders", [line(n, order_date=day, amount=Decimal(2)) for n, day in enumerate(days)])
     warehouse.tenant_quarter_pivot(spark, data.path, out)
-    assert_rows(stored(spark, f"{out}/long"), [(None, 2024, "q1", Decimal("4.00")), (None, 2024, "q4", Decimal("2.00"))])
+    assert_rows(
+        stored(spark, f"{out}/long"), [(None, 2024, "q1", Decimal("4.00")), (None, 2024, "q4", Decimal("2.00"))]
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -80,7 +80,9 @@ def test_ids_can_be_forgotten_after_a_while_and_still_catch_prompt_redeliveries(
     for _ in range(2):
         data.add_records("user-events", [event(0, value=1), event(1, value=2)])
     bounded = StreamSettings(batch_size=1, forget_after="1 day")
-    assert rows(streaming.stream_tumbling_totals(spark, data.path, settings=bounded), "events", "total_value") == [(2, 3.0)]
+    assert rows(
+        streaming.stream_tumbling_totals(spark, data.path, settings=bounded), "events", "total_value"
+    ) == [(2, 3.0)]
 
 
 def test_days_past_retention_are_hidden_and_listed(spark, data, out):

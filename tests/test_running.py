@@ -36,7 +36,9 @@ def test_settings_take_the_types_that_a_job_declares():
 
 def test_a_job_runs_from_the_command_line(spark, data, out):
     # The key ids are made up for the test.
-    data.add_lines("access_keys", ["User,KeyId,Status,CreateDate", "kim,k1,Active,2025-01-01", "lee,k2,Active,2025-01-02"])
+    data.add_lines(
+        "access_keys", ["User,KeyId,Status,CreateDate", "kim,k1,Active,2025-01-01", "lee,k2,Active,2025-01-02"]
+    )
     main(["run", "stale_access_keys", data.path, "today=2025-01-11", "rotate_after_days=10", "--save", out])
     assert stored(spark, out, "key_id", "urgency") == [("k1", "Due today")]
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,14 +117,34 @@ def _may_be_object(text: Column) -> Column:
 def _struct_type(leaves: Iterable[tuple[Sequence[str], str]]) -> str:
     """The nested struct type that has each ``(path, type)`` leaf."""
     members: dict[str, list] = {}
-    for (name, *rest), data_type in leaves:
-        members.setdefault(name, []).append((rest, data_type))
-    types = []
-    for name, below in members.items():
-        if any(not rest for rest, _ in below) and len(below) > 1:
-            raise ValueError(f"member {name!r} is asked for in more than one way")
-        types.append(f"`{name}`: {_struct_type(below) if below[0][0] else below[0][1]}")
-    return f"struct<{', '.join(types)}>"
+    for path, data_type in leaves:
+        if not path:
+            return data_type
+        members.setdefault(path[0], []).append((path[1:], data_type))
+    return "struct<" + ", ".join(f"`{name}`: {_struct_type(below)}" for name, below in members.items()) + ">"
+
+
+@dataclass(frozen=True)
+class _Reading:
+    """One way to parse the fields: as their own types, but for the members that are kept as ``variants``."""
+
+    fields: Mapping[str, Field]
+    variants: Collection[str]
+
+    def struct_type(self) -> str:
+        return _struct_type(
+            (field.path[:1], "variant") if field.path[0] in self.variants else (field.path, field.data_type)
+            for field in self.fields.values()
+        )
+
+    def values(self, members: Column) -> dict[str, Column]:
+        return {name: self._value(members, field) for name, field in self.fields.items()}
+
+    def _value(self, members: Column, field: Field) -> Column:
+        first, *rest = field.path
+        if first in self.variants:
+            return _FROM_VARIANT[field.data_type](reduce(json_values.member, rest, members[first]))
+        return reduce(Column.getField, rest, members[first])
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
@@ -131,28 +152,24 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) ->
 
     Most rows are read straight into the wanted types, skipping all other members. That reading fails on
     a mistyped number and would turn ``5`` into ``"5"``, so rows where either may have happened are read
-    again as variants, which know their JSON type but take twice as long.
+    again as variants, which know their JSON type but are slower.
     """
-    source = F.col(text)
+    source, paths = F.col(text), [field.path for field in fields.values()]
+    read_in_two_ways = {path[0] for path, other in permutations(paths, 2) if other[: len(path)] == path}
+    quick, exact = _Reading(fields, read_in_two_ways), _Reading(fields, {path[0] for path in paths})
 
-    def read_as_variants(is_complete: Column, members: Column) -> Column:
-        values = {
-            name: _FROM_VARIANT[field.data_type](reduce(json_values.member, field.path[1:], members[field.path[0]]))
-            for name, field in fields.items()
-        }
-        return F.when(is_complete, _struct(values))
+    def read_exactly(is_complete: Column, members: Column) -> Column:
+        return F.when(is_complete, _struct(exact.values(members)))
 
-    def read_as_typed(is_complete: Column, members: Column) -> Column:
-        values = {name: reduce(Column.getField, field.path, members) for name, field in fields.items()}
+    def read(is_complete: Column, members: Column) -> Column:
+        values = quick.values(members)
         strings = (values[name] for name, field in fields.items() if field.data_type == "string")
         is_certain = is_complete & all_of(~is_true(value.rlike(_LIKE_OTHER_JSON)) for value in strings)
-        variants = _struct_type(dict.fromkeys((field.path[:1], "variant") for field in fields.values()))
-        return F.when(is_certain, _struct(values)).otherwise(_parse_whole(source, variants, read_as_variants))
+        return F.when(is_certain, _struct(values)).otherwise(_parse_whole(source, exact.struct_type(), read_exactly))
 
-    typed = _struct_type((field.path, field.data_type) for field in fields.values())
-    parsed = computed_once(rows, _parsed=F.when(_may_be_object(source), _parse_whole(source, typed, read_as_typed)))
+    found = F.when(_may_be_object(source), _parse_whole(source, quick.struct_type(), read))
     added = {name: field.convert(F.col(f"_parsed.{name}")) for name, field in fields.items()}
-    return parsed.withColumns({"is_json": F.isnotnull("_parsed"), **added}).drop("_parsed")
+    return computed_once(rows, _parsed=found).withColumns({"is_json": F.isnotnull("_parsed"), **added}).drop("_parsed")
 
 
 def json_objects(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:

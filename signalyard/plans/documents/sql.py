@@ -51,7 +51,7 @@ SELECT doc_key,
        CASE WHEN json_exists(j, '$.categories')
             THEN list_contains({_strings_in("categories")}, 'Tents') END AS in_tents,
        len(categories)::INT AS category_count, {string("categories[-1]")} AS last_category,
-       CASE WHEN regexp_full_match(sizes, '\[(\[(-?\d+,?)*\],?)*\]')
+       CASE WHEN regexp_full_match(sizes, '\[(\[(-?\d+,?)*\],?)*\]') AND NOT regexp_matches(sizes, '\d{{11}}')
             THEN regexp_extract_all(sizes, '-?\d+')::INT[] END AS all_sizes
 FROM products"""
 

@@ -9,7 +9,7 @@ from signalyard.clock import MINUTE
 from signalyard.functions.times import bin_start
 from signalyard.operators import percentiles
 from signalyard.operators.ordered import ordered_scan, running_sum
-from signalyard.operators.parsing import int32, integer, number, string
+from signalyard.operators.parsing import integer, number, string
 from signalyard.sources.catalog import read_table
 from signalyard.sources.logs import FUNCTION_GROUPS, json_events, name_within
 
@@ -17,7 +17,7 @@ FUNCTION_FIELDS = {
     "type": string("type"),
     "duration_ms": number("duration"),
     "init_ms": number("initDuration"),
-    "memory_mb": int32("memorySize"),
+    "memory_mb": integer("memorySize"),
     "used_mb": integer("maxMemoryUsed"),
 }
 
@@ -62,6 +62,7 @@ def function_power_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each function's cheapest and fastest memory setting; ties go to the smaller one."""
     settings = (
         _function_events(spark, data_dir, "type", "duration_ms", "memory_mb")
+        .withColumn("memory_mb", F.col("memory_mb").try_cast("int"))
         .where((F.col("type") == "REPORT") & F.isnotnull("duration_ms") & (F.col("memory_mb") > 0))
         .groupBy("function_name", "memory_mb")
         .agg(F.count("*").alias("runs"), F.avg("duration_ms").alias("avg_ms"))

@@ -69,7 +69,8 @@ HTTP_ERRORS_BY_POD = f"""
 WITH {_APP}
 SELECT bin_start, pod_name, status_code::INT AS status_code, count(*) AS error_count, avg(ms) AS avg_ms,
        max(ms) AS max_ms
-FROM app WHERE status_code >= 400 AND method IN ('GET', 'POST', 'PUT', 'DELETE') AND namespace = 'production'
+FROM app
+WHERE try_cast(status_code AS INT) >= 400 AND method IN ('GET', 'POST', 'PUT', 'DELETE') AND namespace = 'production'
 GROUP BY ALL HAVING count(*) >= 2"""
 
 SERVICE_LEVEL_MIX = f"""
@@ -176,7 +177,8 @@ WITH {_FUNCTIONS},
 settings AS (
     SELECT function_name, memory_mb::INT AS memory_mb, count(*) AS runs, avg(ms) AS avg_ms,
            avg(ms) / 1000 * memory_mb / 1024 AS avg_gb_seconds
-    FROM runs WHERE type = 'REPORT' AND ms IS NOT NULL AND memory_mb > 0 GROUP BY function_name, memory_mb)
+    FROM runs WHERE type = 'REPORT' AND ms IS NOT NULL AND try_cast(memory_mb AS INT) > 0
+    GROUP BY function_name, memory_mb)
 SELECT *, row_number() OVER (PARTITION BY function_name ORDER BY avg_gb_seconds, memory_mb) = 1 AS is_cheapest,
        row_number() OVER (PARTITION BY function_name ORDER BY avg_ms, memory_mb) = 1 AS is_fastest
 FROM settings"""

@@ -14,7 +14,7 @@ fields AS (
            {number("j", "request_time")} AS request_time, {string("j", "upstream_addr")} AS upstream
     FROM lines WHERE j IS NOT NULL
     UNION ALL
-    SELECT file_path, line_no, host, c.addr, c.time, c.request, try_cast(c.status AS INT),
+    SELECT file_path, line_no, host, c.addr, c.time, c.request, try_cast(c.status AS BIGINT),
            try_cast(c.bytes AS BIGINT), c.agent, NULL, NULL
     FROM lines WHERE j IS NULL),
 requests AS (
@@ -26,7 +26,7 @@ ACCESS_LOG_INGEST = f"""
 WITH {_REQUESTS}
 SELECT file_path, line_no, ts, remote_addr, CASE WHEN regular THEN split_part(request, ' ', 1) END AS method,
        CASE WHEN regular THEN split_part(target, '?', 1) END AS url_path,
-       CASE WHEN regular THEN query_string END AS query, status::INT AS status, bytes_sent, request_time,
+       CASE WHEN regular THEN query_string END AS query, try_cast(status AS INT) AS status, bytes_sent, request_time,
        nullif(nullif(upstream, ''), '-') AS upstream_addr, nullif(nullif(agent, ''), '-') AS user_agent,
        coalesce(regexp_matches(agent, '(?i)mobile|android|iphone'), false) AS is_mobile
 FROM (SELECT *, regexp_full_match(request, '[^ ]+ [^ ]+ [^ ]+') AS regular FROM requests)"""

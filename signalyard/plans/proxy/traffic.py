@@ -47,7 +47,7 @@ def access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         parts[0].alias("method"),
         F.substring_index(parts[1], "?", 1).alias("url_path"),
         text_after(parts[1], "?").alias("query"),
-        "status",
+        F.col("status").try_cast("int"),
         "bytes_sent",
         "request_time",
         "upstream_addr",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import parse_integer
 from signalyard.functions.text import non_empty
-from signalyard.operators.parsing import computed_once, int32, integer, number, string, with_json_fields
+from signalyard.operators.parsing import computed_once, integer, number, string, with_json_fields
 from signalyard.operators.sizing import spread
 from signalyard.sources.files import shipped_lines
 
@@ -16,7 +16,7 @@ JSON_FIELDS = {
     "remote_addr": string("remote_addr"),
     "time_local": string("time_local"),
     "request": string("request"),
-    "status": int32("status"),
+    "status": integer("status"),
     "bytes_sent": integer("body_bytes_sent"),
     "user_agent": string("http_user_agent"),
     "request_time": number("request_time"),
@@ -55,7 +55,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         with_json_fields(lines, "line_text", json_fields).withColumn("groups", _combined_groups()),
         remote_addr=_either_form("remote_addr"),
         ts=F.try_to_timestamp(_either_form("time_local"), F.lit(TIME_FORMAT)),
-        status=_either_form("status", parse_integer(_combined("status"), "int")),
+        status=_either_form("status", parse_integer(_combined("status"))),
         request=_either_form("request"),
     )
     return essentials.withColumns(

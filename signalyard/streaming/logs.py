@@ -110,13 +110,14 @@ def log_metric_filters(
     value = first_match(((F.col("metric") == name, parse_measure(text)) for name, text in measured.items()), 1.0)
     points = (
         match_events(job.source("log_events"), {name: rule.events for name, rule in filters.items()}, "metric")
-        .select("event_id", "metric", "log_group", "ts", "ingest_ts", value.alias("value"))
+        .select("event_id", "metric", "log_group", "ts", value.alias("value"))
         .where(F.isnotnull("value"))
     )
     minutes = (
-        job.once(points, ["event_id", "metric"], "ingest_ts")
-        .groupBy("metric", "log_group", bin_start("ts", MINUTE).alias("minute_start"))
+        job.once(points, ["event_id", "metric"])
+        .groupBy("metric", "log_group", F.window("ts", "1 minute").alias("minute_start"))
         .agg(F.count("*").alias("matches"), F.sum("value").alias("total"))
+        .withColumn("minute_start", F.col("minute_start.start"))
     )
     return job.upsert_to("metrics", minutes, ["metric", "log_group", "minute_start"])
 

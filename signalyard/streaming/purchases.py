@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.clock import MINUTE
 from signalyard.functions.json_values import as_integer, as_string, member
 from signalyard.functions.numbers import sum_or_zero
-from signalyard.functions.times import millis_between, plus_seconds
+from signalyard.functions.times import millis_between
 from signalyard.operators.joins import skew_join
 from signalyard.operators.parsing import elements, json_objects, string
 from signalyard.sources.catalog import read_table
@@ -35,7 +37,7 @@ def stream_click_purchase_join(
 
     def side(kind: str, slots: int) -> DataFrame:
         slot = F.floor(F.unix_seconds("event_time") / within_s)
-        return job.once(events.where(F.col("event_type") == kind), POSITION).select(
+        return job.once(events.where(F.col("event_type") == kind), POSITION, "event_time").select(
             "user_id",
             "product",
             F.explode(F.sequence(slot, slot + (slots - 1))).alias("slot"),
@@ -44,10 +46,11 @@ def stream_click_purchase_join(
             F.col("event_time").alias(f"{kind}_time"),
         )
 
+    bought_at = F.col("purchase_time")
     pairs = (
         side("purchase", slots=1)
         .join(side("click", slots=2), ["user_id", "product", "slot"])
-        .where(F.col("click_time").between(plus_seconds("purchase_time", -within_s), F.col("purchase_time")))
+        .where(F.col("click_time").between(bought_at - timedelta(seconds=within_s), bought_at))
         .select(
             "purchase_partition",
             "purchase_offset",

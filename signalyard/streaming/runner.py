@@ -28,8 +28,8 @@ class StreamSettings:
 
     batch_size: the most files (or, from Kafka, records) in one micro-batch.
     every: an interval such as ``"1 minute"`` to keep running; by default the job stops when caught up.
-    forget_after: how long to remember ids against redelivery, such as ``"7 days"``. This bounds the
-        state, at the price of dropping what arrives later than that. By default ids are kept.
+    forget_after: a watermark delay such as ``"7 days"``. It bounds the state kept for ids, windows and
+        joins, at the price of dropping what is later than that. By default nothing is forgotten.
     brokers: Kafka servers to read topics from, in place of the ``topic_records`` table.
     """
 
@@ -63,10 +63,10 @@ class StreamJob:
             records = records.where(F.col("topic").isin(*topics))
         return records.where(F.col("ts") >= start) if start else records
 
-    def once(self, stream: DataFrame, identity: Sequence[str], arrival: str = "ts") -> DataFrame:
-        """``stream`` without redeliveries, also across batches and restarts."""
+    def once(self, stream: DataFrame, identity: Sequence[str], time: str = "ts") -> DataFrame:
+        """``stream`` without redeliveries, also across batches and restarts. A watermark follows ``time``."""
         if self.settings.forget_after:
-            return stream.withWatermark(arrival, self.settings.forget_after).dropDuplicatesWithinWatermark([*identity])
+            return stream.withWatermark(time, self.settings.forget_after).dropDuplicatesWithinWatermark([*identity])
         return stream.dropDuplicates([*identity])
 
     def log(self, name: str, schema: StructType | str) -> BatchLog:
@@ -83,7 +83,7 @@ class StreamJob:
         return lake.read_like(stream, path)
 
     def upsert_to(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Run a streaming aggregation into a keyed table that gets each group whenever it changes."""
+        """Run a streaming aggregation into a keyed table, which gets each group whenever it changes."""
         table = self.keyed(name, aggregates.schema, keys)
         self._run(aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table.read()

@@ -14,7 +14,7 @@ from signalyard.streaming.runner import StreamJob, StreamSettings
 
 
 def _events(job: StreamJob, *names: str) -> DataFrame:
-    return job.once(user_events(job.records(USER_EVENTS), *names), POSITION).drop("ts")
+    return job.once(user_events(job.records(USER_EVENTS), *names).drop("ts"), POSITION, "event_time")
 
 
 def _purchase_figures() -> dict[str, Column]:
@@ -38,7 +38,7 @@ def stream_tumbling_totals(
     job = StreamJob(spark, "stream_tumbling_totals", data_dir, out_dir, settings)
     totals = (
         _events(job, "event_type", "value")
-        .groupBy(F.window("event_time", length, startTime=shift)["start"].alias("window_start"), "event_type")
+        .groupBy(F.window("event_time", length, startTime=shift).alias("window_start"), "event_type")
         .agg(
             F.count("*").alias("events"),
             F.sum("value").alias("total_value"),
@@ -46,6 +46,7 @@ def stream_tumbling_totals(
             F.max("value").alias("max_value"),
             F.avg("value").alias("avg_value"),
         )
+        .withColumn("window_start", F.col("window_start.start"))
     )
     return job.upsert_to("totals", totals, ["window_start", "event_type"])
 
@@ -63,8 +64,9 @@ def stream_hopping_totals(
     job = StreamJob(spark, "stream_hopping_totals", data_dir, out_dir, settings)
     totals = (
         _events(job, "source", "event_type", "value")
-        .groupBy(F.window("event_time", length, hop)["start"].alias("window_start"), "source")
+        .groupBy(F.window("event_time", length, hop).alias("window_start"), "source")
         .agg(F.count("*").alias("events"), *(F.sum(part).alias(name) for name, part in _purchase_figures().items()))
+        .withColumn("window_start", F.col("window_start.start"))
     )
     return job.upsert_to("totals", totals, ["window_start", "source"])
 

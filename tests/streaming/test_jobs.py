@@ -85,6 +85,24 @@ def test_ids_can_be_forgotten_after_a_while_and_still_catch_prompt_redeliveries(
     ) == [(2, 3.0)]
 
 
+def state_rows(spark, out, **options):
+    return spark.read.format("statestore").options(**options).load(f"{out}/checkpoint").count()
+
+
+def test_a_watermark_clears_old_windows_from_the_state_but_not_from_the_table(spark, data, out):
+    data.add_records("user-events", [event(0), event(200_000)])
+    bounded = StreamSettings(forget_after="1 hour")
+    assert streaming.stream_tumbling_totals(spark, data.path, out, settings=bounded).count() == 2
+    assert state_rows(spark, out) == 1
+
+
+def test_a_watermark_clears_old_clicks_from_the_join(spark, data, out):
+    data.add_records("user-events", [event(second, kind) for second in (0, 200_000) for kind in ("click", "purchase")])
+    bounded = StreamSettings(forget_after="1 hour")
+    assert streaming.stream_click_purchase_join(spark, data.path, out, settings=bounded).count() == 2
+    assert (state_rows(spark, out, joinSide="left"), state_rows(spark, out, joinSide="right")) == (1, 2)
+
+
 def test_days_past_retention_are_hidden_and_listed(spark, data, out):
     times = [NOON - timedelta(days=9), NOON]
     data.add("log_events", [(n, "/app/shop", "s", ts, NOON, "plain text") for n, ts in enumerate(times)])

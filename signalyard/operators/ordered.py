@@ -2,7 +2,7 @@
 
 A window partitioned by key sorts each whole group in one task. Here a group is cut into consecutive
 slices instead. Each slice is scanned on its own, and only one summary row per slice passes through
-the per-key window that works out what the slice inherits from those before it.
+the per-key window that works out what the slice inherits from the others.
 """
 
 from __future__ import annotations
@@ -19,11 +19,18 @@ from signalyard.workspace import materialize
 
 @dataclass(frozen=True)
 class Measure:
-    """A running figure in three steps: summarise a slice, combine summaries, finish each row."""
+    """A running figure, split into the part that a slice knows and the part that it inherits.
 
-    summarise: Callable[[Column], Column]
-    inherit: Callable[[Column, WindowSpec], Column]
-    finish: Callable[[Column, WindowSpec], Column]
+    within: the figure from the window over one slice's rows.
+    summary: an aggregate over one slice, given the rows' sort key.
+    inherited: a slice's inheritance, from the summaries and the window over the group's slices.
+    combine: the figure from its ``within`` and ``inherited`` parts.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    inherited: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
 
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:
@@ -33,9 +40,10 @@ def _up_to(window: WindowSpec, end: int) -> WindowSpec:
 def running_sum(value: ColumnOrName) -> Measure:
     """The sum of ``value`` over the group up to and including this row; nulls add nothing."""
     return Measure(
-        lambda order: F.sum(value),
-        lambda summary, slices: F.coalesce(F.sum(summary).over(_up_to(slices, -1)), F.lit(0)),
-        lambda inherited, rows: inherited + F.coalesce(F.sum(value).over(_up_to(rows, 0)), F.lit(0)),
+        within=lambda rows: F.sum(value).over(_up_to(rows, 0)),
+        summary=lambda order: F.sum(value),
+        inherited=lambda summary, slices: F.sum(summary).over(_up_to(slices, -1)),
+        combine=lambda own, inherited: F.coalesce(own, F.lit(0)) + F.coalesce(inherited, F.lit(0)),
     )
 
 
@@ -47,27 +55,27 @@ def position() -> Measure:
 def group_total(value: ColumnOrName) -> Measure:
     """The sum of ``value`` over the whole group."""
     return Measure(
-        lambda order: F.sum(value),
-        lambda summary, slices: F.sum(summary).over(_up_to(slices, Window.unboundedFollowing)),
-        lambda inherited, rows: inherited,
+        within=lambda rows: F.lit(None),
+        summary=lambda order: F.sum(value),
+        inherited=lambda summary, slices: F.sum(summary).over(_up_to(slices, Window.unboundedFollowing)),
     )
 
 
 def last_known(value: ColumnOrName) -> Measure:
     """The latest non-null ``value`` up to and including this row."""
     return Measure(
-        lambda order: F.max_by(value, F.when(F.isnotnull(value), order)),
-        lambda summary, slices: F.last(summary, ignorenulls=True).over(_up_to(slices, -1)),
-        lambda inherited, rows: F.coalesce(F.last(value, ignorenulls=True).over(_up_to(rows, 0)), inherited),
+        within=lambda rows: F.last(value, ignorenulls=True).over(_up_to(rows, 0)),
+        summary=lambda order: F.max_by(value, F.when(F.isnotnull(value), order)),
+        inherited=lambda summary, slices: F.last(summary, ignorenulls=True).over(_up_to(slices, -1)),
     )
 
 
 def previous_row(*names: str) -> Measure:
     """A struct of these columns from the row before; null only for a group's first row."""
     return Measure(
-        lambda order: F.max_by(F.struct(*names), order),
-        lambda summary, slices: F.lag(summary).over(slices),
-        lambda inherited, rows: F.coalesce(F.lag(F.struct(*names)).over(rows), inherited),
+        within=lambda rows: F.lag(F.struct(*names)).over(rows),
+        summary=lambda order: F.max_by(F.struct(*names), order),
+        inherited=lambda summary, slices: F.lag(summary).over(slices),
     )
 
 
@@ -91,24 +99,19 @@ def ordered_scan(
     ``slices`` must never fall as ``order`` rises, like the hour of a time. Without it, the rows are
     range-partitioned and checkpointed, which balances any distribution for one more pass.
     """
-    if slices is None:
-        sliced = with_range_slices(rows, [*keys, *order], "_slice")
-    else:
-        sliced = rows.withColumn("_slice", slices)
-    # One struct serves as join and window key: null keys match, and both steps share a shuffle.
+    sliced = with_range_slices(rows, [*keys, *order], "_slice") if slices is None else rows.withColumn("_slice", slices)
+    # One struct is both window and join key: null keys match, and the join reuses the window's shuffle and sort.
     sliced = sliced.withColumn("_slice", F.struct(*keys, "_slice"))
-
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    across_slices = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._slice")
     sort_key = F.struct(*(column(part).alias(f"_{index}") for index, part in enumerate(order)))
-    summaries = sliced.groupBy("_slice").agg(
-        *(measure.summarise(sort_key).alias(name) for name, measure in measures.items())
-    )
-    across = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._slice")
-    inherited = summaries.select(
-        "_slice",
-        *(measure.inherit(F.col(name), across).alias(f"_{name}_in") for name, measure in measures.items()),
-    )
-    within = Window.partitionBy("_slice").orderBy(*order)
-    return sliced.join(inherited, "_slice").select(
-        *rows.columns,
-        *(measure.finish(F.col(f"_{name}_in"), within).alias(name) for name, measure in measures.items()),
+
+    scanned = sliced.withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
+    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+    inheritances = (
+        sliced.groupBy("_slice")
+        .agg(*(measure.summary(sort_key).alias(name) for name, measure in carried.items()))
+        .withColumns({name: measure.inherited(F.col(name), across_slices) for name, measure in carried.items()})
     )
+    figures = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
+    return scanned.join(inheritances.hint("merge"), "_slice").withColumns(figures).drop("_slice", *carried)

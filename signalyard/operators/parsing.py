@@ -167,9 +167,12 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) ->
         is_certain = is_complete & all_of(~is_true(value.rlike(_LIKE_OTHER_JSON)) for value in strings)
         return F.when(is_certain, _struct(values)).otherwise(_parse_whole(source, exact.struct_type(), read_exactly))
 
+    def converted(values: Column) -> Column:
+        columns = {name: field.convert(values[name]) for name, field in fields.items()}
+        return _struct({"is_json": values.isNotNull(), **columns})
+
     found = F.when(_may_be_object(source), _parse_whole(source, quick.struct_type(), read))
-    added = {name: field.convert(F.col(f"_parsed.{name}")) for name, field in fields.items()}
-    return computed_once(rows, _parsed=found).withColumns({"is_json": F.isnotnull("_parsed"), **added}).drop("_parsed")
+    return computed_once(rows, _parsed=bind(found, converted)).select(*rows.columns, "_parsed.*")
 
 
 def json_objects(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:

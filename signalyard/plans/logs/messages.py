@@ -3,28 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions import patterns, text
 from signalyard.functions.numbers import parse_measure
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
-from signalyard.sources.logs import PORTAL_GROUP, in_group, read_app_records
+from signalyard.sources.logs import APP_FIELDS, APP_GROUPS, PORTAL_GROUP, in_group, json_events, read_app_records
 from signalyard.workspace import output_folder
 
 # The fragment that the portal writes somewhere in each line.
 PORTAL_ACTION = '{"user":"*","action":"*","duration":*}'
 
 
+def _headline(message: Column) -> Column:
+    return text.squeeze_words(text.lower(F.substring_index(message, "\n", 1)))
+
+
 def log_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count application messages by level and tidied first line, to show what is logged most."""
-    headline = text.squeeze_words(text.lower(F.substring_index("body", "\n", 1)))
+    fields = {"level": APP_FIELDS["level"], "headline": replace(APP_FIELDS["body"], convert=_headline)}
     return (
-        read_app_records(spark, data_dir, "ts", "log_stream", "level", "body")
-        .where(F.isnotnull("body"))
-        .groupBy("level", headline.alias("headline"))
+        json_events(read_table(spark, data_dir, "log_events"), APP_GROUPS, fields, ["ts", "log_stream"])
+        .where(F.isnotnull("headline"))
+        .groupBy("level", "headline")
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("log_stream").alias("streams"),

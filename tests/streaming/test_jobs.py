@@ -1,5 +1,7 @@
 """The events and people in this module are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -103,6 +105,28 @@ def test_a_watermark_clears_old_clicks_from_the_join(spark, data, out):
     assert (state_rows(spark, out, joinSide="left"), state_rows(spark, out, joinSide="right")) == (1, 2)
 
 
+def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, data, out):
+    def wait_for_commit(batch_id):
+        deadline = time.monotonic() + 120
+        while not Path(out, "checkpoint", "commits", str(batch_id)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    data.add_records("user-events", ["a"])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            streaming.uppercase_stream, spark, data.path, out, settings=StreamSettings(every="1 second")
+        )
+        try:
+            wait_for_commit(0)
+            data.add_records("user-events", ["b"], first_offset=1)
+            wait_for_commit(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("payload"), [("A",), ("B",)])
+
+
 def test_days_past_retention_are_hidden_and_listed(spark, data, out):
     times = [NOON - timedelta(days=9), NOON]
     data.add("log_events", [(n, "/app/shop", "s", ts, NOON, "plain text") for n, ts in enumerate(times)])

@@ -47,7 +47,9 @@ class DataFolder:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         content = records if isinstance(records, pa.Table) else arrow_table(SCHEMAS[table], records)
-        pq.write_table(content, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(content, folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
         return self.path
 
     def add_lines(self, kind, texts, file_path="file", host="host"):

@@ -1,4 +1,7 @@
-"""Dynamic data masks. A mask maps a column to what an unprivileged viewer sees; null stays null."""
+"""Dynamic data masks. A mask maps a column to what an unprivileged viewer sees.
+
+Null stays null, except under the random mask, which does not look at the value at all.
+"""
 
 from __future__ import annotations
 
@@ -47,9 +50,4 @@ def year_only() -> Mask:
 
 def random_integer(low: int, high: int, row_key: str, seed: int = 0) -> Mask:
     """Show a number from ``low`` to ``high``, drawn from the row's key and not from the value."""
-
-    def mask(value: Column) -> Column:
-        drawn = low + F.floor(hash_fraction(seed, row_key) * (high - low + 1))
-        return F.when(value.isNotNull(), drawn.cast("int"))
-
-    return mask
+    return lambda value: (low + F.floor(hash_fraction(seed, row_key) * (high - low + 1))).cast("int")

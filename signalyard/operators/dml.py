@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import is_true
+from signalyard.operators import sizing
 from signalyard.operators.ranking import latest_per_key
+from signalyard.workspace import spill
 
 
 def insert(rows: DataFrame, added: DataFrame) -> DataFrame:
@@ -31,6 +33,21 @@ def delete(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~is_true(condition))
 
 
+def set_aside_untouched(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a table into rows that ``changes`` cannot affect and rows that have to be merged with them.
+
+    When the changed keys are few enough to broadcast, the first part is copied without a shuffle.
+    Otherwise splitting would cost more than it saves, and all rows are in the second part.
+    """
+    if not sizing.is_small(rows):
+        changed = spill(changes.select(F.struct(*keys).alias("_changed")).distinct())
+        if sizing.fits_broadcast(changed):
+            is_changed = F.struct(*keys) == F.col("_changed")
+            return rows.join(changed, is_changed, "left_anti"), rows.join(changed, is_changed, "left_semi")
+    return rows.limit(0), rows
+
+
 def upsert(rows: DataFrame, changes: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """One row per key: the most recent of the stored row and its changes."""
-    return latest_per_key(insert(rows, changes), keys, recency)
+    untouched, contested = set_aside_untouched(rows, changes, keys)
+    return insert(untouched, latest_per_key(insert(contested, changes), keys, recency))

@@ -27,8 +27,10 @@ def apply_writes(bucket: DataFrame, records: DataFrame, revision: int) -> DataFr
 
     A document that is created or whose text changes takes the write's time and ``revision``.
     """
-    writes = latest_per_key(records.dropna(subset="record_key"), ["record_key"], ["record_offset", "partition_id"])
-    merged = bucket.join(writes.select(F.col("record_key").alias("doc_key"), "payload", "ts"), "doc_key", "full")
+    writes = records.withColumnRenamed("record_key", "doc_key").where(F.isnotnull("doc_key"))
+    deciding = latest_per_key(writes, ["doc_key"], ["record_offset", "partition_id"]).select("doc_key", "payload", "ts")
+    untouched, contested = dml.set_aside_untouched(bucket, writes, ["doc_key"])
+    merged = contested.join(deciding, "doc_key", "full")
     remaining = dml.delete(merged, F.isnotnull("ts") & F.isnull("payload"))
     changes = {
         "doc": F.col("payload"),
@@ -37,7 +39,7 @@ def apply_writes(bucket: DataFrame, records: DataFrame, revision: int) -> DataFr
         "first_revision": F.coalesce("first_revision", F.lit(revision)),
     }
     differs = F.isnotnull("payload") & ~F.col("payload").eqNullSafe(F.col("doc"))
-    return dml.update(remaining, differs, changes).select(*bucket.columns)
+    return dml.insert(untouched, dml.update(remaining, differs, changes).select(*bucket.columns))
 
 
 def document_upsert_job(

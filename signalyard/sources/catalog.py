@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from signalyard.session import configure
 
 SCHEMAS = {
+    # The central log service. Rows with the same event_id are redeliveries.
     "log_events": """
         event_id bigint, log_group string, log_stream string, ts timestamp, ingest_ts timestamp,
         message string""",
+    # Scraped readings, which may be null, NaN, late or sent twice.
     "metric_samples": """
         metric string, address string, label_set map<string,string>, ts timestamp, reading double""",
+    # Shipped text files, one row per line and in no order. The kind says what sort of file it is.
     "file_lines": """
         file_path string, line_no bigint, kind string, host string, read_at timestamp, line_text string""",
+    # A dump of the broker. A null payload is a tombstone.
     "topic_records": """
         topic string, partition_id int, record_offset bigint, record_key string, payload string,
         ts timestamp""",
+    # A document bucket, with one row per key. Most documents are JSON objects.
     "bucket_docs": "doc_key string, doc string, updated_at timestamp",
+    # The files of source repositories. Binary files have no body.
     "repo_files": "file_id bigint, repo string, file_path string, body string",
+    # What build controllers answer when polled. A list is null if its request failed.
     "ci_polls": """
         poll_id bigint, controller string, polled_at timestamp,
         queue_items array<struct<task: string, in_queue_since: bigint>>,
@@ -26,29 +33,36 @@ SCHEMAS = {
                                executors: array<struct<current_executable: string>>>>,
         jobs array<struct<job_name: string, building: boolean, duration_ms: bigint,
                           estimated_ms: bigint, outcome: string>>""",
+    # All the warehouse's dimensions, with one row per version of a member. The end date is exclusive.
     "dim_members": """
         member_key bigint, dim_name string, source_key bigint, member_name string, category string,
         list_price decimal(12,2), start_date date, end_date date, is_active boolean""",
+    # Staged changes to dimension members. Rows with the same change_id are copies.
     "stage_members": """
         change_id bigint, dim_name string, source_key bigint, member_name string, category string,
         list_price decimal(12,2), changed_at timestamp""",
+    # Staged order lines. A line that was staged again or corrected has a new stage_id.
     "stage_orders": """
         stage_id bigint, order_number bigint, line_item int, order_date date, cust_no bigint,
         product_id bigint, store_id bigint, tenant string, channel string, quantity int,
         unit_price decimal(12,2), discount decimal(12,2), tax decimal(12,2), amount decimal(12,2),
         modified_at timestamp, loaded_at timestamp""",
+    # Applicants for the risk model.
     "feature_rows": """
         row_id bigint, f1 double, f2 double, f3 double, weight double, height double, age int,
         income double, credit_score int, description string, price_history array<double>, label int""",
+    # The cloud bill. Rows with the same line_id are copies, and credits are negative.
     "cost_lines": """
         line_id bigint, account string, usage_date date, cluster_tag string, instance_type string,
         usage_type string, capacity_type string, core_hours double, hourly_rate double,
         billed decimal(14,4)""",
+    # Prose to search and classify, with its tags and vectors, a batch of questions, and past chats.
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    # The sales snowflake schema, as far as the reports need it.
     "lineitem": "l_orderkey bigint, l_extendedprice double, l_discount double",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp",
     "customer": "c_custkey bigint, c_nationkey int",

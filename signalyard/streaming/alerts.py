@@ -134,5 +134,5 @@ def ci_log_pattern_alerts(
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         notifications.append(alert_log.append(batch, batch_id).where("notify"), batch_id)
 
-    job.each_batch(alerts, raise_alerts)
+    job.each_batch(alerts, raise_alerts, cache=False)
     return alert_log.read()

@@ -54,5 +54,5 @@ def follow(
         else:
             results.upsert(evaluate(arrived), batch_id)
 
-    job.each_batch(stream, handle)
+    job.each_batch(stream, handle, cache=False)
     return results.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -88,15 +89,19 @@ class StreamJob:
         self._run(aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table.read()
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Run ``handle`` on every micro-batch. Progress is recorded only after it has returned."""
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], cache: bool = True) -> None:
+        """Run ``handle`` on every micro-batch. Progress is recorded only after it has returned.
 
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        A handler that reads its batch just once has no use for the ``cache``.
+        """
+
+        def handle_as_batch_work(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off around stateful streams, but the handler is batch work.
-            with overridden(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)), cached(batch):
+            adaptive = overridden(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+            with adaptive, cached(batch) if cache else nullcontext():
                 handle(batch, batch_id)
 
-        self._run(stream.writeStream.foreachBatch(handle_cached))
+        self._run(stream.writeStream.foreachBatch(handle_as_batch_work))
 
     def _state_partitions(self) -> int:
         """Every batch commits a store per partition, and one machine gains nothing from more than its cores."""

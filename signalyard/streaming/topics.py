@@ -137,7 +137,7 @@ def topic_archive_sink(
         landing.append(batch, batch_id, partition, file_records)
         compact(compact_every)
 
-    job.each_batch(records, land)
+    job.each_batch(records, land, cache=False)
     compact(1)
     return (
         archive.read()
@@ -184,5 +184,5 @@ def topic_mirror(
     def copy(batch: DataFrame, batch_id: int) -> None:
         offset_map.append(cluster.append(batch, batch_id), batch_id)
 
-    job.each_batch(mirrored, copy)
+    job.each_batch(mirrored, copy, cache=False)
     return cluster.read()

@@ -89,7 +89,7 @@ def test_a_sample_is_repeatable_and_differs_by_seed(spark, data):
 
 def test_masked_skill_counts_stay_within_their_range(spark, sample_dir):
     masked = documents.secured_user_view(spark, sample_dir, viewers=["alder"])
-    assert {count for count, in rows(masked, "skill_count")} - {None} == set(range(1, 13))
+    assert {count for count, in rows(masked, "skill_count")} == set(range(1, 13))
 
 
 def test_a_denial_beats_a_grant_and_an_ungranted_column_is_hidden(spark):

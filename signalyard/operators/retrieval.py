@@ -1,34 +1,41 @@
-"""Exact top-k keyword retrieval by TF-IDF for a whole batch of queries.
+"""TF-IDF: exact top-k retrieval for a batch of queries, and each entry's most characteristic terms.
 
-An entry's score for a query sums, over the distinct terms they share, the term's count in the entry
-times ``ln((N + 1) / (df + 1))``.
+A term weighs its count in an entry times ``ln((N + 1) / (df + 1))``. An entry's score for a query sums
+the weights of the distinct terms they share.
 
-Common words make nearly every entry match every query, so scoring all matches grows with the product
-of the two. Past a certain size the candidates are first narrowed by the threshold method of Cao and
-Wang ("Efficient top-K query calculation in distributed networks", 2004), which loses no winner.
+Common words make nearly every entry match every query, so a join on the term would shuffle about one
+row per pair. Instead Spark counts the document frequencies, and each task then indexes its own
+entries and passes on only their best for each query.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import ColumnOrName, column
 from signalyard.functions.text import tally
+from signalyard.operators.blocks import BLOCK_ELEMENTS, search_in_blocks
 from signalyard.operators.joins import skew_join
 from signalyard.operators.ranking import top_per_group
-from signalyard.workspace import materialize, spill
 
-# Up to this many (query, entry, term) matches, scoring them all is quicker than narrowing them.
-EXHAUSTIVE_MATCHES = 20_000_000
+# The task functions travel with the job, so executors need NumPy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SCORE_DECIMALS = 6
-CHAMPIONS_PER_PLACE = 3
 
 
 def idf(entries: int, holders: ColumnOrName) -> Column:
-    """The weight of a term that ``holders`` of all ``entries`` hold."""
+    """The weight of one occurrence of a term that ``holders`` of all ``entries`` hold."""
     return F.ln((entries + 1) / (column(holders) + 1))
 
 
@@ -42,62 +49,66 @@ def best_first(score: ColumnOrName, keys: Sequence[str], decimals: int = SCORE_D
     return [F.round(score, decimals).desc(), *keys]
 
 
-def _scores(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return matches.groupBy("item_id", *keys).agg(
-        F.sum(F.col("tf") * F.col("idf")).alias("score"), F.count("*").cast("int").alias("matched_terms")
-    )
-
-
-def _candidates(postings: DataFrame, terms: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The (query, entry) pairs that can be among a query's best ``count`` or tie with them.
+def _leaders(scores: np.ndarray, count: int) -> np.ndarray:
+    """Where the best ``count`` scores are, and those that rounding may tie with them.
 
-    Each term's top entries give partial scores, whose ``count``-th best is a ``floor`` for the winners.
-    Matches that weigh less than ``light`` are then left out. Together they cannot lift an entry by
-    more than half the floor, so what remains shows which entries are out of reach.
+    Of equal scores the first ``count`` suffice, since ties go to the lowest keys.
     """
-    champions = top_per_group(postings, ["term"], [F.desc("tf"), *keys], CHAMPIONS_PER_PLACE * count)
-    leaders = top_per_group(_scores(terms.join(champions, "term"), keys), ["item_id"], [F.desc("score")], count)
-    tolerance = 10.0**-SCORE_DECIMALS
-    floors = leaders.where(F.col("place") == count).select(
-        "item_id", (F.col("score") * (1 - tolerance) - 2 * tolerance).alias("floor")
-    )
-    bounds = materialize(
-        terms.groupBy("item_id")
-        .agg(F.count("*").alias("terms"))
-        .join(floors, "item_id", "left")
-        .withColumn("floor", F.greatest("floor", F.lit(0.0)))
-        .withColumn("light", F.col("floor") / (2 * F.col("terms")))
-    )
-    bounded = terms.join(bounds.select("item_id", "light"), "item_id")
-    lightest = bounded.groupBy("term").agg(F.min("light").alias("light"), F.max("idf").alias("idf"))
-    is_heavy = F.col("tf") * F.col("idf") >= F.col("light")
-    worthwhile = skew_join(postings, lightest, ["term"], "left_semi", is_heavy)
-    ceiling = F.col("score") + (F.col("terms") - F.col("matched_terms")) * F.col("light")
-    partial = _scores(skew_join(worthwhile, bounded, ["term"], condition=is_heavy), keys)
-    return skew_join(partial, bounds, ["item_id"]).where(ceiling >= F.col("floor")).select("item_id", *keys)
+    if len(scores) <= count:
+        return np.arange(len(scores))
+    last_place = np.partition(scores, -count)[-count]
+    close = np.flatnonzero(scores >= last_place - (last_place + 2) * 10.0**-SCORE_DECIMALS)
+    close = close[np.argsort(scores[close], kind="stable")]
+    return close[np.arange(len(close)) - np.searchsorted(scores[close], scores[close]) < count]
+
+
+def _search_block(queries: pa.Table, entries: pa.Table, keys: Sequence[str], count: int) -> pa.Table:
+    """Score a block of entries term by term, through an inverted index of the queries' terms."""
+    entries = entries.sort_by([(key, "ascending") for key in keys])
+    asked = pc.list_flatten(queries["tokens"]).combine_chunks().dictionary_encode()
+    terms = np.asarray(pc.index_in(pc.list_flatten(entries["tokens"]), asked.dictionary).fill_null(-1), np.int64)
+    occurrences = terms * entries.num_rows + np.asarray(pc.list_parent_indices(entries["tokens"]))
+    postings, tf = np.unique(occurrences[terms >= 0], return_counts=True)
+    starts = np.searchsorted(postings, np.arange(len(asked.dictionary) + 1) * entries.num_rows)
+    lists, holders = [slice(*bounds) for bounds in pairwise(starts)], postings % entries.num_rows
+    term_idf = np.zeros(len(lists))
+    term_idf[np.asarray(asked.indices)] = np.asarray(pc.list_flatten(queries["idf"]))
+    weights = tf * np.repeat(term_idf, np.diff(starts))
+
+    winners = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+    terms_by_query = np.split(np.asarray(asked.indices), np.cumsum(pc.list_value_length(queries["tokens"])))
+    for item_id, own_terms in zip(queries["item_id"].to_pylist(), terms_by_query):
+        matches = np.concatenate([holders[lists[term]] for term in own_terms])
+        scores = np.bincount(matches, np.concatenate([weights[lists[term]] for term in own_terms]))
+        shared = np.bincount(matches)
+        matching = np.flatnonzero(shared)
+        best = matching[_leaders(scores[matching], count)]
+        winners.append((np.full(len(best), item_id), best, scores[best], shared[best]))
+    item_ids, rows, scores, shared = map(np.concatenate, zip(*winners))
+    found = {key: entries[key].take(rows) for key in keys}
+    return pa.table({"item_id": item_ids, **found, "score": scores, "matched_terms": shared.astype(np.int32)})
 
 
 def contenders(
-    entries: DataFrame,
-    keys: Sequence[str],
-    queries: DataFrame,
-    count: int,
-    exhaustive_matches: int = EXHAUSTIVE_MATCHES,
+    entries: DataFrame, keys: Sequence[str], queries: DataFrame, count: int, block_elements: int = BLOCK_ELEMENTS
 ) -> DataFrame:
-    """The exact ``score`` and ``matched_terms`` of at least each query's best ``count`` entries and their ties.
+    """The exact ``score`` and ``matched_terms`` of some entries per query, among them its best ``count``.
 
     Both ``entries`` and ``queries`` need an array ``tokens``; a query is named by ``item_id``.
     """
-    asked = queries.select("item_id", F.explode(F.array_distinct("tokens")).alias("term"))
-    vocabulary = asked.select("term").distinct()
-    postings = spill(skew_join(term_counts(entries, keys, "tokens"), vocabulary, ["term"], "left_semi"))
-    holders = postings.groupBy("term").agg(F.count("*").alias("holders"))
-    terms = materialize(asked.join(holders, "term").withColumn("idf", idf(entries.count(), "holders")))
-    if (terms.agg(F.sum("holders")).first()[0] or 0) <= exhaustive_matches:
-        return _scores(skew_join(postings, terms, ["term"]), keys)
-    candidates = spill(_candidates(postings, terms, keys, count))
-    their_postings = postings.join(candidates.select(*keys).distinct(), list(keys), "left_semi")
-    return _scores(skew_join(candidates, terms, ["item_id"]).join(their_postings, [*keys, "term"]), keys)
+    term = F.explode(F.array_distinct("tokens")).alias("term")
+    asked = queries.select("item_id", term)
+    holders = skew_join(entries.select(*keys, term), asked.select("term").distinct(), ["term"], "left_semi")
+    weighted = (
+        skew_join(asked, holders.groupBy("term").count(), ["term"])
+        .groupBy("item_id")
+        .agg(F.sort_array(F.collect_list(F.struct("term", idf(entries.count(), "count").alias("idf")))).alias("terms"))
+        .select("item_id", F.col("terms.term").alias("tokens"), "terms.idf")
+    )
+    corpus = entries.select(*keys, "tokens")
+    schema = f"item_id long, {corpus.select(*keys).schema.toNullable().toDDL()}, score double, matched_terms int"
+    search = partial(_search_block, keys=keys, count=count)
+    return search_in_blocks(weighted, corpus, "tokens", search, schema, block_elements)
 
 
 def top_matches(entries: DataFrame, keys: Sequence[str], queries: DataFrame, count: int) -> DataFrame:

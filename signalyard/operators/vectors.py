@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.operators.blocks import BLOCK_ELEMENTS, search_in_blocks
 from signalyard.operators.joins import skew_join
 from signalyard.operators.ranking import top_per_group
 from signalyard.workspace import materialize
@@ -23,7 +25,7 @@ from signalyard.workspace import materialize
 # The task functions travel with the job, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_VECTORS = 20_000
+COSINE_DECIMALS = 9
 PRODUCT_ROWS = 256
 MAX_DIRECTIONS = 512
 _PAIRS = "id long, neighbour_id long, cosine double"
@@ -41,9 +43,7 @@ def _unit_rows(block: pa.Table | pa.RecordBatch) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _closest(
-    queries: pa.Table, candidates: pa.Table | pa.RecordBatch, count: int, decimals: int
-) -> pa.Table:
+def _closest(queries: pa.Table, candidates: pa.Table, count: int, decimals: int) -> pa.Table:
     """Each query's ``count`` best candidates within one block, ties going to the lowest id."""
     pairs = [pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "cosine": pa.float64()}).empty_table()]
     if queries.num_rows and candidates.num_rows:
@@ -62,32 +62,15 @@ def _closest(
 
 
 def nearest(
-    queries: DataFrame, candidates: DataFrame, count: int, decimals: int = 9, block: int = BLOCK_VECTORS
+    queries: DataFrame,
+    candidates: DataFrame,
+    count: int,
+    decimals: int = COSINE_DECIMALS,
+    block_elements: int = BLOCK_ELEMENTS,
 ) -> DataFrame:
-    """Exactly the ``count`` most similar candidates of each query, by cosine rounded to ``decimals``.
-
-    Up to ``block`` queries are broadcast and the candidates are scanned in place. With more, both sides
-    are cut into blocks that meet in tiles. Either way a task passes on only its own best candidates.
-    """
-    queries = materialize(queries)
-    query_blocks = math.ceil(queries.count() / block)
-    if query_blocks <= 1:
-        shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _closest(shared.value, batch, count, decimals).to_batches()
-
-        pairs = candidates.mapInArrow(scan, _PAIRS)
-    else:
-        sizes = {"row": query_blocks, "column": max(1, math.ceil(candidates.count() / block))}
-
-        def tiled(side: DataFrame, own: str, other: str):
-            placed = side.withColumn(own, F.pmod(F.hash("id"), F.lit(sizes[own])))
-            return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1)))).groupBy(*sizes)
-
-        tiles = tiled(queries, "row", "column").cogroup(tiled(candidates, "column", "row"))
-        pairs = tiles.applyInArrow(lambda left, right: _closest(left, right, count, decimals), _PAIRS)
+    """Exactly the ``count`` most similar candidates of each query, by cosine rounded to ``decimals``."""
+    search = partial(_closest, count=count, decimals=decimals)
+    pairs = search_in_blocks(queries, candidates, "vector", search, _PAIRS, block_elements)
     return top_per_group(pairs, ["id"], [F.round("cosine", decimals).desc(), "neighbour_id"], count)
 
 
@@ -131,7 +114,7 @@ def approximate_neighbours(vectors: DataFrame, count: int, tables: int = 6, seed
     )
 
     def search(group: pa.Table) -> pa.Table:
-        return _closest(group, group, count + 1, 9)
+        return _closest(group, group, count + 1, COSINE_DECIMALS)
 
     pairs = (
         skew_join(placed, crowded, ["table", "cell"], "left")

@@ -8,8 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.columns import bind
-from signalyard.functions.text import tokens
+from signalyard.functions.text import matches_of, tokens
 from signalyard.operators.joins import group_join
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import best_first, contenders, top_matches
@@ -54,15 +53,9 @@ def faceted_search(
 
 
 def cut_passages(documents: DataFrame, length: int) -> DataFrame:
-    """Each document's ``tokens`` in consecutive runs of ``length``, numbered from 1 as ``passage_no``."""
-    runs = bind(
-        F.col("tokens"),
-        lambda whole: F.transform(
-            F.array_repeat(F.lit(0), F.ceil(F.size(whole) / length).cast("int")),
-            lambda _, index: F.slice(whole, index * length + 1, length),
-        ),
-    )
-    passages = documents.select("doc_id", F.posexplode(runs).alias("passage_no", "tokens"))
+    """Each document's ``tokens`` in consecutive runs of ``length``, as ``words`` numbered from 1 in ``passage_no``."""
+    runs = matches_of(F.array_join("tokens", " "), rf"[^ ]++(?: [^ ]++){{0,{length - 1}}}+")
+    passages = documents.select("doc_id", F.posexplode(runs).alias("passage_no", "words"))
     return passages.withColumn("passage_no", F.col("passage_no") + 1)
 
 
@@ -78,8 +71,7 @@ def grounded_prompt_assembly(
     """Give each question a prompt with its best passages as context, written as JSON lines to ``prompts``."""
     path = f"{output_folder(spark, 'grounded_prompt_assembly', out_dir)}/prompts"
     passage, questions = ["doc_id", "passage_no"], read_questions(spark, data_dir)
-    cut = cut_passages(read_corpus(spark, data_dir), passage_tokens)
-    passages = spill(cut.select(*passage, F.array_join("tokens", " ").alias("words")))
+    passages = spill(cut_passages(read_corpus(spark, data_dir), passage_tokens))
     chosen = F.struct("place", F.concat_ws(":", *passage).alias("source"), "words")
     contexts = (
         top_matches(passages.withColumn("tokens", F.split("words", " ")), passage, questions, count)

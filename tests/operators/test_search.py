@@ -34,15 +34,19 @@ def best_by_brute_force(entries, queries, count):
         yield from sorted(scored, key=lambda match: (-round(match[2], 6), match[1]))[:count]
 
 
-@pytest.mark.parametrize("narrowed", [False, True])
-def test_keyword_winners_equal_those_of_scoring_everything(spark, corpus, narrowed):
+@pytest.mark.parametrize("block_elements", [10**6, 60], ids=["broadcast", "tiled"])
+def test_keyword_winners_equal_those_of_scoring_everything(spark, corpus, block_elements):
     entries = frame(spark, "key long, tokens array<string>", enumerate(corpus[0]))
     queries = frame(spark, "item_id long, tokens array<string>", enumerate(corpus[1]))
-    scores = contenders(entries, ["key"], queries, 4, exhaustive_matches=0 if narrowed else 10**9)
+    scores = contenders(entries, ["key"], queries, 4, block_elements)
     best = top_per_group(scores, ["item_id"], best_first("score", ["key"]), 4).drop("place")
     assert_rows(best, list(best_by_brute_force(*corpus, 4)))
-    if narrowed:
-        assert scores.count() < len(list(best_by_brute_force(*corpus, 10**9))) / 5
+
+
+def test_a_flood_of_copies_leaves_a_task_as_a_few_rows_even_when_it_scores_zero(spark):
+    copies = frame(spark, "key long, tokens array<string>", [(key, ["same"]) for key in range(500, 0, -1)])
+    query = frame(spark, "item_id long, tokens array<string>", [(7, ["same"])])
+    assert_rows(contenders(copies.coalesce(1), ["key"], query, 2), [(7, 1, 0.0, 1), (7, 2, 0.0, 1)])
 
 
 def unit(matrix):
@@ -59,7 +63,7 @@ def test_vectors_without_a_direction_are_unusable(spark):
     assert rows(usable_vectors(table, "n", "v", 2), "id") == [(0,)]
 
 
-@pytest.mark.parametrize("block", [1000, 7], ids=["broadcast", "tiled"])
+@pytest.mark.parametrize("block", [1000, 56], ids=["broadcast", "tiled"])
 def test_nearest_equals_comparing_all_pairs(spark, block):
     chance = np.random.default_rng(9)
     queries, candidates = chance.normal(size=(16, 8)), np.repeat(chance.normal(size=(20, 8)), 2, axis=0)
@@ -69,7 +73,7 @@ def test_nearest_equals_comparing_all_pairs(spark, block):
         for query in range(16)
         for place, found in enumerate(np.argsort(-cosines[query].round(9), kind="stable")[:3], 1)
     ]
-    assert_rows(nearest(vectors_of(spark, queries), vectors_of(spark, candidates), 3, block=block), expected)
+    assert_rows(nearest(vectors_of(spark, queries), vectors_of(spark, candidates), 3, block_elements=block), expected)
 
 
 def test_approximate_neighbours_are_nearly_as_close_as_the_exact_ones(spark):

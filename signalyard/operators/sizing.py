@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 # Stored bytes that a single task gets through in seconds, however they are skewed.
@@ -11,7 +12,7 @@ ONE_TASK_BYTES = 32 * 2**20
 TRIVIAL_BYTES = 2**20
 
 
-def _plan(rows: DataFrame):
+def _plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()
 
 

@@ -42,9 +42,10 @@ def _examples(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     fill_values = medians(engineered.where("NOT is_test"), *FEATURES)
     filled = engineered.fillna({name: fill_values.get(name, 0.0) for name in FEATURES})
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(filled).drop(*FEATURES)
-    if not fill_values:
+    training = assembled.where("NOT is_test")
+    if training.isEmpty():
         return assembled.withColumnRenamed("raw", "features")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembled.where("NOT is_test"))
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(training)
     return scaler.transform(assembled).drop("raw")
 
 
@@ -53,7 +54,13 @@ def _forest(seed: int) -> RandomForestClassifier:
 
 
 def risk_model_ensemble(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, forest_weight: float = 0.6, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    forest_weight: float = 0.6,
+    error_weight: float = 1.0,
+    seed: int = SEED,
 ) -> DataFrame:
     """Score every applicant with a weighted blend of a logistic regression and a random forest.
 
@@ -70,7 +77,7 @@ def risk_model_ensemble(
         scored.drop("features")
         .withColumn("ensemble_prob", (1 - forest_weight) * F.col("lr_prob") + forest_weight * F.col("rf_prob"))
         .withColumns({"prediction": predicted("ensemble_prob"), "confidence": confidence})
-        .withColumn("abs_error", F.abs(F.col("prediction") - F.col("label")).cast("double")),
+        .withColumn("abs_error", F.abs(F.col("prediction") - F.col("label")) * float(error_weight)),
         f"{out}/predictions",
     )
     tested = predictions.where("is_test").unpivot("label", ["lr_prob", "rf_prob", "ensemble_prob"], "model", "score")

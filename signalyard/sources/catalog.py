@@ -80,7 +80,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An append-only table as a stream: first the files it has, then each file added to it."""
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that is copied in with a time over a week old.
+    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only through a glob, hence the braces.

@@ -15,15 +15,17 @@ from signalyard.sources import folders
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Spark's defaults, pinned because versioned and streamed tables need the marker of a finished write.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+
 
 def folder_writer(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer with one folder per value of ``split_by``.
 
     Rebalancing gives a small folder one file and still shares a hot folder among many tasks.
     """
-    if not split_by:
-        return rows.write
-    return rows.hint("rebalance", *split_by).write.partitionBy(*split_by)
+    writer = rows.hint("rebalance", *split_by).write.partitionBy(*split_by) if split_by else rows.write
+    return writer.options(**_WRITE_OPTIONS)
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The events and people in this module are made up for the tests."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
@@ -144,6 +145,14 @@ def test_a_subscription_may_allow_several_values(spark, data, out):
     assert sorted(stored(spark, f"{out}/destinations/destination=gone", "event_id")) == [(0,), (1,)]
 
 
+def test_a_file_that_is_copied_in_with_an_old_time_is_still_taken_up(spark, data, out):
+    line = {"order_date": date(2025, 1, 1), "amount": Decimal(1)}
+    streaming.table_stream_to_table(spark, data.add("stage_orders", [line | {"stage_id": 1}]), out)
+    data.add("stage_orders", [line | {"stage_id": 2}])
+    os.utime(Path(data.path, "stage_orders.parquet", "part-1.parquet"), (1, 1))
+    assert_rows(streaming.table_stream_to_table(spark, data.path, out).select("stage_id"), [(1,), (2,)])
+
+
 def test_a_full_refresh_is_continued_by_later_runs(spark, data, out):
     def summary_after(stage_id, **options):
         data.add("stage_orders", [{"stage_id": stage_id, "amount": Decimal(stage_id)}])

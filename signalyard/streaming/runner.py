@@ -19,6 +19,8 @@ from signalyard.sources.topics import from_broker_layout, kafka_options
 from signalyard.streaming.tables import BatchLog, KeyedTable
 from signalyard.workspace import cached, is_single_machine, output_folder
 
+BROKER_FORMAT = "kafka"
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -58,7 +60,7 @@ class StreamJob:
         """The records of these topics (by default all), from the earliest or from time ``start``."""
         if self.settings.brokers:
             options = kafka_options(self.settings.brokers, topics, start, self.settings.batch_size)
-            return from_broker_layout(self.spark.readStream.format("kafka").options(**options).load())
+            return from_broker_layout(self.spark.readStream.format(BROKER_FORMAT).options(**options).load())
         records = self.source("topic_records")
         if topics:
             records = records.where(F.col("topic").isin(*topics))

@@ -14,6 +14,9 @@ SCHEMAS = {
     # Scraped readings, which may be null, NaN, late or sent twice.
     "metric_samples": """
         metric string, address string, label_set map<string,string>, ts timestamp, reading double""",
+    # The same from the scraper that watches brokers, build controllers and capacity.
+    "platform_samples": """
+        metric string, address string, label_set map<string,string>, ts timestamp, reading double""",
     # Shipped text files, one row per line and in no order. The kind says what sort of file it is.
     "file_lines": """
         file_path string, line_no bigint, kind string, host string, read_at timestamp, line_text string""",
@@ -33,6 +36,11 @@ SCHEMAS = {
                                executors: array<struct<current_executable: string>>>>,
         jobs array<struct<job_name: string, building: boolean, duration_ms: bigint,
                           estimated_ms: bigint, outcome: string>>""",
+    # Longer runs of polls that ask a controller only for its computers.
+    "executor_polls": """
+        poll_id bigint, controller string, polled_at timestamp,
+        computers array<struct<node_name: string, num_executors: int, offline: boolean,
+                               executors: array<struct<current_executable: string>>>>""",
     # All the warehouse's dimensions, with one row per version of a member. The end date is exclusive.
     "dim_members": """
         member_key bigint, dim_name string, source_key bigint, member_name string, category string,
@@ -62,8 +70,12 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    # Crawled web pages.
+    "pages": "page_id bigint, url string, html string",
     # The sales snowflake schema, as far as the reports need it.
-    "lineitem": "l_orderkey bigint, l_extendedprice double, l_discount double",
+    "lineitem": """
+        l_orderkey bigint, l_linenumber int, l_partkey bigint, l_quantity double, l_extendedprice double,
+        l_discount double, l_shipdate timestamp""",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp",
     "customer": "c_custkey bigint, c_nationkey int",
     "nation": "n_nationkey int, n_name string, n_regionkey int",

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
@@ -24,6 +26,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def complete_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers N, in rising order, of the completely written folders ``<path>/<name>=N``."""
-    file_system, pattern = _locate(spark, f"{path}/{name}=*/{SUCCESS_MARKER}")
+    file_system, pattern = locate(spark, f"{path}/{name}=*/{SUCCESS_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalyard.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -56,9 +60,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spill(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: later reads prune columns and know the true size."""
-    spark = rows.sparkSession
-    path = output_folder(spark, "spill")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, output_folder(rows.sparkSession, "spill"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`spill` whose tables last only for a ``with`` block, in a folder made for that block."""
+    folder = output_folder(spark, "scratch")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished jobs now. It does so only after a garbage collection."""
+    spark._jvm.System.gc()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from signalyard.llm.adam import Adam
 
@@ -56,7 +57,7 @@ class OrdinalModel(NamedTuple):
         return OrdinalModel(features.transposed_times(too_high - too_low), (to_lower - to_upper)[1:-1])
 
 
-def fit_ordinal(features: SparseRows, grades: np.ndarray, lasso: np.ndarray | float, ridge: float) -> OrdinalModel:
+def fit_ordinal(features: SparseRows, grades: np.ndarray, lasso: ArrayLike, ridge: ArrayLike) -> OrdinalModel:
     """Maximum likelihood for grades from 0, with weights that are never negative and pay both penalties."""
     model = OrdinalModel(np.zeros(features.shape[1]), np.arange(1.0, grades.max(initial=0) + 1))
     optimiser = Adam(model, rate=0.2, steps=STEPS)

@@ -26,7 +26,7 @@ from signalyard.llm.words import Words, byte_groups
 from signalyard.workspace import scratch_tables
 
 PUNCTUATION = r"[^\p{L}\p{M}\p{N} \n]+"
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 FEATURES_PER_WORD = 1 + len(STEM_BYTES)
 
 # A cue passes a likelihood-ratio test at the 0.1% level and is this many times as common among toxic texts.
@@ -36,15 +36,19 @@ LEAST_LIFT = 3
 # Repeats of a cue beyond this add nothing, so that one word said over and over cannot outweigh all else.
 SATURATION = 12
 
-LASSO = 30.0
-RIDGE = 0.02
+# Both penalties are divided by the evidence for a cue, so that weight goes to the best-attested ones.
+LASSO = 0.3
+RIDGE = 20.0
+
+# A word is abusive if it alone takes a text this share of the way to being toxic.
+ABUSIVE_SHARE = 1 / 6
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features of all words, word by word, and where each text's features start and end."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), PUNCTUATION, " "))
-    lengths = words.ends - words.starts
-    stems = [scramble(byte_groups(words.data, words.starts, np.minimum(lengths, n)) | n << 56) for n in STEM_BYTES]
+    beginnings = byte_groups(words.data, words.starts, words.ends - words.starts)
+    stems = [scramble(beginnings & (2 ** (8 * length) - 1)) + length for length in STEM_BYTES]
     return np.stack([words.hashes(), *stems], axis=1).view(np.int64).ravel(), words.bounds * FEATURES_PER_WORD
 
 
@@ -117,10 +121,10 @@ def _find_cues(examples: DataFrame) -> pa.Table:
 
 
 def _abusive_words(hits: pa.ListArray, regression: OrdinalModel) -> np.ndarray:
-    """Per text, the words that on their own take it at least a third of the way to being toxic."""
+    """The number of abusive words in each text."""
     text, word, cue = _hit_columns(hits)
     words, index = np.unique(text << 32 | word, return_inverse=True)
-    abusive = np.bincount(index, regression.weights[cue]) >= regression.thresholds.min(initial=np.inf) / 3
+    abusive = np.bincount(index, regression.weights[cue]) >= ABUSIVE_SHARE * regression.thresholds.min(initial=np.inf)
     return np.bincount(words[abusive] >> 32, minlength=len(hits))
 
 
@@ -159,12 +163,12 @@ def train_severity_model(
     table = table.sort_by("order")
     hits, grades = table["hits"].combine_chunks(), table["grade"].to_numpy()
     features = _cue_counts(hits, len(cues))
+    evidence = found["evidence"].to_numpy()
+    penalties = LASSO * np.sqrt(len(grades)) / evidence, RIDGE / evidence
 
     def fitted(grades: np.ndarray) -> SeverityModel:
         scale = np.union1d(grades, [0])
-        # The adaptive lasso: the weaker the evidence for a cue, the more its weight costs.
-        lasso = LASSO / found["evidence"].to_numpy() * np.sqrt(len(grades) / 100)
-        return SeverityModel(cues, scale, fit_ordinal(features, np.searchsorted(scale, grades), lasso, RIDGE))
+        return SeverityModel(cues, scale, fit_ordinal(features, np.searchsorted(scale, grades), *penalties))
 
     model = fitted(grades)
     if not escalate_at:

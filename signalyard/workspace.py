@@ -9,9 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalyard.session import overridden
 from signalyard.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -61,7 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # The table replaces the shuffles behind it, whose files would otherwise wait for a garbage collection.
+    with overridden(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -79,8 +83,3 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     finally:
         file_system, own_folder = locate(spark, folder)
         file_system.delete(own_folder, True)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished jobs now. It does so only after a garbage collection."""
-    spark._jvm.System.gc()

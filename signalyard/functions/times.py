@@ -13,12 +13,16 @@ MICROS = 1_000_000
 
 _ISO_DATE = r"\d{4}-\d\d-\d\d"
 _ISO_TIME = r"\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
+_SECONDS_AT = len("yyyy-MM-ddTHH:mm") + 1
 
 
 def iso_timestamp(text: ColumnOrName) -> Column:
     """An ISO 8601 date and time (UTC if it names no zone); anything else gives null."""
     text = column(text)
-    return F.when(text.rlike(rf"\A{_ISO_DATE}T{_ISO_TIME}\z"), text.try_cast("timestamp"))
+    # Spark's cast takes a zone only after the seconds, so these are put in where they are left out.
+    has_seconds = F.substring(text, _SECONDS_AT, 1) == ":"
+    complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _SECONDS_AT, 0))
+    return F.when(text.rlike(rf"\A{_ISO_DATE}T{_ISO_TIME}\z"), complete.try_cast("timestamp"))
 
 
 def iso_date(text: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -29,6 +30,8 @@ _FROM_VARIANT = {
     "boolean": json_values.as_boolean,
     "variant": lambda value: value,
 }
+# A member name that no input can know, and so cannot forge.
+_SEAL = f"seal{secrets.token_hex(8)}"
 _LIKE_OTHER_JSON = r'\A(?:["\[{]|(?:true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
 
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -93,20 +96,21 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(_struct(columns))))
 
 
-def _parse_whole(text: Column, value_type: str, use: Callable[[Column, Column], Column]) -> Column:
-    """``use(is_complete, value)`` for the JSON value in ``text``.
+def _parse_whole(text: Column, members: str | None, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(is_complete, value)`` for the JSON in ``text``, read as a struct of ``members`` or else as a variant.
 
-    Spark's parser stops reading after the first value. Inside a list, whatever follows that value
-    becomes a syntax error or a second element, so only complete texts pass.
+    Spark's parser stops reading after the first value, so the text is parsed inside a list that ends with a
+    seal. Whatever else the text holds is a syntax error, a further element, or parts the seal from the list.
     """
 
     def unwrap(parsed: Column) -> Column:
-        is_complete = parsed[CORRUPT].isNull() & parsed["ended"] & (F.size(parsed["values"]) == 1)
-        return use(is_complete, F.get(parsed["values"], 0))
+        value, last = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        seal = json_values.member(last, _SEAL) if members is None else last[_SEAL]
+        return use(parsed[CORRUPT].isNull() & seal.isNotNull() & (F.size(parsed[_SEAL]) == 2), value)
 
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    schema = f"values array<{value_type}>, ended boolean, {CORRUPT} string"
-    return bind(F.from_json(wrapped, schema, _STRICT_JSON), unwrap)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    value_type = "variant" if members is None else f"struct<{members}, {_SEAL}: boolean>"
+    return bind(F.from_json(wrapped, f"{_SEAL} array<{value_type}>, {CORRUPT} string", _STRICT_JSON), unwrap)
 
 
 def _may_be_object(text: Column) -> Column:
@@ -114,14 +118,17 @@ def _may_be_object(text: Column) -> Column:
     return text.endswith("}") | F.btrim(text, F.lit(" \t\r\n")).endswith("}")
 
 
-def _struct_type(leaves: Iterable[tuple[Sequence[str], str]]) -> str:
-    """The nested struct type that has each ``(path, type)`` leaf."""
+def _member_types(leaves: Iterable[tuple[Sequence[str], str]]) -> str:
+    """The members of the nested struct type that has each ``(path, type)`` leaf."""
     members: dict[str, list] = {}
     for path, data_type in leaves:
-        if not path:
-            return data_type
         members.setdefault(path[0], []).append((path[1:], data_type))
-    return "struct<" + ", ".join(f"`{name}`: {_struct_type(below)}" for name, below in members.items()) + ">"
+
+    def type_of(below: list) -> str:
+        rest, data_type = below[0]
+        return f"struct<{_member_types(below)}>" if rest else data_type
+
+    return ", ".join(f"`{name}`: {type_of(below)}" for name, below in members.items())
 
 
 @dataclass(frozen=True)
@@ -131,8 +138,8 @@ class _Reading:
     fields: Mapping[str, Field]
     variants: Collection[str]
 
-    def struct_type(self) -> str:
-        return _struct_type(
+    def member_types(self) -> str:
+        return _member_types(
             (field.path[:1], "variant") if field.path[0] in self.variants else (field.path, field.data_type)
             for field in self.fields.values()
         )
@@ -165,13 +172,13 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) ->
         values = quick.values(members)
         strings = (values[name] for name, field in fields.items() if field.data_type == "string")
         is_certain = is_complete & all_of(~is_true(value.rlike(_LIKE_OTHER_JSON)) for value in strings)
-        return F.when(is_certain, _struct(values)).otherwise(_parse_whole(source, exact.struct_type(), read_exactly))
+        return F.when(is_certain, _struct(values)).otherwise(_parse_whole(source, exact.member_types(), read_exactly))
 
     def converted(values: Column) -> Column:
         columns = {name: field.convert(values[name]) for name, field in fields.items()}
         return _struct({"is_json": values.isNotNull(), **columns})
 
-    found = F.when(_may_be_object(source), _parse_whole(source, quick.struct_type(), read))
+    found = F.when(_may_be_object(source), _parse_whole(source, quick.member_types(), read))
     return computed_once(rows, _parsed=bind(found, converted)).select(*rows.columns, "_parsed.*")
 
 
@@ -183,7 +190,7 @@ def json_objects(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> Dat
 def json_members(rows: DataFrame, text: str) -> DataFrame:
     """The rows whose column ``text`` is a JSON object, with all of it in the map ``members``."""
     source = F.col(text)
-    members = _parse_whole(source, "variant", lambda complete, value: F.when(complete, json_values.as_members(value)))
+    members = _parse_whole(source, None, lambda complete, value: F.when(complete, json_values.as_members(value)))
     return computed_once(rows, members=F.when(_may_be_object(source), members)).where(F.isnotnull("members"))
 
 

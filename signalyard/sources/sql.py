@@ -36,8 +36,9 @@ def elements(doc: str, path: str = "") -> str:
 
 
 def iso_timestamp(text: str) -> str:
-    shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
+    with_seconds = rf"regexp_replace({text}, '(T\d\d:\d\d)([Z+-]|$)', '\1:00\2')"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({with_seconds} AS TIMESTAMPTZ) END"
 
 
 def iso_date(text: str) -> str:
@@ -81,14 +82,14 @@ LABEL_TEXT = """coalesce(array_to_string(list_transform(list_sort(map_entries(la
                                            lambda e: e.key || '=' || coalesce(e.value, '')), ','), '')"""
 
 
-def series(where: str) -> str:
+def series(where: str, table: str = "metric_samples") -> str:
     """One finite reading per series and time among the samples that meet ``where``."""
     return f"""(
     SELECT metric, address, {LABEL_TEXT} AS label_text, any_value(label_set) AS labels, ts, max(reading) AS reading
-    FROM metric_samples WHERE isfinite(reading) AND ({where}) GROUP BY ALL)"""
+    FROM {table} WHERE isfinite(reading) AND ({where}) GROUP BY ALL)"""
 
 
-def windows(where: str, window_s: int = 300, step_s: int = 15) -> str:
+def windows(where: str, window_s: int = 300, step_s: int = 15, table: str = "metric_samples") -> str:
     """Every series' samples gathered per step, with the figures of that window."""
     return f"""(
     SELECT metric, address, label_text, labels, to_timestamp(step) AS step_ts, readings[-1] AS latest,
@@ -103,5 +104,5 @@ def windows(where: str, window_s: int = 300, step_s: int = 15) -> str:
                    list(reading ORDER BY ts) AS readings, list(epoch_us(ts) ORDER BY ts) AS times
             FROM (SELECT *, unnest(range(ceil(epoch(ts) / {step_s})::BIGINT * {step_s},
                                          ceil(epoch(ts))::BIGINT + {window_s}, {step_s})) AS step
-                  FROM {series(where)})
+                  FROM {series(where, table)})
             GROUP BY metric, address, label_text, step)))"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import masks, network, numbers, times
 from signalyard.functions.labels import label_text
-from tests.support import evaluated
+from tests.support import NOON, evaluated
 
 
 def check(spark, expression, cases, data_type="string"):
@@ -57,6 +57,11 @@ def test_timestamps_need_a_real_date_and_time(spark):
     check(spark, times.iso_timestamp("x"), cases)
 
 
+def test_an_iso_time_needs_no_seconds_with_or_without_a_zone(spark):
+    noon = {f"2025-03-14T{time}": NOON for time in ("12:00", "12:00Z", "13:00+01:00", "10:00-02")}
+    check(spark, times.iso_timestamp("x"), noon | {"2025-03-14T12Z": None, "2025-03-14T12:60Z": None})
+
+
 @pytest.mark.parametrize(
     ("today", "ages"),
     [

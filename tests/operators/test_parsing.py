@@ -11,7 +11,7 @@ def texts(spark, values):
 def test_only_one_complete_object_is_json(spark):
     objects = ['{"a":1}', ' {"b":[1,{}]}\n', "{}"]
     others = [None, "", "null", "17", '[{"a":1}]', '{"a":1', '{"a":1} x', "{}{}", "{},{}", "{}]}"]
-    others += ["{'a':1}", '{"b":NaN}', '{"a":1,}']
+    others += ["{'a':1}", '{"b":NaN}', '{"a":1,}', '{"a":1}],"x":[{"b":2}', '{"a":1},{}]} {}']
     parsed = parsing.with_json_fields(texts(spark, objects + others), "text", {"a": parsing.integer("a")})
     assert [text for text, is_json in rows(parsed, "text", "is_json") if is_json] == objects
     assert [text for text, in rows(parsing.json_members(texts(spark, objects + others), "text"), "text")] == objects

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.joins import skew_join
 from signalyard.operators.parsing import computed_once
-from signalyard.workspace import materialize
+from signalyard.workspace import materialize, spill
 
 SMALL_TREE_NODES = 512
 
 
-def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and count those that meet ``condition``."""
-    stored = materialize(rows)
+def _store_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Store ``rows`` in only as many partitions as their size needs, and count those that meet ``condition``."""
+    stored = spill(rows.hint("rebalance"))
     return stored, stored.where(condition).count()
 
 
@@ -52,7 +52,7 @@ def _climb_in_row(nodes: DataFrame) -> DataFrame:
 
 
 def _climb_by_joins(nodes: DataFrame) -> DataFrame:
-    """Resolve trees of any size: each pass joins a node to its ancestor and doubles its reach."""
+    """Resolve trees of any size: each pass doubles the reach of the nodes that still climb, and stores only those."""
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
     is_root = F.isnull("has_parent")
     hops = skew_join(nodes, known, ["tree", "parent"], "left").select(
@@ -63,19 +63,19 @@ def _climb_by_joins(nodes: DataFrame) -> DataFrame:
         F.when(is_root, F.isnotnull("parent")).alias("broken"),
     )
     climbing = F.isnull("broken")
-    hops, left = _materialize_counting(hops, climbing)
-    before = None
+    hops, left = _store_counting(hops, climbing)
+    settled, before = hops.limit(0), None
     # A pass that settles nothing leaves only the nodes that lead into a cycle.
     while left not in (0, before):
-        ancestors = hops.select(
+        ancestors = settled.unionByName(hops).select(
             "tree", F.struct("up", "depth", "broken").alias("onward"), F.col("node").alias("up")
         )
         extended = skew_join(hops.where(climbing), ancestors, ["tree", "up"]).select(
             "tree", "node", "onward.up", (F.col("depth") + F.col("onward.depth")).alias("depth"), "onward.broken"
         )
-        before = left
-        hops, left = _materialize_counting(hops.where(~climbing).unionByName(extended), climbing)
-    return hops.select(
+        settled, before = settled.unionByName(hops.where(~climbing)), left
+        hops, left = _store_counting(extended, climbing)
+    return settled.unionByName(hops).select(
         "tree",
         "node",
         F.when(~climbing, F.col("up")).alias("root"),
@@ -99,21 +99,33 @@ def find_roots(nodes: DataFrame, small_tree: int = SMALL_TREE_NODES) -> DataFram
     return _climb_in_row(in_small).unionByName(_climb_by_joins(in_large))
 
 
-def shortest_paths(links: DataFrame) -> DataFrame:
+def shortest_paths(links: DataFrame, precedence: Column | None = None) -> DataFrame:
     """Every ``(source, target, hops)`` reachable over ``(source, target)`` links, self-pairs aside.
 
+    With a ``precedence`` among links, ``route`` lists it for each link of the shortest path that takes the
+    earlier link wherever two such paths part.
+
     A shortest path longer than ``reach`` starts with one of exactly ``reach`` hops, so joining only
     those to the known paths doubles the reach in each pass.
     """
-    distinct_ends = F.col("source") != F.col("target")
-    direct = links.select("source", "target").where(distinct_ends).distinct().withColumn("hops", F.lit(1))
-    reach = 1
-    paths, longest = _materialize_counting(direct, F.col("hops") == reach)
+
+    def best(paths: DataFrame) -> DataFrame:
+        pairs = paths.where(F.col("source") != F.col("target")).groupBy("source", "target")
+        if precedence is None:
+            return pairs.agg(F.min("hops").alias("hops"))
+        return pairs.agg(F.min(F.struct("hops", "route")).alias("best")).select("source", "target", "best.*")
+
+    direct, reach = links.withColumn("hops", F.lit(1)), 1
+    if precedence is not None:
+        direct = direct.withColumn("route", F.array(precedence))
+    paths, longest = _store_counting(best(direct), F.col("hops") == reach)
     while longest:
-        heads = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
-        tails = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
-        longer = skew_join(heads, tails, ["via"]).drop("via").where(distinct_ends)
-        merged = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        heads = paths.where(F.col("hops") == reach).drop("hops").withColumnsRenamed({"target": "via", "route": "head"})
+        tails = paths.withColumnRenamed("source", "via").withColumn("hops", F.col("hops") + reach)
+        longer = skew_join(heads, tails, ["via"])
+        if precedence is not None:
+            longer = longer.withColumn("route", F.concat("head", "route"))
         reach *= 2
-        paths, longest = _materialize_counting(merged, F.col("hops") == reach)
+        merged = best(paths.unionByName(longer.select(*paths.columns)))
+        paths, longest = _store_counting(merged, F.col("hops") == reach)
     return paths

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from signalyard.operators.graph import find_roots, shortest_paths
+from signalyard.workspace import spill
 from tests.support import assert_rows, frame
 
 
@@ -31,6 +32,20 @@ def test_roots_equal_a_walk_up_the_links(spark, small_tree):
     assert_rows(found, [(tree, node, *climb(forest()[tree], node)) for tree, node, _ in links])
 
 
+def test_a_deep_chain_takes_few_passes_whose_partitions_do_not_multiply(spark, monkeypatch):
+    files = []
+
+    def counting_spill(rows):
+        table = spill(rows)
+        files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr("signalyard.operators.graph.spill", counting_spill)
+    chain = frame(spark, "tree string, node int, parent int", [("t", n, n - 1 if n else None) for n in range(5000)])
+    assert_rows(find_roots(chain), [("t", n, 0, n, False) for n in range(5000)])
+    assert len(files) <= 14 and set(files) == {1}
+
+
 def breadth_first(links):
     for source in {source for source, _ in links}:
         hops, seen, frontier = 0, {source}, {source}

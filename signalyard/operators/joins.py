@@ -48,9 +48,10 @@ def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFra
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(bounded, F.struct(*keys) == F.col("_hot"), "left").select(*side.columns, salt.alias("_salt"))
 
-    # A hash of the row, unlike a random number, deals the same way when a lost task runs again.
+    # A hash, unlike a random number, deals the same way when a lost task runs again. The partition is part of
+    # it so that identical rows spread too.
     hashable = [name for name, data_type in left.dtypes if "map<" not in data_type and "variant" not in data_type]
-    dealt = with_salt(left, F.pmod(F.xxhash64(*hashable), salts))
+    dealt = with_salt(left, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
     return dealt, with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
@@ -74,7 +75,7 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"salting a {how} join would repeat the unmatched rows of the right side")
     if not (sizing.is_small(left) or sizing.fits_broadcast(right)):
-        right = spill(right)
+        right = right if sizing.is_stored(right) else spill(right)
         if not sizing.fits_broadcast(right):
             hot = hot_keys(right if frequency else left, keys, frequency)
             return _join(*_salted(left, right, keys, hot), [*keys, "_salt"], how, condition).drop("_salt")

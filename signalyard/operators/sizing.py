@@ -27,6 +27,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= ONE_TASK_BYTES
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` is a table as it lies in storage, so that its size needs no measuring."""
+    return _plan(rows).nodeName() == "LogicalRelation"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,53 +1,117 @@
-"""Bringing a batch of queries to a corpus, for exact searches that pass on only each block's winners."""
+"""Bringing a batch of queries to a corpus, for exact searches in which each task passes on only its winners."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.workspace import materialize
 
-# The array elements (terms or vector components) in one block: some tens of megabytes.
+# The task functions travel with the job, so executors need NumPy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The array elements (term numbers or vector components) in one block: some tens of megabytes.
 BLOCK_ELEMENTS = 2_000_000
 
 
+@dataclass(frozen=True)
+class Search:
+    """An exact search for the ``count`` best matches per query, by a score that is rounded to ``decimals``.
+
+    score_block: from some queries and some corpus rows to matches that include the best among those rows.
+    array: the column of numbers by which both sides are measured.
+    ranking: the match's columns for query and score, then those by which ties go to the lowest.
+    """
+
+    score_block: Callable[[pa.Table, pa.Table], pa.Table]
+    schema: str
+    array: str
+    ranking: Sequence[str]
+    count: int
+    decimals: int
+
+    def winners(self, queries: pa.Table, corpus: Iterable[pa.RecordBatch], block_elements: int) -> list[pa.RecordBatch]:
+        """Search one task's rows block by block, keeping a running best per query."""
+        best = []
+        for block in self._blocks(corpus, block_elements):
+            best = [self._leading(pa.concat_tables([*best, self.score_block(queries, block)]))]
+        return [batch for table in best for batch in table.to_batches()]
+
+    def _blocks(self, batches: Iterable[pa.RecordBatch], block_elements: int) -> Iterator[pa.Table]:
+        held, elements = [], 0
+        for batch in batches:
+            held.append(batch)
+            elements += len(pc.list_flatten(batch[self.array]))
+            if elements >= block_elements:
+                yield pa.Table.from_batches(held)
+                held, elements = [], 0
+        if elements:
+            yield pa.Table.from_batches(held)
+
+    def _leading(self, matches: pa.Table) -> pa.Table:
+        """The best matches of each query, and those that rounding may tie with them."""
+        query, score, *ties = self.ranking
+        matches = matches.sort_by([(query, "ascending"), (score, "descending"), *((tie, "ascending") for tie in ties)])
+        queries, scores, row = np.asarray(matches[query]), np.asarray(matches[score]), np.arange(matches.num_rows)
+        first = np.searchsorted(queries, queries)
+        last_place = scores[np.minimum(first + self.count - 1, row)]
+        is_close = scores >= last_place - (np.abs(last_place) + 2) * 10.0**-self.decimals
+        first_equal = np.maximum.accumulate(np.where(np.diff(scores, prepend=np.inf) != 0, row, first))
+        return matches.filter(is_close & (row - first_equal < self.count))
+
+
 def _blocks_needed(rows: DataFrame, array: str, block_elements: int) -> int:
     return max(1, math.ceil((rows.agg(F.sum(F.size(array))).first()[0] or 0) / block_elements))
 
 
-def search_in_blocks(
-    queries: DataFrame,
-    corpus: DataFrame,
-    array: str,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    block_elements: int = BLOCK_ELEMENTS,
-) -> DataFrame:
-    """All that ``search(some queries, some corpus rows)`` returns, each query meeting each row once.
+def _in_tiles(queries: DataFrame, corpus: DataFrame, search: Search, blocks: int, block_elements: int) -> DataFrame:
+    """Each block of queries meets each share of the corpus in one task, which reads the queries first."""
+    counts = {"block": blocks, "share": int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))}
 
-    Both sides are measured by their column ``array``. Queries that fit one block are broadcast, and the
-    corpus is searched where it lies. Otherwise both sides are cut into blocks that meet in tiles.
-    """
-    queries = materialize(queries)
-    query_blocks = _blocks_needed(queries, array, block_elements)
-    if query_blocks == 1:
-        shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    def tiled(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.hash(*side.drop(search.array).columns), F.lit(counts[own]))
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
+        return side.select(F.struct("*").alias(name), place.alias(own), everywhere.alias(other))
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from search(shared.value, pa.table(batch)).to_batches()
+    def side_of(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(batch[name].drop_null())
 
-        return corpus.mapInArrow(scan, schema)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = []
+        for batch in batches:
+            asked.append(side_of(batch, "query"))
+            if batch["query"].null_count:
+                entries = (side_of(rest, "entry") for rest in chain([batch], batches))
+                yield from search.winners(pa.Table.from_batches(asked), entries, block_elements)
 
-    blocks = {"_row": query_blocks, "_column": _blocks_needed(corpus, array, block_elements)}
+    both = tiled(queries, "query", "block", "share").unionByName(
+        tiled(corpus, "entry", "share", "block"), allowMissingColumns=True
+    )
+    in_order = both.repartition(*counts).sortWithinPartitions(*counts, F.isnull("query"))
+    return in_order.groupBy(*counts).applyInArrow(scan, search.schema)
 
-    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        placed = side.withColumn(own, F.pmod(F.hash(*side.drop(array).columns), F.lit(blocks[own])))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
-    tiles = tiled(queries, "_row", "_column").cogroup(tiled(corpus, "_column", "_row"))
-    return tiles.applyInArrow(lambda some_queries, some_rows: search(some_queries, some_rows), schema)
+def search_in_blocks(
+    queries: DataFrame, corpus: DataFrame, search: Search, block_elements: int = BLOCK_ELEMENTS
+) -> DataFrame:
+    """Each task's best matches per query, after every query has met every corpus row once.
+
+    Queries that fit one block are broadcast, and the corpus is searched where it lies. More queries are cut
+    into blocks, and the corpus is shuffled to each of them.
+    """
+    queries = materialize(queries)
+    blocks = _blocks_needed(queries, search.array, block_elements)
+    if blocks > 1:
+        return _in_tiles(queries, corpus, search, blocks, block_elements)
+    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    return corpus.mapInArrow(lambda batches: search.winners(shared.value, batches, block_elements), search.schema)

@@ -4,8 +4,8 @@ A term weighs its count in an entry times ``ln((N + 1) / (df + 1))``. An entry's
 the weights of the distinct terms they share.
 
 Common words make nearly every entry match every query, so a join on the term would shuffle about one
-row per pair. Instead Spark counts the document frequencies, and each task then indexes its own
-entries and passes on only their best for each query.
+row per pair. Instead each entry is tokenised once and cut down to the asked terms and their counts. Spark
+counts the document frequencies from that, and each task then passes on only its best entries per query.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.columns import ColumnOrName, column
 from signalyard.functions.text import tally
-from signalyard.operators.blocks import BLOCK_ELEMENTS, search_in_blocks
+from signalyard.operators.blocks import BLOCK_ELEMENTS, Search, search_in_blocks
 from signalyard.operators.joins import skew_join
 from signalyard.operators.ranking import top_per_group
+from signalyard.workspace import spill
 
 # The task functions travel with the job, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,24 +63,24 @@ def _leaders(scores: np.ndarray, count: int) -> np.ndarray:
     return close[np.arange(len(close)) - np.searchsorted(scores[close], scores[close]) < count]
 
 
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return np.asarray(pc.list_flatten(table[name]))
+
+
 def _search_block(queries: pa.Table, entries: pa.Table, keys: Sequence[str], count: int) -> pa.Table:
-    """Score a block of entries term by term, through an inverted index of the queries' terms."""
+    """Score a block of entries term by term, through their postings in order of term."""
     entries = entries.sort_by([(key, "ascending") for key in keys])
-    asked = pc.list_flatten(queries["tokens"]).combine_chunks().dictionary_encode()
-    terms = np.asarray(pc.index_in(pc.list_flatten(entries["tokens"]), asked.dictionary).fill_null(-1), np.int64)
-    occurrences = terms * entries.num_rows + np.asarray(pc.list_parent_indices(entries["tokens"]))
-    postings, tf = np.unique(occurrences[terms >= 0], return_counts=True)
-    starts = np.searchsorted(postings, np.arange(len(asked.dictionary) + 1) * entries.num_rows)
-    lists, holders = [slice(*bounds) for bounds in pairwise(starts)], postings % entries.num_rows
-    term_idf = np.zeros(len(lists))
-    term_idf[np.asarray(asked.indices)] = np.asarray(pc.list_flatten(queries["idf"]))
-    weights = tf * np.repeat(term_idf, np.diff(starts))
+    by_term = np.argsort(_flat(entries, "terms"))
+    terms, tf = _flat(entries, "terms")[by_term], _flat(entries, "tf")[by_term]
+    holders = np.asarray(pc.list_parent_indices(entries["terms"]))[by_term]
+    starts, stops = (np.searchsorted(terms, _flat(queries, "terms"), side).tolist() for side in ("left", "right"))
+    asked = zip(map(slice, starts, stops), _flat(queries, "idf"))
 
     winners = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
-    terms_by_query = np.split(np.asarray(asked.indices), np.cumsum(pc.list_value_length(queries["tokens"])))
-    for item_id, own_terms in zip(queries["item_id"].to_pylist(), terms_by_query):
-        matches = np.concatenate([holders[lists[term]] for term in own_terms])
-        scores = np.bincount(matches, np.concatenate([weights[lists[term]] for term in own_terms]))
+    for item_id, length in zip(queries["item_id"].to_pylist(), pc.list_value_length(queries["terms"]).to_pylist()):
+        own = list(islice(asked, length))
+        matches = np.concatenate([holders[postings] for postings, _ in own])
+        scores = np.bincount(matches, np.concatenate([tf[postings] * weight for postings, weight in own]))
         shared = np.bincount(matches)
         matching = np.flatnonzero(shared)
         best = matching[_leaders(scores[matching], count)]
@@ -96,19 +97,29 @@ def contenders(
 
     Both ``entries`` and ``queries`` need an array ``tokens``; a query is named by ``item_id``.
     """
-    term = F.explode(F.array_distinct("tokens")).alias("term")
-    asked = queries.select("item_id", term)
-    holders = skew_join(entries.select(*keys, term), asked.select("term").distinct(), ["term"], "left_semi")
+    asked = queries.select("item_id", F.explode(F.array_distinct("tokens")).alias("token"))
+    vocabulary = spill(asked.select("token").distinct().withColumn("term", F.monotonically_increasing_id()))
+    # The outer explode keeps Catalyst from tokenising once more for a filter on empty lists.
+    occurrences = skew_join(entries.select(*keys, F.explode_outer("tokens").alias("token")), vocabulary, ["token"])
+    corpus = spill(
+        occurrences.groupBy(*keys, "term")
+        .agg(F.count("*").cast("int").alias("tf"))
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.collect_list("term").alias("terms"), F.collect_list("tf").alias("tf"))
+    )
+    holders = corpus.select(F.explode("terms").alias("term")).groupBy("term").count().join(vocabulary, "term")
+    weighted_term = F.struct("token", "term", idf(entries.count(), "count").alias("idf"))
     weighted = (
-        skew_join(asked, holders.groupBy("term").count(), ["term"])
+        skew_join(asked, holders, ["token"])
         .groupBy("item_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", idf(entries.count(), "count").alias("idf")))).alias("terms"))
-        .select("item_id", F.col("terms.term").alias("tokens"), "terms.idf")
+        .agg(F.sort_array(F.collect_list(weighted_term)).alias("own"))
+        .select("item_id", F.col("own.term").alias("terms"), "own.idf")
     )
-    corpus = entries.select(*keys, "tokens")
     schema = f"item_id long, {corpus.select(*keys).schema.toNullable().toDDL()}, score double, matched_terms int"
-    search = partial(_search_block, keys=keys, count=count)
-    return search_in_blocks(weighted, corpus, "tokens", search, schema, block_elements)
+    score_block = partial(_search_block, keys=keys, count=count)
+    search = Search(score_block, schema, "terms", ["item_id", "score", *keys], count, SCORE_DECIMALS)
+    return search_in_blocks(weighted, corpus, search, block_elements)
 
 
 def top_matches(entries: DataFrame, keys: Sequence[str], queries: DataFrame, count: int) -> DataFrame:

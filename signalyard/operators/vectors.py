@@ -17,17 +17,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.operators.blocks import BLOCK_ELEMENTS, search_in_blocks
-from signalyard.operators.joins import skew_join
-from signalyard.operators.ranking import top_per_group
-from signalyard.workspace import materialize
+from signalyard.operators.blocks import BLOCK_ELEMENTS, Search, search_in_blocks
+from signalyard.operators.ranking import top_per_group, with_row_numbers
+from signalyard.workspace import spill
 
 # The task functions travel with the job, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COSINE_DECIMALS = 9
 PRODUCT_ROWS = 256
-MAX_DIRECTIONS = 512
+
+# A vector's code has twelve digits, each naming the nearest of 32 random directions.
+CODE_DIGITS = 12
+DIRECTIONS = 32
+
 _PAIRS = "id long, neighbour_id long, cosine double"
 
 
@@ -69,57 +72,51 @@ def nearest(
     block_elements: int = BLOCK_ELEMENTS,
 ) -> DataFrame:
     """Exactly the ``count`` most similar candidates of each query, by cosine rounded to ``decimals``."""
-    search = partial(_closest, count=count, decimals=decimals)
-    pairs = search_in_blocks(queries, candidates, "vector", search, _PAIRS, block_elements)
+    score_block = partial(_closest, count=count, decimals=decimals)
+    search = Search(score_block, _PAIRS, "vector", ["id", "cosine", "neighbour_id"], count, decimals)
+    pairs = search_in_blocks(queries, candidates, search, block_elements)
     return top_per_group(pairs, ["id"], [F.round("cosine", decimals).desc(), "neighbour_id"], count)
 
 
-def _with_cells(vectors: DataFrame, cells: int, tables: int, seed: int) -> DataFrame:
-    """Add the array ``cells``: per table, which of some random directions the vector is closest to.
-
-    Where one set of directions cannot give enough cells, several sets are combined like digits.
-    """
-    digits = max(1, math.ceil(math.log(cells, MAX_DIRECTIONS)))
-    base = math.ceil(cells ** (1 / digits))
+def _codes(vectors: DataFrame, tables: int, seed: int) -> DataFrame:
+    """Per vector and ``table``: its ``code``, and a ``projection`` that orders the vectors with one code."""
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _unit_rows(batch)
-            directions = np.random.default_rng(seed).standard_normal((tables, digits, rows.shape[1], base))
-            directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-            codes = np.zeros((len(rows), tables), np.int64)
-            for table, digit in np.ndindex(tables, digits):
-                codes[:, table] = codes[:, table] * base + (rows @ directions[table, digit]).argmax(axis=1)
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * tables
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, codes.ravel()))
+            for table in range(tables):
+                directions = np.random.default_rng([seed, table]).normal(size=(CODE_DIGITS, rows.shape[1], DIRECTIONS))
+                code = np.zeros(len(rows), np.int64)
+                for digit in directions / np.linalg.norm(directions, axis=1, keepdims=True):
+                    code = code * DIRECTIONS + (rows @ digit).argmax(axis=1)
+                projection = (rows * directions[:, :, 0].sum(axis=0)).sum(axis=1)
+                columns = [batch["id"], np.full(len(rows), table), code, projection]
+                yield pa.record_batch(columns, ["id", "table", "code", "projection"])
 
-    return vectors.mapInArrow(assign, vectors.withColumn("cells", F.lit(None).cast("array<long>")).schema)
+    return vectors.mapInArrow(encode, "id long, table long, code long, projection double")
 
 
-def approximate_neighbours(vectors: DataFrame, count: int, tables: int = 6, seed: int = 42) -> DataFrame:
+def approximate_neighbours(
+    vectors: DataFrame, count: int, tables: int = 8, group_size: int = 192, seed: int = 42
+) -> DataFrame:
     """``count`` close neighbours of every vector, with their true cosines, in about linear time.
 
-    Each hash table sorts the vectors into cells of similar direction, and only cell mates are compared.
-    A crowded cell is dealt into several groups, so copies of one vector cannot overload a task. One
-    more table has a single cell, whose groups see to it that even an outlier gets its neighbours.
+    Each table sorts the vectors by their codes and cuts that order into groups of ``group_size``, and only
+    group mates are compared. Where vectors crowd, later digits decide, so a cell is split by further
+    directions exactly as far as it has to be. The last group takes the remainder.
     """
-    total = vectors.count()
-    group_size = min(max(round(2 * math.sqrt(total)), 12 * count), 1024)
-    celled = materialize(_with_cells(vectors, max(1, total // group_size), tables, seed))
-    placed = celled.select("id", "vector", F.posexplode(F.array_append("cells", F.lit(0))).alias("table", "cell"))
-    crowded = (
-        placed.groupBy("table", "cell")
-        .agg(F.ceil(F.count("*") / (2 * group_size)).alias("groups"))
-        .where("groups > 1")
-    )
+    if group_size <= count:
+        raise ValueError("a group must be larger than the number of neighbours")
+    numbered = with_row_numbers(spill(_codes(vectors, tables, seed)), ["table"], ["code", "projection", "id"])
+    group = F.least(F.floor((F.col("row_no") - 1) / group_size), F.floor(F.col("group_rows") / group_size) - 1)
 
-    def search(group: pa.Table) -> pa.Table:
-        return _closest(group, group, count + 1, COSINE_DECIMALS)
+    def search(mates: pa.Table) -> pa.Table:
+        return _closest(mates, mates, count + 1, COSINE_DECIMALS)
 
     pairs = (
-        skew_join(placed, crowded, ["table", "cell"], "left")
-        .withColumn("group", F.pmod(F.xxhash64("table", "id"), "groups"))
-        .groupBy("table", "cell", "group")
+        numbered.select("id", "table", group.alias("group"))
+        .join(vectors, "id")
+        .groupBy("table", "group")
         .applyInArrow(search, _PAIRS)
         .where(F.col("id") != F.col("neighbour_id"))
         .repartition("id")

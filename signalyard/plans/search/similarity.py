@@ -31,10 +31,20 @@ def vector_search(
 
 
 def approx_vector_neighbours(
-    spark: SparkSession, data_dir: str, *, count: int = 5, tables: int = 6, dimensions: int = DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 5,
+    tables: int = 8,
+    group_size: int = 192,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
-    """Find close neighbours of every stored vector. More hash ``tables`` find closer ones, at more cost."""
-    found = approximate_neighbours(_stored_vectors(spark, data_dir, dimensions), count, tables)
+    """Find close neighbours of every stored vector.
+
+    Each is compared with about ``group_size`` others in each hash table, whatever the size of the input. More of
+    either finds closer neighbours, at more cost.
+    """
+    found = approximate_neighbours(_stored_vectors(spark, data_dir, dimensions), count, tables, group_size)
     return found.select(F.col("id").alias("vec_id"), "place", "neighbour_id", "cosine")
 
 

@@ -1,13 +1,16 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
+from signalyard.operators.blocks import Search, search_in_blocks
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import best_first, contenders
-from signalyard.operators.vectors import approximate_neighbours, nearest, usable_vectors
+from signalyard.operators.vectors import _PAIRS, _closest, approximate_neighbours, nearest, usable_vectors
+from signalyard.session import overridden
 from tests.support import assert_rows, frame, rows
 
 
@@ -90,3 +93,20 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_exact_ones(spark):
 
 def test_with_few_vectors_all_others_are_neighbours(spark):
     assert approximate_neighbours(vectors_of(spark, np.eye(3)), 5).count() == 6
+
+
+@pytest.mark.parametrize("size", [2000, 16_000])
+def test_neighbours_within_crowded_clusters_stay_close_as_the_table_grows(spark, size):
+    chance = np.random.default_rng(size)
+    matrix = unit(chance.normal(size=(3, 64))[chance.integers(3, size=size)] + chance.normal(size=(size, 64)))
+    exact = np.sort(matrix[:300] @ matrix.T)[:, -6:-1].mean()
+    found = approximate_neighbours(vectors_of(spark, matrix), 5).where("id < 300")
+    assert np.mean(rows(found, "cosine")) > 0.95 * exact
+
+
+def test_a_task_passes_on_its_winners_once_however_many_blocks_it_reads(spark):
+    chance = np.random.default_rng(11)
+    queries, corpus = (vectors_of(spark, chance.normal(size=(size, 4))) for size in (2, 500))
+    search = Search(partial(_closest, count=3, decimals=9), _PAIRS, "vector", ["id", "cosine", "neighbour_id"], 3, 9)
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 10):
+        assert search_in_blocks(queries, corpus.coalesce(1), search, block_elements=40).count() == 2 * 3

@@ -9,12 +9,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.numbers import hash_fraction, magnitude_slice
+from signalyard.functions.numbers import hash_fraction
 from signalyard.operators.ordered import ordered_scan, running_sum
 
 SEED = 42
 TEST_SHARE = 0.2
 
+# The chi-square statistic, with one degree of freedom, that chance exceeds once in a thousand times.
+SIGNIFICANT = 10.83
+
 
 def held_out(key: str, seed: int = SEED) -> Column:
     """Whether a row is in the test fifth. Unlike ``randomSplit``, this does not depend on partitioning."""
@@ -26,6 +29,18 @@ def predicted(score: str, above: float = 0.5) -> Column:
     return (F.col(score) > above).cast("int")
 
 
+def telling_features(examples: DataFrame, features: str, label: str) -> list[int]:
+    """The positions in a column of sparse vectors whose being set goes significantly with or against the label."""
+    total, share = examples.agg(F.count("*"), F.avg(label)).first()
+    if not total:
+        return []
+    present = examples.select(label, F.explode(F.unwrap_udt(features)["indices"]).alias("position"))
+    holders = F.count("*")
+    variance = holders * (1 - holders / total) * share * (1 - share)
+    tested = present.groupBy("position").agg(F.try_divide((F.sum(label) - holders * share) ** 2, variance).alias("chi"))
+    return sorted(position for position, _ in tested.where(F.col("chi") >= SIGNIFICANT).collect())
+
+
 def with_probability(rows: DataFrame, name: str, classifier: ProbabilisticClassifier, training: DataFrame) -> DataFrame:
     """Fit ``classifier`` on ``training`` and add its probability of label 1; 0.5 with nothing to learn from."""
     if training.isEmpty():
@@ -40,7 +55,7 @@ def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Confusion counts, precision, recall, F1 and exact ROC area from ``label``, ``score`` and ``prediction``.
 
     Rows without a score or a label of 0 or 1 are not counted. The ROC area comes from a running count
-    of negatives over the distinct scores, not from pairs.
+    of negatives over the distinct scores, not from pairs, in slices of equal size however the scores crowd.
     """
     outcomes = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
     by_score = scored.groupBy(*keys, "score").agg(
@@ -53,7 +68,7 @@ def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     tp, fp, fn = F.sum("tp"), F.sum("fp"), F.sum("fn")
     wins = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
     return (
-        ordered_scan(by_score, keys, ["score"], magnitude_slice("score"), negatives_so_far=running_sum(negatives))
+        ordered_scan(by_score, keys, ["score"], negatives_so_far=running_sum(negatives))
         .groupBy(*keys)
         .agg(
             *(F.sum(name).alias(name) for name in outcomes),

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions import text
 from signalyard.functions.columns import is_true
-from signalyard.operators.learning import SEED, evaluate, held_out, predicted, with_probability
+from signalyard.operators.learning import SEED, evaluate, held_out, predicted, telling_features, with_probability
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
 from signalyard.sources.texts import read_corpus
@@ -76,33 +76,33 @@ def text_label_classifier(
     out_dir: str | None = None,
     *,
     label_names: Sequence[str] = ("quality", "toxic"),
-    vocabulary: int = 30_000,
+    hashed_features: int = 2**20,
     seed: int = SEED,
 ) -> DataFrame:
     """Learn each label from the tagged documents and apply it to all, into ``predictions``.
 
-    A label's model is a sparse logistic regression on which words and symbols occur. Its figures on
-    the tagged test documents go to ``evaluation``.
+    A label's model is a sparse logistic regression on which words and symbols occur. Every term, however
+    rare, is hashed to a feature, and the regression weighs all features that tell something about the label.
+    The figures on the tagged test documents go to ``evaluation``.
     """
     out = output_folder(spark, "text_label_classifier", out_dir)
     actuals = {name: F.when(F.col(name).isin(0, 1), F.col(name)) for name in label_names}
-    terms = F.array_distinct(text.matches_of(text.lower(F.coalesce("text", F.lit(""))), WORDS_AND_SYMBOLS))
-    documents = (
+    terms = text.matches_of(text.lower(F.coalesce("text", F.lit(""))), WORDS_AND_SYMBOLS)
+    scored = HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_features, binary=True).transform(
         read_corpus(spark, data_dir)
         .join(read_table(spark, data_dir, "labels"), "doc_id", "left")
-        # The empty term is in every document, so that the vocabulary is never empty.
-        .withColumns({**actuals, "is_test": held_out("doc_id", seed), "terms": F.array_append(terms, "")})
+        .withColumns({**actuals, "is_test": held_out("doc_id", seed), "terms": terms})
     )
-    tagged = documents.where(~F.col("is_test") & F.coalesce(*label_names).isNotNull()).select("terms", *label_names)
+    tagged = scored.where(~F.col("is_test") & F.coalesce(*label_names).isNotNull()).select("features", *label_names)
     with cached(tagged) as examples:
-        encoder = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=vocabulary, minDF=max(1, min(5, examples.count()))
-        ).fit(examples)
-        scored = encoder.transform(documents)
         for name in label_names:
-            classifier = LogisticRegression(labelCol=name, regParam=0.02, elasticNetParam=0.8, maxIter=20)
-            training = encoder.transform(examples.where(F.isnotnull(name)))
-            scored = with_probability(scored, f"{name}_belief", classifier, training)
+            training, cues = examples.where(F.isnotnull(name)), f"{name}_cues"
+            positions = telling_features(training, "features", name) or [0]
+            narrowed = VectorSlicer(inputCol="features", outputCol=cues, indices=positions).transform
+            classifier = LogisticRegression(
+                featuresCol=cues, labelCol=name, regParam=0.02, elasticNetParam=0.8, maxIter=20
+            )
+            scored = with_probability(narrowed(scored), f"{name}_belief", classifier, narrowed(training))
     per_label = (
         F.struct(
             F.lit(name).alias("label_name"),

@@ -1,13 +1,25 @@
-"""The moment that jobs take as "now".
+"""The moment that jobs take as "now" unless they are given one: the wall clock's, or one fixed for a rerun."""
 
-No result depends on the wall clock, so any run can be repeated. A scheduler passes its own ``now``.
-"""
+from __future__ import annotations
 
-from datetime import datetime, timezone
-
-DEFAULT_NOW = datetime(2025, 3, 15, tzinfo=timezone.utc)
-DEFAULT_TODAY = DEFAULT_NOW.date()
+from datetime import date, datetime, timezone
 
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+
+_fixed: datetime | None = None
+
+
+def fix_at(moment: datetime | None) -> None:
+    """Let all jobs of this process run as of ``moment``, as a backfill does. None returns to the wall clock."""
+    global _fixed
+    _fixed = moment
+
+
+def now() -> datetime:
+    return (_fixed or datetime.now()).astimezone(timezone.utc)
+
+
+def today() -> date:
+    return now().date()

@@ -84,7 +84,10 @@ def audit_rate_limit(requests: DataFrame, keys: Sequence[str], rate: int, burst:
     outcome = F.when(F.col("opening") <= _DRAINED, if_drained).otherwise(replay(F.col("opening")))
     return (
         blocks.withColumn("idle_s", idle_s)
-        .withColumn("effects", F.collect_list(effect).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("before", F.lag(effect).over(in_order))
+        # Nearly every block ends at one level whatever it opened with, and nothing before such a block matters.
+        .withColumn("chain", F.count_if(F.col("before.low") == F.col("before.high")).over(in_order))
+        .withColumn("effects", F.collect_list("before").over(Window.partitionBy(*keys, "chain").orderBy("start")))
         .withColumn("opening", carried - rate * F.col("idle_s"))
         .withColumn("outcome", outcome)
         .groupBy(*keys)

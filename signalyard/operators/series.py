@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.clock import MINUTE
@@ -75,14 +75,14 @@ def _identity(series: DataFrame) -> list[str]:
     return [name for name in series.columns if name not in ("ts", "reading")]
 
 
-def _in_blocks(series: DataFrame, grid: Grid) -> tuple[DataFrame, WindowSpec]:
-    """Each sample in every block with a step that sees it, and the window over such a block."""
+def _in_blocks(series: DataFrame, grid: Grid) -> tuple[DataFrame, list[str]]:
+    """Each sample in every block with a step that sees it, and the columns that name such a block."""
     identity, at = _identity(series), F.unix_micros("ts")
     blocks = F.sequence(F.floor(at / grid.block), F.floor((at + (grid.window - 1)) / grid.block))
     rows = series.select(*identity, at.alias("at"), "reading", F.explode(blocks).alias("block"))
     # Leading with a hash lets the sort tell series apart without comparing their long names.
     rows = rows.withColumn("hash", F.xxhash64(*identity, "block"))
-    return rows, Window.partitionBy("hash", *identity, "block").orderBy("at")
+    return rows, ["hash", *identity, "block"]
 
 
 def _step_numbers(start: Column, end: Column, grid: Grid) -> Column:
@@ -95,8 +95,8 @@ def _step_numbers(start: Column, end: Column, grid: Grid) -> Column:
 
 def latest_readings(series: DataFrame, grid: Grid) -> DataFrame:
     """Per series and ``step_ts``, the latest ``reading`` in the step's window."""
-    rows, in_order = _in_blocks(series, grid)
-    at = F.col("at")
+    rows, block = _in_blocks(series, grid)
+    at, in_order = F.col("at"), Window.partitionBy(*block).orderBy("at")
     steps = _step_numbers(at, F.least("next_at", at + grid.window), grid)
     return (
         rows.withColumn("next_at", F.lead(at).over(in_order))
@@ -110,41 +110,56 @@ def counter_windows(series: DataFrame, grid: Grid) -> DataFrame:
 
     A falling reading is a reset and gains its own value. Rates are per second between the window's
     first and last sample (the last two for ``instant_rate``) and are not extrapolated to its edges.
+
+    Time is cut into cells of one window, so a window is the tail of one cell and the head of the next. Both
+    are plain sums of gains. A difference of running sums would let one huge gain swallow all later ones.
     """
-    rows, in_order = _in_blocks(series, grid)
+    rows, block = _in_blocks(series, grid)
     identity, at, reading = _identity(series), F.col("at"), F.col("reading")
+    in_order, in_cell = Window.partitionBy(*block).orderBy("cell", "at"), Window.partitionBy(*block, "cell")
+    so_far = in_cell.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = in_cell.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     before = F.lag(reading).over(in_order)
-    rows = rows.withColumns(
+    rows = rows.withColumn("cell", F.floor(at / grid.window)).withColumns(
         {
             "previous_at": F.lag(at).over(in_order),
             "next_at": F.lead(at).over(in_order),
             "gain": F.when(reading < before, reading).otherwise(reading - before),
         }
     )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns(
+        {
+            "head": F.sum(F.when(F.col("previous_at") >= F.col("cell") * grid.window, F.col("gain"))).over(so_far),
+            "bridge": F.first("gain").over(so_far),
+            "bridge_from": F.first("previous_at").over(so_far),
+        }
+    ).withColumn("tail", F.sum("gain").over(later))
+
     previous_leaves, no_steps = F.col("previous_at") + grid.window, F.array().cast("array<bigint>")
     as_last = _step_numbers(at, F.least("next_at", previous_leaves), grid)
     as_first = _step_numbers(F.greatest("next_at", previous_leaves), at + grid.window, grid)
     edges = rows.withColumns(
         {
-            "gained": F.coalesce(F.sum("gain").over(so_far), F.lit(0.0)),
             "closes": F.coalesce(F.when(F.isnotnull("previous_at"), as_last), no_steps),
             "opens": F.coalesce(F.when(F.isnotnull("next_at"), as_first), no_steps),
         }
     ).withColumn("closing", F.size("closes"))
-    is_last = F.col("edge") < F.col("closing")
-    sign = F.when(is_last, 1).otherwise(-1)
-    increase = F.sum(sign * F.col("gained"))
+
+    is_last, step_at = F.col("edge") < F.col("closing"), F.col("step") * grid.step
+    in_head = step_at < (F.col("cell") + 1) * grid.window
+    bridge = F.when(F.col("bridge_from") > step_at - grid.window, F.col("bridge")).otherwise(0.0)
+    gained = F.when(is_last & in_head, bridge + F.coalesce("head", F.lit(0.0))).when(~is_last & ~in_head, F.col("tail"))
+    increase, span_s = F.sum(gained), F.sum(F.when(is_last, at).otherwise(-at)) / MICROS
     last_gap_s = (at - F.col("previous_at")) / MICROS
     return (
         edges.select("*", F.posexplode(F.concat("closes", "opens")).alias("edge", "step"))
-        .groupBy("hash", *identity, "block", F.timestamp_micros(F.col("step") * grid.step).alias("step_ts"))
+        .groupBy(*block, F.timestamp_micros(step_at).alias("step_ts"))
         .agg(
             increase.alias("increase"),
-            (increase / (F.sum(sign * at) / MICROS)).alias("rate"),
+            (increase / span_s).alias("rate"),
             F.max(F.when(is_last, F.col("gain") / last_gap_s)).alias("instant_rate"),
         )
-        .drop("hash", "block")
+        .select(*identity, "step_ts", "increase", "rate", "instant_rate")
     )
 
 

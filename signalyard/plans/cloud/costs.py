@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_TODAY
+from signalyard import clock
 from signalyard.functions.columns import every_match
 from signalyard.functions.numbers import finite, sum_or_zero
 from signalyard.sources import lake
@@ -48,12 +48,13 @@ def cluster_cost_breakdown(
 
 
 def budget_alerts(
-    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY, thresholds_pct: Sequence[int] = (50, 90, 100)
+    spark: SparkSession, data_dir: str, *, today: date | None = None, thresholds_pct: Sequence[int] = (50, 90, 100)
 ) -> DataFrame:
     """List the shares of its budget that each account has reached, or will reach at its present pace.
 
     The month is that of the last whole day before ``today``, and the budget is the bill of the month before.
     """
+    today = today or clock.today()
     last_day = today - timedelta(days=1)
     month_start = last_day.replace(day=1)
     budget_start = (month_start - timedelta(days=1)).replace(day=1)

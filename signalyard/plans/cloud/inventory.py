@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_TODAY
+from signalyard import clock
 from signalyard.functions.columns import first_match
 from signalyard.functions.numbers import parse_size, sum_or_zero
 from signalyard.functions.times import iso_date
@@ -37,10 +37,11 @@ def object_lifecycle_plan(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    today: date = DEFAULT_TODAY,
+    today: date | None = None,
     rules: Sequence[LifecycleRule] = LIFECYCLE_RULES,
 ) -> DataFrame:
     """Write what should happen to each stored object to ``actions``, and sum it up per top folder."""
+    today = today or clock.today()
     out = output_folder(spark, "object_lifecycle_plan", out_dir)
     key, age_days = F.col("object_key"), F.col("age_days")
     action = first_match(
@@ -66,9 +67,10 @@ def object_lifecycle_plan(
 
 
 def stale_access_keys(
-    spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY, rotate_after_days: int = 90
+    spark: SparkSession, data_dir: str, *, today: date | None = None, rotate_after_days: int = 90
 ) -> DataFrame:
     """List the access keys that are due for rotation, whether or not they are active."""
+    today = today or clock.today()
     fields = ["user_name", "key_id", "status"]
     created = iso_date("created")
     return (

@@ -61,14 +61,15 @@ def executor_saturation_alert(
     """Alert when nearly all of a controller's executors stay busy; the states go to ``alert_states``."""
     out = output_folder(spark, "executor_saturation_alert", out_dir)
     figures = _health_figures()
+    polls = read_table(spark, data_dir, "executor_polls")
     utilisation = (
-        read_table(spark, data_dir, "ci_polls")
+        polls.unionByName(read_table(spark, data_dir, "ci_polls").select(*polls.columns))
         .groupBy("controller", F.col("polled_at").alias("ts"))
         .agg(F.max(F.try_divide(100 * figures["busy_executors"], figures["total_executors"])).alias("reading"))
         .where(F.isnotnull("reading"))
     )
     saturated = latest_readings(utilisation, grid).where(F.col("reading") > above_pct)
-    states = alert_states(saturated.withColumnRenamed("reading", "busy_pct"), ["controller"], grid, for_s)
+    states = alert_states(saturated.withColumnRenamed("reading", "busy_pct"), ["controller"], grid.step_s, for_s)
     return lake.overwrite(states, f"{out}/alert_states")
 
 

@@ -48,7 +48,8 @@ SELECT poll_id, controller, polled_at, len(queue_items)::INT AS queue_length,
 FROM ci_polls"""
 
 EXECUTOR_SATURATION_ALERT = f"""
-WITH steps AS (
+WITH ci_polls AS (FROM main.ci_polls UNION ALL BY NAME FROM executor_polls),
+steps AS (
     SELECT controller, step, last(pct ORDER BY polled_at, pct) AS busy_pct
     FROM (SELECT *, 100 * busy_executors / total_executors AS pct,
                  unnest(range(ceil(epoch(polled_at) / 30)::BIGINT * 30,

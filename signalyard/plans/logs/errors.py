@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_NOW, MINUTE
+from signalyard import clock
+from signalyard.clock import MINUTE
 from signalyard.functions.columns import first_match
 from signalyard.functions.times import bin_start, plus_seconds
 from signalyard.operators import percentiles
@@ -86,8 +87,9 @@ def http_errors_by_pod(
     )
 
 
-def service_level_mix(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
+def service_level_mix(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """Compare each service's mix of log levels with the shares expected in production."""
+    now = now or clock.now()
     levels = (
         read_app_records(spark, data_dir, "ts", "service", "level")
         .groupBy("service", "level")

@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_NOW, MINUTE
+from signalyard import clock
+from signalyard.clock import MINUTE
 from signalyard.functions.columns import every_match
 from signalyard.operators.parsing import number, string
 from signalyard.operators.ranking import with_value_ranks
@@ -68,13 +69,14 @@ def latest_observation_tile(
     data_dir: str,
     *,
     selections: Mapping[str, Sequence[str]] = DASHBOARD_SELECTIONS,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
     recent_s: int = 30 * MINUTE,
 ) -> DataFrame:
     """Show the latest event of every log stream that delivered recently.
 
     Each selection is a list of log groups, the empty list meaning all. One scan answers them all.
     """
+    now = now or clock.now()
     chosen_by = every_match(
         (F.col("log_group").isin(*groups) if groups else F.lit(True), name) for name, groups in selections.items()
     )

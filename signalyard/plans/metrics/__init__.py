@@ -10,6 +10,7 @@ from signalyard.plans.metrics.clusters import (
     pod_restart_ranking,
     provisioning_stall_alert,
 )
+from signalyard.plans.metrics.platform import active_controller_alert, alert_rule_evaluation, build_failure_ratio_alert
 from signalyard.plans.metrics.services import (
     canary_gate,
     error_ratio_alert,
@@ -19,7 +20,10 @@ from signalyard.plans.metrics.services import (
 from signalyard.plans.metrics.upkeep import counter_rates, metric_relabel, metric_retention_rollup
 
 __all__ = [
+    "active_controller_alert",
+    "alert_rule_evaluation",
     "autoscaler_dashboard_panels",
+    "build_failure_ratio_alert",
     "canary_gate",
     "cluster_utilisation_advice",
     "composite_alarm_changes",

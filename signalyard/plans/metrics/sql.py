@@ -6,12 +6,12 @@ _COUNT = "metric = 'http_server_requests_seconds_count'"
 _SECONDS = "metric = 'http_server_requests_seconds_sum'"
 
 
-def _alert_states(holding: str, keys: str, minutes: int) -> str:
+def _alert_states(holding: str, keys: str, minutes: int, step_s: int = 15) -> str:
     return f"""
 SELECT * EXCLUDE (run), CASE WHEN step_ts >= active_since + INTERVAL {minutes} MINUTE THEN 'firing'
                              ELSE 'pending' END AS state
 FROM (SELECT *, min(step_ts) OVER (PARTITION BY {keys}, run) AS active_since
-      FROM (SELECT *, epoch(step_ts) - 15 * row_number() OVER (PARTITION BY {keys} ORDER BY step_ts) AS run
+      FROM (SELECT *, epoch(step_ts) - {step_s} * row_number() OVER (PARTITION BY {keys} ORDER BY step_ts) AS run
             FROM ({holding})))"""
 
 
@@ -209,3 +209,70 @@ rewritten AS (
                       map(['instance'], [regexp_replace(address, '^([^:]+):.*$', '\1')])) AS label_set
     FROM matched)
 SELECT metric, address, old_labels, new_metric, {LABEL_TEXT} AS new_labels, samples FROM rewritten"""
+
+
+def _platform(metric: str, step_s: int = 15, window_s: int = 300) -> str:
+    return windows(f"metric = '{metric}'", window_s, step_s, "platform_samples")
+
+
+def _platform_rule(name: str, metrics: list[str], figure: str, condition: str, minutes: int, step_s: int = 15) -> str:
+    """The states of a rule whose metrics are paired as ``a``, ``b`` and ``c``."""
+    first, *others = (f"{_platform(metric, step_s)} {alias}" for metric, alias in zip(metrics, "abc"))
+    paired = first + "".join(f" JOIN {other} USING (address, label_text, step_ts)" for other in others)
+    holding = f"""SELECT '{name}' AS alert, address, label_text, step_ts, {figure} AS figure
+                  FROM {paired} WHERE round(figure, 9) {condition}"""
+    return f"SELECT * EXCLUDE (active_since) FROM ({_alert_states(holding, 'address, label_text', minutes, step_s)})"
+
+
+_PLATFORM_RULES = [
+    ("KafkaBrokerDown", ["up"], "a.latest", "= 0 AND a.labels['job'] = 'kafka-brokers'", 2, 30),
+    (
+        "KafkaHighDiskUsage",
+        ["kafka_log_log_size", "kafka_log_log_size_limit"],
+        "a.latest / nullif(b.latest, 0)",
+        "> 0.85",
+        5,
+        30,
+    ),
+    (
+        "JenkinsHighMemoryUsage",
+        ["jenkins_vm_memory_heap_used", "jenkins_vm_memory_heap_max"],
+        "a.latest / nullif(b.latest, 0) * 100",
+        "> 85",
+        5,
+    ),
+    (
+        "LowCPUUtilization",
+        ["container_cpu_usage_seconds_total", "container_spec_cpu_quota", "container_spec_cpu_period"],
+        "a.rate / nullif(b.latest, 0) * c.latest",
+        "< 0.1",
+        30,
+    ),
+    (
+        "ProvisionerResourceLimitExceeded",
+        ["autoscaler_limit_resources", "autoscaler_allocatable_resources"],
+        "a.latest - b.latest",
+        "< 0 AND a.labels['resource'] = 'cpu'",
+        5,
+    ),
+]
+
+ALERT_RULE_EVALUATION = "\nUNION ALL\n".join(_platform_rule(*rule) for rule in _PLATFORM_RULES)
+
+ACTIVE_CONTROLLER_ALERT = _alert_states(
+    f"""SELECT coalesce(labels['cluster'], '') AS cluster, step_ts, sum(latest) AS active_controllers
+        FROM {_platform("kafka_controller_kafkacontroller_activecontrollercount", 30)}
+        GROUP BY ALL HAVING round(active_controllers, 9) <> 1""",
+    "cluster",
+    2,
+    30,
+)
+
+BUILD_FAILURE_RATIO_ALERT = _alert_states(
+    f"""SELECT address, label_text, step_ts, failed.rate / nullif(built.rate, 0) AS failure_ratio
+        FROM {_platform("jenkins_builds_failed_build_count", window_s=600)} failed
+        JOIN {_platform("jenkins_builds_total_build_count", window_s=600)} built USING (address, label_text, step_ts)
+        WHERE round(failure_ratio, 9) > 0.5""",
+    "address, label_text",
+    15,
+)

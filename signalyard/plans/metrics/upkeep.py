@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_NOW, HOUR, MINUTE
+from signalyard import clock
+from signalyard.clock import HOUR, MINUTE
 from signalyard.functions.columns import first_match
 from signalyard.functions.labels import label_text, sorted_labels
 from signalyard.functions.times import bin_start
@@ -87,10 +88,11 @@ def metric_retention_rollup(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
     retention_days: Mapping[int, int] = RETENTION_DAYS,
 ) -> DataFrame:
     """Roll samples up to longer periods as they age, into ``rollup`` with one folder per period."""
+    now = now or clock.now()
     out = output_folder(spark, "metric_retention_rollup", out_dir)
     kept_since = {period_s: now - timedelta(days=days) for period_s, days in sorted(retention_days.items())}
     period_s = first_match((F.col("ts") >= since, period_s) for period_s, since in kept_since.items())

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_NOW
+from signalyard import clock
 from signalyard.functions.columns import first_label
 from signalyard.functions.patterns import matches_whole
 from signalyard.functions.text import is_blank, lower
@@ -33,12 +33,13 @@ ATTEMPT_FIELDS = {
 
 
 def signup_validation_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime | None = None
 ) -> DataFrame:
     """Create ``users`` from the valid sign-ups, and keep the others in ``rejected`` with their first error.
 
     A user's id follows from its record's position, so a rerun or a retried task creates no one twice.
     """
+    now = now or clock.now()
     out = output_folder(spark, "signup_validation_job", out_dir)
     errors = {
         "malformed": ~F.col("is_json"),

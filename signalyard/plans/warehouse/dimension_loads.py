@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_TODAY
+from signalyard import clock
 from signalyard.operators.dimensions import BUSINESS_KEY, add_versions, attribute_versions, latest_changes
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
@@ -15,13 +15,14 @@ from signalyard.workspace import output_folder
 
 
 def dimension_scd2_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_date: date = DEFAULT_TODAY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_date: date | None = None
 ) -> DataFrame:
     """Merge the staged changes into the versioned table ``dimension``, as one atomic change.
 
     The first run starts from ``dim_members`` and later runs from the stored table. Returns all
     versions; ``old_key`` is null for those that this run added.
     """
+    load_date = load_date or clock.today()
     table = lake.SnapshotTable(spark, f"{output_folder(spark, 'dimension_scd2_load', out_dir)}/dimension")
     before = table.read_or(read_table(spark, data_dir, "dim_members"))
     last_key = lake.highest(before, "member_key") or 0

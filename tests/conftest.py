@@ -1,13 +1,17 @@
 import os
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
-from signalyard import build_session
+from signalyard import build_session, clock
 from signalyard.operators import sizing
 
 pytest.register_assert_rewrite("tests.support")
 
+# The sample tables end at this moment.
+clock.fix_at(datetime(2025, 3, 15, tzinfo=timezone.utc))
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -30,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at a scale where every job has something to report."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

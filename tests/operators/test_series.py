@@ -31,6 +31,12 @@ def test_a_reset_gains_the_new_reading(spark):
     assert_rows(window.select("increase", "rate", "instant_rate"), [(45.0, 45 / 240, 10 / 60)])
 
 
+def test_a_huge_gain_leaves_no_trace_once_it_is_out_of_the_window(spark):
+    counter = series_of(spark, [("h", 15 * n, float(x)) for n, x in enumerate([5, 1.8e19, *range(1, 60)])])
+    later = counter_windows(counter, Grid()).where(F.col("step_ts").between(at(315), at(900)))
+    assert set(rows(later, "increase")) == {(19.0,)}
+
+
 @pytest.mark.parametrize("grid", [Grid(15, 60), Grid(7, 30), Grid(45, 20)])
 def test_windows_equal_a_look_back_from_every_step(spark, grid):
     chance, points = random.Random(5), []
@@ -68,7 +74,7 @@ def test_histogram_quantiles_interpolate_within_a_bucket(spark, quantile, expect
 
 def test_an_alert_fires_after_its_duration_and_starts_over_after_a_gap(spark):
     holding = frame(spark, "key string, step_ts timestamp", [("k", at(60 * n)) for n in (1, 2, 3, 5)])
-    states = alert_states(holding, ["key"], Grid(step_s=60), for_s=120).orderBy("step_ts")
+    states = alert_states(holding, ["key"], step_s=60, for_s=120).orderBy("step_ts")
     assert rows(states, "active_since", "state") == [
         (at(60), "pending"),
         (at(60), "pending"),

@@ -7,12 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DAY, DEFAULT_NOW, HOUR
+from signalyard import clock
+from signalyard.clock import DAY, HOUR
 from signalyard.operators.joins import skew_join
 from signalyard.operators.ranking import latest_per_key
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
-from signalyard.sources.topics import DOC_WRITES, from_broker_layout, read_topic, to_broker_layout
+from signalyard.sources.topics import DOC_WRITES, from_broker_layout, read_topic, send_to_brokers, to_broker_layout
 from signalyard.workspace import output_folder
 
 ORDER_PAYLOAD = ("stage_id", "order_number", "line_item", "quantity", "channel")
@@ -25,11 +26,13 @@ def publish_keyed_records(
     *,
     topic: str = "order-events",
     partitions: int = 24,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Publish staged order lines as JSON records keyed by customer, to a folder named for the topic.
 
     A key always gets the same partition, and keyless records are spread evenly. The staging id serves
     as offset: it keeps each key's order with no counter to share, and republishing adds nothing.
+    With ``brokers``, the records that the folder lacks are first sent to those Kafka servers.
     """
     out = output_folder(spark, "publish_keyed_records", out_dir)
     key = F.col("cust_no").cast("string")
@@ -41,7 +44,10 @@ def publish_keyed_records(
         F.to_json(F.struct(*ORDER_PAYLOAD), {"ignoreNullFields": "false"}).alias("payload"),
         F.col("loaded_at").alias("ts"),
     )
-    published = lake.append_new(to_broker_layout(records), f"{out}/{topic}", ["partition", "offset"])
+    new = lake.lacking(to_broker_layout(records), f"{out}/{topic}", ["partition", "offset"])
+    if brokers:
+        send_to_brokers(from_broker_layout(new), brokers)
+    published = lake.append(new, f"{out}/{topic}")
     return from_broker_layout(published).select(
         F.col("record_offset").alias("stage_id"), "record_key", "payload", "partition_id", "record_offset"
     )
@@ -52,12 +58,13 @@ def replay_from_timestamp(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    since: datetime = DEFAULT_NOW - timedelta(days=1),
+    since: datetime | None = None,
 ) -> DataFrame:
     """Rewind every partition to its first record at or after ``since`` and copy the rest to ``replayed``.
 
     Times are not in offset order, so some replayed records are older; the summary counts those.
     """
+    since = since or clock.now() - timedelta(days=1)
     out = output_folder(spark, "replay_from_timestamp", out_dir)
     partition, records = ["topic", "partition_id"], read_table(spark, data_dir, "topic_records")
     bounds = records.groupBy(*partition).agg(
@@ -80,7 +87,7 @@ def topic_compaction(
     out_dir: str | None = None,
     *,
     topic: str = DOC_WRITES,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
     min_lag_s: int = HOUR,
     tombstone_s: int = DAY,
 ) -> DataFrame:
@@ -89,6 +96,7 @@ def topic_compaction(
     Records younger than ``min_lag_s`` all stay for consumers that are still reading them. A latest
     tombstone stays for ``tombstone_s``, so that they learn of the delete.
     """
+    now = now or clock.now()
     out = output_folder(spark, "topic_compaction", out_dir)
     records = read_topic(spark, data_dir, topic).where(F.isnotnull("record_key")).drop("topic")
     latest = latest_per_key(records, ["partition_id", "record_key"], ["record_offset"])

@@ -70,6 +70,10 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    # Word lists for enrichment: the tone of words, the names of entities, and translations into one language.
+    "lexicon": "lang string, term string, polarity double",
+    "gazetteer": "alias string, entity_id string, kind string, name string, prior double",
+    "glossary": "lang string, term string, translation string",
     # Crawled web pages.
     "pages": "page_id bigint, url string, html string",
     # The sales snowflake schema, as far as the reports need it.
@@ -89,12 +93,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None, bytes_per_batch: int | None
 ) -> DataFrame:
     """An append-only table as a stream: first the files it has, then each file added to it."""
     # By default Spark would skip a file that is copied in with a time over a week old.
     reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a single file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

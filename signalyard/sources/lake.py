@@ -45,11 +45,16 @@ def append(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFram
     return read_like(rows, path)
 
 
+def lacking(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null ``keys`` the table lacks."""
+    if not folders.exists(rows.sparkSession, path):
+        return rows
+    return rows.join(read_like(rows, path), list(keys), "left_anti").select(*rows.columns)
+
+
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], split_by: Sequence[str] = ()) -> DataFrame:
-    """Add the rows whose non-null ``keys`` the table lacks, so that a rerun doubles nothing."""
-    if folders.exists(rows.sparkSession, path):
-        rows = rows.join(read_like(rows, path), list(keys), "left_anti").select(*rows.columns)
-    return append(rows, path, split_by)
+    """Add the rows that the table is :func:`lacking`, so that a rerun doubles nothing."""
+    return append(lacking(rows, path, keys), path, split_by)
 
 
 def replace_folders(rows: DataFrame, path: str, split_by: Sequence[str]) -> DataFrame:
@@ -58,6 +63,15 @@ def replace_folders(rows: DataFrame, path: str, split_by: Sequence[str]) -> Data
     return read_like(rows, path)
 
 
+def upsert_in_folders(rows: DataFrame, path: str, keys: Sequence[str], split_by: str) -> DataFrame:
+    """Add ``rows``, replacing those with the same ``keys`` in their folder. Other folders are not touched."""
+    if folders.exists(rows.sparkSession, path):
+        touched = [value for (value,) in rows.select(split_by).distinct().collect()]
+        others = read_like(rows, path).where(F.col(split_by).isin(touched)).join(rows, [split_by, *keys], "left_anti")
+        rows = rows.unionByName(others)
+    return replace_folders(rows, path, [split_by])
+
+
 def require_few_values(rows: DataFrame, name: str, most: int) -> None:
     """Refuse a folder column with so many values that the table would shatter into tiny files."""
     values = rows.select(name).distinct().count()
@@ -77,15 +91,19 @@ def register(rows: DataFrame, name: str, path: str | None = None, split_by: Sequ
     return table
 
 
-def compact(table: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """A stored table in files of about ``file_bytes``, rewritten to ``path`` if it has far too many.
+def publish_view(table: DataFrame, name: str, path: str, condition: str) -> DataFrame:
+    """Let the lasting catalog view ``name`` show those rows of the table at ``path`` that meet an SQL condition."""
+    if table.inputFiles():
+        query = f"SELECT * FROM parquet.`{path.replace('`', '``')}` WHERE {condition}"
+    else:
+        query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{column}`' for column, kind in table.dtypes)} LIMIT 0"
+    table.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return table.where(condition)
 
-    A file per core is never too many: with fewer, the table's readers would leave cores idle.
-    """
-    needed = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(input_bytes(table) / file_bytes))
-    if len(table.inputFiles()) < 2 * needed:
-        return table
-    return overwrite(table.coalesce(needed), path)
+
+def compact(table: DataFrame, path: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite a stored table to ``path`` in files of about ``file_bytes``, without a shuffle."""
+    return overwrite(table.coalesce(max(1, math.ceil(input_bytes(table) / file_bytes))), path)
 
 
 def highest(rows: DataFrame, value: ColumnOrName) -> int | None:
@@ -115,6 +133,11 @@ class SnapshotTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(f"{self.path}/version={self.version}")
 
+    def read_all_versions(self) -> DataFrame:
+        """The rows of every version that is still stored."""
+        numbers = folders.complete_numbers(self.spark, self.path, "version")
+        return self.spark.read.parquet(*(f"{self.path}/version={number}" for number in numbers))
+
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The stored rows, or ``initial`` before the first write."""
         return self.read() if self.version else initial

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from signalyard.operators.parsing import integer, json_objects, number, string, timestamp
 from signalyard.sources.catalog import read_table
 
+BROKER_FORMAT = "kafka"
+
 USER_EVENTS = "user-events"
 DOC_WRITES = "doc-writes"
 USER_CHANGES = "cdc.users"
@@ -82,3 +84,14 @@ def kafka_options(
     if records_per_batch:
         options["maxOffsetsPerTrigger"] = str(records_per_batch)
     return options
+
+
+def send_to_brokers(records: DataFrame, servers: str) -> None:
+    """Produce records to the topics and partitions they name, in offset order and at least once.
+
+    One task feeds each partition, which is what keeps its order. The brokers assign their own offsets.
+    """
+    in_order = records.repartition("topic", "partition_id").sortWithinPartitions(*RECORD)
+    options = {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
+    outgoing = to_broker_layout(in_order).select("topic", "partition", "key", "value")
+    outgoing.write.format(BROKER_FORMAT).options(**options).mode("append").save()

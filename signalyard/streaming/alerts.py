@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from signalyard.functions.labels import label_text
 from signalyard.functions.numbers import finite
 from signalyard.functions.times import plus_seconds
 from signalyard.operators.alerting import GaugeRule, firing_episodes
-from signalyard.operators.ranking import latest_per_key
+from signalyard.operators.joins import skew_join
+from signalyard.operators.ranking import top_per_group
 from signalyard.operators.sequences import crossings
 from signalyard.operators.series import SERIES, Grid, is_metric
-from signalyard.streaming.revisions import Touched, follow
+from signalyard.streaming.revisions import Revision, Touched, follow
 from signalyard.streaming.runner import StreamJob, StreamSettings
 
 # Limits on the gauges of brokers and build servers, and how long each must be exceeded.
@@ -66,16 +68,22 @@ def gauge_alerts_stream(
     def evaluate(samples: DataFrame) -> DataFrame:
         return firing_episodes(samples.groupBy(*SERIES, "ts").agg(F.max("reading").alias("reading")), rules, grid)
 
-    def revise(arrived: DataFrame, history: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        touched = Touched(arrived, SERIES, "ts")
-        stale = touched.onward(stored, "resolved_at")
-        # A run that was under way has either fired, and so is stored, or began only recently.
-        pending = touched.starts.select(*SERIES, plus_seconds("since", -longest_pending_s).alias("active_since"))
-        under_way = Touched(pending.unionByName(stale.select(*pending.columns)), SERIES, "active_since")
-        return stale, touched.onward(evaluate(under_way.onward(history, "ts", grid.window_s)), "resolved_at")
+    def revise(batch: Revision) -> tuple[DataFrame, DataFrame]:
+        touched, reach_s = batch.touched(*SERIES), grid.window_s + grid.step_s
+        affected = partial(touched.near, start="active_since", end="resolved_at", ahead_s=reach_s)
+        stale = batch.store(episodes.read(batch.batch_id, affected))
+        # A run that goes on beyond the changed steps has either fired, and so is stored, or is short.
+        short_runs = touched.stretches.select(
+            *SERIES,
+            plus_seconds("since", -longest_pending_s).alias("active_since"),
+            plus_seconds("until", reach_s + longest_pending_s).alias("resolved_at"),
+        )
+        runs = short_runs.unionByName(stale.select(*short_runs.columns))
+        needed = Touched(batch.store, runs, SERIES, "active_since", "resolved_at")
+        return stale, affected(evaluate(batch.history_near(needed, back_s=grid.window_s)))
 
     samples = _samples(job, *rules).withColumn("label_text", label_text()).select(*SERIES, "ts", "reading")
-    return follow(job, samples, episodes, evaluate, revise)
+    return follow(job, samples, "ts", episodes, evaluate, revise)
 
 
 def stream_threshold_triggers(
@@ -87,24 +95,45 @@ def stream_threshold_triggers(
     threshold: float = 80,
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Write a row to ``actions`` whenever an address's reading crosses above or back below a threshold."""
+    """Write a row to ``actions`` whenever an address's reading crosses above or back below a threshold.
+
+    A reading's neighbours may lie any time away, so ``day_ends`` keeps each address's first and last of every day.
+    """
     job = StreamJob(spark, "stream_threshold_triggers", data_dir, out_dir, settings)
     actions = job.keyed(
         "actions",
         "address string, ts timestamp, direction string, reading double, previous_reading double",
         ["address", "ts"],
     )
+    end = ["address", "day", "side"]
+    day_ends = job.keyed("day_ends", "address string, day date, side int, ts timestamp, reading double", end)
+
+    def note_day_ends(readings: DataFrame, batch_id: int) -> None:
+        outermost = [(F.col("side") * F.unix_micros("ts")).desc(), F.desc("reading")]
+        both_ends = readings.select("*", F.to_date("ts").alias("day"), F.explode(F.lit([-1, 1])).alias("side"))
+        day_ends.merge(both_ends, lambda rows: top_per_group(rows, end, outermost, 1), batch_id)
 
     def evaluate(readings: DataFrame) -> DataFrame:
         return crossings(readings, ["address"], threshold)
 
-    def revise(arrived: DataFrame, history: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        touched = Touched(arrived, ["address"], "ts")
-        last_state = latest_per_key(touched.before(history, "ts"), ["address"], ["ts", "reading"])
-        fresh = evaluate(touched.onward(history, "ts").unionByName(last_state))
-        return touched.onward(stored, "ts"), touched.onward(fresh, "ts")
-
-    return follow(job, _samples(job, metric).select("address", "ts", "reading"), actions, evaluate, revise)
+    def revise(batch: Revision) -> tuple[DataFrame, DataFrame]:
+        touched, ts = batch.touched("address"), F.col("ts")
+        ends = day_ends.read(only=lambda rows: skew_join(rows, touched.stretches, ["address"], "left_semi"))
+        readings = batch.history.read(touched.days()).unionByName(ends.drop("day", "side"))
+        neighbours = batch.store(
+            skew_join(readings, touched.stretches, ["address"])
+            .groupBy("address", "since", "until")
+            .agg(
+                F.coalesce(F.max(F.when(ts < F.col("since"), ts)), "since").alias("previous"),
+                F.coalesce(F.min(F.when(ts > F.col("until"), ts)), "until").alias("next"),
+            )
+        )
+        needed = skew_join(readings, neighbours, ["address"], "left_semi", ts.between(F.col("previous"), F.col("next")))
+        affected = partial(Touched(batch.store, neighbours, ["address"], "since", "next").near, start="ts")
+        return actions.read(batch.batch_id, affected), affected(evaluate(needed))
+
+    samples = _samples(job, metric).select("address", "ts", "reading")
+    return follow(job, samples, "ts", actions, evaluate, revise, note_day_ends)
 
 
 def ci_log_pattern_alerts(

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_TODAY, MINUTE
+from signalyard import clock
+from signalyard.clock import MINUTE
 from signalyard.functions.columns import first_match
 from signalyard.functions.numbers import parse_measure
 from signalyard.functions.text import non_empty
@@ -66,14 +67,17 @@ def app_log_ingest(
     *,
     default_environment: str = "production",
     retention_days: int | None = None,
-    today: date = DEFAULT_TODAY,
+    today: date | None = None,
+    catalog_name: str = "app_logs",
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Ingest application logs into ``app_logs``: typed, tagged, each event once, one folder per day.
 
-    With ``retention_days``, older events are neither taken in nor returned, and ``expired_days`` lists
-    the folders that storage clean-up may now remove.
+    Readers find the table in the catalog under ``catalog_name``. With ``retention_days``, older days are no
+    longer part of it, older events are not taken in, and ``expired_days`` lists the folders that storage
+    clean-up may now remove.
     """
+    today = today or clock.today()
     job = StreamJob(spark, "app_log_ingest", data_dir, out_dir, settings)
     names = ["level", "service", "environment", "trace_id", "span_id", "user_id", "duration_ms", "body"]
     events = job.once(job.source("log_events").where(in_group(APP_GROUPS)), ["event_id"], "ingest_ts")
@@ -88,12 +92,11 @@ def app_log_ingest(
         )
         .select("event_id", "ts", "is_json", *names, F.to_date("ts").alias("day"))
     )
-    if retention_days is None:
-        return job.append_to("app_logs", typed, ["day"]).drop("day")
-    is_retained = F.col("day") >= today - timedelta(days=retention_days)
+    is_retained = "true" if retention_days is None else f"day >= DATE '{today - timedelta(days=retention_days)}'"
     stored = job.append_to("app_logs", typed.where(is_retained), ["day"])
-    lake.overwrite(stored.where(~is_retained).select("day").distinct(), f"{job.folder}/expired_days")
-    return stored.where(is_retained).drop("day")
+    if retention_days is not None:
+        lake.overwrite(stored.where(f"NOT {is_retained}").select("day").distinct(), f"{job.folder}/expired_days")
+    return lake.publish_view(stored, catalog_name, f"{job.folder}/app_logs", is_retained).drop("day")
 
 
 def log_metric_filters(

@@ -86,8 +86,9 @@ def stream_product_demand(
     demand = job.log("demand", united.withColumn("product_name", F.lit("")).schema)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        documents = json_objects(read_table(spark, data_dir, "bucket_docs"), "doc", {"product_name": string("name")})
-        names = documents.select(F.col("doc_key").alias("product"), "product_name")
+        bucket = read_table(spark, data_dir, "bucket_docs").withColumnRenamed("doc_key", "product")
+        wanted = skew_join(bucket, batch.select("product").distinct(), ["product"], "left_semi")
+        names = json_objects(wanted, "doc", {"product_name": string("name")}).select("product", "product_name")
         demand.append(skew_join(batch, names, ["product"], "left"), batch_id)
 
     job.each_batch(united, enrich)

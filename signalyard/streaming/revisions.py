@@ -8,51 +8,95 @@ past is a table here, and each batch evaluates again only the keys and times tha
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import plus_seconds
+from signalyard.clock import DAY
+from signalyard.functions.times import MICROS, plus_seconds
 from signalyard.operators.joins import skew_join
 from signalyard.streaming.runner import StreamJob
-from signalyard.streaming.tables import KeyedTable
-from signalyard.workspace import materialize
-
-# From the rows that just arrived, the whole history and the stored results to (stale, fresh) results.
-Revise = Callable[[DataFrame, DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+from signalyard.streaming.tables import DayLog, KeyedTable
+from signalyard.workspace import Store, scratch_tables
 
 
 class Touched:
-    """The keys that some rows belong to, each with the time ``since`` which they may have changed."""
+    """The stretches of time in which some rows lie: one ``(keys, since, until)`` row per key and day."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
+    def __init__(self, store: Store, rows: DataFrame, keys: Sequence[str], start: str, end: str | None = None) -> None:
         self.keys = list(keys)
-        self.starts = materialize(rows.groupBy(*keys).agg(F.min(time).alias("since")))
-        self._earliest = F.timestamp_micros(F.lit(self.starts.agg(F.min(F.unix_micros("since"))).first()[0]))
+        per_day = rows.groupBy(*keys, F.to_date(start).alias("_day"))
+        stretches = per_day.agg(F.min(start).alias("since"), F.max(end or start).alias("until"))
+        self.stretches = store(stretches.drop("_day"))
+        bounds = F.min(F.unix_micros("since")), F.max(F.unix_micros("until"))
+        self._daily_bounds = [row[1:] for row in self.stretches.groupBy(F.to_date("since")).agg(*bounds).collect()]
+
+    def days(self, back_s: int = 0, ahead_s: int = 0) -> list[int]:
+        """The days, counted from 1970, that the stretches reach when they are widened by so many seconds."""
+        numbers = {
+            number
+            for since, until in self._daily_bounds
+            for number in range((since // MICROS - back_s) // DAY, (until // MICROS + ahead_s) // DAY + 1)
+        }
+        return sorted(numbers)
+
+    def near(self, rows: DataFrame, start: str, end: str | None = None, back_s: int = 0, ahead_s: int = 0) -> DataFrame:
+        """The rows whose time, or span from ``start`` to ``end``, meets a widened stretch of their key."""
+
+        def meets(since: Column, until: Column) -> Column:
+            ends_late_enough = F.col(end or start) >= plus_seconds(since, -back_s)
+            return ends_late_enough & (F.col(start) <= plus_seconds(until, ahead_s))
+
+        times = [time for bounds in self._daily_bounds for time in bounds]
+        # The overall bounds are constants, so they reach the scan and skip whole files.
+        overall = meets(*(F.timestamp_micros(F.lit(pick(times, default=None))) for pick in (min, max)))
+        own = meets(F.col("since"), F.col("until"))
+        return skew_join(rows.where(overall), self.stretches, self.keys, "left_semi", own)
 
-    def onward(self, rows: DataFrame, time: str, look_back_s: int = 0) -> DataFrame:
-        """The touched keys' rows from ``look_back_s`` before their time on. Older files are not read."""
-        recent = rows.where(F.col(time) >= plus_seconds(self._earliest, -look_back_s))
-        in_reach = F.col(time) >= plus_seconds("since", -look_back_s)
-        return skew_join(recent, self.starts, self.keys, "left_semi", in_reach)
 
-    def before(self, rows: DataFrame, time: str) -> DataFrame:
-        """The touched keys' rows before their time."""
-        return skew_join(rows, self.starts, self.keys, "left_semi", F.col(time) < F.col("since"))
+@dataclass(frozen=True)
+class Revision:
+    """What a batch has at hand for revising the results."""
+
+    batch_id: int
+    arrived: DataFrame
+    history: DayLog
+    store: Store
+
+    def touched(self, *keys: str) -> Touched:
+        return Touched(self.store, self.arrived, keys, self.history.time)
+
+    def history_near(self, touched: Touched, back_s: int = 0, ahead_s: int = 0) -> DataFrame:
+        """All rows ever delivered, this batch's too, that lie near the stretches. Other days are not opened."""
+        days = self.history.read(touched.days(back_s, ahead_s))
+        return touched.near(days, self.history.time, back_s=back_s, ahead_s=ahead_s)
 
 
 def follow(
-    job: StreamJob, stream: DataFrame, results: KeyedTable, evaluate: Callable[[DataFrame], DataFrame], revise: Revise
+    job: StreamJob,
+    stream: DataFrame,
+    time: str,
+    results: KeyedTable,
+    evaluate: Callable[[DataFrame], DataFrame],
+    revise: Callable[[Revision], tuple[DataFrame, DataFrame]],
+    on_arrival: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Keep ``results`` equal to ``evaluate`` of all that ``stream`` has brought, which goes to ``history``."""
-    history = job.log("history", stream.schema)
+    """Keep ``results`` equal to ``evaluate`` of all that ``stream`` has brought, which goes to ``history``.
+
+    After the first batch, ``revise`` names the stored results that are stale and the fresh ones in their place.
+    """
+    history = DayLog(job.spark, f"{job.folder}/history", stream.schema, time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = history.append(batch, batch_id)
+        history.append(batch, batch_id)
+        if on_arrival:
+            on_arrival(batch, batch_id)
         if batch_id:
-            results.replace(*revise(arrived, history.read(), results.read(before=batch_id)), batch_id)
+            with scratch_tables(job.spark) as store:
+                results.replace(*revise(Revision(batch_id, batch, history, store)), batch_id)
         else:
-            results.upsert(evaluate(arrived), batch_id)
+            results.upsert(evaluate(batch), batch_id)
 
-    job.each_batch(stream, handle, cache=False)
+    job.each_batch(stream, handle)
     return results.read()

@@ -9,17 +9,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from signalyard.functions.columns import is_true
 from signalyard.session import configure, overridden
-from signalyard.sources import lake
-from signalyard.sources.catalog import stream_table
-from signalyard.sources.topics import from_broker_layout, kafka_options
+from signalyard.sources import folders, lake
+from signalyard.sources.catalog import read_table, stream_table
+from signalyard.sources.topics import BROKER_FORMAT, from_broker_layout, kafka_options
 from signalyard.streaming.tables import BatchLog, KeyedTable
 from signalyard.workspace import cached, is_single_machine, output_folder
 
-BROKER_FORMAT = "kafka"
+PROGRESS_POLL_S = 5
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -29,18 +30,27 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 class StreamSettings:
     """How a stream job runs, as opposed to what it computes.
 
-    batch_size: the most files (or, from Kafka, records) in one micro-batch.
+    records_per_batch: the most records that one micro-batch takes from Kafka.
+    files_per_batch, bytes_per_batch: the most that it takes from a table. Only one of the two may be set, and
+        a file is never split.
     every: an interval such as ``"1 minute"`` to keep running; by default the job stops when caught up.
     forget_after: a watermark delay such as ``"7 days"``. It bounds the state kept for ids, windows and
-        joins, at the price of dropping what is later than that. By default nothing is forgotten.
+        joins, at the price of dropping what is later than that, which the table ``dropped_rows`` counts.
+        By default nothing is forgotten.
     brokers: Kafka servers to read topics from, in place of the ``topic_records`` table.
     """
 
-    batch_size: int | None = None
+    records_per_batch: int | None = None
+    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
     every: str | None = None
     forget_after: str | None = None
     brokers: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.files_per_batch and self.bytes_per_batch:
+            raise ValueError("bound a batch by files or by bytes, not by both")
+
 
 class StreamJob:
     """One streaming query, with its checkpoint and tables below one folder."""
@@ -54,17 +64,31 @@ class StreamJob:
         self.settings = settings
 
     def source(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, table, self.settings.batch_size)
+        settings = self.settings
+        return stream_table(self.spark, self.data_dir, table, settings.files_per_batch, settings.bytes_per_batch)
 
     def records(self, *topics: str, start: datetime | None = None) -> DataFrame:
-        """The records of these topics (by default all), from the earliest or from time ``start``."""
+        """The records of these topics (by default all), from the earliest or from time ``start``.
+
+        As on a broker, ``start`` picks an offset in each partition. Older records after that offset are read too.
+        """
         if self.settings.brokers:
-            options = kafka_options(self.settings.brokers, topics, start, self.settings.batch_size)
+            options = kafka_options(self.settings.brokers, topics, start, self.settings.records_per_batch)
             return from_broker_layout(self.spark.readStream.format(BROKER_FORMAT).options(**options).load())
         records = self.source("topic_records")
         if topics:
             records = records.where(F.col("topic").isin(*topics))
-        return records.where(F.col("ts") >= start) if start else records
+        if start:
+            placed = records.join(self._start_offsets(start), ["topic", "partition_id"], "left")
+            records = placed.where(~is_true(F.col("record_offset") < F.col("start_offset"))).drop("start_offset")
+        return records
+
+    def _start_offsets(self, start: datetime) -> DataFrame:
+        """Per partition, the first offset at or after ``start``, or else its end. The first run fixes them."""
+        path, offset = f"{self.folder}/start_offsets", F.col("record_offset")
+        first = F.coalesce(F.min(F.when(F.col("ts") >= start, offset)), F.max(offset) + 1).alias("start_offset")
+        offsets = read_table(self.spark, self.data_dir, "topic_records").groupBy("topic", "partition_id").agg(first)
+        return lake.read_like(offsets, path) if folders.is_complete(self.spark, path) else lake.overwrite(offsets, path)
 
     def once(self, stream: DataFrame, identity: Sequence[str], time: str = "ts") -> DataFrame:
         """``stream`` without redeliveries, also across batches and restarts. A watermark follows ``time``."""
@@ -117,6 +141,20 @@ class StreamJob:
         with overridden(self.spark, _PARTITIONS, self._state_partitions()):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(PROGRESS_POLL_S):
+                self._count_dropped(query)
         finally:
             query.stop()
+            self._count_dropped(query)
+
+    def _count_dropped(self, query: StreamingQuery) -> None:
+        """Note, for each recent batch in which the watermark dropped rows, how many they were."""
+        if not self.settings.forget_after:
+            return
+        table = self.log("dropped_rows", "dropped long, watermark timestamp")
+        noted = table.batches()
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId not in noted:
+                values = F.lit(dropped).cast("long"), F.lit(progress.eventTime["watermark"]).cast("timestamp")
+                table.append(self.spark.range(1).select(*values).toDF(*table.schema.names), progress.batchId)

@@ -19,6 +19,10 @@ from signalyard.sources import folders, lake
 SNAPSHOT_EVERY = 20
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 class BatchLog:
     """An append-only table."""
 
@@ -43,11 +47,34 @@ class BatchLog:
     def read_with_batch_id(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch_id", "long")
         if not batches:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return _no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/batch_id={number}" for number in batches)).select(*schema.names)
 
 
+class DayLog:
+    """An append-only table in folders ``day=D/batch_id=N``, so that some days can be read without listing the rest.
+
+    ``D`` counts the days of column ``time`` from 1970.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.time = time
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        place = {"day": F.unix_date(F.to_date(self.time)), "batch_id": F.lit(batch_id)}
+        lake.replace_folders(rows.withColumns(place), self.path, list(place))
+
+    def read(self, days: Sequence[int]) -> DataFrame:
+        paths = [path for day in days if folders.exists(self.spark, path := f"{self.path}/day={day}")]
+        if not paths:
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+
 class KeyedTable:
     """A table with one row per key, which batches insert, revise and retract.
 
@@ -61,14 +88,20 @@ class KeyedTable:
         self.keys = list(keys)
         self.changes = BatchLog(spark, path, StructType(list(schema)).add("is_live", "boolean"))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood when batch ``before`` began."""
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood when batch ``before`` began.
+
+        ``only`` narrows the stored changes before they are merged, so the rest is never shuffled. It may look
+        at the keys, and in a table that changes through :meth:`replace` at any column.
+        """
         batches = [number for number in self.changes.batches() if before is None or number < before]
         snapshot = max(batches, default=0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
         needed = [number for number in batches if number >= snapshot]
         rows = self.changes.read_with_batch_id(needed)
+        if only:
+            rows = only(rows)
         if len(needed) > 1:
-            rows = latest_per_key(rows, self.keys, ["batch_id"])
+            rows = latest_per_key(rows, self.keys, ["batch_id", "is_live"])
         return rows.where("is_live").select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -79,11 +112,11 @@ class KeyedTable:
         """Upsert ``combine`` of ``rows`` and the stored rows that share a key with them."""
         if batch_id:
             keys = rows.select(*self.keys).distinct()
-            rows = group_join(self.read(before=batch_id), keys, self.keys, "left_semi").unionByName(rows)
+            rows = self.read(batch_id, lambda old: group_join(old, keys, self.keys, "left_semi")).unionByName(rows)
         self.upsert(combine(rows), batch_id)
 
     def replace(self, stale: DataFrame, fresh: DataFrame, batch_id: int) -> None:
-        """Swap the stored rows ``stale`` for ``fresh``. A row that is in both is not stored again."""
+        """Retract the stored rows ``stale`` and add ``fresh``. A row that is in both is not stored again."""
         differences = (
             self._marked(stale, False)
             .unionByName(self._marked(fresh, True))
@@ -92,7 +125,7 @@ class KeyedTable:
             .where("sides = 1")
             .drop("sides")
         )
-        self._commit(latest_per_key(differences, self.keys, ["is_live"]), batch_id)
+        self._commit(differences, batch_id)
 
     def _marked(self, rows: DataFrame, is_live: bool) -> DataFrame:
         return rows.select(*self.columns, F.lit(is_live).alias("is_live"))
@@ -101,5 +134,5 @@ class KeyedTable:
         if batch_id and batch_id % SNAPSHOT_EVERY == 0:
             stored = self._marked(self.read(before=batch_id), True)
             both = stored.unionByName(changes.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-            changes = latest_per_key(both, self.keys, ["is_new"])
+            changes = latest_per_key(both, self.keys, ["is_new", "is_live"]).where("is_live")
         self.changes.append(changes, batch_id)

@@ -8,14 +8,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.columns import first_label
+from signalyard.functions.columns import first_label, is_true
 from signalyard.functions.numbers import sum_or_zero
 from signalyard.functions.patterns import matches_whole
 from signalyard.functions.text import upper
+from signalyard.operators.joins import skew_join
 from signalyard.operators.parsing import integer, string, with_json_fields
-from signalyard.operators.ranking import latest_per_key
-from signalyard.sources.topics import EVENT_FIELDS, POSITION, RECORD, USER_CHANGES, USER_EVENTS
+from signalyard.operators.ranking import latest_per_key, top_per_group
+from signalyard.sources.catalog import SCHEMAS
+from signalyard.sources.topics import EVENT_FIELDS, POSITION, RECORD, USER_CHANGES, USER_EVENTS, send_to_brokers
 from signalyard.streaming.runner import StreamJob, StreamSettings
+from signalyard.streaming.tables import BatchLog
+from signalyard.workspace import materialize
+
+PARTITION = ["topic", "partition_id"]
 
 
 def consume_with_dead_letters(
@@ -25,11 +31,12 @@ def consume_with_dead_letters(
     *,
     topics: Sequence[str] = (USER_EVENTS,),
     start: datetime | None = None,
-    settings: StreamSettings = StreamSettings(batch_size=1000),
+    settings: StreamSettings = StreamSettings(records_per_batch=1000, bytes_per_batch=2**28),
 ) -> DataFrame:
     """Consume topics in bounded batches into ``events``, and what cannot be parsed into ``dead_letters``.
 
-    Reading begins at the earliest record, or at time ``start``. Returns where each record went.
+    Reading begins at the earliest record, or at each partition's first record from time ``start`` on.
+    Returns where each record went.
     """
     job = StreamJob(spark, "consume_with_dead_letters", data_dir, out_dir, settings)
     records = job.once(job.records(*topics, start=start), RECORD)
@@ -61,12 +68,25 @@ def uppercase_stream(
     out_dir: str | None = None,
     *,
     topic: str = USER_EVENTS,
+    target_brokers: str | None = None,
+    target_topic: str = "output-topic",
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
-    """Copy a topic to ``output_topic`` with tombstones dropped and every other payload upper-cased."""
+    """Copy a topic to ``output_topic`` with tombstones dropped and every other payload upper-cased.
+
+    With ``target_brokers``, each batch is also sent to ``target_topic`` on those Kafka servers.
+    """
     job = StreamJob(spark, "uppercase_stream", data_dir, out_dir, settings)
     records = job.once(job.records(topic).where(F.isnotnull("payload")).drop("topic"), POSITION)
-    return job.append_to("output_topic", records.withColumn("payload", upper("payload")))
+    output = job.log("output_topic", records.schema)
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        copied = output.append(batch, batch_id)
+        if target_brokers:
+            send_to_brokers(copied.withColumn("topic", F.lit(target_topic)), target_brokers)
+
+    job.each_batch(records.withColumn("payload", upper("payload")), copy, cache=False)
+    return output.read()
 
 
 def unwrap_changes(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -109,6 +129,28 @@ def cdc_user_replica(
     return users.select("user_id", *columns, F.col("record_offset").alias("last_offset"))
 
 
+def _with_seals(records: DataFrame, file_records: int) -> DataFrame:
+    """Add ``is_sealed``, which is false for the last records of a partition that do not fill a file."""
+    counts = records.groupBy(*PARTITION).count()
+    last = top_per_group(records.select(*RECORD), PARTITION, [F.desc("record_offset")], file_records)
+    left_over = last.join(counts, PARTITION).where(F.col("place") <= F.col("count") % file_records)
+    open_from = materialize(left_over.groupBy(*PARTITION).agg(F.min("record_offset").alias("open_from")))
+    is_open = is_true(F.col("record_offset") >= F.col("open_from"))
+    return skew_join(records, open_from, PARTITION, "left").withColumn("is_sealed", ~is_open)
+
+
+def _archive(spark: SparkSession, out_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{out_dir}/archive", f"{SCHEMAS['topic_records']}, is_sealed boolean")
+
+
+def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records that :func:`topic_archive_sink` has archived: all sealed files and the latest open ones."""
+    archive = _archive(spark, out_dir)
+    versions = archive.batches()
+    is_live = F.col("is_sealed") | F.col("batch_id").isin(versions[-1:])
+    return archive.read_with_batch_id(versions).where(is_live).drop("is_sealed", "batch_id")
+
+
 def topic_archive_sink(
     spark: SparkSession,
     data_dir: str,
@@ -121,28 +163,31 @@ def topic_archive_sink(
     """Archive all topics in folders by topic and partition, and sum up what the archive holds.
 
     Each batch goes to ``landing`` at once, however small its files. After ``compact_every`` batches, and
-    when the run ends, those not yet compacted are rewritten together as full files in ``archive``.
+    when the run ends, those not yet compacted are rewritten as a new version of ``archive``. Full files are
+    sealed for good. Each partition's last, open file is folded into the next version, also by a later run.
     """
     job = StreamJob(spark, "topic_archive_sink", data_dir, out_dir, settings)
-    records, partition = job.once(job.records(), RECORD), ["topic", "partition_id"]
-    landing, archive = job.log("landing", records.schema), job.log("archive", records.schema)
+    records = job.once(job.records(), RECORD)
+    landing, archive = job.log("landing", records.schema), _archive(spark, job.folder)
 
     def compact(at_least: int) -> None:
-        done = max(archive.batches(), default=-1)
-        waiting = [number for number in landing.batches() if number > done]
+        latest = archive.batches()[-1:]
+        waiting = [number for number in landing.batches() if number > max(latest, default=-1)]
         if len(waiting) >= at_least:
-            archive.append(landing.read(waiting), waiting[-1], partition, file_records)
+            still_open = archive.read(latest).where("NOT is_sealed").drop("is_sealed")
+            merged = _with_seals(landing.read(waiting).unionByName(still_open), file_records)
+            archive.append(merged, waiting[-1], [*PARTITION, "is_sealed"], file_records)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        landing.append(batch, batch_id, partition, file_records)
+        landing.append(batch, batch_id, PARTITION, file_records)
         compact(compact_every)
 
     job.each_batch(records, land, cache=False)
     compact(1)
     return (
-        archive.read()
+        read_archive(spark, job.folder)
         .withColumn("file", F.input_file_name())
-        .groupBy(*partition)
+        .groupBy(*PARTITION)
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.isnull("payload")).alias("tombstones"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from signalyard.clock import MINUTE
 from signalyard.functions.columns import is_true
 from signalyard.operators.sequences import merge_sessions, with_trailing_mean
 from signalyard.sources.topics import POSITION, USER_EVENTS, user_events
-from signalyard.streaming.revisions import Touched, follow
+from signalyard.streaming.revisions import Revision, Touched, follow
 from signalyard.streaming.runner import StreamJob, StreamSettings
+from signalyard.workspace import scratch_tables
 
 
 def _events(job: StreamJob, *names: str) -> DataFrame:
@@ -91,12 +94,13 @@ def stream_sliding_average(
     def evaluate(events: DataFrame) -> DataFrame:
         return with_trailing_mean(events, ["user_id"], "event_time", "value", span_s)
 
-    def revise(arrived: DataFrame, history: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        touched = Touched(arrived, ["user_id"], "event_time")
-        fresh = evaluate(touched.onward(history, "event_time", span_s))
-        return touched.onward(stored, "event_time"), touched.onward(fresh, "event_time")
+    def revise(batch: Revision) -> tuple[DataFrame, DataFrame]:
+        touched = batch.touched("user_id")
+        affected = partial(touched.near, start="event_time", ahead_s=span_s)
+        return averages.read(batch.batch_id, affected), affected(evaluate(batch.history_near(touched, span_s, span_s)))
 
-    return follow(job, _events(job, "user_id", "value").where(F.isnotnull("user_id")), averages, evaluate, revise)
+    events = _events(job, "user_id", "value").where(F.isnotnull("user_id"))
+    return follow(job, events, "event_time", averages, evaluate, revise)
 
 
 def stream_snapshot_groups(
@@ -115,11 +119,12 @@ def stream_snapshot_groups(
             F.sum("value").alias("total_value"),
         )
 
-    def revise(arrived: DataFrame, history: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        touched = Touched(arrived, ["event_time"], "event_time")
-        return touched.onward(stored, "event_time"), evaluate(touched.onward(history, "event_time"))
+    def revise(batch: Revision) -> tuple[DataFrame, DataFrame]:
+        touched = batch.touched("event_time")
+        stale = snapshots.read(batch.batch_id, partial(touched.near, start="event_time"))
+        return stale, evaluate(batch.history_near(touched))
 
-    return follow(job, _events(job, "user_id", "value").drop(*POSITION), snapshots, evaluate, revise)
+    return follow(job, _events(job, "user_id", "value").drop(*POSITION), "event_time", snapshots, evaluate, revise)
 
 
 def stream_user_sessions(
@@ -150,9 +155,11 @@ def stream_user_sessions(
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         if batch_id:
-            touched = Touched(batch, ["user_id"], "session_start")
-            reachable = touched.onward(sessions.read(before=batch_id), "session_end", gap_s)
-            sessions.replace(reachable, merge_sessions(reachable.unionByName(batch), ["user_id"], gap_s), batch_id)
+            with scratch_tables(spark) as store:
+                touched = Touched(store, batch, ["user_id"], "session_start")
+                in_reach = partial(touched.near, start="session_start", end="session_end", back_s=gap_s, ahead_s=gap_s)
+                near = sessions.read(batch_id, in_reach)
+                sessions.replace(near, merge_sessions(near.unionByName(batch), ["user_id"], gap_s), batch_id)
         else:
             sessions.upsert(merge_sessions(batch, ["user_id"], gap_s), batch_id)
 

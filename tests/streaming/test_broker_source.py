@@ -1,10 +1,13 @@
-"""Reading topics from brokers, with a stand-in in place of the Kafka connector."""
+"""Reading and writing topics on brokers, with stand-ins in place of the Kafka connector."""
 
+import ast
 from datetime import datetime, timezone
 
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from signalyard import streaming
+from signalyard.plans import topics
 from signalyard.streaming.runner import StreamSettings
 from tests.support import rows
 
@@ -40,3 +43,44 @@ def test_a_job_subscribes_to_its_topic_and_decodes_the_records(spark, data, monk
     monkeypatch.setattr("signalyard.streaming.runner.BROKER_FORMAT", StandIn.name())
     copied = streaming.uppercase_stream(spark, data.path, settings=StreamSettings(brokers="broker:9092"))
     assert rows(copied.drop("ts")) == [(3, 7, "é", "USER-EVENTS AT BROKER:9092")]
+
+
+@pytest.fixture
+def sent(spark, tmp_path, monkeypatch):
+    """A function that lists what has reached the stand-in broker, in order of arrival."""
+    journal = tmp_path / "broker.log"
+
+    class Writer(DataSourceWriter):
+        def __init__(self, servers):
+            self.servers = servers
+
+        def write(self, records):
+            with journal.open("a") as lines:
+                lines.writelines(f"{(self.servers, *record)}\n" for record in records)
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        @classmethod
+        def name(cls):
+            return "stand_in_sink"
+
+        def writer(self, schema, overwrite):
+            assert schema.simpleString() == "struct<topic:string,partition:int,key:binary,value:binary>"
+            return Writer(self.options["kafka.bootstrap.servers"])
+
+    spark.dataSource.register(StandIn)
+    monkeypatch.setattr("signalyard.sources.topics.BROKER_FORMAT", StandIn.name())
+    return lambda: [ast.literal_eval(line) for line in journal.read_text().splitlines()]
+
+
+def test_publishing_sends_each_record_once_in_its_keys_order(spark, data, out, sent):
+    for stage_ids in ([3, 1, 2], [4]):
+        data.add("stage_orders", [{"stage_id": stage_id, "cust_no": 7} for stage_id in stage_ids])
+        topics.publish_keyed_records(spark, data.path, out, partitions=1, brokers="b:1")
+    expected = [("b:1", "order-events", 0, b"7", b'{"stage_id":%d' % stage_id) for stage_id in (1, 2, 3, 4)]
+    assert [(*record, value[:13]) for *record, value in sent()] == expected
+
+
+def test_a_stream_can_feed_a_topic_on_a_broker(spark, data, sent):
+    streaming.uppercase_stream(spark, data.add_records("user-events", ["é", None]), target_brokers="b:1")
+    assert sent() == [("b:1", "output-topic", 0, None, "É".encode())]

@@ -8,10 +8,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from signalyard import streaming
 from signalyard.operators.log_filters import LogFilter
 from signalyard.streaming.runner import StreamSettings
+from signalyard.streaming.topics import read_archive
 from tests.support import NOON, assert_rows, at, rows, stored
 
 
@@ -58,18 +60,68 @@ def test_an_old_change_revives_no_deleted_user_and_a_new_column_is_null_for_old_
 def test_the_archive_compacts_small_batches_into_full_files(spark, data, out):
     for first in (0, 3, 6):
         data.add_records("t", ["é"] * 4, first_offset=first)
-    one_by_one = StreamSettings(batch_size=1)
+    one_by_one = StreamSettings(files_per_batch=1)
     summary = streaming.topic_archive_sink(spark, data.path, out, file_records=6, settings=one_by_one)
     assert rows(summary) == [("t", 0, 10, 0, 20, 0, 9, 2)]
     assert sorted(pq.read_metadata(file).num_rows for file in Path(out, "archive").rglob("*.parquet")) == [4, 6]
     data.add_records("t", ["é", None], first_offset=9)
-    assert rows(streaming.topic_archive_sink(spark, data.path, out, file_records=6)) == [("t", 0, 11, 1, 20, 0, 10, 3)]
+    assert rows(streaming.topic_archive_sink(spark, data.path, out, file_records=6)) == [("t", 0, 11, 1, 20, 0, 10, 2)]
 
 
-def test_a_mirror_pattern_must_cover_the_whole_topic_name(spark, data):
+def test_three_small_archive_runs_end_in_one_live_file(spark, data, out):
+    for first in (0, 2, 4):
+        streaming.topic_archive_sink(spark, data.add_records("t", ["a", None], first_offset=first), out)
+    archived = read_archive(spark, out)
+    assert_rows(archived, [("t", 0, n, None, None if n % 2 else "a", at(n)) for n in range(6)])
+    assert len(set(rows(archived, F.input_file_name()))) == 1
+
+
+def test_a_mirror_pattern_must_cover_the_whole_topic_name(spark, data, out):
     for topic in ("orders", "orders-old"):
-        data.add_records(topic, ["x"])
-    assert rows(streaming.topic_mirror(spark, data.path, pattern="order."), "target_topic") == [("primary.orders",)]
+        data.add_records(topic, ["x"], first_offset=5)
+    assert rows(streaming.topic_mirror(spark, data.path, out, pattern="order."), "payload") == [("x",)]
+    offsets = stored(spark, f"{out}/offset_map", "target_topic", "source_offset", "target_offset")
+    assert offsets == [("primary.orders", 5, 5)]
+
+
+def test_a_start_time_picks_an_offset_and_loses_no_older_record_after_it(spark, data, out):
+    def consumed(*records):
+        data.add("topic_records", [("user-events", part, offset, None, None, at(s)) for part, offset, s in records])
+        found = streaming.consume_with_dead_letters(spark, data.path, out, start=at(0))
+        return sorted(rows(found, "partition_id", "record_offset"))
+
+    assert consumed((0, 0, -9), (0, 1, 0), (0, 2, -5), (0, 3, 3), (1, 0, -1)) == [(0, 1), (0, 2), (0, 3)]
+    assert consumed((0, 0, -9), (1, 1, -2), (2, 0, -3))[3:] == [(1, 1), (2, 0)]
+
+
+def test_a_table_of_several_files_is_consumed_in_batches_bounded_by_bytes(spark, data, out):
+    for offset in range(3):
+        data.add_records("user-events", [{"timestamp": "2025-03-14T12:00Z"}], first_offset=offset)
+    two_files = 2 * max(file.stat().st_size for file in Path(data.path).rglob("part-*"))
+    streaming.consume_with_dead_letters(spark, data.path, out, settings=StreamSettings(bytes_per_batch=two_files))
+    assert_rows(stored(spark, f"{out}/events", "batch_id", "event_time"), [(0, NOON), (0, NOON), (1, NOON)])
+
+
+def test_rows_behind_the_watermark_are_counted(spark, data, out):
+    bounded = StreamSettings(forget_after="1 hour")
+    streaming.uppercase_stream(spark, data.add_records("user-events", ["new"], 200_000), out, settings=bounded)
+    copied = streaming.uppercase_stream(spark, data.add_records("user-events", ["old", "older"]), out, settings=bounded)
+    assert rows(copied, "payload") == [("NEW",)]
+    assert stored(spark, f"{out}/dropped_rows", "dropped", "watermark") == [(2, at(200_000 - 3600))]
+
+
+def test_an_event_is_late_only_after_the_allowed_delay_and_is_then_kept_aside(spark, data, out):
+    data.add("log_events", [(n, "/g", "s", at(1), at(arrival), f"m{n}") for n, arrival in enumerate([0, 360, 361])] * 2)
+    counts = streaming.stream_late_arrivals(spark, data.path, out, allowed_delay_s=60)
+    assert rows(counts) == [(NOON, "/g", 2, 1, 360_000)]
+    assert stored(spark, f"{out}/late_events", "event_id", "message") == [(2, "m2")]
+
+
+def test_only_grave_log_patterns_are_notified(spark, data, out):
+    lines = ["java.lang.OutOfMemoryError", "Build step x failed with exception", "connection refused"]
+    alerts = streaming.ci_log_pattern_alerts(spark, data.add_lines("server_log", lines), out)
+    assert_rows(alerts.select("line_no", "rule_no", "notify"), [(1, 1, True), (1, 2, True), (2, 8, False)])
+    assert_rows(stored(spark, f"{out}/notifications", "rule_no", "severity"), [(1, "CRITICAL"), (2, "CRITICAL")])
 
 
 def test_a_consumer_can_start_at_a_time_and_keeps_the_raw_dead_letter(spark, data, out):
@@ -82,7 +134,7 @@ def test_a_consumer_can_start_at_a_time_and_keeps_the_raw_dead_letter(spark, dat
 def test_ids_can_be_forgotten_after_a_while_and_still_catch_prompt_redeliveries(spark, data):
     for _ in range(2):
         data.add_records("user-events", [event(0, value=1), event(1, value=2)])
-    bounded = StreamSettings(batch_size=1, forget_after="1 day")
+    bounded = StreamSettings(files_per_batch=1, forget_after="1 day")
     assert rows(
         streaming.stream_tumbling_totals(spark, data.path, settings=bounded), "events", "total_value"
     ) == [(2, 3.0)]
@@ -128,12 +180,13 @@ def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, data, out):
     assert_rows(running.result().select("payload"), [("A",), ("B",)])
 
 
-def test_days_past_retention_are_hidden_and_listed(spark, data, out):
+def test_days_past_retention_leave_the_table_and_are_listed(spark, data, out):
     times = [NOON - timedelta(days=9), NOON]
     data.add("log_events", [(n, "/app/shop", "s", ts, NOON, "plain text") for n, ts in enumerate(times)])
     assert streaming.app_log_ingest(spark, data.path, out).count() == 2
     retained = streaming.app_log_ingest(spark, data.path, out, retention_days=7)
     assert rows(retained, "event_id", "service", "body") == [(1, "shop", "plain text")]
+    assert rows(spark.newSession().table("app_logs"), "event_id") == [(1,)]
     assert stored(spark, f"{out}/expired_days") == [(date(2025, 3, 5),)]
 
 

@@ -15,16 +15,16 @@ from signalyard.plans.warehouse.fact_loads import ORDER_LINE, as_facts
 from signalyard.session import configure
 from signalyard.sources import folders, lake
 from signalyard.sources.catalog import read_table
-from signalyard.workspace import output_folder
+from signalyard.workspace import output_folder, scratch_tables
 
 
 def _stage(spark: SparkSession, out: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Table ``name``, built and compacted unless an earlier run already did so."""
-    path, compacted_path = f"{out}/{name}", f"{out}/compacted/{name}"
-    if folders.is_complete(spark, compacted_path):
-        return spark.read.parquet(compacted_path)
-    table = spark.read.parquet(path) if folders.is_complete(spark, path) else lake.overwrite(build(), path)
-    return lake.compact(table, compacted_path)
+    """Table ``name``, unless an earlier run made it: built as a draft, which is compacted into its place."""
+    path = f"{out}/{name}"
+    if folders.is_complete(spark, path):
+        return spark.read.parquet(path)
+    with scratch_tables(spark) as store:
+        return lake.compact(store(build()), path)
 
 
 def quarterly_revenue(facts: DataFrame, members: DataFrame, dates: DataFrame) -> DataFrame:

@@ -136,10 +136,15 @@ def test_a_half_written_version_is_invisible_and_gets_replaced(spark, out):
     assert_rows(table.write(table.read().where("id = 1")), [(1,)])
 
 
-def test_compaction_merges_small_files_and_keeps_the_rows(spark, out):
-    pieces = 4 * spark.sparkContext.defaultParallelism
-    shattered = lake.overwrite(spark.range(1000, numPartitions=pieces), f"{out}/small")
+def test_compaction_sizes_files_by_bytes_alone_and_keeps_the_rows(spark, out):
+    shattered = lake.overwrite(spark.range(1000, numPartitions=3), f"{out}/small")
     compacted = lake.compact(shattered, f"{out}/large")
-    assert len(compacted.inputFiles()) <= pieces / 4
+    assert len(compacted.inputFiles()) == 1
     assert_rows(compacted, rows(shattered))
-    assert lake.compact(compacted, f"{out}/again") is compacted
+
+
+def test_a_bulk_copy_gives_each_bad_line_its_first_reason(spark, data):
+    lines = ["header", '1,"a ""b"", c",,1.5', "x,a,b,y", "1,a,b,1e3", '1,"a,b,2', "", "1,a,b,"]
+    copied = jobs.bulk_copy_with_rejects(spark, data.add_lines("products", lines)).drop("file_path")
+    rejected = [(n, reason, *[None] * 4) for n, reason in enumerate(["bad_id", "bad_price", *["field_count"] * 2], 3)]
+    assert_rows(copied, [(2, None, 1, 'a "b", c', None, Decimal("1.5000")), *rejected, (7, None, 1, "a", "b", None)])

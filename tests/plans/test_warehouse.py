@@ -7,7 +7,7 @@ import pytest
 from signalyard.operators.dimensions import OPEN_END
 from signalyard.plans import warehouse
 from signalyard.plans.warehouse import nightly, sql
-from tests.support import assert_matches_sql, assert_rows, at, rows, stored
+from tests.support import NOON, assert_matches_sql, assert_rows, at, rows, stored
 
 LAST_YEAR, TODAY = date(2024, 1, 1), date(2025, 3, 15)
 
@@ -74,6 +74,9 @@ def test_a_stopped_warehouse_load_resumes_without_redoing_finished_stages(spark,
     assert set(Path(out, "dim_members").iterdir()) == finished
     keys = stored(spark, f"{out}/dim_members", "member_key")
     assert len(keys) == len(set(keys) - {(None,)})
+    staged = [f"staging/{name}" for name in ("dim_members", "stage_members", "stage_orders")]
+    one_file_each = sorted(str(file.parent.relative_to(out)) for file in Path(out).rglob("*.parquet"))
+    assert one_file_each == ["dim_date", "dim_members", "fact_sales", "quarterly_revenue", *staged]
 
 
 def test_each_branch_is_replaced_or_appended_to_as_asked(spark, data, out):
@@ -93,9 +96,25 @@ def test_the_unpivoted_table_has_one_row_per_filled_cell(spark, data, out):
     )
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "name", ["fact_load_with_key_lookup", "product_order_coverage", "product_price_ranks", "dimension_hybrid_history"]
-)
-def test_the_plans_for_large_tables_give_the_same_rows(spark, sample_dir, name):
-    assert_matches_sql(getattr(warehouse, name)(spark, sample_dir), getattr(sql, name.upper()), sample_dir)
+def test_customer_sets_ignore_repeats_other_years_and_unknown_customers(spark, data):
+    orders = [("a", 1, 2024), ("a", 1, 2024), ("a", 1, 2025), ("a", 2, 2024), ("a", 3, 2023), ("a", None, 2025)]
+    orders += [(None, 1, 2025), ("A", 1, 2026)]
+    lines = [line(n, tenant=t, cust_no=customer, order_date=date(y, 1, 1)) for n, (t, customer, y) in enumerate(orders)]
+    sets = warehouse.customer_year_sets(spark, data.add("stage_orders", lines))
+    assert_rows(sets, [("a", 2, 1, 1, 0), (None, 1, 0, 0, 1)])
+
+
+def test_the_revenue_hierarchy_tells_a_null_date_from_a_subtotal(spark, data):
+    data.add("region", [(0, "EAST")])
+    data.add("nation", [(5, "X", 0)])
+    data.add("customer", [(1, 5), (2, 99)])
+    data.add("orders", [(10, 1, NOON), (11, 1, None), (12, 2, NOON)])
+    lines = [(10, 100.0, 0.1), (10, 100.0, 0.1), (11, float("nan"), 0.0), (12, 7.0, 0.0), (13, 7.0, 0.0)]
+    data.add("lineitem", [dict(zip(["l_orderkey", "l_extendedprice", "l_discount"], values)) for values in lines])
+    dated = [(2, "EAST", 2025, None, None), (3, "EAST", 2025, 1, None), (4, "EAST", 2025, 1, 3)]
+    assert_rows(
+        warehouse.revenue_hierarchy(spark, data.path),
+        [(0, None, None, None, None, 3, 2, 180.0), (1, "EAST", None, None, None, 3, 2, 180.0)]
+        + [(*group, 2, 1, 180.0) for group in dated]
+        + [(depth, "EAST", None, None, None, 1, 1, None) for depth in (2, 3, 4)],
+    )

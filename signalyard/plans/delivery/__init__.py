@@ -7,13 +7,18 @@ from signalyard.plans.delivery.controllers import (
     plugin_audit,
     slow_build_watch,
 )
-from signalyard.plans.delivery.dependencies import build_file_dependencies, transitive_dependencies
+from signalyard.plans.delivery.dependencies import (
+    build_file_dependencies,
+    dependency_version_conflicts,
+    transitive_dependencies,
+)
 from signalyard.plans.delivery.secrets import secret_scan
 
 __all__ = [
     "build_file_dependencies",
     "ci_health_metrics",
     "ci_log_shipping",
+    "dependency_version_conflicts",
     "executor_saturation_alert",
     "load_test_gate",
     "log_file_grep",

@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.columns import first_label, first_match
+from signalyard.functions.columns import first_label, first_match, is_true
 from signalyard.functions.patterns import matches_whole
-from signalyard.operators.ordered import last_known, ordered_scan
 from signalyard.operators.ranking import top_per_group
 from signalyard.sources import lake
 from signalyard.sources.files import shipped_lines
-from signalyard.workspace import output_folder
+from signalyard.workspace import output_folder, spill
 
 LINES_PER_SLICE = 20_000
 
@@ -35,27 +34,32 @@ def stitch_entries(lines: DataFrame, starts_entry: Column, lines_per_slice: int
     """Join continuation lines to the entry they follow, without reading any file in one task.
 
     An entry has its first line's ``host`` and ``read_at``. Lines before a file's first start form one.
+    Each slice of a file is stitched on its own, and only the pieces at its two ends are shuffled again.
     """
-    file = ["file_path", "kind"]
-    assigned = ordered_scan(
-        lines,
-        file,
-        ["line_no"],
-        F.floor(F.col("line_no") / lines_per_slice),
-        entry=last_known(F.when(starts_entry, F.col("line_no"))),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    return (
-        assigned.groupBy(*file, "entry")
-        .agg(
-            F.min("line_no").alias("first_line"),
-            F.min_by("host", "line_no").alias("host"),
-            F.min_by("read_at", "line_no").alias("read_at"),
-            F.count("*").alias("line_count"),
-            F.array_join(in_order["line_text"], "\n").alias("message"),
+    file, entry = ["file_path", "kind"], F.col("entry")
+
+    def with_entry(pieces: DataFrame, *within: str) -> DataFrame:
+        return pieces.withColumn("entry", F.max(entry).over(Window.partitionBy(*within).orderBy("first_line")))
+
+    def joined(pieces: DataFrame, *keys: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("first_line", "message")))
+        return pieces.groupBy(*keys).agg(
+            F.min("first_line").alias("first_line"),
+            F.min_by("host", "first_line").alias("host"),
+            F.min_by("read_at", "first_line").alias("read_at"),
+            F.sum("line_count").alias("line_count"),
+            F.array_join(in_order["message"], "\n").alias("message"),
         )
-        .drop("entry")
-    )
+
+    line_no = F.col("line_no")
+    single = lines.withColumns(
+        {"entry": F.when(starts_entry, line_no), "slice": F.floor(line_no / lines_per_slice), "line_count": F.lit(1)}
+    ).withColumnsRenamed({"line_no": "first_line", "line_text": "message"})
+    is_whole = is_true(entry < F.max(entry).over(Window.partitionBy(*file, "slice")))
+    marked = with_entry(single, *file, "slice").withColumn("is_whole", is_whole)
+    pieces = spill(joined(marked, *file, "slice", "entry", "is_whole"))
+    mended = joined(with_entry(pieces.where("NOT is_whole"), *file), *file, "entry").drop("entry")
+    return pieces.where("is_whole").select(*mended.columns).unionByName(mended)
 
 
 def ci_log_shipping(
@@ -66,7 +70,10 @@ def ci_log_shipping(
     service: str = "jenkins",
     formats: Mapping[str, LogFormat] = LOG_FORMATS,
 ) -> DataFrame:
-    """Ship whole log entries to ``entries``, one folder per daily index. A rerun replaces its days."""
+    """Ship whole log entries to ``entries``, one folder per daily index.
+
+    An entry that is shipped again replaces itself. Entries of files that have since been rotated away stay.
+    """
     out = output_folder(spark, "ci_log_shipping", out_dir)
     kinds = [(F.col("kind") == kind, log_format) for kind, log_format in formats.items()]
     starts_entry = first_match((is_kind, F.col("line_text").rlike(form.entry_start)) for is_kind, form in kinds)
@@ -80,7 +87,7 @@ def ci_log_shipping(
         "message",
         F.lit(service).alias("service"),
     )
-    return lake.replace_folders(entries, f"{out}/entries", ["index_name"]).drop("service")
+    return lake.upsert_in_folders(entries, f"{out}/entries", ["file_path", "first_line"], "index_name").drop("service")
 
 
 def log_file_grep(

@@ -1,3 +1,5 @@
+import random
+from collections import defaultdict
 from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from signalyard.plans import delivery
 from signalyard.plans.delivery import sql
 from signalyard.plans.delivery.build_logs import stitch_entries
 from signalyard.sources.catalog import read_table
-from tests.support import NOON, assert_matches_sql, assert_rows, rows, stored
+from tests.support import NOON, DataFolder, assert_matches_sql, assert_rows, at, rows, stored
 
 
 def test_an_entry_is_stitched_across_slices_but_not_across_files(spark, data):
@@ -31,6 +33,13 @@ def test_shipping_again_doubles_no_entry(spark, data, out):
     assert stored(spark, f"{out}/entries/index_name=jenkins-logs-2025.03.14", "service") == [("jenkins",)]
 
 
+def test_shipped_entries_stay_when_their_file_is_rotated_away(spark, tmp_path, out):
+    for name in ("a.log", "b.log"):
+        only_this_file = DataFolder(tmp_path / name).add_lines("build_log", ["[x]"], name)
+        shipped = delivery.ci_log_shipping(spark, only_this_file, out)
+    assert_rows(shipped.select("file_path"), [("a.log",), ("b.log",)])
+
+
 def test_the_trend_remembers_runs_whose_files_are_gone(spark, data, sample_dir, out):
     earlier = delivery.load_test_gate(spark, sample_dir, out).count()
     data.add_lines("load_test", ["timeStamp,elapsed", "1,100", "2,300,x", "3,-5", "timeStamp,elapsed", ""], "new")
@@ -110,3 +119,68 @@ def test_the_dependency_tree_skips_test_scopes_cycles_and_broken_files(spark, da
     )
     delivery.build_file_dependencies(spark, data.path, out)
     assert stored(spark, f"{out}/malformed", "file_path") == [("2/pom.xml",)]
+
+
+def test_grep_counts_matches_keeps_the_last_ten_and_reports_repeats(spark, data):
+    data.add_lines("build_log", ["ok", "[DEBUG] error", "ERROR", *[f"an Exception {n % 9}" for n in range(11)]], "busy")
+    data.add_lines("server_log", ["fine"], "calm")
+    last = [f"an Exception {n % 9}" for n in range(1, 11)]
+    assert_rows(delivery.log_file_grep(spark, data.path), [("busy", 14, 12, 3, last, 2), ("calm", 1, 0, None, [], 0)])
+
+
+def test_a_build_is_slow_only_beyond_twice_its_estimate_or_two_hours(spark, data, out):
+    builds = [(True, 200, 100), (True, 201, 100), (False, 999, 1), (True, 0, -1)]
+    builds += [(True, 7_200_001, None), (True, None, 1)]
+    data.add("ci_polls", [(1, "c", NOON, None, None, [("job", *build, None) for build in builds]), (2, "c", NOON)])
+    for _ in range(2):
+        delivery.slow_build_watch(spark, data.path, out)
+    findings = stored(spark, f"{out}/build_performance", "job_pos", "finding")
+    assert_rows(findings, [(2, "SLOW_BUILD"), (4, "SLOW_BUILD"), (5, "LONG_RUNNING")])
+
+
+def test_executors_saturate_above_the_limit_and_a_failed_poll_changes_nothing(spark, data):
+    def poll(second, busy):
+        return second, "c", at(second), None if busy is None else [("node", 20, False, [("build",)] * busy + [(None,)])]
+
+    data.add("ci_polls", [])
+    data.add("executor_polls", [poll(0, 17), poll(30, 18), poll(60, None), poll(120, 1)])
+    states = delivery.executor_saturation_alert(spark, data.path, for_s=60)
+    assert_rows(states, [("c", at(s), 90.0, at(30), "firing" if s == 90 else "pending") for s in (30, 60, 90)])
+
+
+def build_file(artifact, needs):
+    elements = "".join(
+        f"<dependency><artifactId>{name}</artifactId>"
+        f"<version>{version or ''}</version><scope>{scope}</scope></dependency>"
+        for name, version, scope in needs
+    )
+    return f"<project><artifactId>{artifact}</artifactId><dependencies>{elements}</dependencies></project>"
+
+
+def conflicts_by_breadth_first_search(files):
+    """Visiting links in order, level by level, meets each library first through its winning chain."""
+    for artifact in {artifact for artifact, _ in files}:
+        queue, requests = [(artifact, 1)], defaultdict(list)
+        for source, hops in queue:
+            for name, version, scope in (need for owner, needs in files if owner == source for need in needs):
+                if scope != "test" and version and name != artifact:
+                    requests[name].append((version, source, hops))
+                if scope != "test" and name not in dict(queue):
+                    queue.append((name, hops + 1))
+        for name, asked in requests.items():
+            if len(versions := sorted({version for version, *_ in asked})) > 1:
+                yield artifact, name, versions, *asked[0]
+
+
+def test_version_conflicts_equal_those_of_a_breadth_first_search(spark, data, as_if_large):
+    chance = random.Random(7)
+
+    def need():
+        version, scope = chance.choice(["1.10", "1.9", "2", None]), chance.choice(["", "", "", "test"])
+        return f"lib{chance.randrange(30)}", version, scope
+
+    files = [(f"lib{chance.randrange(30)}", [need() for _ in range(chance.randint(1, 4))]) for _ in range(40)]
+    data.add("repo_files", [(n, "repo", "a/pom.xml", build_file(*file)) for n, file in enumerate(files)])
+    expected = list(conflicts_by_breadth_first_search(files))
+    assert max(hops for *_, hops in expected) > 4
+    assert_rows(delivery.dependency_version_conflicts(spark, data.path), expected)

@@ -1,7 +1,4 @@
-"""Dynamic data masks. A mask maps a column to what an unprivileged viewer sees.
-
-Null stays null, except under the random mask, which does not look at the value at all.
-"""
+"""Dynamic data masks. A mask maps a column to what an unprivileged viewer sees. Null stays null."""
 
 from __future__ import annotations
 
@@ -50,4 +47,8 @@ def year_only() -> Mask:
 
 def random_integer(low: int, high: int, row_key: str, seed: int = 0) -> Mask:
     """Show a number from ``low`` to ``high``, drawn from the row's key and not from the value."""
-    return lambda value: (low + F.floor(hash_fraction(seed, row_key) * (high - low + 1))).cast("int")
+
+    def mask(value: Column) -> Column:
+        return F.when(value.isNotNull(), low + F.floor(hash_fraction(seed, row_key) * (high - low + 1))).cast("int")
+
+    return mask

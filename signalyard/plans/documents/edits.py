@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.clock import DEFAULT_NOW
+from signalyard import clock
 from signalyard.functions.columns import every_match
 from signalyard.functions.json_values import as_integer, as_list, as_string, replace_members
 from signalyard.operators import dml
@@ -91,11 +91,22 @@ def document_bulk_edit(
     role: str = "developer",
     skill: str = "Python",
     max_age: int = 60,
-    now: datetime = DEFAULT_NOW,
+    run_id: str | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Store ``bucket_docs`` as :func:`edit_users` leaves it, and return the remaining users."""
+    """Edit the stored bucket, which starts as ``bucket_docs``, and return the remaining users.
+
+    See :func:`edit_users` for the statements. A ``run_id`` is applied only once, so a retry changes nothing.
+    It is by default made of the settings; to apply the same statements again, name a new one.
+    """
+    now = now or clock.now()
     table = lake.SnapshotTable(spark, f"{output_folder(spark, 'document_bulk_edit', out_dir)}/bucket")
-    bucket = table.write(edit_users(read_table(spark, data_dir, "bucket_docs"), role, skill, max_age, now))
+    run_id = run_id or json.dumps([role, skill, max_age])
+    if table.version and not table.read_all_versions().where(F.col("run_id") == run_id).isEmpty():
+        bucket = table.read()
+    else:
+        current = table.read_or(read_table(spark, data_dir, "bucket_docs")).select("doc_key", "doc", "updated_at")
+        bucket = table.write(edit_users(current, role, skill, max_age, now).withColumn("run_id", F.lit(run_id)))
     members = F.col("members")
     skills = F.transform(as_list(members["skills"]), as_string)
     return (

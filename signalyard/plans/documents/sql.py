@@ -97,3 +97,6 @@ UNION ALL
 SELECT tenant, doc_key, name[:0] || 'XXXX', email[:1] || 'XXX@XXXX.com', phone[:1] || 'xxxxxx', age * 0,
        CASE WHEN tenant = 'alder' THEN street END, DATE '1900-01-01'
 FROM users WHERE tenant IN ('alder', 'birch')"""
+
+DOCUMENT_KEY_LOOKUP = """
+SELECT * FROM bucket_docs WHERE doc_key IN (SELECT record_key FROM topic_records WHERE topic = 'doc-writes')"""

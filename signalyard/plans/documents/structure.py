@@ -12,7 +12,7 @@ from signalyard.operators.parsing import json_members, json_objects
 from signalyard.operators.ranking import top_per_group
 from signalyard.sources.catalog import read_table
 from signalyard.sources.documents import DOC_TYPE
-from signalyard.workspace import materialize
+from signalyard.workspace import materialize, spill
 
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,9 @@ def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_document_sample(spark: SparkSession, data_dir: str, *, size: int = 5, seed: int = 42) -> DataFrame:
     """Draw a few documents of each type. The draw depends on the seed and the keys, not on the layout."""
-    documents = json_objects(read_table(spark, data_dir, "bucket_docs"), "doc", DOC_TYPE).dropna(subset="doc_type")
-    drawn = top_per_group(documents, ["doc_type"], [hash_fraction(seed, "doc_key"), "doc_key"], size, "draw_no")
-    populations = documents.groupBy("doc_type").agg(F.count("*").alias("population"))
-    return drawn.join(populations, "doc_type").select("doc_type", "draw_no", "population", "doc_key", "doc")
+    bucket = read_table(spark, data_dir, "bucket_docs").select("doc_key", "doc")
+    typed = spill(json_objects(bucket, "doc", DOC_TYPE).dropna(subset="doc_type").drop("doc"))
+    drawn = top_per_group(typed, ["doc_type"], [hash_fraction(seed, "doc_key"), "doc_key"], size, "draw_no")
+    populations = typed.groupBy("doc_type").agg(F.count("*").alias("population"))
+    fetched = bucket.join(spill(drawn.join(populations, "doc_type")), "doc_key")
+    return fetched.select("doc_type", "draw_no", "population", "doc_key", "doc")

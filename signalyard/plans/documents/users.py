@@ -11,9 +11,11 @@ from signalyard.functions import masks
 from signalyard.functions.json_values import as_integer, member, strings_in
 from signalyard.functions.numbers import array_total
 from signalyard.operators.joins import skew_join
-from signalyard.operators.parsing import elements, integer, string, untyped
+from signalyard.operators.parsing import elements, integer, json_objects, string, untyped
 from signalyard.operators.security import Policy, secured
-from signalyard.sources.documents import read_documents
+from signalyard.sources.catalog import read_table
+from signalyard.sources.documents import DOC_TYPE, read_documents
+from signalyard.workspace import spill
 
 USER_POLICY = Policy(
     tenant_column="tenant",
@@ -34,13 +36,17 @@ USER_POLICY = Policy(
 def user_orders_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each user with the orders that it names by key, and the number of keys that lead nowhere."""
     units = array_total(F.transform("lines", lambda line: as_integer(member(line, "qty"))))
-    orders = read_documents(spark, data_dir, "order", {"status": string("status"), "lines": elements("lines")}).select(
-        F.col("doc_key").alias("order_key"), "status", F.coalesce(units, F.lit(0)).alias("units")
-    )
-    user_fields = {"name": string("name"), "city": string("address", "city"), "order_ids": untyped("order_ids")}
-    wanted = read_documents(spark, data_dir, "user", user_fields).select(
-        "doc_key", "name", "city", F.explode_outer(F.array_distinct(strings_in("order_ids"))).alias("order_key")
+    texts = {**DOC_TYPE, "status": string("status"), "name": string("name"), "city": string("address", "city")}
+    lists = {"lines": elements("lines"), "order_ids": untyped("order_ids")}
+    parsed = spill(
+        json_objects(read_table(spark, data_dir, "bucket_docs"), "doc", texts | lists)
+        .where(F.col("doc_type").isin("user", "order"))
+        .withColumns({"units": F.coalesce(units, F.lit(0)), "order_keys": F.array_distinct(strings_in("order_ids"))})
+        .select("doc_key", *texts, "units", "order_keys")
     )
+    orders = parsed.where(F.col("doc_type") == "order").select(F.col("doc_key").alias("order_key"), "status", "units")
+    users = parsed.where(F.col("doc_type") == "user")
+    wanted = users.select("doc_key", "name", "city", F.explode_outer("order_keys").alias("order_key"))
     found = F.when(F.isnotnull("units"), F.struct(*orders.columns))
     # A user's group is no larger than the list in its own document.
     return (

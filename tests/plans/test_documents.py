@@ -3,13 +3,13 @@ from collections import Counter
 
 import pytest
 
-from signalyard.clock import DEFAULT_NOW
+from signalyard import clock
 from signalyard.functions import masks
 from signalyard.operators.security import Policy, secured
 from signalyard.plans import documents
 from signalyard.plans.documents import sql
 from signalyard.sources.lake import SnapshotTable
-from tests.support import NOON, assert_matches_sql, assert_rows, at, frame, rows
+from tests.support import NOON, assert_matches_sql, assert_rows, at, frame, physical_plan, rows
 
 # Made up for the tests: fields that are missing, null, repeated or of the wrong type.
 ODD_DOCUMENTS = {
@@ -50,11 +50,32 @@ def test_a_bulk_edit_touches_nothing_but_the_edited_values(spark, data, out):
     documents.document_bulk_edit(spark, data.add_documents({"dev": developer, **untouched}), out)
     edited = developer.replace("30", "31").replace('["Go"]', '["Go","Python"]')
     assert_rows(
-        SnapshotTable(spark, f"{out}/bucket").read().drop("changed"),
-        [("dev", edited, DEFAULT_NOW), *((key, text, NOON) for key, text in untouched.items())],
+        SnapshotTable(spark, f"{out}/bucket").read().drop("changed", "run_id"),
+        [("dev", edited, clock.now()), *((key, text, NOON) for key, text in untouched.items())],
     )
 
 
+def test_bulk_edits_build_on_each_other_and_a_retry_changes_nothing(spark, data, out):
+    data.add_documents({"dev": {"type": "user", "age": 30, "roles": ["developer"], "skills": []}})
+    for skill in ("Python", "Go", "Python"):
+        edited = documents.document_bulk_edit(spark, data.path, out, skill=skill)
+    assert rows(edited, "age", "skills") == [(32, ["Python", "Go"])]
+    assert rows(documents.document_bulk_edit(spark, data.path, out, run_id="next year"), "age") == [(33,)]
+
+
+def test_documents_are_fetched_by_one_key_a_list_of_any_length_or_the_write_feed(spark, data):
+    data.add_documents({"a": "not json", "A": "{}", "b": "{}", "%": "{}"})
+    data.add("topic_records", [("doc-writes", 0, n, key, None, NOON) for n, key in enumerate(["b", "b", None, "a "])])
+
+    def fetched(keys):
+        return documents.document_key_lookup(spark, data.path, keys=keys)
+
+    assert rows(fetched("a")) == [("a", "not json", NOON)] and "EqualTo(doc_key,a)" in physical_plan(fetched("a"))
+    assert rows(fetched([])) == []
+    assert_rows(fetched(["%", "%", "A", *map(str, range(5000))]).select("doc_key"), [("%",), ("A",)])
+    assert rows(fetched(None), "doc_key") == [("b",)]
+
+
 def test_applying_the_same_writes_again_alters_nothing(spark, data, out, tmp_path):
     export = tmp_path / "export.json"
     stored = [
@@ -89,7 +110,15 @@ def test_a_sample_is_repeatable_and_differs_by_seed(spark, data):
 
 def test_masked_skill_counts_stay_within_their_range(spark, sample_dir):
     masked = documents.secured_user_view(spark, sample_dir, viewers=["alder"])
-    assert {count for count, in rows(masked, "skill_count")} == set(range(1, 13))
+    assert {count for count, in rows(masked, "skill_count")} == {None, *range(1, 13)}
+
+
+def test_a_masked_skill_count_is_null_exactly_without_a_list(spark, data):
+    skills = {"none": None, "text": "Go", "empty": []}
+    data.add_documents({key: {"type": "user", "tenant": "alder", "skills": value} for key, value in skills.items()})
+    counted = documents.secured_user_view(spark, data.path).where("skill_count IS NOT NULL")
+    found = counted.selectExpr("viewer", "doc_key", "skill_count > 0")
+    assert_rows(found, [("admin", "empty", False), ("alder", "empty", True)])
 
 
 def test_a_denial_beats_a_grant_and_an_ungranted_column_is_hidden(spark):

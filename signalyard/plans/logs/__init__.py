@@ -16,8 +16,13 @@ from signalyard.plans.logs.latency import (
     slowest_transactions,
 )
 from signalyard.plans.logs.messages import glob_parsed_actions, log_message_counts, log_pii_redaction
-from signalyard.plans.logs.serverless import function_concurrency_sizing, function_power_tuning, function_runtime_report
-from signalyard.plans.logs.traces import trace_span_tree, trace_timelines
+from signalyard.plans.logs.serverless import (
+    function_concurrency_sizing,
+    function_errors_by_stream,
+    function_power_tuning,
+    function_runtime_report,
+)
+from signalyard.plans.logs.traces import service_call_graph, trace_span_tree, trace_timelines
 from signalyard.plans.logs.usage import approx_distinct_users, latest_observation_tile, query_history_insights
 
 __all__ = [
@@ -26,6 +31,7 @@ __all__ = [
     "embedded_metric_extraction",
     "error_timechart",
     "function_concurrency_sizing",
+    "function_errors_by_stream",
     "function_power_tuning",
     "function_runtime_report",
     "glob_parsed_actions",
@@ -38,6 +44,7 @@ __all__ = [
     "log_pii_redaction",
     "query_history_insights",
     "recent_errors",
+    "service_call_graph",
     "service_degraded_from_logs",
     "service_level_mix",
     "slowest_transactions",

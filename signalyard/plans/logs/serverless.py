@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from signalyard.clock import MINUTE
 from signalyard.functions.times import bin_start
 from signalyard.operators import percentiles
-from signalyard.operators.ordered import ordered_scan, running_sum
-from signalyard.operators.parsing import integer, number, string
+from signalyard.operators.ordered import ordered_scan, position, running_sum
+from signalyard.operators.parsing import integer, number, string, with_json_fields
 from signalyard.sources.catalog import read_table
-from signalyard.sources.logs import FUNCTION_GROUPS, json_events, name_within
+from signalyard.sources.logs import FUNCTION_GROUPS, in_group, json_events, name_within
 
 FUNCTION_FIELDS = {
     "type": string("type"),
@@ -58,6 +58,29 @@ def function_runtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def function_errors_by_stream(spark: SparkSession, data_dir: str, *, marker: str = "ERROR") -> DataFrame:
+    """Rank each function's log streams by their errors, each with its most frequent error text.
+
+    An event is an error if its raw message holds ``marker``. Its text is the JSON field message, or else all of it.
+    """
+    stream, events = ["function_name", "log_stream"], read_table(spark, data_dir, "log_events")
+    errors = events.where(in_group(FUNCTION_GROUPS) & F.col("message").contains(marker))
+    streams = (
+        with_json_fields(errors, "message", {"text": string("message")})
+        .withColumns({"function_name": name_within(FUNCTION_GROUPS), "text": F.coalesce("text", "message")})
+        .groupBy(*stream, "text")
+        .agg(F.count_distinct("event_id").alias("count"))
+        .groupBy(*stream)
+        .agg(
+            F.sum("count").alias("errors"),
+            F.min_by("text", F.struct(-F.col("count"), "text")).alias("top_message"),
+            F.max("count").alias("top_message_errors"),
+        )
+    )
+    ranked = ordered_scan(streams, ["function_name"], [-F.col("errors"), "log_stream"], place=position())
+    return ranked.withColumn("place", F.col("place").cast("int"))
+
+
 def function_power_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each function's cheapest and fastest memory setting; ties go to the smaller one."""
     settings = (

@@ -1,9 +1,9 @@
 """What the log reports return, in DuckDB SQL."""
 
-from signalyard.sources.sql import bin_start, elements, integer, log_objects, number, string
+from signalyard.sources.sql import bin_start, elements, integer, json_object, log_objects, number, string
 
 _APP = f"""app AS (
-    SELECT event_id, log_stream, ts, {bin_start("ts", 300)} AS bin_start,
+    SELECT event_id, log_group, log_stream, ts, {bin_start("ts", 300)} AS bin_start,
            {string("j", "level")} AS level, {string("j", "service")} AS service,
            {string("j", "traceId")} AS trace_id, {string("j", "spanId")} AS span_id,
            {string("j", "parentSpanId")} AS parent_id, {string("j", "userId")} AS user_id,
@@ -236,3 +236,28 @@ SELECT event_id, epoch_ms(millis) AT TIME ZONE 'UTC' AS ts, {string("definition"
        {string("m", "Name")} AS metric, {string("m", "Unit")} AS unit,
        coalesce(array_to_string(pairs, ','), '') AS dimensions, {number("v")} AS reading
 FROM looked_up WHERE millis IS NOT NULL AND reading IS NOT NULL AND list_count(pairs) = len(pairs)"""
+
+SERVICE_CALL_GRAPH = f"""
+WITH {_APP},
+spans AS (
+    SELECT *, count(*) FILTER (level = 'ERROR') OVER span > 0 AS failed FROM app
+    WHERE trace_id IS NOT NULL AND span_id IS NOT NULL
+    WINDOW span AS (PARTITION BY trace_id, span_id) QUALIFY event_id = min(event_id) OVER span)
+SELECT p.log_group[6:] AS caller, s.log_group[6:] AS callee, count(*) AS calls, count(DISTINCT s.trace_id) AS traces,
+       count(*) FILTER (s.failed) AS failed_calls, avg(s.ms) AS avg_ms,
+       list(s.ms ORDER BY s.ms)[(95 * count(s.ms) + 99) // 100] AS p95_ms
+FROM spans s JOIN spans p ON p.trace_id = s.trace_id AND p.span_id = s.parent_id AND p.span_id <> s.span_id
+GROUP BY caller, callee"""
+
+FUNCTION_ERRORS_BY_STREAM = f"""
+WITH errors AS (
+    SELECT DISTINCT *, {json_object("message")} AS j FROM log_events
+    WHERE log_group LIKE '/function/%' AND contains(message, 'ERROR')),
+texts AS (
+    SELECT log_group[11:] AS function_name, log_stream, coalesce({string("j", "message")}, message) AS text,
+           count(*) AS n
+    FROM errors GROUP BY ALL)
+SELECT function_name, log_stream, sum(n)::BIGINT AS errors, first(text ORDER BY n DESC, text) AS top_message,
+       max(n) AS top_message_errors,
+       (row_number() OVER (PARTITION BY function_name ORDER BY sum(n) DESC, log_stream))::INT AS place
+FROM texts GROUP BY function_name, log_stream"""

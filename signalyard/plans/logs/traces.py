@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.operators import percentiles
 from signalyard.operators.graph import find_roots
+from signalyard.operators.joins import skew_join
 from signalyard.operators.parsing import json_objects
 from signalyard.operators.sizing import spread
 from signalyard.sources.catalog import read_table
-from signalyard.sources.logs import APP_FIELDS, APP_GROUPS, in_group, read_app_records
+from signalyard.sources.logs import APP_FIELDS, APP_GROUPS, in_group, name_within, read_app_records
+from signalyard.workspace import spill
 
 
 def trace_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +44,53 @@ def trace_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _span_records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The records that belong to a span, redeliveries included, with its ids and the named ``APP_FIELDS``."""
+    events = spread(read_table(spark, data_dir, "log_events").where(in_group(APP_GROUPS)))
+    fields = {name: APP_FIELDS[name] for name in ("trace_id", "span_id", "parent_span_id", *names)}
+    return json_objects(events, "message", fields).dropna(subset=["trace_id", "span_id"])
+
+
 def trace_span_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each trace's call tree, giving every span its root and depth.
 
     A span's first record names its parent. ``broken_chain`` marks spans whose way up ends at a missing
     parent or in a cycle.
     """
-    events = spread(read_table(spark, data_dir, "log_events").where(in_group(APP_GROUPS)))
-    fields = {name: APP_FIELDS[name] for name in ("trace_id", "span_id", "parent_span_id")}
     spans = (
-        json_objects(events, "message", fields)
-        .dropna(subset=["trace_id", "span_id"])
+        _span_records(spark, data_dir)
         .groupBy(F.col("trace_id").alias("tree"), F.col("span_id").alias("node"))
         .agg(F.min_by("parent_span_id", "event_id").alias("parent"))
     )
     names = {"tree": "trace_id", "node": "span_id", "root": "root_span_id", "broken": "broken_chain"}
     return find_roots(spans).withColumnsRenamed(names)
+
+
+def service_call_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive from the traces which service calls which, with each connection's traffic, failures and latency.
+
+    A call is a span whose parent is another span of its trace. A span's first record gives its parent, service
+    and duration, and it failed if any of its records is an error.
+    """
+    first = F.min(F.struct("event_id", "parent_span_id", "duration_ms", name_within(APP_GROUPS).alias("callee")))
+    spans = spill(
+        _span_records(spark, data_dir, "level", "duration_ms")
+        .groupBy("trace_id", "span_id")
+        .agg(first.alias("first"), F.bool_or(F.col("level") == "ERROR").alias("failed"))
+        .select("trace_id", "span_id", "first.*", "failed")
+    )
+    parents = spans.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("callee").alias("caller"))
+    children = spans.where(F.col("parent_span_id") != F.col("span_id"))
+    connection = ["caller", "callee"]
+    calls = skew_join(children, parents, ["trace_id", "parent_span_id"])
+    calls = spill(calls.select(*connection, "trace_id", "failed", "duration_ms"))
+    traffic = calls.groupBy(*connection).agg(
+        F.count("*").alias("calls"),
+        F.count_distinct("trace_id").alias("traces"),
+        F.count_if("failed").alias("failed_calls"),
+    )
+    durations = percentiles.value_counts(calls, connection, "duration_ms")
+    latency = durations.groupBy(*connection).agg(
+        percentiles.mean("duration_ms").alias("avg_ms"), percentiles.nearest_rank("duration_ms", 95).alias("p95_ms")
+    )
+    return traffic.join(latency, connection)

@@ -75,3 +75,14 @@ def crossings(readings: DataFrame, keys: Sequence[str], threshold: float) -> Dat
             F.col("before.reading").alias("previous_reading"),
         )
     )
+
+
+def volatility(prices: DataFrame, keys: Sequence[str], order: Sequence[str], price: str) -> DataFrame:
+    """Per key, its ``observations`` and the population standard deviation of its log returns.
+
+    The ``volatility`` is 0 for a single observation, and otherwise null if any price is null or not positive.
+    """
+    log_return, observations = F.ln(price) - F.ln(F.col("before")[price]), F.count("*")
+    deviation = F.when(observations < 2, 0.0).when(F.count(F.ln(price)) == observations, F.stddev_pop(log_return))
+    in_order = ordered_scan(prices, keys, order, before=previous_row(price))
+    return in_order.groupBy(*keys).agg(observations.alias("observations"), deviation.alias("volatility"))

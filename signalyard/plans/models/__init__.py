@@ -1,7 +1,7 @@
 """Features, classifiers and the scoring of model output."""
 
 from signalyard.plans.models.answers import answer_bleu, answer_overlap_scores
-from signalyard.plans.models.features import feature_engineering_job, price_history_profile
+from signalyard.plans.models.features import feature_engineering_job, part_price_volatility, price_history_profile
 from signalyard.plans.models.risk import (
     classifier_evaluation,
     forest_feature_importance,
@@ -18,6 +18,7 @@ __all__ = [
     "forest_feature_importance",
     "language_detection",
     "logistic_baseline",
+    "part_price_volatility",
     "price_history_profile",
     "risk_model_ensemble",
     "text_label_classifier",

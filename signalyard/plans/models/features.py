@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.features import register_feature_functions
 from signalyard.functions.numbers import finite
+from signalyard.operators.sequences import volatility
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
 from signalyard.workspace import output_folder
@@ -80,3 +81,12 @@ def price_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array_min("moves")["position"].alias("sharpest_pos"),
         )
     )
+
+
+def part_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each part's unit price moves from one sale to the next, in order of shipping."""
+    total, quantity = (F.when(F.col(name) > 0, finite(name)) for name in ("l_extendedprice", "l_quantity"))
+    order = ["l_shipdate", "l_orderkey", "l_linenumber"]
+    sales = read_table(spark, data_dir, "lineitem").dropna(subset=["l_partkey", "l_shipdate"])
+    prices = sales.select(F.col("l_partkey").alias("part_key"), *order, (total / quantity).alias("price"))
+    return volatility(prices, ["part_key"], [*order, "price"], "price")

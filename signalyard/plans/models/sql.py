@@ -81,3 +81,15 @@ SELECT file_path, max(pairs) AS pairs, max(in_answer) AS answer_tokens, max(in_t
        (p1 * p2 * p3 * p4) ** 0.25 * CASE WHEN answer_tokens BETWEEN 1 AND truth_tokens
                                           THEN exp(1 - truth_tokens / answer_tokens) ELSE 1 END AS bleu
 FROM sizes GROUP BY file_path"""
+
+PART_PRICE_VOLATILITY = """
+WITH prices AS (
+    SELECT *, CASE WHEN isfinite(l_extendedprice) AND isfinite(l_quantity) AND least(l_extendedprice, l_quantity) > 0
+                   THEN l_extendedprice / l_quantity END AS price
+    FROM lineitem WHERE l_partkey IS NOT NULL AND l_shipdate IS NOT NULL),
+returns AS (
+    SELECT *, ln(price) - lag(ln(price)) OVER sales AS log_return FROM prices
+    WINDOW sales AS (PARTITION BY l_partkey ORDER BY l_shipdate, l_orderkey, l_linenumber NULLS FIRST, price))
+SELECT l_partkey AS part_key, count(*) AS observations,
+       CASE WHEN count(*) < 2 THEN 0 WHEN count(price) = count(*) THEN stddev_pop(log_return) END AS volatility
+FROM returns GROUP BY l_partkey"""

@@ -1,5 +1,6 @@
 """Models are judged on rows they were not trained on. The texts are made up for the tests."""
 
+import json
 import math
 import random
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from signalyard.plans import models
-from tests.support import assert_rows, rows, stored
+from tests.support import assert_rows, at, rows, stored
 
 
 def roc_area(pairs):
@@ -90,3 +91,56 @@ def test_each_label_is_learned_from_its_own_cue(spark, data, out):
     assert predictions.count() == 2 * len(documents)
     assert predictions.where("actual IS NULL").count() == 2 + 40
     assert_rows(stored(spark, f"{out}/evaluation", "label_name", "f1_score"), [("quality", 1.0), ("toxic", 1.0)])
+
+
+def test_a_rare_cue_is_learned_among_tens_of_thousands_of_commoner_terms(spark, data):
+    def text(n):
+        return " ".join(f"w{term}" for term in range(n % 10, 32_000, 10)) + (" cue" if n % 23 == 0 else "")
+
+    data.add("documents", [(n, text(n)) for n in range(230)])
+    data.add("labels", [(n, None, int(n % 23 == 0)) for n in range(200)])
+    flagged = models.text_label_classifier(spark, data.path, label_names=["toxic"]).where("prediction = 1")
+    assert_rows(flagged.select("doc_id"), [(n,) for n in range(0, 230, 23)])
+
+
+def test_classifiers_are_judged_on_finite_scores_with_ties_counting_half(spark, data):
+    scored = [(0.9, 1), (0.5, 1), (0.5, 0), (0.7, 0), (0.1, 0), (math.nan, 1), (0.9, 2), (0.9, None)]
+    data.add("feature_rows", [{"row_id": n, "f1": score, "label": label} for n, (score, label) in enumerate(scored)])
+    unscored = [(model, 0, 0, 0, 0, None, None, None, None) for model in ("f2", "f3")]
+    assert_rows(models.classifier_evaluation(spark, data.path), [("f1", 1, 1, 2, 1, 0.5, 0.5, 0.5, 4.5 / 6), *unscored])
+
+
+def test_a_price_history_moves_only_between_valid_neighbours(spark, data):
+    histories = [None, [2.0, 4.0, None, 4.0, 2.0, 0.0, 1.0]]
+    data.add("feature_rows", [{"row_id": n, "price_history": prices} for n, prices in enumerate(histories)])
+    assert_rows(
+        models.price_history_profile(spark, data.path),
+        [(0, True, 0, [], [], None), (1, False, 5, [4.0, 4.0, 2.0], [math.log(2), -math.log(2)], 2)],
+    )
+
+
+def test_part_volatility_follows_the_shipping_order_and_needs_valid_prices(spark, data):
+    sales = [(1, at(2), 3, 3), (1, at(0), 1, 1), (1, at(1), 4, 2), (2, at(0), 5, 0)]
+    sales += [(3, at(0), 1, 1), (3, at(1), -1, -1), (4, None, 1, 1)]
+    names = ["l_partkey", "l_shipdate", "l_extendedprice", "l_quantity"]
+    data.add("lineitem", [dict(zip(names, sale)) for sale in sales])
+    assert_rows(models.part_price_volatility(spark, data.path), [(1, 3, math.log(2)), (2, 1, 0.0), (3, 2, None)])
+
+
+def add_answers(data, *pairs):
+    """The model answers are made up for the tests."""
+    return data.add_lines("answers", [json.dumps({"truth": truth, "answer": answer}) for truth, answer in pairs])
+
+
+def test_answers_are_scored_one_by_one_and_per_run(spark, data, out):
+    add_answers(data, ("a b c", "A b b"), ("Final Answer: -7", "Final Answer: -7"), ("Final Answer: 1", 1), (None, "x"))
+    assert_rows(
+        models.answer_overlap_scores(spark, data.path, out).drop("file_path"),
+        [(1, False, 2 / 3, 0.5, 0.5, None), (2, True, 1.0, 1.0, 1.0, True), (3, False, 0.0, 0.0, 0.0, False)],
+    )
+    assert_rows(stored(spark, f"{out}/runs"), [("file", 3, 1 / 3, 5 / 9, 0.5, 0.5, 0.5)])
+
+
+def test_bleu_clips_repeats_and_penalises_short_answers(spark, data):
+    found = models.answer_bleu(spark, add_answers(data, ("a b c d e f", "a b c d d")))
+    assert_rows(found, [("file", 1, 5, 6, 4 / 5, 3 / 4, 2 / 3, 1 / 2, 0.2**0.25 * math.exp(-0.2))])

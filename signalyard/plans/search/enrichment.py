@@ -1,22 +1,23 @@
-"""Deriving phrases, entities, tone and summaries from documents, to make them easier to find."""
+"""Deriving phrases, entities, tone, translations and summaries from documents, to make them easier to find."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions import patterns, text
 from signalyard.functions.columns import first_label
+from signalyard.operators.joins import skew_join
+from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import characteristic_terms, term_counts
 from signalyard.sources import lake
+from signalyard.sources.catalog import read_table
 from signalyard.sources.texts import read_corpus
-from signalyard.workspace import output_folder
+from signalyard.workspace import output_folder, spill
 
-# Words that carry a tone.
-POSITIVE_WORDS = ("excellent", "fast", "good", "great", "happy", "helpful", "love", "perfect", "reliable", "thanks")
-NEGATIVE_WORDS = ("awful", "bad", "broken", "disgusting", "hate", "pathetic", "poor", "stupid", "terrible", "worthless")
+ENTITY = ("entity_id", "kind", "name")
 
 _SENTENCE = r"[^\s.!?](?:[^\n.!?]++|[.!?](?=\S))*+[.!?]?"
 
@@ -24,14 +25,35 @@ _SENTENCE = r"[^\s.!?](?:[^\n.!?]++|[.!?](?=\S))*+[.!?]?"
 def key_phrases(spark: SparkSession, data_dir: str, *, count: int = 3, words: int = 2) -> DataFrame:
     """Extract each document's most characteristic phrases: frequent in it and rare elsewhere."""
     documents = read_corpus(spark, data_dir)
-    counts = term_counts(documents, ["doc_id"], text.ngrams("tokens", words))
+    counts = spill(term_counts(documents, ["doc_id"], text.ngrams("tokens", words)))
     best = characteristic_terms(counts, ["doc_id"], documents.count(), count)
     return best.select("doc_id", "place", F.col("term").alias("phrase"), "score")
 
 
-def _sentiment(positive: Sequence[str], negative: Sequence[str]) -> Column:
-    good, bad = (F.arrays_overlap("tokens", F.lit(list(words)).cast("array<string>")) for words in (positive, negative))
-    return first_label({"mixed": good & bad, "positive": good, "negative": bad}, "neutral")
+def _per_term(table: DataFrame, value: Column) -> DataFrame:
+    """A word list with one row per language and lower-case term."""
+    return table.groupBy("lang", text.lower("term").alias("term")).agg(value)
+
+
+def _tones(index: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The ``sentiment`` of the documents that have words of their language's lexicon, with a score from -1 to 1."""
+    polar = skew_join(index, _per_term(lexicon, F.avg("polarity").alias("polarity")), ["lang", "term"])
+    weight = F.col("tf") * F.col("polarity")
+    score = F.sum(weight) / F.sum(F.abs(weight))
+    label = first_label({"positive": score >= 0.5, "negative": score <= -0.5}, "mixed")
+    return polar.where("polarity != 0").groupBy("doc_id").agg(label.alias("sentiment"), score.alias("sentiment_score"))
+
+
+def _translations(documents: DataFrame, glossary: DataFrame, language: str) -> DataFrame:
+    """The documents in other languages, word for word. A word that the glossary lacks stays as it is."""
+    foreign = documents.where(F.col("lang") != language)
+    words = foreign.select("doc_id", "lang", F.posexplode("tokens").alias("at", "term"))
+    looked_up = skew_join(words, _per_term(glossary, F.min("translation").alias("known")), ["lang", "term"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("at", F.coalesce("known", "term").alias("word"))))
+    return looked_up.groupBy("doc_id").agg(
+        F.array_join(in_order["word"], " ").alias("translation"),
+        (F.count("known") / F.count("*")).alias("translated_share"),
+    )
 
 
 def _summary(sentences: int) -> Column:
@@ -45,8 +67,8 @@ def _summary(sentences: int) -> Column:
     return F.array_join(F.sort_array(best["placed"])["text"], " ")
 
 
-def _mentions(documents: DataFrame) -> DataFrame:
-    """Each document's entities. Spellings that differ only in case share an ``entity_id``."""
+def _written_entities(documents: DataFrame) -> DataFrame:
+    """Addresses, links, phone numbers and times. Spellings that differ only in case share an ``entity_id``."""
     found = F.array_distinct(F.transform(patterns.entities("text"), text.lower))
     return documents.select("doc_id", F.explode(found).alias("entity")).select(
         "doc_id",
@@ -56,52 +78,70 @@ def _mentions(documents: DataFrame) -> DataFrame:
     )
 
 
+def _named_entities(documents: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The entities whose aliases occur as whole words. An alias of several is linked to the likeliest."""
+    spelled = gazetteer.withColumn("words", text.tokens("alias")).where(F.size("words") > 0)
+    aliases = spill(top_per_group(spelled, ["words"], [F.desc("prior"), "entity_id"], 1))
+    lengths = aliases.agg(F.collect_set(F.size("words"))).first()[0] or [1]
+    phrases = F.array_distinct(F.concat(*(text.ngrams("tokens", length) for length in lengths)))
+    known = aliases.select(F.array_join("words", " ").alias("phrase"), *ENTITY)
+    found = skew_join(documents.select("doc_id", F.explode(phrases).alias("phrase")), known, ["phrase"])
+    return found.select("doc_id", *ENTITY).distinct()
+
+
 def document_enrichment_index(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
+    word_lists_dir: str | None = None,
+    language: str = "en",
     keywords: int = 8,
     summary_sentences: int = 2,
-    positive: Sequence[str] = POSITIVE_WORDS,
-    negative: Sequence[str] = NEGATIVE_WORDS,
     skills: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Build the inverted ``search_index`` and a ``knowledge`` store of documents, mentions and entities.
 
-    A document gets its keywords, a word-list sentiment, an extractive summary and links to its entities.
-    Whatever needs a trained model, such as translation, plugs in through ``skills``: each is a function
-    of the text column, for instance a pandas UDF, and adds a column.
+    A document gets keywords, an extractive summary, a sentiment, links to its entities and a translation into
+    ``language``. The last three come from the tables ``lexicon``, ``gazetteer`` and ``glossary``, which lie in
+    ``word_lists_dir`` or else beside the documents and may be of any size. Whatever needs a trained model plugs
+    in through ``skills``: each is a function of the text column, for instance a pandas UDF, and adds a column.
     """
     out = output_folder(spark, "document_enrichment_index", out_dir)
     documents = read_corpus(spark, data_dir)
+    lexicon, gazetteer, glossary = (
+        read_table(spark, word_lists_dir or data_dir, name) for name in ("lexicon", "gazetteer", "glossary")
+    )
     # Sorted files let a lookup of one term skip nearly all pages.
-    postings = term_counts(documents, ["doc_id"], "tokens").sortWithinPartitions("term")
+    postings = term_counts(documents, ["doc_id", "lang"], "tokens").sortWithinPartitions("term")
     index = lake.overwrite(postings, f"{out}/search_index")
-    mentions = lake.overwrite(_mentions(documents), f"{out}/knowledge/mentions")
-    entities = mentions.groupBy("entity_id", "kind", "name").agg(F.count("*").alias("documents"))
-    lake.overwrite(entities, f"{out}/knowledge/entities")
+    mentions = _written_entities(documents).unionByName(_named_entities(documents, gazetteer))
+    mentions = lake.overwrite(mentions, f"{out}/knowledge/mentions")
+    lake.overwrite(mentions.groupBy(*ENTITY).agg(F.count("*").alias("documents")), f"{out}/knowledge/entities")
 
     best_terms = (
         characteristic_terms(index, ["doc_id"], documents.count(), keywords)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("keywords"))
     )
-    links = mentions.groupBy("doc_id").agg(F.sort_array(F.collect_list("entity_id")).alias("entity_ids"))
+    links = mentions.groupBy("doc_id").agg(F.sort_array(F.collect_set("entity_id")).alias("entity_ids"))
+    enriched = documents.drop("tokens")
+    for findings in (best_terms, links, _tones(index, lexicon), _translations(documents, glossary, language)):
+        enriched = enriched.join(findings, "doc_id", "left")
     enriched = (
-        documents.drop("tokens")
-        .join(best_terms, "doc_id", "left")
-        .join(links, "doc_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("keywords", "entity_ids")})
-        .withColumn("tokens", text.tokens("text"))
+        enriched.withColumns({name: F.coalesce(name, F.array()) for name in ("keywords", "entity_ids")})
+        .fillna({"sentiment": "neutral", "sentiment_score": 0.0})
         .select(
             "doc_id",
             "lang",
             "source",
-            _sentiment(positive, negative).alias("sentiment"),
+            "sentiment",
+            "sentiment_score",
             "keywords",
             "entity_ids",
             _summary(summary_sentences).alias("summary"),
+            "translation",
+            "translated_share",
             *(skill(F.col("text")).alias(name) for name, skill in (skills or {}).items()),
         )
     )

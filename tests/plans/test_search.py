@@ -42,7 +42,17 @@ def test_vector_search_skips_vectors_without_a_direction(spark, data):
     )
 
 
-def test_enrichment_links_entities_and_keeps_the_telling_sentence(spark, data, out):
+@pytest.fixture
+def word_lists(data):
+    english = [("en", "Great", 1), ("en", "broken", -1)]
+    data.add("lexicon", [*english, ("de", "gut", 1), ("de", "gift", -2), ("fr", "bon", 1)])
+    places = [("New York", "Q1", "place", "New York", 1), ("nueva york", "Q1", "place", "New York", 1)]
+    data.add("gazetteer", [*places, ("Paris", "Q2", "place", "Paris", 0.9), ("paris", "Q3", "person", "Paris", 0.1)])
+    data.add("glossary", [("de", "gut", "good"), ("de", "Gift", "poison"), ("es", "en", "in"), ("fr", "bon", "good")])
+
+
+@pytest.mark.usefixtures("word_lists")
+def test_enrichment_links_addresses_and_keeps_the_telling_sentence(spark, data, out):
     texts = [
         "Hello there. The kettle is a great kettle! Ask KIM@example.org", "Hello there. Broken, kim@example.org", None
     ]
@@ -58,4 +68,36 @@ def test_enrichment_links_entities_and_keeps_the_telling_sentence(spark, data, o
     ((entity_id, *entity),) = stored(spark, f"{out}/knowledge/entities")
     assert entity == ["email", "kim@example.org", 2]
     assert rows(enriched, "entity_ids") == [([entity_id],), ([entity_id],), ([],)]
-    assert (0, "kettle", 2) in stored(spark, f"{out}/search_index")
+    assert (0, "en", "kettle", 2) in stored(spark, f"{out}/search_index")
+
+
+@pytest.mark.usefixtures("word_lists", "as_if_large")
+def test_each_language_is_enriched_from_its_own_word_lists(spark, data):
+    texts = {"en": "A gift from New York", "de": "Gut, gut, aber Gift!", "es": "En Nueva-York", "fr": "Bon Paris"}
+    data.add("documents", [(n, text, lang) for n, (lang, text) in enumerate(texts.items())])
+    enriched = search.document_enrichment_index(spark, data.path).orderBy("doc_id")
+    assert rows(enriched, "sentiment", "entity_ids", "translation", "translated_share") == [
+        ("neutral", ["Q1"], None, None),
+        ("mixed", [], "good good aber poison", 3 / 4),
+        ("neutral", ["Q1"], "in nueva york", 1 / 3),
+        ("positive", ["Q2"], "good paris", 1 / 2),
+    ]
+
+
+def direction(*start):
+    return [*start, *[0.0] * (64 - len(start))]
+
+
+def test_hybrid_ranks_add_up_and_a_document_in_one_list_keeps_a_null_rank(spark, data):
+    data.add("documents", [(1, "tent tent"), (2, "tent"), (3, "stove"), (4, None)])
+    data.add("embeddings", [(9, direction(1, 0)), (2, direction(1, 1)), (3, direction(2, 0)), (1, direction())])
+    found = search.hybrid_search(spark, data.add("benchmark", [(9, "Tent?")]))
+    assert_rows(found, [(9, 1, 2, 2, 2, 2 / 62), (9, 2, 1, 1, None, 1 / 61), (9, 3, 3, None, 1, 1 / 61)])
+
+
+def test_with_few_usable_vectors_each_has_all_others_as_neighbours(spark, data):
+    data.add("embeddings", [(1, direction(1, 0)), (2, direction(3, 4)), (3, direction(3, -4)), (4, [1.0]), (5, None)])
+    assert_rows(
+        search.approx_vector_neighbours(spark, data.path),
+        [(1, 1, 2, 0.6), (1, 2, 3, 0.6), (2, 1, 1, 0.6), (2, 2, 3, -0.28), (3, 1, 1, 0.6), (3, 2, 2, -0.28)],
+    )

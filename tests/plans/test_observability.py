@@ -2,7 +2,7 @@
 
 import bisect
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from signalyard.plans import cloud, logs, metrics, proxy
@@ -106,3 +106,45 @@ def test_the_cost_report_can_be_narrowed_to_a_cluster_and_days(spark, data):
     data.add("cost_lines", [cost(1, day, "1"), cost(2, day, "2", "b"), cost(3, date(2025, 3, 3), "4")])
     report = cloud.cluster_cost_breakdown(spark, data.path, cluster="a", first_day=day, last_day=day)
     assert rows(report, "billed") == [(Decimal(1),)]
+
+
+def test_objects_age_into_their_next_action_on_the_day(spark, data):
+    ages = [("logs/a", "1.5kB", 29), ("logs/b", "2B", 30), ("logs/c", "2.9B", 89), ("logs/d", "big", 90)]
+    ages += [("backups/a", "1MB", 30), ("backups/b", "1GB", 31), ("Logs", "1B", 400)]
+    lines = [f"{key},{size},{date(2025, 3, 15) - timedelta(days)}" for key, size, days in ages]
+    assert_rows(
+        cloud.object_lifecycle_plan(spark, data.add_lines("inventory", ["Key,Size,LastModified", *lines, "a,b,c,d"])),
+        [
+            ("logs", "KEEP", 1, 1500, "logs/a"),
+            ("logs", "STANDARD_IA", 2, 4, "logs/b"),
+            ("logs", "GLACIER", 1, 0, None),
+            ("backups", "KEEP", 1, 10**6, "backups/a"),
+            ("backups", "EXPIRE", 1, 10**9, "backups/b"),
+            ("Logs", "KEEP", 1, 1, "Logs"),
+        ],
+    )
+
+
+def request(client, target="/", time="12:00:00 +0000"):
+    """An access log line that is made up for the tests."""
+    return f'{client} - - [14/Mar/2025:{time}] "GET {target} HTTP/1.1" 200 1 "-" "-"'
+
+
+def test_a_burst_is_cut_after_twenty_one_requests_and_a_second_frees_ten(spark, data):
+    lines = [request("1.1.1.1")] * 23 + [request("1.1.1.1", time="13:00:01 +0100")] * 11
+    lines += [request("2.2.2.2")] * 21 + [request("2.2.2.2", "/api/public/x")] * 5
+    assert_rows(
+        proxy.rate_limit_audit(spark, data.add_lines("access", lines)),
+        [("host", "1.1.1.1", 34, 3, 20, at(0)), ("host", "2.2.2.2", 21, 0, 20, None)],
+    )
+
+
+def test_the_narrowest_range_names_the_region_and_only_the_query_string_is_screened(spark, data):
+    targets = ["/?q=SELECT+1+From", "/select/from", "/?from=select"]
+    lines = [request("10.8.255.255", target) for target in targets] + [request("10.9.0.0")]
+    data.add_lines("access", [*lines, request("::1", time="23:30:00 -0100")])
+    day = date(2025, 3, 14)
+    expected = [(day, "vpn", 3, 1, 1), (day, "internal", 1, 0, 1), (date(2025, 3, 15), "us-east", 1, 0, 1)]
+    assert_rows(proxy.edge_traffic_screening(spark, data.path), expected)
+    stricter = proxy.edge_traffic_screening(spark, data.path, regions={"10.0.0.0/8": "own"}, deny_rules=["^q=", "from"])
+    assert_rows(stricter.select("region", "denied"), [("own", 2), ("us-east", 0)])

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from signalyard.clock import DEFAULT_NOW, DEFAULT_TODAY
+from signalyard import clock
 from signalyard.plans import topics
 from signalyard.sources.topics import kafka_options
 from tests.support import assert_rows, at, rows, stored
@@ -35,7 +35,7 @@ def test_compaction_spares_recent_records_and_fresh_tombstones(spark, data):
         ("a", "1", 50), ("a", "2", 30), ("b", "1", 50), ("b", None, 25), ("c", None, 24), ("d", "1", 0.5), ("d", "2", 2)
     ]
     records = [
-        ("doc-writes", 0, n, key, text, DEFAULT_NOW - timedelta(hours=age)) for n, (key, text, age) in enumerate(log)
+        ("doc-writes", 0, n, key, text, clock.now() - timedelta(hours=age)) for n, (key, text, age) in enumerate(log)
     ]
     kept = topics.topic_compaction(spark, data.add("topic_records", records * 2))
     assert_rows(kept.select("record_offset", "is_latest"), [(1, True), (4, True), (5, False), (6, True)])
@@ -52,8 +52,8 @@ def test_a_sign_up_fails_on_its_first_error(spark, data, out):
         (valid | {"username": "with_score"}, "invalid_username"),
         (valid | {"username": "testuser\n"}, "invalid_username"),
         (valid | {"email": "no-at-sign"}, "invalid_email"),
-        (valid | {"birth_date": str(DEFAULT_TODAY - timedelta(days=4744))}, "underage"),
-        (valid | {"birth_date": str(DEFAULT_TODAY - timedelta(days=4745))}, None),
+        (valid | {"birth_date": str(clock.today() - timedelta(days=4744))}, "underage"),
+        (valid | {"birth_date": str(clock.today() - timedelta(days=4745))}, None),
     ]
     data.add_records("signups", [request for request, _ in cases])
     topics.signup_validation_job(spark, data.path, out)
@@ -83,3 +83,20 @@ def test_kafka_options_say_what_to_read_and_from_where():
     assert bounded["startingTimestamp"] == "1741953600000"
     everything = kafka_options("broker:9092")
     assert (everything["subscribePattern"], everything["startingOffsets"]) == (".*", "earliest")
+
+
+def test_delivery_percentiles_are_picked_by_index_per_partition_and_overall(spark, data):
+    stamped = '{"timestamp": "2025-03-14T13:00+01:00"}'
+    records = [(0, 0, stamped, -1), (0, 1, stamped, 3), (0, 1, stamped, 3), (1, 0, stamped, 1), (2, 0, "{}", 9)]
+    data.add("topic_records", [("user-events", part, offset, None, text, at(s)) for part, offset, text, s in records])
+    assert_rows(
+        topics.delivery_latency_report(spark, data.path),
+        [(0, 2, 1e3, 3e3, 3e3, 3e3), (1, 1, 1e3, 1e3, 1e3, 1e3), (None, 3, 1e3, 1e3, 3e3, 3e3)],
+    )
+
+
+def test_partitions_are_sized_by_the_fullest_second_in_bytes(spark, data):
+    busy = [("t", 0, 0, "é", "x" * 98, at(0)), ("t", 0, 1, None, "x" * 34, at(0.999)), ("t", 1, 0, "k", None, at(1))]
+    data.add("topic_records", [*busy, *busy, ("idle", 0, 0, None, None, at(0))])
+    sizing = topics.topic_partition_sizing(spark, data.path)
+    assert_rows(sizing, [("t", 3, 135, 2 / 3, 134, 3), ("idle", 1, 0, 1.0, 0, 1)])

@@ -17,15 +17,30 @@ PARTLY_STATED = {
 }
 
 
-def stated_jobs():
+# The jobs that choose other plans, such as salted joins, when their inputs are large.
+PLANNED_BY_SIZE = """
+    cdc_user_replica dimension_hybrid_history dimension_scd2_load document_field_census document_key_lookup
+    faceted_search fact_load_with_key_lookup grounded_prompt_assembly hybrid_search incremental_order_load key_phrases
+    keyword_search metric_relabel plugin_audit product_order_coverage product_price_ranks query_history_insights
+    question_answer_lookup replay_from_timestamp service_call_graph stream_product_demand topic_archive_sink
+    user_orders_nested warehouse_load_run""".split()
+
+
+def stated_jobs(names=None):
     for package in job_packages():
         statements = importlib.import_module(f"{package.__name__}.sql")
         for name in package.__all__:
             constant, open_columns = PARTLY_STATED.get(name, (name.upper(), []))
-            if hasattr(statements, constant):
+            if hasattr(statements, constant) and (names is None or name in names):
                 yield pytest.param(getattr(package, name), getattr(statements, constant), open_columns, id=name)
 
 
 @pytest.mark.parametrize(("job", "statement", "open_columns"), list(stated_jobs()))
 def test_job_matches_its_sql(spark, sample_dir, job, statement, open_columns):
     assert_matches_sql(job(spark, sample_dir).drop(*open_columns), statement, sample_dir)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("job", "statement", "open_columns"), list(stated_jobs(PLANNED_BY_SIZE)))
+def test_the_plans_for_large_tables_give_the_same_rows(spark, sample_dir, job, statement, open_columns):
+    assert_matches_sql(job(spark, sample_dir).drop(*open_columns), statement, sample_dir)

@@ -123,7 +123,8 @@ def _candidate_links(sets: DataFrame, join: ChosenPathJoin, store: Store) -> Dat
     links, runs, depth = [], 0, EXPECTED_DEPTH
     while runs < (needed := join.runs_needed(depth)):
         small, dense = _descend(sets, range(runs, needed), join, store)
-        links += [_brute_force(reduce(DataFrame.unionByName, small), sets, join), *dense]
+        # Which links stand for a group depends on the order of rows, so they are stored before any shuffle.
+        links += [store(_brute_force(reduce(DataFrame.unionByName, small), sets, join)), *dense]
         runs, depth = needed, max(depth, len(small))
     return reduce(DataFrame.unionByName, links)
 

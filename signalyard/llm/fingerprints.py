@@ -100,8 +100,10 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The share of entries on which two fingerprints agree: 1 for equal texts, near 0 for unrelated ones."""
 
     def agreeing(both: Column) -> Column:
+        def is_equal(at: Column) -> Column:
+            return F.substring(both[0], at, ENTRY_BYTES) == F.substring(both[1], at, ENTRY_BYTES)
+
         starts = F.sequence(F.lit(1), F.length(both[0]), F.lit(ENTRY_BYTES))
-        equal = F.filter(starts, lambda at: F.substring(both[0], at, ENTRY_BYTES) == F.substring(both[1], at, ENTRY_BYTES))
-        return F.size(equal) / F.size(starts)
+        return F.size(F.filter(starts, is_equal)) / F.size(starts)
 
     return bind(F.array(F.unhex(left), F.unhex(right)), agreeing)

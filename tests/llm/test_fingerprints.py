@@ -51,7 +51,7 @@ def test_shuffled_paragraphs_look_equal_to_single_kmers_but_not_to_tuples():
 
 def test_likeness_falls_as_edits_grow():
     text = prose(400, 4)
-    edited = ["".join("#" if place % gap == 0 else letter for place, letter in enumerate(text)) for gap in (400, 80, 20)]
+    edited = ["".join(letter if place % gap else "#" for place, letter in enumerate(text)) for gap in (400, 80, 20)]
     found = [estimated(text, other) for other in [text, *edited, prose(400, 5)]]
     assert found == sorted(found, reverse=True) and found[0] == 1 and found[-1] < 0.02
 

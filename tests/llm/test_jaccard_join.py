@@ -1,5 +1,4 @@
 import random
-from fractions import Fraction
 
 import pytest
 
@@ -16,7 +15,7 @@ def shingles(text):
 
 def by_brute_force(texts):
     sets = [shingles(text) for text in texts]
-    return classes_by_brute_force(sets, lambda left, right: Fraction(len(left & right), len(left | right)) >= Fraction(4, 5))
+    return classes_by_brute_force(sets, lambda left, right: 5 * len(left & right) >= 4 * len(left | right))
 
 
 @pytest.fixture(scope="module")

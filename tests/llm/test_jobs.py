@@ -50,7 +50,10 @@ def test_token_counts_are_the_librarys(spark, sample_dir, documents):
 
 def test_planted_copies_of_stored_embeddings_are_found(spark, sample_dir, data):
     originals = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
-    copies = [{**row, "vec_id": row["vec_id"] + 10**6, "embedding": [2 * x for x in row["embedding"]]} for row in originals[:9]]
+    copies = [
+        {**row, "vec_id": row["vec_id"] + 10**6, "embedding": [2 * x for x in row["embedding"]]}
+        for row in originals[:9]
+    ]
     found = jobs.embedding_duplicates(spark, data.add("embeddings", originals + copies))
     assert_rows(found.where("NOT kept"), [(row["vec_id"], 1, row["vec_id"] - 10**6, False) for row in copies])
 

@@ -26,7 +26,8 @@ def test_backpropagation_equals_finite_differences():
 def test_a_position_sees_both_sides_but_not_the_padding():
     network = ByteGru.untrained(4, 2, np.random.default_rng(1), np.float64)
     plain = network.probabilities(np.array([[1], [2], [3]]))[1, 0, 0]
-    padded, other_before, other_after = network.probabilities(np.array([[1, 9, 1], [2, 2, 2], [3, 3, 9], [PAD] * 3]))[1, 0]
+    variants = np.array([[1, 9, 1], [2, 2, 2], [3, 3, 9], [PAD] * 3])
+    padded, other_before, other_after = network.probabilities(variants)[1, 0]
     assert padded == pytest.approx(plain, abs=1e-12) and pytest.approx(plain) not in (other_before, other_after)
 
 

@@ -45,7 +45,7 @@ def test_weights_repeat_in_code_point_order_with_null_last(spark):
 
 
 def test_odd_rows_under_a_budget_beyond_all_caps(spark):
-    records = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "z " * 100_000), (2, "empty", None), (3, "unweighed", "x")]
+    records = [(1, "a", "x y")] * 2 + [(None, None, "z " * 100_000), (2, "empty", None), (3, "unweighed", "x")]
     docs = frame(spark, "doc_id long, source string, text string, copies string, draw int", records)
     weights = frame(spark, WEIGHTS, [("a", 1), ("a", None), (None, 1), ("empty", 1), ("absent", 5)])
     mixed = repeat_copies(allot_copies(docs, weights, volume=10, max_epochs=2))

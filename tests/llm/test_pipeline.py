@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data, out):
     assert_rows(after("language_id"), [(n,) for n in [*clean, 2, 22, 23, 24, 25, 26, None]])
     assert_rows(after("near_duplicates"), [(n,) for n in [*clean, 24, 25, 26, None]])
     whole = [(n, text, None) for n, (text, _) in [*clean.items(), (None, planted[None])]]
-    assert_rows(after("substring_dedup", "text", "n_chars"), whole + [(n, prose(80, n), len(prose(80, n))) for n in (24, 25)])
+    shortened = [(n, prose(80, n), len(prose(80, n))) for n in (24, 25)]
+    assert_rows(after("substring_dedup", "text", "n_chars"), whole + shortened)
     mixed = after("source_mixing")
     assert mixed.count((1,)) == mixed.count((24,)) == 2 and 23 < len(mixed) < 46
     assert_rows(pieces.where("piece = 0").select("doc_id"), mixed)

@@ -46,7 +46,8 @@ def test_ids_are_the_librarys_own_whether_or_not_words_are_remembered(file, reme
 def test_odd_rows_are_counted_like_the_library_does(spark, as_if_large):
     records = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (3, "another"), (None, prose(40_000, 3))]
     texts = [text or "" for _, text in records]
-    expected = zip([doc_id for doc_id, _ in records], map(len, map(str.encode, texts)), map(len, library_ids(PIECES, texts)))
+    sizes = [len(text.encode()) for text in texts]
+    expected = zip([doc_id for doc_id, _ in records], sizes, map(len, library_ids(PIECES, texts)))
     docs = frame(spark, "doc_id long, text string, digest int, n_tokens int", records)
     assert_rows(count_tokens(docs, Tokenizer.from_file(PIECES)).drop("cached"), list(expected))
 

@@ -37,8 +37,10 @@ def test_the_gradient_is_that_of_the_cumulative_link_likelihood():
 def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     chance = np.random.default_rng(1)
     counts, weights, thresholds = chance.poisson(0.7, (6000, 3)), [2.0, 0.5, 0.0], [1.0, 2.0, 4.5]
-    fitted = fit_ordinal(sparse(counts), np.searchsorted(thresholds, counts @ weights + chance.logistic(size=6000)), 0, 0)
-    assert fitted.weights == pytest.approx(weights, abs=0.15) and fitted.thresholds == pytest.approx(thresholds, abs=0.2)
+    grades = np.searchsorted(thresholds, counts @ weights + chance.logistic(size=6000))
+    fitted = fit_ordinal(sparse(counts), grades, lasso=0, ridge=0)
+    assert fitted.weights == pytest.approx(weights, abs=0.15)
+    assert fitted.thresholds == pytest.approx(thresholds, abs=0.2)
 
 
 def insulting(count, seed):

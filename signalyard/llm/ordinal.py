@@ -13,8 +13,12 @@ from numpy.typing import ArrayLike
 
 from signalyard.llm.adam import Adam
 
-STEPS = 600
-LEAST_GAP = 1e-3
+STEPS = 1000
+LEAST_GAP = 0.05
+
+# A threshold stands against the sum of many weights, so it has further to go than any of them.
+WEIGHT_RATE = 0.2
+THRESHOLD_RATE = 1.0
 
 
 class SparseRows(NamedTuple):
@@ -60,11 +64,12 @@ class OrdinalModel(NamedTuple):
 def fit_ordinal(features: SparseRows, grades: np.ndarray, lasso: ArrayLike, ridge: ArrayLike) -> OrdinalModel:
     """Maximum likelihood for grades from 0, with weights that are never negative and pay both penalties."""
     model = OrdinalModel(np.zeros(features.shape[1]), np.arange(1.0, grades.max(initial=0) + 1))
-    optimiser = Adam(model, rate=0.2, steps=STEPS)
+    weights, thresholds = Adam([model.weights], WEIGHT_RATE, STEPS), Adam([model.thresholds], THRESHOLD_RATE, STEPS)
     spacing = LEAST_GAP * np.arange(len(model.thresholds))
     for _ in range(STEPS):
         gradient = model.gradients(features, grades)
-        optimiser.step([gradient.weights + lasso + ridge * model.weights, gradient.thresholds])
+        weights.step([gradient.weights + lasso + ridge * model.weights])
+        thresholds.step([gradient.thresholds])
         np.maximum(model.weights, 0, out=model.weights)
         model.thresholds[:] = np.maximum.accumulate(model.thresholds - spacing) + spacing
     return model

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from signalyard.llm.hashing import scramble, window_hashes
 from signalyard.llm.recompression import NO_ANCHOR, window_anchors
 from signalyard.llm.rows import TEXT_KEY, named, packed, text_key, unpacked
-from signalyard.llm.tasks import chunks, enumerate_groups, list_array, prepare_workers, struct_array, text_function
+from signalyard.llm.tasks import chunks, list_array, prepare_workers, struct_array, text_function
 from signalyard.llm.words import PADDING, Words
-from signalyard.workspace import release_shuffles, scratch_tables, spill
+from signalyard.workspace import scratch_tables, spill
 
 MAX_WINDOW = 2**16 - 1
 
@@ -126,21 +126,17 @@ def _unique_per_text(places: DataFrame) -> DataFrame:
 
 
 def _unique_windows(texts: DataFrame, width: int) -> DataFrame:
-    spark = texts.sparkSession
-    with scratch_tables(spark) as store:
+    with scratch_tables(texts.sparkSession) as store:
         anchors = _scan(texts, partial(_anchors, width=width), f"symbol bigint, {_PLACE}, windows int")
         proven = store(_unique_per_text(_occurring_once(anchors, "symbol")))
-        release_shuffles(spark)
         suspects = _scan(
             texts.join(proven, list(TEXT_KEY), "left"),
             partial(_suspect_windows, width=width),
             f"digest bigint, check int, {_PLACE}",
         )
         verified = _unique_per_text(_occurring_once(suspects, "digest", "check").withColumn("windows", F.lit(1)))
-        both = proven.unionByName(verified).groupBy(*TEXT_KEY).agg(F.flatten(F.collect_list("unique")).alias("unique"))
-        unique = spill(both)
-    release_shuffles(spark)
-    return unique
+        both = proven.unionByName(verified).groupBy(*TEXT_KEY)
+        return spill(both.agg(F.flatten(F.collect_list("unique")).alias("unique")))
 
 
 def remove_repeated_passages(

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm import linking, shingles
-from signalyard.llm.rows import TEXT_KEY, named, packed, text_key, unpacked
+from signalyard.llm.rows import TEXT_KEY, named, packed, sieved_join, text_key, unpacked
 from signalyard.llm.tasks import prepare_workers, text_function
 from signalyard.operators.joins import skew_join
-from signalyard.workspace import Store, release_shuffles, scratch_tables, spill
+from signalyard.workspace import Store, scratch_tables, spill
 
 # A pair at the threshold has this many common children per split on average. Above 1, deep paths stay likely.
 SURVIVING_CHILDREN = 1.2
@@ -104,7 +104,8 @@ def _descend(
         profile = named(other=F.min("node"), is_dense=_mean_similarity() * join.fanout >= 1)
         judged = skew_join(members, store(in_crowded.groupBy("path").agg(*profile)), ["path"])
         dense.append(judged.where("is_dense").select("node", "other"))
-        members = store(_split(judged.where("NOT is_dense").join(sets.select("node", "tokens"), "node"), join.fanout))
+        to_split = sieved_join(sets.select("node", "tokens"), judged.where("NOT is_dense"), "node")
+        members = store(_split(to_split, join.fanout))
 
 
 def _brute_force(members: DataFrame, sets: DataFrame, join: ChosenPathJoin) -> DataFrame:
@@ -144,9 +145,8 @@ def _classed(docs: DataFrame, join: ChosenPathJoin, id_column: str, text_column:
         sized = store_briefly(sets.select("node", "copies", "size", *key).join(groups, "node"))
         share = F.greatest(F.lit(1 / join.block_sets), F.least(F.col("size") / join.block_shingles, F.lit(1.0)))
         candidates = store(linking.with_blocks(sized, ["root"], share))
-    release_shuffles(spark)
 
-    fetched = texts.join(candidates, list(key)).dropDuplicates(list(key))
+    fetched = sieved_join(texts, candidates, *key).dropDuplicates(list(key))
     comparison = partial(shingles.similar_texts, width=join.shingle_words, threshold=join.threshold)
     findings = linking.compare_groups(linking.tiles(fetched, ["root"], "text"), comparison)
     classed = linking.with_classes(items.select(*key, "id", "digest"), sets, findings, store)
@@ -184,6 +184,5 @@ def drop_near_duplicates(
         key = F.struct(*TEXT_KEY)
         classes = kept.groupBy("root", F.when(F.isnull("root"), key))
         survivors = spill(classes.agg(F.min(key).alias("key")).select("key.*"))
-    release_shuffles(docs.sparkSession)
     keyed = packed(docs, **text_key(id_column, text_column))
     return unpacked(keyed.join(survivors, list(TEXT_KEY), "left_semi").dropDuplicates(list(TEXT_KEY)))

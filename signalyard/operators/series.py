@@ -51,26 +51,27 @@ def is_metric(*names: str) -> Column:
     return F.col("metric").isin(*names)
 
 
-def select_series(samples: DataFrame, matcher: Column, labels: Sequence[str] = ()) -> DataFrame:
-    """One ``reading`` per series and ``ts`` from the matching samples, with ``labels`` as columns.
+def select_samples(samples: DataFrame, matcher: Column, labels: Sequence[str] = ()) -> DataFrame:
+    """The matching samples that have a finite ``reading``, with their series and with ``labels`` as columns.
 
-    Null and non-finite readings are skipped, and of those sent twice the greater is kept.
+    They can go straight onto a grid, where the greatest of several readings at one time counts.
     """
-    return (
-        samples.where(matcher & finite("reading").isNotNull())
-        .select(
-            "metric",
-            "address",
-            label_text().alias("label_text"),
-            *(F.col("label_set")[name].alias(name) for name in labels),
-            "ts",
-            "reading",
-        )
-        .groupBy(*SERIES, *labels, "ts")
-        .agg(F.max("reading").alias("reading"))
+    return samples.where(matcher & finite("reading").isNotNull()).select(
+        "metric",
+        "address",
+        label_text().alias("label_text"),
+        *(F.col("label_set")[name].alias(name) for name in labels),
+        "ts",
+        "reading",
     )
 
 
+def select_series(samples: DataFrame, matcher: Column, labels: Sequence[str] = ()) -> DataFrame:
+    """:func:`select_samples` with only the greatest ``reading`` per series and ``ts``."""
+    per_time = select_samples(samples, matcher, labels).groupBy(*SERIES, *labels, "ts")
+    return per_time.agg(F.max("reading").alias("reading"))
+
+
 def _identity(series: DataFrame) -> list[str]:
     return [name for name in series.columns if name not in ("ts", "reading")]
 
@@ -96,7 +97,7 @@ def _step_numbers(start: Column, end: Column, grid: Grid) -> Column:
 def latest_readings(series: DataFrame, grid: Grid) -> DataFrame:
     """Per series and ``step_ts``, the latest ``reading`` in the step's window."""
     rows, block = _in_blocks(series, grid)
-    at, in_order = F.col("at"), Window.partitionBy(*block).orderBy("at")
+    at, in_order = F.col("at"), Window.partitionBy(*block).orderBy("at", "reading")
     steps = _step_numbers(at, F.least("next_at", at + grid.window), grid)
     return (
         rows.withColumn("next_at", F.lead(at).over(in_order))
@@ -116,11 +117,12 @@ def counter_windows(series: DataFrame, grid: Grid) -> DataFrame:
     """
     rows, block = _in_blocks(series, grid)
     identity, at, reading = _identity(series), F.col("at"), F.col("reading")
-    in_order, in_cell = Window.partitionBy(*block).orderBy("cell", "at"), Window.partitionBy(*block, "cell")
+    in_order, in_cell = Window.partitionBy(*block).orderBy("cell", "at", "reading"), Window.partitionBy(*block, "cell")
     so_far = in_cell.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = in_cell.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     before = F.lag(reading).over(in_order)
-    rows = rows.withColumn("cell", F.floor(at / grid.window)).withColumns(
+    rows = rows.withColumn("cell", F.floor(at / grid.window)).withColumn("next_at", F.lead(at).over(in_order))
+    rows = rows.where(~at.eqNullSafe(F.col("next_at"))).withColumns(
         {
             "previous_at": F.lag(at).over(in_order),
             "next_at": F.lead(at).over(in_order),

@@ -19,7 +19,7 @@ from signalyard.operators.series import SERIES, Grid, counter_windows
 from signalyard.operators.sizing import spread
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
-from signalyard.sources.metrics import read_series
+from signalyard.sources.metrics import read_samples, read_series
 from signalyard.workspace import output_folder, spill
 
 # The bean names that brokers and their coordinators export, and what they become.
@@ -46,7 +46,7 @@ RETENTION_DAYS = {MINUTE: 15, 5 * MINUTE: 63, HOUR: 455}
 
 def counter_rates(spark: SparkSession, data_dir: str, *, grid: Grid = Grid()) -> DataFrame:
     """Compute the reset-aware increase, rate and instant rate of every ``_total`` counter."""
-    return counter_windows(read_series(spark, data_dir, F.col("metric").endswith("_total")), grid)
+    return counter_windows(read_samples(spark, data_dir, F.col("metric").endswith("_total")), grid)
 
 
 def metric_relabel(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from signalyard.operators.series import select_series
+from signalyard.operators.series import select_samples, select_series
 from signalyard.operators.sizing import spread
 from signalyard.sources.catalog import read_table
 
@@ -12,3 +12,8 @@ from signalyard.sources.catalog import read_table
 def read_series(spark: SparkSession, data_dir: str, matcher: Column, *labels: str) -> DataFrame:
     """The clean samples of the matching series, with the named labels as columns."""
     return select_series(spread(read_table(spark, data_dir, "metric_samples")), matcher, labels)
+
+
+def read_samples(spark: SparkSession, data_dir: str, matcher: Column, *labels: str) -> DataFrame:
+    """The same with repeats left in. Evaluating on a grid settles those, so this saves it a shuffle."""
+    return select_samples(spread(read_table(spark, data_dir, "metric_samples")), matcher, labels)

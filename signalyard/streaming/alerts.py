@@ -66,7 +66,7 @@ def gauge_alerts_stream(
     longest_pending_s = max(rule.for_s for rule in rules.values()) + grid.step_s
 
     def evaluate(samples: DataFrame) -> DataFrame:
-        return firing_episodes(samples.groupBy(*SERIES, "ts").agg(F.max("reading").alias("reading")), rules, grid)
+        return firing_episodes(samples, rules, grid)
 
     def revise(batch: Revision) -> tuple[DataFrame, DataFrame]:
         touched, reach_s = batch.touched(*SERIES), grid.window_s + grid.step_s

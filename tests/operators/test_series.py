@@ -60,6 +60,7 @@ def test_windows_equal_a_look_back_from_every_step(spark, grid):
                 rates.append((address, at(step), sum(gains), sum(gains) / span, gains[-1] / last_gap))
 
     series = series_of(spark, points)
+    series = series.union(series).union(series.withColumn("reading", F.col("reading") - 1))
     assert_rows(latest_readings(series, grid).drop("metric", "label_text"), latest)
     assert_rows(counter_windows(series, grid).drop("metric", "label_text"), rates)
 

@@ -19,6 +19,7 @@ from signalyard.llm.gru import PAD, ByteGru, train_gru
 from signalyard.llm.rows import named, packed, sample_per_class, unpacked
 from signalyard.llm.tasks import enumerate_groups, prepare_workers, struct_array, text_function
 from signalyard.llm.words import text_bytes
+from signalyard.operators.parsing import computed_once
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -102,8 +103,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
     is shuffled, and columns with the names of the two results are replaced.
     """
     prepare_workers(docs.sparkSession)
-    guess = text_function(model.predict, "language string, score double", 2**20)(text_column)
-    return unpacked(packed(docs, guess=guess), lang_pred=F.col("guess.language"), score=F.col("guess.score"))
+    predict = text_function(model.predict, "language string, score double", 2**20)
+    guessed = computed_once(packed(docs, text=F.col(text_column)), guess=predict("text"))
+    return unpacked(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

@@ -21,7 +21,7 @@ from signalyard.llm.tasks import boundaries
 from signalyard.operators.joins import skew_join
 from signalyard.workspace import Store
 
-PAIRS_AT_ONCE = 2**18
+PAIRS_AT_ONCE = 2**16
 BATCHES_PER_CONTRACTION = 50
 
 # Given the members of some groups, a function that tells which members of two ranges of them are linked.
@@ -85,13 +85,16 @@ def _linked_pairs(groups: pa.ListArray, comparison: Comparison) -> Iterator[np.n
             if middle in (start, stop):
                 continue
             rows, columns = slice(start, middle), slice(middle, stop)
-        left, right = np.nonzero(linked(rows, columns))
-        pairs = np.array([left + rows.start, right + columns.start], np.int32)
-        pending.append(pairs[:, pairs[0] < pairs[1]])
-        waiting += len(left)
-        if waiting > PAIRS_AT_ONCE:
-            yield np.hstack(pending)
-            pending, waiting = [], 0
+        matrix = linked(rows, columns)
+        strip = max(1, PAIRS_AT_ONCE // matrix.shape[1])
+        for first in range(0, len(matrix), strip):
+            left, right = np.nonzero(matrix[first : first + strip])
+            pairs = np.array([left + rows.start + first, right + columns.start], np.int32)
+            pending.append(pairs[:, pairs[0] < pairs[1]])
+            waiting += len(left)
+            if waiting > PAIRS_AT_ONCE:
+                yield np.hstack(pending)
+                pending, waiting = [], 0
     if pending:
         yield np.hstack(pending)
 

@@ -64,7 +64,7 @@ def token_pieces(
     prepare_workers(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[part] for batch in batches for part in chunks(batch["text"], 2 * BATCH_BYTES)):
+        for some in (batch[part] for batch in batches for part in chunks(batch["text"], BATCH_BYTES)):
             encoded = tokenizer.encode(some["text"])
             counts = encoded.value_lengths().to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(counts), end_id).astype(ID_TYPE, copy=False)

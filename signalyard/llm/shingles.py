@@ -23,7 +23,7 @@ SKETCH_SCHEMA = "digest binary, size int, tokens binary, planes binary, bits big
 
 SHINGLES_AT_ONCE = 1024
 ROWS_AT_ONCE = 32
-CELLS_AT_ONCE = 2**22
+CELLS_AT_ONCE = 2**20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

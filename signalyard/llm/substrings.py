@@ -24,6 +24,7 @@ from signalyard.llm.recompression import NO_ANCHOR, window_anchors
 from signalyard.llm.rows import TEXT_KEY, named, packed, text_key, unpacked
 from signalyard.llm.tasks import chunks, list_array, prepare_workers, struct_array, text_function
 from signalyard.llm.words import PADDING, Words
+from signalyard.operators.parsing import computed_once
 from signalyard.workspace import scratch_tables, spill
 
 MAX_WINDOW = 2**16 - 1
@@ -160,7 +161,7 @@ def remove_repeated_passages(
     text = F.col("row")[text_column]
     cut = text_function(partial(_cut_repeats, width=window), _CUT)(text, "unique")
     return unpacked(
-        packed(docs, **key).join(unique, list(TEXT_KEY), "left").withColumn("cut", cut),
+        computed_once(packed(docs, **key).join(unique, list(TEXT_KEY), "left"), cut=cut),
         **{text_column: F.when(text.isNotNull(), F.col("cut.text"))},
         n_words=F.col("cut.n_words"),
         n_removed=F.col("cut.n_removed"),

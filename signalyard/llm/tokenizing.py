@@ -5,11 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib import metadata
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -83,8 +83,7 @@ class _WordByWord:
 
     def __init__(self, model: tokenizers.Tokenizer) -> None:
         self._model = model
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _ID_LISTS)
+        self._known = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
@@ -94,22 +93,21 @@ class _WordByWord:
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         # The remembered words are probed against the batch, so that only the small side needs a hash table.
-        found_at = pc.index_in(self._words, value_set=distinct)
+        found_at = pc.index_in(self._known["word"], value_set=distinct)
         known = found_at.drop_null().to_numpy()
         new = np.flatnonzero(np.bincount(known, minlength=len(distinct)) == 0)
         new_words = distinct.take(new)
-        new_ids = self._encode_words(new_words.to_pylist())
-        ids = pa.concat_arrays([self._ids.filter(found_at.is_valid()), new_ids])
-        if len(self._words) < REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([*self._known["ids"].filter(found_at.is_valid()).chunks, new_ids])
+        if new.size and self._known.num_rows < REMEMBERED_WORDS:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, owners, lengths = [], [], []
-        for some in batched(words, WORDS_PER_CALL):
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        counts, ids = np.zeros(len(words), np.int64), array("I")
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words.slice(first, WORDS_PER_CALL).to_pylist()
             encoded = self._model.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            owners += encoded.word_ids
-            lengths.append(len(encoded))
-        owners = np.array(owners, np.int64) + np.repeat(np.arange(len(lengths)) * WORDS_PER_CALL, lengths)
-        return list_array(np.bincount(owners, minlength=len(words)), np.array(ids, np.uint32))
+            counts[first : first + len(some)] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
+            ids.extend(encoded.ids)
+        return list_array(counts, np.array(ids, np.uint32))

@@ -23,6 +23,7 @@ from signalyard.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from signalyard.llm.rows import named, packed, sample_per_class, unpacked
 from signalyard.llm.tasks import list_array, prepare_workers, struct_array, text_function
 from signalyard.llm.words import Words, byte_groups
+from signalyard.operators.parsing import computed_once
 from signalyard.workspace import scratch_tables
 
 PUNCTUATION = r"[^\p{L}\p{M}\p{N} \n]+"
@@ -186,6 +187,6 @@ def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "tex
     """
     prepare_workers(docs.sparkSession)
     predict = text_function(model.predict, "severity double, grade int, p_toxic double")
-    rated = packed(docs, rating=predict(F.make_valid_utf8(text_column)))
+    rated = computed_once(packed(docs, text=F.make_valid_utf8(text_column)), rating=predict("text"))
     results = {name: F.col("rating")[name] for name in ("severity", "grade", "p_toxic")}
     return unpacked(rated, **results, toxic=results["grade"] > 0)

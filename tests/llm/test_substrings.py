@@ -8,7 +8,7 @@ from signalyard.llm.hashing import scramble
 from signalyard.llm.recompression import NO_ANCHOR, window_anchors
 from signalyard.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import made_up_words, prose, texts_frame, words_of
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, physical_plan, rows
 
 
 @pytest.mark.parametrize("alphabet", [2, 3, 5000])
@@ -78,6 +78,7 @@ def test_odd_rows_keep_their_white_space_and_other_columns(spark):
     schema = "doc_id long, text string, n_removed string, key_id int, unique int"
     cut = remove_repeated_passages(frame(spark, schema, [(*case[:2], "old", 7, 8) for case in cases]), 3)
     assert_rows(cut.drop("n_words", "removed_spans"), [(doc_id, kept, lost, 7, 8) for doc_id, _, kept, lost in cases])
+    assert physical_plan(cut.where("n_removed > 0")).count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

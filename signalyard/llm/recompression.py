@@ -45,11 +45,16 @@ def _compress_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray, np.ndarray]:
 
 
 def _compress_pairs(symbols: Symbols, factor: np.uint64) -> Symbols:
-    """Merge left-right pairs. A left symbol depends on the next one, and a right one on the one before."""
+    """Merge left-right pairs. A left symbol depends on the next one, and a right one on the one before.
+
+    At the two ends only a symbol that depends on what lies outside may go. Dropping more would cost a window
+    there an anchor that its repeats elsewhere still have.
+    """
     is_left = (symbols.name * factor).view(np.int64) < 0
-    opens_pair = is_left[:-1] & ~is_left[1:]
-    first = np.flatnonzero(~opens_pair[:-1]) + 1
-    paired, looks_ahead = opens_pair[first], is_left[first]
+    has_next, follows_right = np.arange(len(is_left)) + 1 < len(is_left), np.append(False, ~is_left[:-1])
+    first = np.flatnonzero(is_left & has_next | ~is_left & follows_right)
+    looks_ahead = is_left[first]
+    paired = looks_ahead & ~is_left[first + looks_ahead]
     name, last = symbols.name[first], first + paired
     return Symbols(
         np.where(paired, combine(name, symbols.name[last]), name),

@@ -26,6 +26,19 @@ def test_a_window_picks_the_same_anchor_wherever_it_stands(alphabet, width):
     assert all(picks_within(*chance.integers(90, size=2)) == picks_within(0, 0) for _ in range(10))
 
 
+@pytest.mark.parametrize("alphabet", [2, 3, 5000])
+def test_a_window_on_its_own_picks_the_anchor_that_it_picks_inside_a_text(alphabet):
+    chance = np.random.default_rng(alphabet)
+    phrases = (chance.integers(alphabet, size=chance.integers(1, 9)) for _ in range(200))
+    words = scramble(np.concatenate([np.tile(phrase, chance.choice([1, 1, 1, 9])) for phrase in phrases]))
+
+    def picked(words):
+        names, picks = window_anchors(words, 35)
+        return [None if pick == NO_ANCHOR else names[pick] for pick in picks[: len(words) - 34]]
+
+    assert [picked(words[start : start + 35])[0] for start in range(len(words) - 34)] == picked(words)
+
+
 def test_anchors_are_few_and_cover_nearly_all_windows():
     _, picks = window_anchors(scramble(np.arange(20_000)), 35)
     assert len(set(picks)) < 0.12 * len(picks) and np.mean(picks == NO_ANCHOR) < 0.01

@@ -23,8 +23,8 @@ from signalyard.llm.tasks import list_array
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-# The words whose ids a worker remembers: about 80 MB. Later new words are encoded whenever they turn up.
-REMEMBERED_WORDS = 2_000_000
+# The room in which a worker remembers words and their ids. Later new words are encoded whenever they turn up.
+REMEMBERED_BYTES = 64 * 2**20
 WORDS_PER_CALL = 128
 
 _ID_LISTS = pa.list_(pa.uint32())
@@ -99,7 +99,7 @@ class _WordByWord:
         new_words = distinct.take(new)
         new_ids = self._encode_words(new_words)
         ids = pa.concat_arrays([*self._known["ids"].filter(found_at.is_valid()).chunks, new_ids])
-        if new.size and self._known.num_rows < REMEMBERED_WORDS:
+        if new.size and self._known.nbytes < REMEMBERED_BYTES:
             self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
         return ids.take(np.argsort(np.concatenate([known, new])))
 

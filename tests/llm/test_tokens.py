@@ -36,7 +36,7 @@ def library_ids(file, text):
 @pytest.mark.parametrize("remembered", [0, 10**6])
 @pytest.mark.parametrize("file", [PIECES, WORDS, BYTES])
 def test_ids_are_the_librarys_own_whether_or_not_words_are_remembered(file, remembered, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", remembered)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", remembered)
     tokenizer = Tokenizer.from_file(file)
     for texts in (ODD_TEXTS[:3], ODD_TEXTS, [prose(500, 2, "de"), *reversed(ODD_TEXTS)]):
         expected = library_ids(file, [text or "" for text in texts])

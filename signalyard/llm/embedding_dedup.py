@@ -156,7 +156,7 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null or its vector is null, empty, zero, or has a null or
     non-finite component. Every row counts for itself, also with a null or repeated id; a component whose ids
-    are all null has a null ``component_id``. Other columns are ignored.
+    are all null has a null ``component_id``. Other columns are ignored, and an empty table has no components.
     """
     spark = vectors.sparkSession
     prepare_workers(spark)

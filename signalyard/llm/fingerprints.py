@@ -90,7 +90,7 @@ def with_fingerprint(
     """Add column ``name``: the fingerprint of each whole text, in hexadecimal. Nothing is shuffled.
 
     Every row stays, repeated or not, and equal texts have equal fingerprints. A null text counts as empty.
-    A column that is already called ``name`` is replaced.
+    A column that is already called ``name`` is replaced. Long texts count in full, and an empty table stays empty.
     """
     prepare_workers(docs.sparkSession)
     return docs.withColumn(name, text_function(shape.fingerprints, "string")(text_column))

@@ -164,8 +164,10 @@ def near_duplicate_classes(
 
     A text with fewer words than a shingle is one shingle. Null texts and those without words link with nothing.
     Every row counts for itself, also with a null or repeated id; a class whose ids are all null has a null
-    ``class_id``. Other columns are ignored. The work is quadratic in the distinct texts of one group of near
-    copies, as their links can be, but is spread over tasks of bounded size.
+    ``class_id``. Other columns are ignored, long texts are compared in full, and an empty table has no classes.
+
+    The work is quadratic in the distinct texts of one group of near copies, as their links can be, but is
+    spread over tasks of bounded size.
     """
     with scratch_tables(docs.sparkSession) as store:
         classed = _classed(docs, join, id_column, text_column, store)

@@ -100,7 +100,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
     language. A tie goes to the first language in code point order. Every row stays, repeated or not, nothing
-    is shuffled, and columns with the names of the two results are replaced.
+    is shuffled, and columns with the names of the two results are replaced. Every byte of a long text counts
+    alike, and an empty table stays empty.
     """
     prepare_workers(docs.sparkSession)
     predict = text_function(model.predict, "language string, score double", 2**20)

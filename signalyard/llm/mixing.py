@@ -73,7 +73,8 @@ def allot_copies(
 
     A null source is a source of its own, and a null size is 0. A source without size or without a positive
     weight gives nothing; of several weights the greatest counts. Rows of a source that share an id, or have
-    none, all count but are drawn together. Columns with the names of the three results are replaced.
+    none, all count but are drawn together. Columns with the names of the three results are replaced. No text
+    is cut, however long, and an empty table stays empty.
     """
     if volume < 0 or max_epochs < 0:
         raise ValueError("volume and max_epochs cannot be negative")

@@ -132,7 +132,7 @@ def pack_pieces(
 
     No shard needs more sequences than best-fit decreasing would. Every row is placed once, repeated or not,
     unless its length is null, below 1 or above the capacity: then both results are null. Columns with the
-    names of the two results are replaced.
+    names of the two results are replaced. Equal lengths go in row order, and an empty table needs no sequence.
     """
     prepare_workers(pieces.sparkSession)
     length = F.when(F.col(length_column).between(1, capacity), F.col(length_column)).cast("int")

@@ -151,7 +151,8 @@ def remove_repeated_passages(
 
     Every row stays. Null texts stay null and have no words, and texts shorter than the window are unchanged.
     The integer id only spreads the work, so it may be null or repeated; a repeated row is a repeat like any
-    other. Columns with the names of the three results are replaced.
+    other. Columns with the names of the three results are replaced. Long texts are searched in full, and an
+    empty table stays empty.
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"a window has 1 to {MAX_WINDOW} words")

@@ -51,7 +51,8 @@ def count_tokens(
     step here, and texts that it makes equal share one entry. Without ``cache_dir`` the cache starts empty, in
     a new folder below the shared one.
 
-    Ids may be null or repeated, and repeated rows each get their count. Other columns are ignored.
+    Ids may be null or repeated, and repeated rows each get their count. Other columns are ignored. No text is
+    truncated, however long, and an empty table has no counts.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

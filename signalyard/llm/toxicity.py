@@ -183,7 +183,8 @@ def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "tex
 
     ``p_toxic`` is the probability of any grade above 0, and ``toxic`` says that it is above one half. A null
     text scores like an empty one, which has no cue. Every row stays, repeated or not, and columns with the
-    names of the four results are replaced.
+    names of the four results are replaced. A cue counts wherever it stands in a long text, and an empty table
+    stays empty.
     """
     prepare_workers(docs.sparkSession)
     predict = text_function(model.predict, "severity double, grade int, p_toxic double")

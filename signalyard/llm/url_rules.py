@@ -106,7 +106,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower case, and the
     path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every row stays,
-    repeated or not, and columns with the names of the four results are replaced.
+    repeated or not, and columns with the names of the four results are replaced. URLs may be of any length, and
+    either table may be empty.
     """
     spark = pages.sparkSession
     prepare_workers(spark)

@@ -19,6 +19,7 @@ import sentencepiece
 import tokenizers
 
 from signalyard.llm.tasks import list_array
+from signalyard.llm.words import text_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -28,7 +29,7 @@ REMEMBERED_BYTES = 64 * 2**20
 WORDS_PER_CALL = 128
 
 _ID_LISTS = pa.list_(pa.uint32())
-_SPACING_PROBE = " It's  a\tprobe,\r\n of 12 spaces . \n\nÉtude\x0b'll\x0cend "
+_SPACING_PROBE = " It's  a\tprobe,\r\n of 12 spaces . \n\nÉtude\x0b'll\x0cend, e.g.,it's... the end. "
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -72,21 +73,31 @@ def _encoder(tokenizer: Tokenizer) -> Encoder:
     def whole(texts: pa.Array) -> pa.ListArray:
         return pa.array([model.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _ID_LISTS)
 
-    as_text, as_words = (whole(pa.array(texts)).values for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-    added = [token.content for token in model.get_added_tokens_decoder().values()]
-    ignores_spacing = as_text.equals(as_words) and all(token.split() == [token] for token in added)
-    return _WordByWord(model) if ignores_spacing else whole
+    probes = pa.array([_SPACING_PROBE, *(token.content for token in model.get_added_tokens_decoder().values())])
+    by_word = _WordByWord(model)
+    return by_word if by_word(probes).equals(whole(probes)) else whole
+
+
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut at white space, and between a letter and a full stop or comma, which would triple the distinct words."""
+    data, offsets = text_bytes(texts, b" ")
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data[marks - 1] | 0x20
+    cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
+    offsets = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+    spaced = pa.py_buffer(np.insert(data, cuts, ord(" ")))
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), spaced))
 
 
 class _WordByWord:
-    """Encodes each distinct word once, for tokenizers that drop white space and never look across it."""
+    """Encodes each distinct word once, for tokenizers that a probe shows never to look across the cuts."""
 
     def __init__(self, model: tokenizers.Tokenizer) -> None:
         self._model = model
         self._known = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
+        words = _split_words(texts)
         coded = words.values.dictionary_encode()
         per_word = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)

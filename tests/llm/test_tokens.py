@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,6 +44,13 @@ def test_ids_are_the_librarys_own_whether_or_not_words_are_remembered(file, reme
         assert tokenizer.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
 
 
+def test_encoding_word_by_word_is_exact_for_any_mixture_of_letters_and_marks():
+    chance = random.Random(1)
+    parts = [*"aZs.,.,'!@[`{1 \n\x0b\x1fé\u0301Σ\xa0", "'ll", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
+    assert Tokenizer.from_file(WORDS).encode(pa.array(texts)).to_pylist() == library_ids(WORDS, texts)
+
+
 def test_odd_rows_are_counted_like_the_library_does(spark, as_if_large):
     records = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (3, "another"), (None, prose(40_000, 3))]
     texts = [text or "" for _, text in records]

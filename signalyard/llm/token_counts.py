@@ -61,14 +61,14 @@ def count_tokens(
     texts = docs.select(*named(id=F.col(id_column), n_bytes=F.octet_length(text), content=normalise(text)))
     texts = texts.withColumns({"digest": F.unhex(F.sha2("content", 256)), "holder": F.xxhash64("id")})
     digests = spill(texts.drop("content"))
-    known = _entries(spark, folder)
     with scratch_tables(spark) as store:
         distinct = digests.groupBy("digest").agg(F.min("holder").alias("holder"))
-        misses = store(distinct.join(known, "digest", "left_anti"))
-        fresh = known.limit(0)
+        looked_up = store(distinct.join(_entries(spark, folder), "digest", "left").dropDuplicates(["digest"]))
+        counts = looked_up.dropna().select("digest", "n_tokens", F.lit(True).alias("cached"))
+        misses = looked_up.where(F.isnull("n_tokens"))
         if not misses.isEmpty():
-            fresh = spill(_encoded(texts, misses, tokenizer))
+            fresh = store(_encoded(texts, store(misses), tokenizer))
             fresh.hint("rebalance").write.mode("append").parquet(folder)
-    entries = known.withColumn("cached", F.lit(True)).unionByName(fresh.withColumn("cached", F.lit(False)))
-    counted = skew_join(digests, entries.dropDuplicates(["digest"]), ["digest"])
+            counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
+        counted = skew_join(digests, spill(counts), ["digest"])
     return counted.select(F.col("id").alias(id_column), F.col("n_bytes").cast("bigint"), "n_tokens", "cached")

@@ -4,8 +4,8 @@
 2. A run splits the sets into buckets on a sampled token that they share, and crowded buckets again on further
    ones. Small buckets are brute-forced on the sketches. A bucket whose sets are so alike that splitting would
    not shrink it is kept whole. Runs are repeated until the target recall is certain for the depth reached.
-3. Sets that these candidates connect are compared exactly, on their whole texts. A text is fetched once,
-   however many runs proposed it, and a link that no run proposed is still found if others connect its ends.
+3. Sets that these candidates connect are dealt into blocks and compared exactly, on their whole texts. A text
+   meets its own block and the blocks of its candidates, once each, however many runs proposed them.
 """
 
 from __future__ import annotations
@@ -103,31 +103,31 @@ def _descend(
         in_crowded = skew_join(members, crowded, ["path"], "left_semi", frequency="count")
         profile = named(other=F.min("node"), is_dense=_mean_similarity() * join.fanout >= 1)
         judged = skew_join(members, store(in_crowded.groupBy("path").agg(*profile)), ["path"])
-        dense.append(judged.where("is_dense").select("node", "other"))
+        dense.append(judged.where("is_dense").select("node", "other", F.col("path").alias("hub")))
         to_split = sieved_join(sets.select("node", "tokens"), judged.where("NOT is_dense"), "node")
         members = store(_split(to_split, join.fanout))
 
 
 def _brute_force(members: DataFrame, sets: DataFrame, join: ChosenPathJoin) -> DataFrame:
-    """Links between the sets of a small bucket whose sketches agree. Buckets of the same sets are done once."""
+    """The hubs of the sets of a small bucket whose sketches agree. Buckets of the same sets are done once."""
     buckets = members.repartition("path").groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     distinct = buckets.where(F.size("nodes") > 1).select("nodes").distinct()
     listed = distinct.select(F.xxhash64("nodes").alias("bucket"), "nodes").withColumn("node", F.explode("nodes"))
-    sketched = listed.drop("nodes").join(sets.select("node", "copies", "planes"), "node")
-    member = F.struct(F.lit(0).alias("side"), "node", "copies", "planes")
-    groups = sketched.repartition("bucket").groupBy("bucket").agg(F.collect_list(member).alias("members"))
+    sketched = listed.drop("nodes").join(sets.select("node", "planes"), "node")
+    by_node = F.sort_array(F.collect_list(F.struct(F.lit(0).alias("side"), "node", "planes")))
+    groups = sketched.repartition("bucket").groupBy("bucket").agg(by_node.alias("members"))
     comparison = partial(shingles.agreeing_sketches, least_agreement=join.least_agreement)
-    return linking.compare_groups(groups, comparison).select("node", "other")
+    return linking.hubs(groups, comparison)
 
 
 def _candidate_links(sets: DataFrame, join: ChosenPathJoin, store: Store) -> DataFrame:
+    """``(node, other, hub)`` links that connect the candidates. Every candidate pair has a hub in common."""
     links, runs, depth = [], 0, EXPECTED_DEPTH
     while runs < (needed := join.runs_needed(depth)):
         small, dense = _descend(sets, range(runs, needed), join, store)
-        # Which links stand for a group depends on the order of rows, so they are stored before any shuffle.
-        links += [store(_brute_force(reduce(DataFrame.unionByName, small), sets, join)), *dense]
+        links += [_brute_force(reduce(DataFrame.unionByName, small), sets, join), *dense]
         runs, depth = needed, max(depth, len(small))
-    return reduce(DataFrame.unionByName, links)
+    return store(reduce(DataFrame.unionByName, links))
 
 
 def _classed(docs: DataFrame, join: ChosenPathJoin, id_column: str, text_column: str, store: Store) -> DataFrame:
@@ -141,14 +141,16 @@ def _classed(docs: DataFrame, join: ChosenPathJoin, id_column: str, text_column:
     sets = store(linking.merge_copies(items, first=first_copy).select("*", "first.*").drop("first"))
 
     with scratch_tables(spark) as store_briefly:
-        groups = linking.components(_candidate_links(sets, join, store_briefly), store_briefly)
+        spokes = _candidate_links(sets, join, store_briefly)
+        groups = linking.components(spokes, store_briefly)
         sized = store_briefly(sets.select("node", "copies", "size", *key).join(groups, "node"))
         share = F.greatest(F.lit(1 / join.block_sets), F.least(F.col("size") / join.block_shingles, F.lit(1.0)))
-        candidates = store(linking.with_blocks(sized, ["root"], share))
+        blocked = store_briefly(linking.with_blocks(sized, ["root"], share))
+        candidates = store(linking.with_facings(blocked, spokes, store_briefly))
 
     fetched = sieved_join(texts, candidates, *key).dropDuplicates(list(key))
     comparison = partial(shingles.similar_texts, width=join.shingle_words, threshold=join.threshold)
-    findings = linking.compare_groups(linking.tiles(fetched, ["root"], "text"), comparison)
+    findings = linking.compare_groups(linking.tiles(fetched, ["root"], "text", facings="facings"), comparison)
     classed = linking.with_classes(items.select(*key, "id", "digest"), sets, findings, store)
     return classed.withColumn("kept", F.col("id").eqNullSafe(F.col("class_id")))
 
@@ -166,8 +168,8 @@ def near_duplicate_classes(
     Every row counts for itself, also with a null or repeated id; a class whose ids are all null has a null
     ``class_id``. Other columns are ignored, long texts are compared in full, and an empty table has no classes.
 
-    The work is quadratic in the distinct texts of one group of near copies, as their links can be, but is
-    spread over tasks of bounded size.
+    A chain of revisions costs work in proportion to its length. Distinct texts that all resemble each other cost
+    quadratic work, like the number of their links, spread over tasks of bounded size.
     """
     with scratch_tables(docs.sparkSession) as store:
         classed = _classed(docs, join, id_column, text_column, store)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.llm.hashing import scramble
 from signalyard.llm.rows import named
 from signalyard.llm.tasks import boundaries
 from signalyard.operators.joins import skew_join
@@ -54,10 +55,26 @@ def with_blocks(members: DataFrame, group: Sequence[str], share: Column) -> Data
     return skew_join(members, sizes.where("members > 1"), group, frequency="members").drop("members")
 
 
-def tiles(members: DataFrame, group: Sequence[str], *payload: str) -> DataFrame:
-    """One bounded list of ``members`` per pair of a group's blocks. Any two members meet in exactly one."""
-    placed = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    paired = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("node"), "blocks").cast("int")
+
+
+def with_facings(members: DataFrame, spokes: DataFrame, store: Store) -> DataFrame:
+    """Add each member's ``facings``: the blocks of the nodes with which it shares one of the :func:`hubs`."""
+    owners = members.select("node", _own_block().alias("own"))
+    placed = store(spokes.select("node", "hub").repartition("node").distinct().join(owners, "node"))
+    around = store(placed.groupBy("hub").agg(*named(spokes=F.count("*"), facings=F.collect_set("own"))))
+    reached = skew_join(placed, around, ["hub"], frequency="spokes").withColumn("facing", F.explode("facings"))
+    return members.join(reached.groupBy("node").agg(F.collect_set("facing").alias("facings")), "node")
+
+
+def tiles(members: DataFrame, group: Sequence[str], *payload: str, facings: str | None = None) -> DataFrame:
+    """One bounded list of ``members`` per pair of a group's blocks. Any two members meet in exactly one.
+
+    With a column of ``facings``, a member only goes to meet those blocks, so two members meet at most once.
+    """
+    faced = F.col(facings) if facings else F.sequence(F.lit(0), F.col("blocks") - 1)
+    paired = members.withColumn("own", _own_block()).withColumn("facing", F.explode(faced))
     member = F.struct(F.signum(F.col("own") - F.col("facing")).cast("int").alias("side"), "node", "copies", *payload)
     tile = paired.groupBy(*group, F.least("own", "facing"), F.greatest("own", "facing"))
     return tile.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
@@ -121,6 +138,26 @@ def compare_groups(groups: DataFrame, comparison: Comparison) -> DataFrame:
     return groups.mapInArrow(summarise, "node bigint, links bigint, other bigint")
 
 
+def hubs(groups: DataFrame, comparison: Comparison) -> DataFrame:
+    """``(node, other, hub)`` per linked member: the first and a hash of all the members it reaches in that group.
+
+    Two linked members thus always share a ``hub``, which says who may be linked without listing any pair.
+    """
+
+    def spokes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch["members"].flatten().field("node").to_numpy()
+            roots = np.arange(len(nodes))
+            for left, right in _linked_pairs(batch["members"], comparison):
+                roots = _unite(roots, left, right)
+            hashes = np.zeros(len(nodes), np.uint64)
+            np.add.at(hashes, roots, scramble(nodes))
+            found = pa.record_batch({"node": nodes, "other": nodes[roots], "hub": hashes.view(np.int64)[roots]})
+            yield found.filter(pa.array(np.bincount(roots)[roots] > 1))
+
+    return groups.mapInArrow(spokes, "node bigint, other bigint, hub bigint")
+
+
 def _contracted(links: DataFrame) -> DataFrame:
     """Links with the same classes, in which what a task can see of a class is a star around its least node."""
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from signalyard.llm import jaccard_join
+from signalyard.llm import jaccard_join, linking
 from signalyard.llm.jaccard_join import ChosenPathJoin, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import classes_by_brute_force, made_up_words, prose, texts_frame, words_of
 from tests.support import assert_rows, frame, rows
@@ -45,6 +45,21 @@ def test_deep_splits_further_runs_and_small_tiles_lose_no_link(spark, corpus, mo
     assert_rows(found.drop("kept"), by_brute_force(corpus))
 
 
+def test_the_texts_of_a_long_chain_meet_only_the_blocks_of_their_neighbours(spark, monkeypatch):
+    words, compare, sent = made_up_words(16_100, "drift"), linking.compare_groups, []
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 16_000, 8)]
+
+    def counting(tiles, comparison):
+        sent.append(tiles.selectExpr("sum(size(members))").first()[0])
+        return compare(tiles, comparison)
+
+    monkeypatch.setattr(linking, "compare_groups", counting)
+    found = near_duplicate_classes(texts_frame(spark, texts), ChosenPathJoin(block_sets=8))
+    assert_rows(found.drop("kept"), [(doc_id, 0, 1 if doc_id in (0, 1999) else 2) for doc_id in range(2000)])
+    # There are 250 blocks, and a text shares shingles with 22 others.
+    assert 0 < sum(sent) <= 23 * len(texts)
+
+
 def test_pairs_exactly_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     texts = [" ".join(made_up_words(54, seed)[:length]) for seed in range(1000) for length in (54, 44 - seed % 2)]
     found = sorted(rows(near_duplicate_classes(texts_frame(spark, texts)), "doc_id", "n_links"))

@@ -7,6 +7,8 @@ is calibrated to the target recall, have their cosine computed.
 A window holds a fixed share of all vectors, so counting over a whole label would be quadratic. The signs of
 further projections first cut a large label into cells of about equal size, in as many independent ways as the
 recall requires. A pair is reported only by the first cut that keeps it together.
+
+Only the projections, a byte each, travel to the cells of all cuts. A vector follows to those in which it passed.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from signalyard.workspace import scratch_tables, spill
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 WINDOW_DEVIATIONS = 2.5
 
+# Projections are rounded down to steps of which half a window has this many. That loses no collision.
+WINDOW_STEPS = 16
+
 # The vector components in one block of a cell: 16 MB in double precision.
 BLOCK_COMPONENTS = 2**21
 
@@ -93,52 +98,82 @@ class CollisionCounting:
             cells[starts[rows, None] + np.arange(cuts[kind])] = codes
         return list_array(cuts[kind_of], cells)
 
+    def project(self, rows: np.ndarray) -> np.ndarray:
+        """The step at which each unit vector lies on each line. Clipping them to a byte only brings them nearer."""
+        places = rows @ _directions(self.projections, rows.shape[1], self.seed, 0).T
+        return np.floor(places / self.half_window * WINDOW_STEPS).clip(-128, 127).astype(np.int8)
+
+    def marks(self, vectors: pa.Array) -> pa.Array:
+        """The projections of vectors of any lengths, as bytes."""
+        lengths = vectors.value_lengths().to_numpy()
+        marks = np.empty((len(vectors), self.projections), np.int8)
+        for length in np.unique(lengths):
+            marks[lengths == length] = self.project(_unit_rows(vectors.filter(lengths == length)))
+        return pa.array([row.tobytes() for row in marks], pa.binary())
+
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each query and other unit vector, on how many lines the other falls into the query's window."""
-        lines = _directions(self.projections, queries.shape[1], self.seed, 0)
+        """For each projected query and other vector, on how many lines the other falls into the query's window."""
         counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
         ranks = np.empty(len(others), np.min_scalar_type(len(others)))
-        for centres, values in zip(lines @ queries.T, lines @ others.T):
+        for centres, values in zip(queries.T.astype(np.int16), others.T.astype(np.int16)):
             order = np.argsort(values)
             ranks[order] = np.arange(len(others))
-            first = np.searchsorted(values[order], centres - self.half_window, side="left").astype(ranks.dtype)
-            stop = np.searchsorted(values[order], centres + self.half_window, side="right").astype(ranks.dtype)
+            first = np.searchsorted(values[order], centres - WINDOW_STEPS, side="left").astype(ranks.dtype)
+            stop = np.searchsorted(values[order], centres + WINDOW_STEPS, side="right").astype(ranks.dtype)
             counts += ((ranks >= first[:, None]) & (ranks < stop[:, None])).view(np.uint8)
         return counts
 
-    def comparison(self, members: pa.StructArray) -> Callable[[slice, slice], np.ndarray]:
-        vectors, earlier, least = members.field("vector"), members.field("earlier"), self.least_collisions
+    def screening(self, members: pa.StructArray) -> Callable[[slice, slice], np.ndarray]:
+        """Links members whose ``marks`` collide often enough."""
+        marks = np.frombuffer(b"".join(members.field("marks").to_pylist()), np.int8).reshape(-1, self.projections)
+        least = self.least_collisions
+        return _if_first_met(members, lambda rows, columns: self.collisions(marks[rows], marks[columns]) >= least)
 
-        def earlier_cells(part: slice) -> np.ndarray:
-            return earlier[part].flatten().to_numpy().reshape(part.stop - part.start, len(earlier[part.start])).T
+    def verification(self, members: pa.StructArray) -> Callable[[slice, slice], np.ndarray]:
+        """Links members whose ``vector`` reaches the threshold."""
+        vectors = members.field("vector")
+        return _if_first_met(
+            members, lambda rows, columns: _unit_rows(vectors[rows]) @ _unit_rows(vectors[columns]).T >= self.threshold
+        )
 
-        def linked(rows: slice, columns: slice) -> np.ndarray:
-            queries, others = _unit_rows(vectors[rows]), _unit_rows(vectors[columns])
-            passed = self.collisions(queries, others) >= least
-            if rows == columns:
-                passed = np.triu(passed, 1)
-            left, right = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
-            verified = queries[left] @ others[right].T >= self.threshold
-            for own, other in zip(earlier_cells(rows), earlier_cells(columns)):
-                verified &= own[left, None] != other[right]
-            passed[np.ix_(left, right)] &= verified
-            return passed
 
-        return linked
+def _if_first_met(
+    members: pa.StructArray, alike: Callable[[slice, slice], np.ndarray]
+) -> Callable[[slice, slice], np.ndarray]:
+    """Links the members that are ``alike``, unless they shared the cell of an ``earlier`` cut."""
+    earlier = members.field("earlier")
+
+    def earlier_cells(part: slice) -> np.ndarray:
+        return earlier[part].flatten().to_numpy().reshape(part.stop - part.start, len(earlier[part.start])).T
+
+    def linked(rows: slice, columns: slice) -> np.ndarray:
+        passed = np.triu(alike(rows, columns), 1) if rows == columns else alike(rows, columns)
+        left, right = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
+        is_new = np.ones((len(left), len(right)), bool)
+        for own, other in zip(earlier_cells(rows), earlier_cells(columns)):
+            is_new &= own[left, None] != other[right]
+        passed[np.ix_(left, right)] &= is_new
+        return passed
+
+    return linked
 
 
 def _is_comparable(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _with_cells(nodes: DataFrame, search: CollisionCounting) -> DataFrame:
+def _projected(nodes: DataFrame, search: CollisionCounting) -> DataFrame:
+    @F.arrow_udf("binary")
+    def marks(vectors: pa.Array) -> pa.Array:
+        return search.marks(vectors)
+
     @F.arrow_udf("array<bigint>")
     def cells(vectors: pa.Array, signs: pa.Array) -> pa.Array:
         return search.cells(vectors, signs)
 
     signs = F.greatest(F.ceil(F.log2(F.col("count") / search.cell_size)), F.lit(0))
     sized = skew_join(nodes, nodes.groupBy("space").count(), ["space"], frequency="count")
-    return sized.select("space", "node", "copies", "vector", cells("vector", signs).alias("cells"))
+    return sized.select("space", "node", "copies", *named(marks=marks("vector"), cells=cells("vector", signs)))
 
 
 def near_duplicate_vectors(
@@ -167,12 +202,14 @@ def near_duplicate_vectors(
     items = vectors.select(*named(id=F.col(id_column), digest=F.when(usable, digest), space=space, vector=vector))
     with scratch_tables(spark) as store:
         nodes = store(linking.merge_copies(items, space=F.first("space"), vector=F.first("vector")))
-        placed = store(_with_cells(nodes, search)).select("*", F.posexplode("cells").alias("cut", "cell"))
+        placed = store(_projected(nodes, search)).select("*", F.posexplode("cells").alias("cut", "cell"))
         members = placed.withColumn("earlier", F.slice("cells", 1, F.col("cut"))).drop("cells")
         cell = ["space", "cut", "cell"]
         by_bytes = F.least(F.col("space.dimensions") / BLOCK_COMPONENTS, F.lit(1.0))
         blocked = linking.with_blocks(members, cell, F.greatest(F.lit(1 / search.cell_size), by_bytes))
-        findings = linking.compare_groups(linking.tiles(blocked, cell, "vector", "earlier"), search.comparison)
+        tiles = linking.tiles(blocked, cell, "marks", "earlier")
+        candidates = linking.shortlisted(tiles, search.screening, nodes.select("node", "vector"), store)
+        findings = linking.compare_groups(candidates, search.verification)
         classed = linking.with_classes(items.select("id", "digest"), nodes, findings, store)
         results = named(component_id=F.col("class_id"), kept=F.col("id").eqNullSafe(F.col("class_id")))
         return spill(classed.select(F.col("id").alias(id_column), "n_links", *results))

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.hashing import scramble
-from signalyard.llm.rows import named
-from signalyard.llm.tasks import boundaries
+from signalyard.llm.rows import named, sieved_join
+from signalyard.llm.tasks import boundaries, list_array
 from signalyard.operators.joins import skew_join
 from signalyard.workspace import Store
 
@@ -138,6 +138,24 @@ def compare_groups(groups: DataFrame, comparison: Comparison) -> DataFrame:
     return groups.mapInArrow(summarise, "node bigint, links bigint, other bigint")
 
 
+def shortlisted(groups: DataFrame, screening: Comparison, payloads: DataFrame, store: Store) -> DataFrame:
+    """The groups cut down to the members that ``screening`` links, each with the ``payloads`` of its node."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch["members"].flatten()
+            passed = np.zeros(len(members), bool)
+            for pairs in _linked_pairs(batch["members"], screening):
+                passed[pairs] = True
+            counts = np.diff(boundaries(passed)[boundaries(batch["members"].value_lengths().to_numpy())])
+            yield pa.record_batch([list_array(counts[counts > 0], members.filter(passed))], batch.schema)
+
+    numbered = store(groups.mapInArrow(narrow, groups.schema).withColumn("group", F.monotonically_increasing_id()))
+    fetched = sieved_join(payloads, numbered.select("group", F.inline("members")), "node")
+    member = F.struct("side", *fetched.drop("group", "side").columns)
+    return fetched.groupBy("group").agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
+
+
 def hubs(groups: DataFrame, comparison: Comparison) -> DataFrame:
     """``(node, other, hub)`` per linked member: the first and a hash of all the members it reaches in that group.
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from signalyard.llm.embedding_dedup import CollisionCounting, near_duplicate_vectors
+from signalyard.llm.embedding_dedup import CollisionCounting, _directions, near_duplicate_vectors
 from tests.llm.corpus import classes_by_brute_force
 from tests.support import assert_rows, frame, rows
 
@@ -18,10 +18,19 @@ def test_pairs_at_the_threshold_pass_the_count_as_often_as_calibrated_and_strang
     chance, search = np.random.default_rng(1), CollisionCounting(recall=0.9)
     first, aside = unit(chance.normal(size=(1000, 64))), chance.normal(size=(1000, 64))
     aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
-    passed = search.collisions(first, 0.98 * first + math.sqrt(1 - 0.98**2) * aside) >= search.least_collisions
+    second = 0.98 * first + math.sqrt(1 - 0.98**2) * aside
+    passed = search.collisions(search.project(first), search.project(second)) >= search.least_collisions
     assert 0.95 <= passed.diagonal().mean() < 1 and passed.sum() == passed.trace()
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.98, 0.9999])
+def test_rounding_the_projections_to_bytes_loses_no_collision(threshold):
+    matrix, search = unit(np.random.default_rng(3).normal(size=(300, 3))), CollisionCounting(threshold)
+    places = matrix @ _directions(search.projections, 3, search.seed, 0).T
+    exact = (np.abs(places[:, None] - places) <= search.half_window).sum(axis=2)
+    assert (search.collisions(search.project(matrix), search.project(matrix)) >= exact).all()
+
+
 @pytest.mark.parametrize("cell_size", [1024, 32], ids=["whole_labels", "cells_and_tiles"])
 def test_components_and_links_equal_comparing_all_pairs(spark, cell_size):
     chance = np.random.default_rng(2)

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.operators.blocks import BLOCK_ELEMENTS, Search, search_in_blocks
-from signalyard.operators.ranking import top_per_group, with_row_numbers
-from signalyard.workspace import spill
+from signalyard.operators.ranking import top_per_group
 
 # The task functions travel with the job, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,10 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COSINE_DECIMALS = 9
 PRODUCT_ROWS = 256
 
-# A vector's code has twelve digits, each naming the nearest of 32 random directions.
-CODE_DIGITS = 12
-DIRECTIONS = 32
-
 _PAIRS = "id long, neighbour_id long, cosine double"
 
 
@@ -78,49 +73,42 @@ def nearest(
     return top_per_group(pairs, ["id"], [F.round("cosine", decimals).desc(), "neighbour_id"], count)
 
 
-def _codes(vectors: DataFrame, tables: int, seed: int) -> DataFrame:
-    """Per vector and ``table``: its ``code``, and a ``projection`` that orders the vectors with one code."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = _unit_rows(batch)
-            for table in range(tables):
-                directions = np.random.default_rng([seed, table]).normal(size=(CODE_DIGITS, rows.shape[1], DIRECTIONS))
-                code = np.zeros(len(rows), np.int64)
-                for digit in directions / np.linalg.norm(directions, axis=1, keepdims=True):
-                    code = code * DIRECTIONS + (rows @ digit).argmax(axis=1)
-                projection = (rows * directions[:, :, 0].sum(axis=0)).sum(axis=1)
-                columns = [batch["id"], np.full(len(rows), table), code, projection]
-                yield pa.record_batch(columns, ["id", "table", "code", "projection"])
-
-    return vectors.mapInArrow(encode, "id long, table long, code long, projection double")
+def _closest_others(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+    """Pairs that include each query's ``count`` best ids other than its own, also where ids repeat."""
+    rows_per_id = np.sort(np.unique(candidates["id"], return_counts=True)[1])[::-1]
+    pairs = _closest(queries, candidates, int(rows_per_id[:count].sum()) + 1, COSINE_DECIMALS)
+    return pairs.filter(pc.not_equal(pairs["id"], pairs["neighbour_id"]))
 
 
-def approximate_neighbours(
-    vectors: DataFrame, count: int, tables: int = 8, group_size: int = 192, seed: int = 42
-) -> DataFrame:
-    """``count`` close neighbours of every vector, with their true cosines, in about linear time.
+def approximate_neighbours(vectors: DataFrame, count: int, *, block_elements: int = BLOCK_ELEMENTS) -> DataFrame:
+    """The ``count`` most similar others of every vector, ranked as in :func:`nearest`. None is missed.
 
-    Each table sorts the vectors by their codes and cuts that order into groups of ``group_size``, and only
-    group mates are compared. Where vectors crowd, later digits decide, so a cell is split by further
-    directions exactly as far as it has to be. The last group takes the remainder.
+    The vectors are dealt into blocks, and every two blocks meet in one tile, so a task's memory is bounded while
+    the work is quadratic. Hashing would spare few pairs: where the nearest vectors are only loosely alike, the
+    tables that it takes to find them bring most pairs together. A repeated id counts once, with its best cosine.
     """
-    if group_size <= count:
-        raise ValueError("a group must be larger than the number of neighbours")
-    numbered = with_row_numbers(spill(_codes(vectors, tables, seed)), ["table"], ["code", "projection", "id"])
-    group = F.least(F.floor((F.col("row_no") - 1) / group_size), F.floor(F.col("group_rows") / group_size) - 1)
-
-    def search(mates: pa.Table) -> pa.Table:
-        return _closest(mates, mates, count + 1, COSINE_DECIMALS)
-
+    elements = vectors.agg(F.sum(F.size("vector"))).first()[0] or 0
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(elements / block_elements, math.sqrt(2 * cores)))
+
+    def search(tile: pa.Table) -> pa.Table:
+        low, high = tile["low"][0], tile["high"][0]
+        left, right = (tile.filter(pc.equal(tile["block"], block)) for block in (low, high))
+        sides = [(left, right)] if low == high else [(left, right), (right, left)]
+        return pa.concat_tables(_closest_others(queries, candidates, count) for queries, candidates in sides)
+
+    block = F.pmod(F.hash("id"), F.lit(blocks))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     pairs = (
-        numbered.select("id", "table", group.alias("group"))
-        .join(vectors, "id")
-        .groupBy("table", "group")
+        vectors.where(F.col("id").isNotNull())
+        .select("id", "vector", block.alias("block"), other.alias("other"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        # A tile is much work for its bytes, so Spark is not left to merge the partitions by size.
+        .repartition(blocks * blocks, "low", "high")
+        .groupBy("low", "high")
         .applyInArrow(search, _PAIRS)
-        .where(F.col("id") != F.col("neighbour_id"))
         .repartition("id")
         .groupBy("id", "neighbour_id")
         .agg(F.max("cosine").alias("cosine"))
     )
-    return top_per_group(pairs, ["id"], [F.desc("cosine"), "neighbour_id"], count)
+    return top_per_group(pairs, ["id"], [F.round("cosine", COSINE_DECIMALS).desc(), "neighbour_id"], count)

@@ -31,20 +31,13 @@ def vector_search(
 
 
 def approx_vector_neighbours(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    count: int = 5,
-    tables: int = 8,
-    group_size: int = 192,
-    dimensions: int = DIMENSIONS,
+    spark: SparkSession, data_dir: str, *, count: int = 5, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Find close neighbours of every stored vector.
 
-    Each is compared with about ``group_size`` others in each hash table, whatever the size of the input. More of
-    either finds closer neighbours, at more cost.
+    Each is compared with all others, so they are the closest at any size, and the work grows with its square.
     """
-    found = approximate_neighbours(_stored_vectors(spark, data_dir, dimensions), count, tables, group_size)
+    found = approximate_neighbours(_stored_vectors(spark, data_dir, dimensions), count)
     return found.select(F.col("id").alias("vec_id"), "place", "neighbour_id", "cosine")
 
 

@@ -91,6 +91,27 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_exact_ones(spark):
     assert sorted(rows(approximate_neighbours(vectors_of(spark, matrix).repartition(3), 5))) == sorted(found)
 
 
+@pytest.mark.parametrize("spread", [100, 0.1], ids=["scattered", "crowded"])
+def test_no_true_neighbour_is_missed_however_the_vectors_are_tiled(spark, spread):
+    matrix = 1 + spread * np.random.default_rng(12).normal(size=(3000, 64))
+    matrix[-20:] = matrix[-1]
+    cosines = unit(matrix) @ unit(matrix).T
+    np.fill_diagonal(cosines, -2)
+    best = np.argsort(-cosines.round(9), kind="stable")[:, :5].tolist()
+    expected = {(own, place, other) for own, others in enumerate(best) for place, other in enumerate(others, 1)}
+    vectors = vectors_of(spark, matrix)
+    for settings in ({}, {"block_elements": 25_000}):
+        found = rows(approximate_neighbours(vectors, 5, **settings), "id", "place", "neighbour_id")
+        assert len(expected.intersection(found)) == len(found) == 3000 * 5
+
+
+def test_a_repeated_id_takes_one_place_and_crowds_out_no_neighbour(spark):
+    records = [(key, [math.cos(key / 50), math.sin(key / 50)]) for key in range(40)]
+    vectors = frame(spark, "id long, vector array<double>", [*records, *records[:2] * 9, (None, [1.0, 0.0])])
+    found = approximate_neighbours(vectors, 12).where("id = 0")
+    assert_rows(found.select("place", "neighbour_id"), [(key, key) for key in range(1, 13)])
+
+
 def test_with_few_vectors_all_others_are_neighbours(spark):
     assert approximate_neighbours(vectors_of(spark, np.eye(3)), 5).count() == 6
 

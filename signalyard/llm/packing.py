@@ -2,7 +2,8 @@
 
 Pieces are dealt at random into shards of a few thousand, each a faithful miniature of the corpus. Every shard
 is evolved on several islands, which are separate Spark groups. Between epochs a shuffle takes each island's
-elite to the next island in a ring. Only lengths take part in this; the tokens wait in a table.
+elite to the next island in a ring. The least-filled sequences of several shards are then packed again as one
+shard, and so on until a single one is left. Only lengths take part in this; the tokens wait in a table.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.llm.genetic import Island
@@ -24,6 +26,9 @@ from signalyard.workspace import spill
 
 ID_TYPE = np.dtype("<u4")
 
+# So many shards pool their least-filled sequences in one shard of the next pass.
+POOLED_SHARDS = 16
+
 _INHABITANT = "shard bigint, island int, lengths array<int>, packing array<int>, bins int"
 
 
@@ -31,7 +36,7 @@ _INHABITANT = "shard bigint, island int, lengths array<int>, packing array<int>,
 class Evolution:
     """The settings of the search. Each island breeds ``children`` per epoch and keeps the best ``population``.
 
-    shard_size: the mean number of pieces in a shard, which wastes about half a sequence.
+    shard_size: the mean number of pieces in a shard.
     """
 
     shard_size: int = 8192
@@ -106,21 +111,53 @@ def _epoch(inhabitants: DataFrame, epoch: int, capacity: int, evolution: Evoluti
     return islands.applyInArrow(evolve, _INHABITANT)
 
 
-def _placements(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """``(item, sequence_id, offset)`` for ``(item, length)`` rows."""
-    count = max(1, math.ceil(items.count() / evolution.shard_size))
-    dealt = items.groupBy(F.pmod(F.xxhash64("item", F.lit(evolution.seed)), F.lit(count)).alias("shard"))
-    shards = dealt.agg(F.sort_array(F.collect_list(F.struct("length", "item"))).alias("items"))
+def _evolved(dealt: DataFrame, count: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Add the ``bin`` within its shard to ``(shard, item, length)`` rows that lie in ``count`` shards."""
+    item = F.struct("length", "item", *dealt.drop("shard", "length", "item").columns)
+    shards = dealt.groupBy("shard").agg(F.sort_array(F.collect_list(item)).alias("items"))
     island = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1)))
     inhabitants = shards.select(
         "shard", *named(island=island, lengths=F.col("items.length"), packing=F.lit(None).cast("array<int>"))
     )
-    tasks = min(count * evolution.islands, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(count * evolution.islands, int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for epoch in range(evolution.epochs):
         inhabitants = _epoch(inhabitants, epoch, capacity, evolution, tasks)
     best = inhabitants.groupBy("shard").agg(F.min(F.struct("bins", "packing"))["packing"].alias("bin"))
     placed = shards.join(best, "shard").select("shard", F.inline(F.arrays_zip("items", "bin")))
-    numbered = placed.select("items.*", (F.col("bin").cast("bigint") * count + F.col("shard")).alias("sequence_id"))
+    return placed.select("shard", "items.*", F.col("bin").cast("bigint"))
+
+
+def _with_loose(placed: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """Mark each shard's least-filled sequences as ``loose``: whole ones, up to its share of a pooled shard."""
+    filled = placed.repartition("shard").withColumn(
+        "fill", F.sum("length").over(Window.partitionBy("shard", "sequence_id"))
+    )
+    pieces_before = F.rank().over(Window.partitionBy("shard").orderBy("fill", "sequence_id")) - 1
+    loose = (F.col("fill") < capacity) & (pieces_before < evolution.shard_size / POOLED_SHARDS)
+    return filled.withColumn("loose", loose).drop("fill")
+
+
+def _placements(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """``(item, sequence_id, offset)`` for ``(item, length)`` rows."""
+    counts = [max(1, math.ceil(items.count() / evolution.shard_size))]
+    while counts[-1] > 1:
+        counts.append(math.ceil(counts[-1] / POOLED_SHARDS))
+
+    def sequence_id(level: int) -> Column:
+        return F.col("bin") * sum(counts) + sum(counts[:level]) + F.col("shard")
+
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item", F.lit(evolution.seed)), F.lit(counts[0])))
+    placed = _evolved(dealt, counts[0], capacity, evolution).withColumn("sequence_id", sequence_id(0)).drop("bin")
+    settled, shard = [], Window.partitionBy("shard")
+    for level, count in enumerate(counts[1:], 1):
+        marked = spill(_with_loose(placed, capacity, evolution))
+        settled.append(marked.where(~F.col("loose")).drop("loose"))
+        pooled = marked.where("loose").drop("loose").withColumn("shard", F.col("shard") % count)
+        pooled = pooled.withColumn("old_bin", F.dense_rank().over(shard.orderBy("sequence_id")) - 1)
+        is_no_worse = F.max("bin").over(shard) <= F.max("old_bin").over(shard)
+        chosen = F.when(is_no_worse, sequence_id(level)).otherwise(F.col("sequence_id"))
+        placed = _evolved(pooled, count, capacity, evolution).withColumn("sequence_id", chosen).drop("bin", "old_bin")
+    numbered = reduce(DataFrame.unionByName, settled, placed)
     through = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("item"))
     return numbered.select("item", "sequence_id", (through - F.col("length")).alias("offset"))
 

@@ -50,6 +50,15 @@ def test_shards_share_no_sequence_and_waste_little(spark):
     assert len({piece[0] for piece in placed}) <= sum(lengths) / 512 + 6
 
 
+@pytest.mark.parametrize("shard_size", [100, 12], ids=["pooled once", "pooled twice"])
+def test_underfilled_sequences_of_different_shards_are_packed_together(spark, shard_size):
+    pieces = frame(spark, "length long", [(10,)] * 600)
+    evolution = Evolution(shard_size=shard_size, epochs=1)
+    placed = rows(pack_pieces(pieces, 100, evolution), "sequence_id", "offset", "length")
+    assert_gapless(placed, 100)
+    assert (len(placed), len({piece[0] for piece in placed})) == (600, 60)
+
+
 def test_rows_that_cannot_be_placed_stay_without_a_place(spark):
     pieces = frame(spark, "length long, offset string, item int", [(length, "old", 7) for length in (None, 0, 9, 8)])
     expected = [(None, None, 7), (0, None, 7), (9, None, 7), (8, 0, 7)]

@@ -3,6 +3,7 @@
 Filters: ``url_rules``, ``language``, ``toxicity``.
 Duplicates: ``fingerprints``, ``jaccard_join``, ``substrings``, ``embedding_dedup``.
 Assembly: ``mixing``, ``token_counts``, ``packing``.
+Fine-tuning: ``chat_repair``, ``chat_format``, ``hard_negatives``.
 
 ``jobs`` applies each operator to its table in a data folder. Nothing outside this package depends on it.
 """

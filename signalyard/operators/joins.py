@@ -14,6 +14,9 @@ MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
 SALTS_PER_PARTITION = 4
 
+# The most 64-bit words in the bitmap of a sieve, which bounds its broadcast whatever the number of keys.
+SIEVE_WORDS = 2**21
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], frequency: str | None = None) -> DataFrame:
     """The keys too frequent for one shuffle partition, with the ``_salts`` that each one needs.
@@ -87,3 +90,16 @@ def group_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     packed = F.struct(*keys)
     sides = left.withColumn("_group", packed), right.withColumn("_group", packed).drop(*keys)
     return skew_join(*sides, ["_group"], how).drop("_group")
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose keys are among the ``wanted`` and a few others, found without a shuffle through a bitmap.
+
+    A ``left_anti`` sieve gives all the rest. Beyond some hundred million keys the bitmap fills up and just stops
+    saving work.
+    """
+    word, bit = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(SIEVE_WORDS)), F.pmod(F.xxhash64(*keys), F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), may_match, how)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 Store = Callable[[DataFrame], DataFrame]
 
+_passing_store: ContextVar[Store | None] = ContextVar("passing_store", default=None)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -71,7 +74,8 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 def spill(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: later reads prune columns and know the true size."""
-    return _written(rows, output_folder(rows.sparkSession, "spill"))
+    store = _passing_store.get()
+    return store(rows) if store else _written(rows, output_folder(rows.sparkSession, "spill"))
 
 
 @contextmanager
@@ -83,3 +87,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     finally:
         file_system, own_folder = locate(spark, folder)
         file_system.delete(own_folder, True)
+
+
+@contextmanager
+def releasing_spills(spark: SparkSession) -> Iterator[None]:
+    """Let all that operators :func:`spill` within a ``with`` block end with it. Write the result inside the block."""
+    with scratch_tables(spark) as store:
+        token = _passing_store.set(store)
+        try:
+            yield
+        finally:
+            _passing_store.reset(token)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from signalyard.session import configure
 
@@ -70,10 +71,14 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
-    # Word lists for enrichment: the tone of words, the names of entities, and translations into one language.
-    "lexicon": "lang string, term string, polarity double",
-    "gazetteer": "alias string, entity_id string, kind string, name string, prior double",
-    "glossary": "lang string, term string, translation string",
+    # Word lists for enrichment: a lexicon has the tone of terms, a gazetteer their entities, a glossary translations.
+    "word_lists": """
+        term string, list_name string, lang string, polarity double, entity_id bigint, kind string,
+        entity_name string, prior_weight double, translation string""",
+    # Regular expressions to look for in all logs.
+    "watchlist": "pattern string, severity string",
+    # Address ranges such as 10.8.4.0/22, which may nest. Of equal ones, that with the lowest precedence counts.
+    "network_ranges": "network string, owner_id bigint, precedence bigint",
     # Crawled web pages.
     "pages": "page_id bigint, url string, html string",
     # The sales snowflake schema, as far as the reports need it.
@@ -92,15 +97,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None, bytes_per_batch: int | None
+def stream_files(
+    spark: SparkSession,
+    glob: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """An append-only table as a stream: first the files it has, then each file added to it."""
+    """The Parquet files that match ``glob`` or lie in folders that do, as a stream from the oldest on."""
     # By default Spark would skip a file that is copied in with a time over a week old.
-    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = configure(spark).readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(glob)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None, bytes_per_batch: int | None
+) -> DataFrame:
+    """An append-only table as a stream: first the files it has, then each file added to it."""
     # A file stream takes a single file only through a glob, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name], files_per_batch, bytes_per_batch)

@@ -29,3 +29,10 @@ def complete_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
     file_system, pattern = locate(spark, f"{path}/{name}=*/{SUCCESS_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)
+
+
+def matching(spark: SparkSession, path: str, glob: str) -> list[str]:
+    """What matches ``glob`` below ``path``, named from there."""
+    file_system, pattern = locate(spark, f"{path}/{glob}")
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(pattern) or [])
+    return ["/".join(parts[-len(glob.split("/")) :]) for parts in found]

@@ -57,9 +57,14 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], split_by: Sequen
     return append(lacking(rows, path, keys), path, split_by)
 
 
+def folder_replacer(rows: DataFrame, split_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces the folders that ``rows`` has values for, and does not even list the others."""
+    return folder_writer(rows, split_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def replace_folders(rows: DataFrame, path: str, split_by: Sequence[str]) -> DataFrame:
     """Replace the folders that ``rows`` has values for, such as some days, and keep the others."""
-    folder_writer(rows, split_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    folder_replacer(rows, split_by).parquet(path)
     return read_like(rows, path)
 
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -26,7 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COSINE_DECIMALS = 9
 PRODUCT_ROWS = 256
 
-_PAIRS = "id long, neighbour_id long, cosine double"
+PAIRS = "id long, neighbour_id long, cosine double"
+PAIR_SCHEMA = pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "cosine": pa.float64()})
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str, dimensions: int) -> DataFrame:
@@ -36,17 +36,23 @@ def usable_vectors(rows: DataFrame, key: str, vector: str, dimensions: int) -> D
     return rows.where(is_usable).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
 
 
-def _unit_rows(block: pa.Table | pa.RecordBatch) -> np.ndarray:
-    matrix = np.asarray(pc.list_flatten(block["vector"]), np.float64).reshape(block.num_rows, -1)
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """At least one usable vector, as the rows of a matrix with length 1."""
+    matrix = np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def closest_first(pairs: DataFrame, count: int, decimals: int = COSINE_DECIMALS) -> DataFrame:
+    """Each id's best ``count`` pairs with their ``place``: by rounded cosine, and then by the neighbour's id."""
+    return top_per_group(pairs, ["id"], [F.round("cosine", decimals).desc(), "neighbour_id"], count)
+
+
 def _closest(queries: pa.Table, candidates: pa.Table, count: int, decimals: int) -> pa.Table:
     """Each query's ``count`` best candidates within one block, ties going to the lowest id."""
-    pairs = [pa.schema({"id": pa.int64(), "neighbour_id": pa.int64(), "cosine": pa.float64()}).empty_table()]
+    pairs = [PAIR_SCHEMA.empty_table()]
     if queries.num_rows and candidates.num_rows:
         candidates, count = candidates.sort_by("id"), min(count, candidates.num_rows)
-        left, right = _unit_rows(queries), _unit_rows(candidates)
+        left, right = unit_rows(queries["vector"]), unit_rows(candidates["vector"])
         query_ids, candidate_ids = np.asarray(queries["id"]), np.asarray(candidates["id"])
         for start in range(0, len(left), PRODUCT_ROWS):
             rounded = np.rint((left[start : start + PRODUCT_ROWS] * 10.0**decimals) @ right.T)
@@ -68,9 +74,8 @@ def nearest(
 ) -> DataFrame:
     """Exactly the ``count`` most similar candidates of each query, by cosine rounded to ``decimals``."""
     score_block = partial(_closest, count=count, decimals=decimals)
-    search = Search(score_block, _PAIRS, "vector", ["id", "cosine", "neighbour_id"], count, decimals)
-    pairs = search_in_blocks(queries, candidates, search, block_elements)
-    return top_per_group(pairs, ["id"], [F.round("cosine", decimals).desc(), "neighbour_id"], count)
+    search = Search(score_block, PAIRS, "vector", ["id", "cosine", "neighbour_id"], count, decimals)
+    return closest_first(search_in_blocks(queries, candidates, search, block_elements), count, decimals)
 
 
 def _closest_others(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
@@ -80,12 +85,11 @@ def _closest_others(queries: pa.Table, candidates: pa.Table, count: int) -> pa.T
     return pairs.filter(pc.not_equal(pairs["id"], pairs["neighbour_id"]))
 
 
-def approximate_neighbours(vectors: DataFrame, count: int, *, block_elements: int = BLOCK_ELEMENTS) -> DataFrame:
+def exact_neighbours(vectors: DataFrame, count: int, *, block_elements: int = BLOCK_ELEMENTS) -> DataFrame:
     """The ``count`` most similar others of every vector, ranked as in :func:`nearest`. None is missed.
 
     The vectors are dealt into blocks, and every two blocks meet in one tile, so a task's memory is bounded while
-    the work is quadratic. Hashing would spare few pairs: where the nearest vectors are only loosely alike, the
-    tables that it takes to find them bring most pairs together. A repeated id counts once, with its best cosine.
+    the work is quadratic; ``vector_index`` spares most of it. A repeated id counts once, with its best cosine.
     """
     elements = vectors.agg(F.sum(F.size("vector"))).first()[0] or 0
     cores = vectors.sparkSession.sparkContext.defaultParallelism
@@ -106,9 +110,9 @@ def approximate_neighbours(vectors: DataFrame, count: int, *, block_elements: in
         # A tile is much work for its bytes, so Spark is not left to merge the partitions by size.
         .repartition(blocks * blocks, "low", "high")
         .groupBy("low", "high")
-        .applyInArrow(search, _PAIRS)
+        .applyInArrow(search, PAIRS)
         .repartition("id")
         .groupBy("id", "neighbour_id")
         .agg(F.max("cosine").alias("cosine"))
     )
-    return top_per_group(pairs, ["id"], [F.round("cosine", COSINE_DECIMALS).desc(), "neighbour_id"], count)
+    return closest_first(pairs, count)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import SCORE_DECIMALS, best_first, top_matches
-from signalyard.operators.vectors import approximate_neighbours, nearest, usable_vectors
+from signalyard.operators.vector_index import SAMPLE_SIZE, VectorIndex
+from signalyard.operators.vectors import closest_first, exact_neighbours, nearest, usable_vectors
 from signalyard.sources.catalog import read_table
 from signalyard.sources.texts import read_corpus, read_questions
+from signalyard.workspace import output_folder, spill
 
 DIMENSIONS = 64
 
@@ -31,16 +36,66 @@ def vector_search(
 
 
 def approx_vector_neighbours(
-    spark: SparkSession, data_dir: str, *, count: int = 5, dimensions: int = DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    count: int = 5,
+    recall: float = 0.95,
+    sample_size: int = SAMPLE_SIZE,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
-    """Find close neighbours of every stored vector.
+    """Find close neighbours of every stored vector through an ``index``, which is kept for further searches.
 
-    Each is compared with all others, so they are the closest at any size, and the work grows with its square.
+    The index is fitted on at most ``sample_size`` vectors and holds all. It is probed as far as it takes to find
+    the share ``recall`` of the true neighbours. A recall of 1 builds no index and compares all pairs.
     """
-    found = approximate_neighbours(_stored_vectors(spark, data_dir, dimensions), count)
+    vectors = _stored_vectors(spark, data_dir, dimensions)
+    if recall == 1:
+        found = exact_neighbours(vectors, count)
+    else:
+        folder = f"{output_folder(spark, 'approx_vector_neighbours', out_dir)}/index"
+        index = VectorIndex.build(vectors, folder, sample_size)
+        found = index.neighbours(count, index.recall_curve(count).probes_for(recall))
     return found.select(F.col("id").alias("vec_id"), "place", "neighbour_id", "cosine")
 
 
+def vector_index_recall(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    targets: Sequence[float] = (0.8, 0.95),
+    count: int = 5,
+    query_every: int = 50,
+    sample_size: int = SAMPLE_SIZE,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """Show for some recall targets what an ``index`` of the stored vectors costs, and what it really finds.
+
+    The queries are the vectors whose id is divisible by ``query_every``, and an exact search of all vectors gives
+    their true neighbours. ``share_compared`` is the part of the index that a query is expected to meet.
+    """
+    vectors = _stored_vectors(spark, data_dir, dimensions)
+    index = VectorIndex.build(vectors, f"{output_folder(spark, 'vector_index_recall', out_dir)}/index", sample_size)
+    queries, curve = vectors.where(F.col("id") % query_every == 0), index.recall_curve(count)
+    others = nearest(queries, vectors, count + 1).where("id != neighbour_id")
+    truth = spill(closest_first(others, count).select("id", "neighbour_id"))
+
+    def trial(target: float) -> DataFrame:
+        probes = index.probed(curve.probes_for(target), count + 1)
+        return truth.join(index.search(queries, count + 1, probes), ["id", "neighbour_id"], "left").agg(
+            F.lit(float(target)).alias("target"),
+            F.lit(len(index.lists.sizes)).alias("lists"),
+            F.lit(probes).alias("probes"),
+            F.lit(curve.share_compared(probes)).alias("share_compared"),
+            F.count("*").alias("true_neighbours"),
+            F.try_divide(F.count("place"), F.count("*")).alias("recall"),
+        )
+
+    return reduce(DataFrame.unionByName, map(trial, targets))
+
+
 def hybrid_search(
     spark: SparkSession, data_dir: str, *, count: int = 10, depth: int = 50, dimensions: int = DIMENSIONS
 ) -> DataFrame:

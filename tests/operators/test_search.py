@@ -9,7 +9,7 @@ import pytest
 from signalyard.operators.blocks import Search, search_in_blocks
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import best_first, contenders
-from signalyard.operators.vectors import _PAIRS, _closest, approximate_neighbours, nearest, usable_vectors
+from signalyard.operators.vectors import PAIRS, _closest, exact_neighbours, nearest, usable_vectors
 from signalyard.session import overridden
 from tests.support import assert_rows, frame, rows
 
@@ -79,16 +79,16 @@ def test_nearest_equals_comparing_all_pairs(spark, block):
     assert_rows(nearest(vectors_of(spark, queries), vectors_of(spark, candidates), 3, block_elements=block), expected)
 
 
-def test_approximate_neighbours_are_nearly_as_close_as_the_exact_ones(spark):
+def test_exact_neighbours_are_nearly_as_close_as_the_exact_ones(spark):
     matrix = np.random.default_rng(10).normal(size=(1500, 64))
     matrix[1000:] = matrix[1000]
     cosines = unit(matrix) @ unit(matrix).T
     np.fill_diagonal(cosines, -1)
-    found = rows(approximate_neighbours(vectors_of(spark, matrix), 5))
+    found = rows(exact_neighbours(vectors_of(spark, matrix), 5))
     assert Counter(own for own, *_ in found) == dict.fromkeys(range(1500), 5)
     assert all(cosine == pytest.approx(cosines[own, other]) for own, other, cosine, _ in found)
     assert np.mean([cosine for own, _, cosine, _ in found if own < 1000]) > 0.9 * np.sort(cosines[:1000])[:, -5:].mean()
-    assert sorted(rows(approximate_neighbours(vectors_of(spark, matrix).repartition(3), 5))) == sorted(found)
+    assert sorted(rows(exact_neighbours(vectors_of(spark, matrix).repartition(3), 5))) == sorted(found)
 
 
 @pytest.mark.parametrize("spread", [100, 0.1], ids=["scattered", "crowded"])
@@ -101,19 +101,19 @@ def test_no_true_neighbour_is_missed_however_the_vectors_are_tiled(spark, spread
     expected = {(own, place, other) for own, others in enumerate(best) for place, other in enumerate(others, 1)}
     vectors = vectors_of(spark, matrix)
     for settings in ({}, {"block_elements": 25_000}):
-        found = rows(approximate_neighbours(vectors, 5, **settings), "id", "place", "neighbour_id")
+        found = rows(exact_neighbours(vectors, 5, **settings), "id", "place", "neighbour_id")
         assert len(expected.intersection(found)) == len(found) == 3000 * 5
 
 
 def test_a_repeated_id_takes_one_place_and_crowds_out_no_neighbour(spark):
     records = [(key, [math.cos(key / 50), math.sin(key / 50)]) for key in range(40)]
     vectors = frame(spark, "id long, vector array<double>", [*records, *records[:2] * 9, (None, [1.0, 0.0])])
-    found = approximate_neighbours(vectors, 12).where("id = 0")
+    found = exact_neighbours(vectors, 12).where("id = 0")
     assert_rows(found.select("place", "neighbour_id"), [(key, key) for key in range(1, 13)])
 
 
 def test_with_few_vectors_all_others_are_neighbours(spark):
-    assert approximate_neighbours(vectors_of(spark, np.eye(3)), 5).count() == 6
+    assert exact_neighbours(vectors_of(spark, np.eye(3)), 5).count() == 6
 
 
 @pytest.mark.parametrize("size", [2000, 16_000])
@@ -121,13 +121,13 @@ def test_neighbours_within_crowded_clusters_stay_close_as_the_table_grows(spark,
     chance = np.random.default_rng(size)
     matrix = unit(chance.normal(size=(3, 64))[chance.integers(3, size=size)] + chance.normal(size=(size, 64)))
     exact = np.sort(matrix[:300] @ matrix.T)[:, -6:-1].mean()
-    found = approximate_neighbours(vectors_of(spark, matrix), 5).where("id < 300")
+    found = exact_neighbours(vectors_of(spark, matrix), 5).where("id < 300")
     assert np.mean(rows(found, "cosine")) > 0.95 * exact
 
 
 def test_a_task_passes_on_its_winners_once_however_many_blocks_it_reads(spark):
     chance = np.random.default_rng(11)
     queries, corpus = (vectors_of(spark, chance.normal(size=(size, 4))) for size in (2, 500))
-    search = Search(partial(_closest, count=3, decimals=9), _PAIRS, "vector", ["id", "cosine", "neighbour_id"], 3, 9)
+    search = Search(partial(_closest, count=3, decimals=9), PAIRS, "vector", ["id", "cosine", "neighbour_id"], 3, 9)
     with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 10):
         assert search_in_blocks(queries, corpus.coalesce(1), search, block_elements=40).count() == 2 * 3

@@ -1,4 +1,4 @@
-"""IPv4 addresses and address ranges."""
+"""IP addresses and address ranges."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from ipaddress import IPv4Network
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalyard.functions.columns import ColumnOrName, bind, first_match
+from signalyard.functions.columns import ColumnOrName, bind, column, first_match
 from signalyard.functions.patterns import matches_whole
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_GROUPS = r"(\p{XDigit}{1,4}(:\p{XDigit}{1,4}){0,7})?"
 
 
 def ipv4_number(address: ColumnOrName) -> Column:
@@ -21,8 +22,47 @@ def ipv4_number(address: ColumnOrName) -> Column:
     return F.when(matches_whole(address, rf"{_OCTET}(\.{_OCTET}){{3}}"), number)
 
 
+def _ipv4_digits(address: ColumnOrName) -> Column:
+    return F.lpad(F.hex(ipv4_number(address)), 8, "0")
+
+
+def _ipv6_digits(address: Column) -> Column:
+    def digits(groups: Column) -> Column:
+        return F.array_join(F.transform(F.array_remove(F.split(groups, ":"), ""), lambda one: F.lpad(one, 4, "0")), "")
+
+    def filled(halves: Column) -> Column:
+        head, tail = halves[0], F.get(halves, 1)
+        room = 32 - F.length(tail)
+        whole = F.when(tail.isNull() & (F.length(head) == 32), head)
+        return whole.when(F.length(head) < room, F.concat(F.rpad(head, room, "0"), tail))
+
+    def parsed(text: Column) -> Column:
+        halves = F.transform(F.split(text, "::"), digits)
+        return F.when(matches_whole(text, f"{_GROUPS}(::{_GROUPS})?"), bind(halves, filled))
+
+    dotted_end = F.overlay(_ipv4_digits(F.substring_index(address, ":", -1)), F.lit(":"), 5, 0)
+    return bind(F.coalesce(F.regexp_replace(address, F.lit(r"[^:]++\z"), dotted_end), address), parsed)
+
+
+def address_digits(address: ColumnOrName) -> Column:
+    """An IPv4 or IPv6 address as 8 or 32 hexadecimal digits; null for malformed text."""
+    address = column(address)
+    return F.when(address.contains(":"), F.upper(_ipv6_digits(address))).otherwise(_ipv4_digits(address))
+
+
+def address_text(digits: ColumnOrName) -> Column:
+    """The address with these :func:`address_digits`. The zeros at the end of an IPv6 address are written ``::``."""
+    octets = (F.conv(F.substring(digits, at, 2), 16, 10) for at in range(1, 8, 2))
+    groups = F.regexp_replace(F.regexp_replace(digits, r"(....)(?!\z)", "$1:"), r"\b0{1,3}", "")
+    shortened = F.lower(F.regexp_replace(groups, r"(\A|:)0(:0)+\z", "::"))
+    return F.when(F.length(digits) == 8, F.concat_ws(".", *octets)).otherwise(shortened)
+
+
 def narrowest_range(address: ColumnOrName, ranges: Mapping[str, str], default: str | None) -> Column:
-    """The label of the narrowest CIDR range that holds ``address``, else ``default``."""
+    """The label of the narrowest of a few IPv4 ranges that holds ``address``, else ``default``.
+
+    For a table of ranges there is ``signalyard.operators.networks``.
+    """
     networks = sorted(
         ((IPv4Network(cidr), label) for cidr, label in ranges.items()),
         key=lambda entry: entry[0].num_addresses,

@@ -2,7 +2,7 @@
 
 from signalyard.sources.sql import integer, json_object, number, string
 
-_REQUESTS = rf"""lines AS (
+REQUESTS = rf"""lines AS (
     SELECT *, {json_object("line_text")} AS j,
            regexp_extract(line_text, '^(\S+) - \S+ \[([^\]]*)\] "([^"]*)" (\d+) (\S+) "[^"]*" "([^"]*)"$',
                           ['addr', 'time', 'request', 'status', 'bytes', 'agent']) AS c
@@ -23,7 +23,7 @@ requests AS (
     FROM fields WHERE remote_addr <> '' AND status IS NOT NULL AND ts IS NOT NULL)"""
 
 ACCESS_LOG_INGEST = f"""
-WITH {_REQUESTS}
+WITH {REQUESTS}
 SELECT file_path, line_no, ts, remote_addr, CASE WHEN regular THEN split_part(request, ' ', 1) END AS method,
        CASE WHEN regular THEN split_part(target, '?', 1) END AS url_path,
        CASE WHEN regular THEN query_string END AS query, try_cast(status AS INT) AS status, bytes_sent, request_time,
@@ -32,7 +32,7 @@ SELECT file_path, line_no, ts, remote_addr, CASE WHEN regular THEN split_part(re
 FROM (SELECT *, regexp_full_match(request, '[^ ]+ [^ ]+ [^ ]+') AS regular FROM requests)"""
 
 RATE_LIMIT_AUDIT = f"""
-WITH {_REQUESTS},
+WITH {REQUESTS},
 clients AS (
     SELECT host, remote_addr, count(*) AS requests,
            list([epoch(ts)::BIGINT, 0, 0, 0, NULL] ORDER BY ts) AS arrivals
@@ -49,7 +49,7 @@ SELECT host, remote_addr, requests, state[3] AS rejected, state[4]::INT AS peak_
 FROM replayed"""
 
 EDGE_TRAFFIC_SCREENING = rf"""
-WITH {_REQUESTS}
+WITH {REQUESTS}
 SELECT ts::DATE AS request_day,
        CASE WHEN NOT regexp_full_match(remote_addr || '.', '((25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){{4}}') THEN 'us-east'
             WHEN remote_addr LIKE '192.0.2.%' THEN 'eu-west' WHEN remote_addr LIKE '198.51.100.%' THEN 'ap-south'
@@ -58,3 +58,23 @@ SELECT ts::DATE AS request_day,
        count(*) AS requests, count(*) FILTER (query_string ILIKE '%select%from%') AS denied,
        count(DISTINCT remote_addr) AS client_count
 FROM requests GROUP BY ALL"""
+
+UPSTREAM_HEALTH_AUDIT = f"""
+WITH RECURSIVE
+tries AS (
+    SELECT host, epoch(try_strptime({string("j", "time_local")}, '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS t,
+           trim(unnest(string_split({string("j", "upstream_addr")}, ',')), ' ') AS backend,
+           trim(unnest(string_split({string("j", "upstream_status")}, ',')), ' ') IN ('500', '502', '503', '504') AS bad
+    FROM (SELECT host, {json_object("line_text")} AS j FROM file_lines WHERE kind = 'access')),
+attempts AS (SELECT * FROM tries WHERE t IS NOT NULL AND backend NOT IN ('', '-')),
+thirds AS (
+    SELECT *, lag(t, 2) OVER (PARTITION BY host, backend ORDER BY t) AS since FROM attempts WHERE bad
+    QUALIFY since > t - 30),
+outages AS (
+    SELECT host, backend, min(t) AS began FROM thirds GROUP BY ALL
+    UNION ALL
+    SELECT host, backend, min(t) FROM outages JOIN thirds USING (host, backend) WHERE since >= began + 30 GROUP BY ALL)
+SELECT host, backend, attempts, failures, count(began) AS outages, to_timestamp(min(began)) AS first_outage_at,
+       to_timestamp(max(began)) AS last_outage_at
+FROM (SELECT host, backend, count(*) AS attempts, count(*) FILTER (bad) AS failures FROM attempts GROUP BY ALL)
+LEFT JOIN outages USING (host, backend) GROUP BY ALL"""

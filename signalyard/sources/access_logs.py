@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import parse_integer
 from signalyard.functions.text import non_empty
-from signalyard.operators.parsing import computed_once, integer, number, string, with_json_fields
+from signalyard.operators.parsing import computed_once, integer, json_objects, number, string, with_json_fields
 from signalyard.operators.sizing import spread
 from signalyard.sources.files import shipped_lines
 
@@ -73,3 +73,20 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of the shipped access logs, parsed."""
     return parse_access_lines(spread(shipped_lines(spark, data_dir, "access")))
+
+
+def read_backend_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``backend`` that a ``host`` tried for a request, with ``ts`` and the ``status`` as text.
+
+    Only JSON lines name backends. They list those of one request with commas, and their statuses in the same order.
+    """
+    fields = {name: string(name) for name in ("time_local", "upstream_addr", "upstream_status")}
+    lines = json_objects(spread(shipped_lines(spark, data_dir, "access")), "line_text", fields)
+    tried = F.arrays_zip(F.split("upstream_addr", ","), F.coalesce(F.split("upstream_status", ","), F.array()))
+    attempts = lines.select("host", "time_local", F.inline(tried).alias("backend", "status")).select(
+        "host",
+        _given(F.trim("backend")).alias("backend"),
+        F.try_to_timestamp("time_local", F.lit(TIME_FORMAT)).alias("ts"),
+        F.trim("status").alias("status"),
+    )
+    return attempts.dropna(subset=["backend", "ts"])

@@ -24,6 +24,7 @@ from signalyard.plans.logs.serverless import (
 )
 from signalyard.plans.logs.traces import service_call_graph, trace_span_tree, trace_timelines
 from signalyard.plans.logs.usage import approx_distinct_users, latest_observation_tile, query_history_insights
+from signalyard.plans.logs.watchlist import log_watchlist_scan
 
 __all__ = [
     "approx_distinct_users",
@@ -42,6 +43,7 @@ __all__ = [
     "latest_observation_tile",
     "log_message_counts",
     "log_pii_redaction",
+    "log_watchlist_scan",
     "query_history_insights",
     "recent_errors",
     "service_call_graph",

@@ -4,8 +4,9 @@ A term weighs its count in an entry times ``ln((N + 1) / (df + 1))``. An entry's
 the weights of the distinct terms they share.
 
 Common words make nearly every entry match every query, so a join on the term would shuffle about one
-row per pair. Instead each entry is tokenised once and cut down to the asked terms and their counts. Spark
-counts the document frequencies from that, and each task then passes on only its best entries per query.
+row per pair. Instead each entry is tokenised once and never shuffled. Spark counts the document frequencies
+of the asked terms, and each task then passes on only its best entries per query. For short queries, or for
+many batches over one corpus, ``search_index`` does less work.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import ColumnOrName, column
 from signalyard.functions.text import tally
 from signalyard.operators.blocks import BLOCK_ELEMENTS, Search, search_in_blocks
-from signalyard.operators.joins import skew_join
+from signalyard.operators.joins import sieved, skew_join
 from signalyard.operators.ranking import top_per_group
 from signalyard.workspace import spill
 
@@ -63,18 +64,21 @@ def _leaders(scores: np.ndarray, count: int) -> np.ndarray:
     return close[np.arange(len(close)) - np.searchsorted(scores[close], scores[close]) < count]
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return np.asarray(pc.list_flatten(table[name]))
+def _postings(entries: pa.Table, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries that hold each term of the ``vocabulary``, how often they do, and where each term's run starts."""
+    found = pc.index_in(pc.list_flatten(entries["terms"]), vocabulary)
+    owners = np.asarray(pc.list_parent_indices(entries["terms"]).filter(found.is_valid()))
+    pairs, tf = np.unique(np.asarray(found.drop_null(), np.int64) * entries.num_rows + owners, return_counts=True)
+    return pairs % entries.num_rows, tf, np.searchsorted(pairs, np.arange(len(vocabulary) + 1) * entries.num_rows)
 
 
 def _search_block(queries: pa.Table, entries: pa.Table, keys: Sequence[str], count: int) -> pa.Table:
     """Score a block of entries term by term, through their postings in order of term."""
     entries = entries.sort_by([(key, "ascending") for key in keys])
-    by_term = np.argsort(_flat(entries, "terms"))
-    terms, tf = _flat(entries, "terms")[by_term], _flat(entries, "tf")[by_term]
-    holders = np.asarray(pc.list_parent_indices(entries["terms"]))[by_term]
-    starts, stops = (np.searchsorted(terms, _flat(queries, "terms"), side).tolist() for side in ("left", "right"))
-    asked = zip(map(slice, starts, stops), _flat(queries, "idf"))
+    terms = pc.list_flatten(queries["terms"]).combine_chunks().dictionary_encode()
+    (holders, tf, bounds), numbers = _postings(entries, terms.dictionary), np.asarray(terms.indices)
+    runs = map(slice, bounds[numbers].tolist(), bounds[numbers + 1].tolist())
+    asked = zip(runs, np.asarray(pc.list_flatten(queries["idf"])))
 
     winners = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
     for item_id, length in zip(queries["item_id"].to_pylist(), pc.list_value_length(queries["terms"]).to_pylist()):
@@ -97,21 +101,12 @@ def contenders(
 
     Both ``entries`` and ``queries`` need an array ``tokens``; a query is named by ``item_id``.
     """
-    asked = queries.select("item_id", F.explode(F.array_distinct("tokens")).alias("token"))
-    vocabulary = spill(asked.select("token").distinct().withColumn("term", F.monotonically_increasing_id()))
-    # The outer explode keeps Catalyst from tokenising once more for a filter on empty lists.
-    occurrences = skew_join(entries.select(*keys, F.explode_outer("tokens").alias("token")), vocabulary, ["token"])
-    corpus = spill(
-        occurrences.groupBy(*keys, "term")
-        .agg(F.count("*").cast("int").alias("tf"))
-        .repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.collect_list("term").alias("terms"), F.collect_list("tf").alias("tf"))
-    )
-    holders = corpus.select(F.explode("terms").alias("term")).groupBy("term").count().join(vocabulary, "term")
-    weighted_term = F.struct("token", "term", idf(entries.count(), "count").alias("idf"))
+    asked = queries.select("item_id", F.explode(F.array_distinct("tokens")).alias("term"))
+    corpus = spill(entries.select(*keys, F.col("tokens").alias("terms")))
+    held = sieved(corpus.select(F.explode(F.array_distinct("terms")).alias("term")), asked, "term")
+    weighted_term = F.struct("term", idf(corpus.count(), "count").alias("idf"))
     weighted = (
-        skew_join(asked, holders, ["token"])
+        skew_join(asked, held.groupBy("term").count(), ["term"])
         .groupBy("item_id")
         .agg(F.sort_array(F.collect_list(weighted_term)).alias("own"))
         .select("item_id", F.col("own.term").alias("terms"), "own.idf")

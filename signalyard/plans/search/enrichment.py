@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import patterns, text
 from signalyard.functions.columns import first_label
+from signalyard.functions.numbers import finite
 from signalyard.operators.joins import skew_join
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import characteristic_terms, term_counts
@@ -30,32 +31,73 @@ def key_phrases(spark: SparkSession, data_dir: str, *, count: int = 3, words: in
     return best.select("doc_id", "place", F.col("term").alias("phrase"), "score")
 
 
-def _per_term(table: DataFrame, value: Column) -> DataFrame:
-    """A word list with one row per language and lower-case term."""
-    return table.groupBy("lang", text.lower("term").alias("term")).agg(value)
+def _listed(word_lists: DataFrame, *names: str) -> DataFrame:
+    """The entries of these lists, each term as a ``phrase`` of so many ``words``, spelled as documents are read."""
+    spelled = word_lists.where(F.col("list_name").isin(*names)).withColumn("tokens", text.tokens("term"))
+    return spelled.withColumns({"phrase": F.array_join("tokens", " "), "words": F.size("tokens")}).where("words > 0")
 
 
-def _tones(index: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The ``sentiment`` of the documents that have words of their language's lexicon, with a score from -1 to 1."""
-    polar = skew_join(index, _per_term(lexicon, F.avg("polarity").alias("polarity")), ["lang", "term"])
-    weight = F.col("tf") * F.col("polarity")
-    score = F.sum(weight) / F.sum(F.abs(weight))
-    label = first_label({"positive": score >= 0.5, "negative": score <= -0.5}, "mixed")
-    return polar.where("polarity != 0").groupBy("doc_id").agg(label.alias("sentiment"), score.alias("sentiment_score"))
+def _phrases(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every word of the documents, and every run of as many ``words`` as some entry has, with where it is ``at``."""
+    lengths = sorted({1, *entries.agg(F.collect_set("words")).first()[0]})
+    return (
+        documents.select("doc_id", "lang", "tokens", F.posexplode_outer("tokens").alias("at", "word"))
+        .withColumn("words", F.explode(F.lit(lengths)))
+        .where(F.col("at") + F.col("words") <= F.size("tokens"))
+        .selectExpr("doc_id", "lang", "at", "words", "concat_ws(' ', slice(tokens, at + 1, words)) AS phrase")
+    )
+
+
+def _segmented(documents: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """Each document as ``pieces`` with their polarity and translation: from the left, always the longest listed one."""
+
+    def take(kept: Column, found: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        return F.when(found["at"] < last["at"] + last["words"], kept).otherwise(F.array_append(kept, found))
 
+    def places(found: Column) -> Column:
+        return F.sequence(found["at"], found["at"] + found["words"] - 1)
 
-def _translations(documents: DataFrame, glossary: DataFrame, language: str) -> DataFrame:
-    """The documents in other languages, word for word. A word that the glossary lacks stays as it is."""
-    foreign = documents.where(F.col("lang") != language)
-    words = foreign.select("doc_id", "lang", F.posexplode("tokens").alias("at", "term"))
-    looked_up = skew_join(words, _per_term(glossary, F.min("translation").alias("known")), ["lang", "term"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("at", F.coalesce("known", "term").alias("word"))))
-    return looked_up.groupBy("doc_id").agg(
-        F.array_join(in_order["word"], " ").alias("translation"),
-        (F.count("known") / F.count("*")).alias("translated_share"),
+    meanings = F.avg(finite("polarity")).alias("polarity"), F.min("translation").alias("translation")
+    entries = _listed(word_lists, "lexicon", "glossary").groupBy("lang", "phrase", "words").agg(*meanings)
+    entries = spill(entries.dropna(how="all", subset=["polarity", "translation"]))
+    is_word, is_listed = F.col("words") == 1, F.isnotnull("polarity") | F.isnotnull("translation")
+    piece = F.struct("at", (-F.col("words")).alias("longest_first"), "words", "phrase", "polarity", "translation")
+    return (
+        skew_join(_phrases(documents, entries), entries, ["lang", "phrase", "words"], "left")
+        .where(is_word | is_listed)
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_word, piece))).alias("singles"),
+            F.sort_array(F.collect_list(F.when(~is_word, piece))).alias("longer"),
+        )
+        .withColumn("longer", F.aggregate("longer", F.slice("longer", 1, 0), take))
+        .withColumn("alone", F.array_except("singles.at", F.flatten(F.transform("longer", places))))
+        .withColumn("pieces", F.sort_array(F.concat("longer", F.transform("alone", lambda at: F.get("singles", at)))))
+        .select("doc_id", "pieces")
     )
 
 
+def _tones_and_translations(documents: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """A ``sentiment`` with a score from -1 to 1, and a ``translation`` in which unlisted words stay as they are."""
+
+    def total(amount: Callable[[Column], Column]) -> Column:
+        return F.aggregate("pieces", F.lit(0.0), lambda so_far, piece: so_far + F.coalesce(amount(piece), F.lit(0)))
+
+    tone = F.try_divide(total(lambda piece: piece["polarity"]), total(lambda piece: F.abs(piece["polarity"])))
+    translated = total(lambda piece: F.when(piece["translation"].isNotNull(), piece["words"]))
+    rendered = F.transform("pieces", lambda piece: F.coalesce(piece["translation"], piece["phrase"]))
+    found = _segmented(documents, word_lists).select(
+        "doc_id",
+        tone.alias("sentiment_score"),
+        F.array_join(rendered, " ").alias("translation"),
+        (translated / total(lambda piece: piece["words"])).alias("translated_share"),
+    )
+    score = F.col("sentiment_score")
+    labels = {"positive": score >= 0.5, "negative": score <= -0.5, "mixed": score.isNotNull()}
+    return found.withColumn("sentiment", first_label(labels))
+
+
 def _summary(sentences: int) -> Column:
     """The sentences that hold the most ``keywords``, in their original order."""
 
@@ -78,15 +120,13 @@ def _written_entities(documents: DataFrame) -> DataFrame:
     )
 
 
-def _named_entities(documents: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def _named_entities(documents: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The entities whose aliases occur as whole words. An alias of several is linked to the likeliest."""
-    spelled = gazetteer.withColumn("words", text.tokens("alias")).where(F.size("words") > 0)
-    aliases = spill(top_per_group(spelled, ["words"], [F.desc("prior"), "entity_id"], 1))
-    lengths = aliases.agg(F.collect_set(F.size("words"))).first()[0] or [1]
-    phrases = F.array_distinct(F.concat(*(text.ngrams("tokens", length) for length in lengths)))
-    known = aliases.select(F.array_join("words", " ").alias("phrase"), *ENTITY)
-    found = skew_join(documents.select("doc_id", F.explode(phrases).alias("phrase")), known, ["phrase"])
-    return found.select("doc_id", *ENTITY).distinct()
+    named = _listed(word_lists, "gazetteer").dropna(subset="entity_id")
+    likeliest = top_per_group(named, ["phrase"], [F.desc("prior_weight"), "entity_id", "kind", "entity_name"], 1)
+    entity = F.col("entity_id").cast("string"), "kind", F.col("entity_name").alias("name")
+    aliases = spill(likeliest.select("phrase", "words", *entity))
+    return skew_join(_phrases(documents, aliases), aliases, ["phrase", "words"]).select("doc_id", *ENTITY).distinct()
 
 
 def document_enrichment_index(
@@ -103,19 +143,17 @@ def document_enrichment_index(
     """Build the inverted ``search_index`` and a ``knowledge`` store of documents, mentions and entities.
 
     A document gets keywords, an extractive summary, a sentiment, links to its entities and a translation into
-    ``language``. The last three come from the tables ``lexicon``, ``gazetteer`` and ``glossary``, which lie in
-    ``word_lists_dir`` or else beside the documents and may be of any size. Whatever needs a trained model plugs
+    ``language``. The last three come from the table ``word_lists``, which lies in ``word_lists_dir`` or else beside
+    the documents and may be of any size. A listed phrase overrides its words. Whatever needs a trained model plugs
     in through ``skills``: each is a function of the text column, for instance a pandas UDF, and adds a column.
     """
     out = output_folder(spark, "document_enrichment_index", out_dir)
     documents = read_corpus(spark, data_dir)
-    lexicon, gazetteer, glossary = (
-        read_table(spark, word_lists_dir or data_dir, name) for name in ("lexicon", "gazetteer", "glossary")
-    )
+    word_lists = read_table(spark, word_lists_dir or data_dir, "word_lists")
     # Sorted files let a lookup of one term skip nearly all pages.
     postings = term_counts(documents, ["doc_id", "lang"], "tokens").sortWithinPartitions("term")
     index = lake.overwrite(postings, f"{out}/search_index")
-    mentions = _written_entities(documents).unionByName(_named_entities(documents, gazetteer))
+    mentions = _written_entities(documents).unionByName(_named_entities(documents, word_lists))
     mentions = lake.overwrite(mentions, f"{out}/knowledge/mentions")
     lake.overwrite(mentions.groupBy(*ENTITY).agg(F.count("*").alias("documents")), f"{out}/knowledge/entities")
 
@@ -125,8 +163,8 @@ def document_enrichment_index(
         .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("keywords"))
     )
     links = mentions.groupBy("doc_id").agg(F.sort_array(F.collect_set("entity_id")).alias("entity_ids"))
-    enriched = documents.drop("tokens")
-    for findings in (best_terms, links, _tones(index, lexicon), _translations(documents, glossary, language)):
+    enriched, is_foreign = documents.drop("tokens"), F.col("lang") != language
+    for findings in (best_terms, links, _tones_and_translations(documents, word_lists)):
         enriched = enriched.join(findings, "doc_id", "left")
     enriched = (
         enriched.withColumns({name: F.coalesce(name, F.array()) for name in ("keywords", "entity_ids")})
@@ -140,8 +178,7 @@ def document_enrichment_index(
             "keywords",
             "entity_ids",
             _summary(summary_sentences).alias("summary"),
-            "translation",
-            "translated_share",
+            *(F.when(is_foreign, F.col(name)).alias(name) for name in ("translation", "translated_share")),
             *(skill(F.col("text")).alias(name) for name, skill in (skills or {}).items()),
         )
     )

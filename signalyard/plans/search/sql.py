@@ -96,3 +96,24 @@ WITH {_weights(_PHRASES, "doc_id")}
 SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 6) DESC, term)::INT AS place,
        term AS phrase, weight AS score
 FROM weights QUALIFY place <= 3"""
+
+FIELDED_SEARCH = f"""
+WITH fields AS (
+    SELECT doc_id, unnest(['title', 'body']) AS field, unnest([title, substr(text, length(title) + 2)]) AS content
+    FROM (SELECT *, split_part(text, chr(10), 1) AS title FROM documents)),
+weights AS (
+    SELECT doc_id, field, term,
+           count(*) * ln(((SELECT count(*) FROM documents) + 1) / (count(*) OVER (PARTITION BY field, term) + 1)) AS w
+    FROM (SELECT doc_id, field, unnest({tokens("content")}) AS term FROM fields) GROUP BY doc_id, field, term),
+queries AS (
+    SELECT item_id, clause_no::INT AS clause_no, list_distinct({tokens("clause")}) AS terms,
+           unnest(['title', 'title,body']) AS search_fields
+    FROM (SELECT item_id, unnest(clauses) AS clause, generate_subscripts(clauses, 1) AS clause_no
+          FROM (SELECT item_id, regexp_split_to_array(text, '[.,]') AS clauses FROM benchmark)))
+SELECT item_id, clause_no, search_fields,
+       row_number() OVER (PARTITION BY item_id, clause_no, search_fields
+                          ORDER BY round(sum(w), 6) DESC, doc_id)::INT AS place,
+       doc_id, sum(w) AS score
+FROM (SELECT * EXCLUDE terms, len(terms) AS needed, unnest(terms) AS term FROM queries) JOIN weights USING (term)
+WHERE contains(search_fields, field) GROUP BY item_id, clause_no, search_fields, needed, doc_id
+HAVING count(DISTINCT term) = needed QUALIFY place <= 10"""

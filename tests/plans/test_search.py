@@ -1,11 +1,13 @@
 """The documents and chat turns in this module are made up for the tests."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from signalyard.plans import search
 from signalyard.plans.search import sql
-from tests.support import assert_matches_sql, assert_rows, frame, rows, stored
+from tests.support import DataFolder, assert_matches_sql, assert_rows, frame, rows, stored
 
 
 @pytest.fixture
@@ -44,11 +46,15 @@ def test_vector_search_skips_vectors_without_a_direction(spark, data):
 
 @pytest.fixture
 def word_lists(data):
-    english = [("en", "Great", 1), ("en", "broken", -1)]
-    data.add("lexicon", [*english, ("de", "gut", 1), ("de", "gift", -2), ("fr", "bon", 1)])
-    places = [("New York", "Q1", "place", "New York", 1), ("nueva york", "Q1", "place", "New York", 1)]
-    data.add("gazetteer", [*places, ("Paris", "Q2", "place", "Paris", 0.9), ("paris", "Q3", "person", "Paris", 0.1)])
-    data.add("glossary", [("de", "gut", "good"), ("de", "Gift", "poison"), ("es", "en", "in"), ("fr", "bon", "good")])
+    tones = [("en", "Great", 1), ("en", "broken", -1), ("de", "gut", 1), ("de", "gift", -2), ("fr", "bon", 1)]
+    tones += [("de", "nicht gut ", -1), ("de", "gar nicht gut", -3), ("de", "aber", None)]
+    names = [("New York", 1, "place", "New York", 1), ("nueva york", 1, "place", "New York", 1)]
+    names += [("Paris", 2, "place", "Paris", 0.9), ("paris", 3, "person", "Paris", 0.1)]
+    meanings = [("de", "gut", "good"), ("de", "Gift", "poison"), ("es", "en", "in"), ("fr", "bon", "good")]
+    meanings += [("de", "nicht gut", "bad"), ("de", "gut so", "fine"), ("de", "aber", None)]
+    data.add("word_lists", [(term, "lexicon", lang, tone) for lang, term, tone in tones])
+    data.add("word_lists", [(term, "gazetteer", None, None, *entity) for term, *entity in names])
+    data.add("word_lists", [(term, "glossary", lang, *[None] * 5, meaning) for lang, term, meaning in meanings])
 
 
 @pytest.mark.usefixtures("word_lists")
@@ -77,13 +83,29 @@ def test_each_language_is_enriched_from_its_own_word_lists(spark, data):
     data.add("documents", [(n, text, lang) for n, (lang, text) in enumerate(texts.items())])
     enriched = search.document_enrichment_index(spark, data.path).orderBy("doc_id")
     assert rows(enriched, "sentiment", "entity_ids", "translation", "translated_share") == [
-        ("neutral", ["Q1"], None, None),
+        ("neutral", ["1"], None, None),
         ("mixed", [], "good good aber poison", 3 / 4),
-        ("neutral", ["Q1"], "in nueva york", 1 / 3),
-        ("positive", ["Q2"], "good paris", 1 / 2),
+        ("neutral", ["1"], "in nueva york", 1 / 3),
+        ("positive", ["2"], "good paris", 1 / 2),
     ]
 
 
+@pytest.mark.usefixtures("word_lists")
+def test_the_leftmost_and_longest_listed_phrase_overrides_its_words(spark, data):
+    data.add("documents", [(0, "Nicht gut so", "de"), (1, "Gut so, aber gar nicht gut", "de")])
+    enriched = search.document_enrichment_index(spark, data.path).orderBy("doc_id")
+    assert rows(enriched, "sentiment_score", "translation", "translated_share") == [
+        (-1, "bad so", 2 / 3),
+        (-0.5, "fine aber gar bad", 4 / 6),
+    ]
+
+
+def test_the_sample_word_lists_reach_all_four_languages(spark, sample_dir):
+    enriched = search.document_enrichment_index(spark, sample_dir).groupBy("lang")
+    figures = F.count_distinct("sentiment"), F.max(F.size("entity_ids")) > 0, F.avg("translated_share") > 0.5
+    assert_rows(enriched.agg(*figures), [(lang, 4, True, lang != "en" or None) for lang in ("de", "en", "es", "fr")])
+
+
 def direction(*start):
     return [*start, *[0.0] * (64 - len(start))]
 
@@ -101,3 +123,24 @@ def test_with_few_usable_vectors_each_has_all_others_as_neighbours(spark, data):
         search.approx_vector_neighbours(spark, data.path),
         [(1, 1, 2, 0.6), (1, 2, 3, 0.6), (2, 1, 1, 0.6), (2, 2, 3, -0.28), (3, 1, 1, 0.6), (3, 2, 2, -0.28)],
     )
+
+
+def test_a_recall_of_one_is_the_exact_search_and_the_default_comes_close(spark, sample_dir):
+    exact, near = (rows(search.approx_vector_neighbours(spark, sample_dir, **given)) for given in ({"recall": 1}, {}))
+    pairs = [{(own, other) for own, _, other, _ in found} for found in (exact, near)]
+    assert len(near) == len(exact) and len(set.intersection(*pairs)) >= 0.9 * len(exact)
+
+
+def test_a_higher_recall_target_compares_more_and_finds_more(spark, sample_dir):
+    trials = search.vector_index_recall(spark, sample_dir, targets=[0.6, 0.95], query_every=5).orderBy("target")
+    (low_share, low_recall), (high_share, high_recall) = rows(trials, "share_compared", "recall")
+    assert low_share < high_share < 1 and 0.6 <= low_recall < high_recall and high_recall >= 0.9
+
+
+def test_further_searches_need_only_the_index(spark, data, out, tmp_path):
+    data.add("documents", [(1, "Red tent\nfor two"), (2, "Tent\nred, red"), (3, "Stove")])
+    first = search.fielded_search(spark, data.add("benchmark", [(9, "?. tent RED")]), out).drop("score")
+    assert_rows(first, [(9, 2, "title", 1, 1), (9, 2, "title,body", 1, 2), (9, 2, "title,body", 2, 1)])
+    only_questions = DataFolder(tmp_path / "later").add("benchmark", [(5, "two stove")])
+    request = {"index_dir": f"{out}/index", "search_fields": ["body"], "mode": "any", "count": 1}
+    assert_rows(search.fielded_search(spark, only_questions, **request), [(5, 1, "body", 1, 1, math.log(2))])

@@ -14,8 +14,11 @@ from signalyard.plans.warehouse.reports import (
     revenue_hierarchy,
     tenant_quarter_pivot,
 )
+from signalyard.plans.warehouse.stored_queries import customer_top_orders, customer_version_revenue
 
 __all__ = [
+    "customer_top_orders",
+    "customer_version_revenue",
     "customer_year_sets",
     "dimension_hybrid_history",
     "dimension_scd2_load",

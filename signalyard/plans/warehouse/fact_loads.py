@@ -25,7 +25,7 @@ ORDER_LINE = ["order_number", "line_item"]
 MEASURES = ["quantity", "unit_price", "discount", "tax", "amount"]
 
 _TARGET_COLUMNS = [*ORDER_LINE, "stage_id", "quantity", "amount", "modified_at"]
-_RECENCY = ["modified_at", "stage_id"]
+RECENCY = ["modified_at", "stage_id"]
 
 
 def as_facts(lines: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def fact_load_with_key_lookup(
 
 def full_load(target: lake.SnapshotTable, lines: DataFrame) -> DataFrame:
     """Replace the target by the latest version of every order line."""
-    winners = latest_per_key(lines.select(*_TARGET_COLUMNS), ORDER_LINE, _RECENCY)
+    winners = latest_per_key(lines.select(*_TARGET_COLUMNS), ORDER_LINE, RECENCY)
     return target.write(winners.withColumn("load_run", F.lit(1)))
 
 
@@ -76,7 +76,7 @@ def incremental_load(target: lake.SnapshotTable, lines: DataFrame, run: int) ->
     mark = lake.highest(stored, F.unix_micros("modified_at"))
     fresh = lines if mark is None else lines.where(F.col("modified_at") > F.timestamp_micros(F.lit(mark)))
     changes = fresh.select(*_TARGET_COLUMNS, F.lit(run).alias("load_run"))
-    return target.write(dml.upsert(stored, changes, ORDER_LINE, _RECENCY))
+    return target.write(dml.upsert(stored, changes, ORDER_LINE, RECENCY))
 
 
 def incremental_order_load(

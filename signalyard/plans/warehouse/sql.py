@@ -130,3 +130,24 @@ SELECT tenant, count(DISTINCT cust_no) AS either_year,
        count(DISTINCT cust_no) FILTER (y = 2025) - both_years AS only_2025
 FROM (SELECT *, year(order_date) AS y FROM stage_orders) WHERE cust_no IS NOT NULL AND y IN (2024, 2025)
 GROUP BY tenant"""
+
+_CURRENT_LINES = """current_lines AS (
+    SELECT * FROM stage_orders
+    QUALIFY row_number() OVER (PARTITION BY order_number, line_item
+                               ORDER BY modified_at DESC NULLS LAST, stage_id DESC) = 1)"""
+
+CUSTOMER_TOP_ORDERS = f"""
+WITH {_CURRENT_LINES}
+SELECT member_key,
+       if(order_number IS NULL, 0,
+          row_number() OVER (PARTITION BY member_key ORDER BY sum(amount) DESC NULLS LAST, order_number))::INT AS place,
+       source_key, order_number, count(order_number) AS order_lines, sum(amount)::DECIMAL(22, 2) AS revenue
+FROM dim_members LEFT JOIN current_lines ON cust_no = source_key WHERE dim_name = 'customer' AND is_active
+GROUP BY member_key, source_key, order_number QUALIFY place <= 3"""
+
+CUSTOMER_VERSION_REVENUE = f"""
+WITH {_CURRENT_LINES}
+SELECT member_key, source_key, category, count(DISTINCT order_date) AS order_days, count(stage_id) AS order_lines,
+       sum(amount)::DECIMAL(22, 2) AS revenue
+FROM dim_members LEFT JOIN current_lines ON cust_no = source_key AND order_date >= start_date AND order_date < end_date
+WHERE dim_name = 'customer' GROUP BY ALL"""

@@ -100,3 +100,12 @@ FROM users WHERE tenant IN ('alder', 'birch')"""
 
 DOCUMENT_KEY_LOOKUP = """
 SELECT * FROM bucket_docs WHERE doc_key IN (SELECT record_key FROM topic_records WHERE topic = 'doc-writes')"""
+
+NESTED_FIELD_SELECTION = """
+SELECT poll_id, controller,
+       [if(c IS NULL, NULL, {
+            'node_name': c.node_name,
+            'executors': [if(e IS NULL, NULL, {'running': e.current_executable}) FOR e IN c.executors]})
+        FOR c IN computers] AS agents,
+       [if(j IS NULL, NULL, {'outcome': j.outcome, 'job_name': j.job_name}) FOR j IN jobs] AS jobs
+FROM ci_polls"""

@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.clock import MINUTE
 from signalyard.functions.columns import is_true
 from signalyard.functions.times import MICROS, bin_start, plus_seconds
-from signalyard.operators.ordered import ordered_scan, previous_row
+from signalyard.operators import sizing
+from signalyard.operators.ordered import Measure, ordered_scan, previous_row
+
+BLOCK_SLICES = 256
+
+
+def _sum_with_ties(amount: Column, backwards: bool) -> Measure:
+    """The sum of ``amount`` over the rows whose ``offset`` is at most this one's, or ``backwards`` at least."""
+    order = F.desc("offset") if backwards else F.asc("offset")
+    passed = (1, Window.unboundedFollowing) if backwards else (Window.unboundedPreceding, -1)
+    return Measure(
+        within=lambda rows: F.coalesce(F.sum(amount).over(rows.orderBy(order)), F.lit(0)),
+        summary=lambda _: F.sum(amount),
+        inherited=lambda summary, slices: F.coalesce(F.sum(summary).over(slices.rowsBetween(*passed)), F.lit(0)),
+        combine=lambda own, inherited: own + inherited,
+    )
 
 
 def with_trailing_mean(events: DataFrame, keys: Sequence[str], time: str, value: str, span_s: int) -> DataFrame:
@@ -18,19 +33,22 @@ def with_trailing_mean(events: DataFrame, keys: Sequence[str], time: str, value:
 
     Time is cut into blocks of one span, so a window is the head of its own block plus the tail of the
     block before. Each event is echoed into the next block, and both parts are running sums. A sliding
-    frame would be summed anew for every event and would keep a hot key in one task.
+    frame would be summed anew for every event and would keep a hot key in one task. In large inputs each
+    block is scanned in slices, so not even a key's burst within one span falls to one task.
     """
     span, at = span_s * MICROS, F.unix_micros(time)
     is_echo, offset = F.col("is_echo"), F.pmod(at, F.lit(span))
     rows = events.withColumn("is_echo", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
         {"block": F.floor(at / span) + is_echo.cast("int"), "offset": offset}
     )
-    block = Window.partitionBy(*keys, "block")
-    parts = ((~is_echo, block.orderBy("offset")), (is_echo, block.orderBy(F.desc("offset"))))
-    count, numbers, total = (
-        sum(F.coalesce(aggregate(F.when(inside, of)).over(window), F.lit(0)) for inside, window in parts)
-        for aggregate, of in ((F.count, F.lit(1)), (F.count, F.col(value)), (F.sum, F.col(value)))
-    )
+    amounts = {"count": F.lit(1), "numbers": F.isnotnull(value).cast("int"), "total": F.col(value)}
+    sums = {f"head_{name}": _sum_with_ties(F.when(~is_echo, amount), False) for name, amount in amounts.items()}
+    sums |= {f"tail_{name}": _sum_with_ties(F.when(is_echo, amount), True) for name, amount in amounts.items()}
+    if sizing.is_small(events):
+        rows = rows.withColumns({name: part.within(Window.partitionBy(*keys, "block")) for name, part in sums.items()})
+    else:
+        rows = ordered_scan(rows, [*keys, "block"], ["offset"], F.floor(F.col("offset") * BLOCK_SLICES / span), **sums)
+    count, numbers, total = (F.col(f"head_{name}") + F.col(f"tail_{name}") for name in amounts)
     figures = {"window_events": count, "moving_avg": F.try_divide(total, numbers)}
     return rows.withColumns(figures).where(~is_echo).select(*events.columns, *figures)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,7 +17,8 @@ from signalyard.session import configure, overridden
 from signalyard.sources import folders, lake
 from signalyard.sources.catalog import read_table, stream_table
 from signalyard.sources.topics import BROKER_FORMAT, from_broker_layout, kafka_options
-from signalyard.streaming.tables import BatchLog, KeyedTable
+from signalyard.streaming.offset_ranges import OffsetRanges
+from signalyard.streaming.tables import BatchLog, DailyTable, KeyedTable
 from signalyard.workspace import cached, is_single_machine, output_folder
 
 PROGRESS_POLL_S = 5
@@ -30,9 +31,10 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 class StreamSettings:
     """How a stream job runs, as opposed to what it computes.
 
-    records_per_batch: the most records that one micro-batch takes from Kafka.
-    files_per_batch, bytes_per_batch: the most that it takes from a table. Only one of the two may be set, and
-        a file is never split.
+    records_per_batch: the most records of topics in one micro-batch. Those from a table are first cut into
+        ``offset_ranges``, which costs a copy of them. It cannot be switched on or off between the runs of a job.
+    files_per_batch, bytes_per_batch: the most that is taken from a table at once. Only one of the two may be set,
+        and a file is never split.
     every: an interval such as ``"1 minute"`` to keep running; by default the job stops when caught up.
     forget_after: a watermark delay such as ``"7 days"``. It bounds the state kept for ids, windows and
         joins, at the price of dropping what is later than that, which the table ``dropped_rows`` counts.
@@ -62,6 +64,7 @@ class StreamJob:
         self.data_dir = data_dir
         self.folder = output_folder(spark, name, out_dir)
         self.settings = settings
+        self._ranges: list[OffsetRanges] = []
 
     def source(self, table: str) -> DataFrame:
         settings = self.settings
@@ -81,7 +84,12 @@ class StreamJob:
         if start:
             placed = records.join(self._start_offsets(start), ["topic", "partition_id"], "left")
             records = placed.where(~is_true(F.col("record_offset") < F.col("start_offset"))).drop("start_offset")
-        return records
+        if not self.settings.records_per_batch:
+            return records
+        path = f"{self.folder}/offset_ranges/{len(self._ranges)}"
+        ranges = OffsetRanges(records, path, self.settings.records_per_batch)
+        self._ranges.append(ranges)
+        return ranges.stream()
 
     def _start_offsets(self, start: datetime) -> DataFrame:
         """Per partition, the first offset at or after ``start``, or else its end. The first run fixes them."""
@@ -102,6 +110,11 @@ class StreamJob:
     def keyed(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def daily(
+        self, name: str, schema: StructType | str, keys: Sequence[str], start: str, end: str | None = None
+    ) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/{name}", schema, keys, start, end or start)
+
     def append_to(self, name: str, stream: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Run ``stream`` into a Parquet table through Spark's own exactly-once file sink."""
         path = f"{self.folder}/{name}"
@@ -136,16 +149,26 @@ class StreamJob:
             return min(configured, self.spark.sparkContext.defaultParallelism)
         return configured
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _start(self, writer: DataStreamWriter, folder: str, running: ExitStack) -> StreamingQuery:
         trigger = {"processingTime": self.settings.every} if self.settings.every else {"availableNow": True}
         with overridden(self.spark, _PARTITIONS, self._state_partitions()):
-            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-        try:
+            query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        running.callback(self._count_dropped, query)
+        running.callback(query.stop)
+        return query
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        with ExitStack() as running:
+            cutters = [self._start(ranges.cutter(), ranges.path, running) for ranges in self._ranges]
+            if not self.settings.every:
+                for cutter in cutters:
+                    cutter.awaitTermination()
+            query = self._start(writer, self.folder, running)
             while not query.awaitTermination(PROGRESS_POLL_S):
                 self._count_dropped(query)
-        finally:
-            query.stop()
-            self._count_dropped(query)
+                for cutter in cutters:
+                    if failure := cutter.exception():
+                        raise failure
 
     def _count_dropped(self, query: StreamingQuery) -> None:
         """Note, for each recent batch in which the watermark dropped rows, how many they were."""

@@ -6,6 +6,8 @@ that was cut short, and the repeat replaces that folder with the same rows.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from signalyard.sources import folders, lake
 
 SNAPSHOT_EVERY = 20
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
@@ -66,7 +70,7 @@ class DayLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         place = {"day": F.unix_date(F.to_date(self.time)), "batch_id": F.lit(batch_id)}
-        lake.replace_folders(rows.withColumns(place), self.path, list(place))
+        lake.folder_replacer(rows.withColumns(place), list(place)).parquet(self.path)
 
     def read(self, days: Sequence[int]) -> DataFrame:
         paths = [path for day in days if folders.exists(self.spark, path := f"{self.path}/day={day}")]
@@ -88,7 +92,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.changes = BatchLog(spark, path, StructType(list(schema)).add("is_live", "boolean"))
 
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Narrowing | None = None) -> DataFrame:
         """The current rows, or the rows as they stood when batch ``before`` began.
 
         ``only`` narrows the stored changes before they are merged, so the rest is never shuffled. It may look
@@ -97,10 +101,12 @@ class KeyedTable:
         batches = [number for number in self.changes.batches() if before is None or number < before]
         snapshot = max(batches, default=0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
         needed = [number for number in batches if number >= snapshot]
-        rows = self.changes.read_with_batch_id(needed)
+        return self._merged(self.changes.read_with_batch_id(needed), len(needed), only)
+
+    def _merged(self, rows: DataFrame, batches: int, only: Narrowing | None) -> DataFrame:
         if only:
             rows = only(rows)
-        if len(needed) > 1:
+        if batches > 1:
             rows = latest_per_key(rows, self.keys, ["batch_id", "is_live"])
         return rows.where("is_live").select(*self.columns)
 
@@ -136,3 +142,54 @@ class KeyedTable:
             both = stored.unionByName(changes.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
             changes = latest_per_key(both, self.keys, ["is_new", "is_live"]).where("is_live")
         self.changes.append(changes, batch_id)
+
+
+class DailyTable(KeyedTable):
+    """A keyed table that is split by time, so that a batch neither reads nor rewrites the days it does not touch.
+
+    A row lasts from column ``start`` to column ``end``, and lies below ``days=F_L``: its first and last day,
+    counted from 1970. Each such folder gets its own snapshot once ``SNAPSHOT_EVERY`` batches have changed it.
+    Times that are not part of the key must change through :meth:`replace`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], start: str, end: str
+    ) -> None:
+        super().__init__(spark, path, schema, keys)
+        self.spark, self.path, self.times = spark, path, (start, end)
+
+    def read(
+        self, before: int | None = None, only: Narrowing | None = None, days: Sequence[int] | None = None
+    ) -> DataFrame:
+        """As for any keyed table, but if ``days`` are given in rising order, only the rows that meet one of them."""
+        spans = folders.matching(self.spark, self.path, "days=*")
+        if days is not None:
+            bounds = {span: map(int, span.removeprefix("days=").split("_")) for span in spans}
+            spans = [span for span, (low, high) in bounds.items() if bisect_left(days, low) < bisect_right(days, high)]
+        return self._read_parts([part for span in spans for part in self._live_parts(span, before)], only)
+
+    def _live_parts(self, span: str, before: int | None = None) -> list[tuple[int, str]]:
+        """The batches and paths of a folder's latest snapshot and of the changes since."""
+        paths = folders.matching(self.spark, self.path, f"{span}/batch_id=*/is_snapshot=*")
+        numbered = sorted((int(re.search(r"batch_id=(\d+)", path)[1]), path) for path in paths)
+        parts = [(number, path) for number, path in numbered if before is None or number < before]
+        return parts[max((at for at, (_, path) in enumerate(parts) if path.endswith("=true")), default=0) :]
+
+    def _read_parts(self, parts: Sequence[tuple[int, str]], only: Narrowing | None = None) -> DataFrame:
+        rows = self.changes.read_with_batch_id([])
+        if parts:
+            reader = self.spark.read.schema(rows.schema).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{path}" for _, path in parts)).select(*rows.columns)
+        return self._merged(rows, len({number for number, _ in parts}), only)
+
+    def _write(self, changes: DataFrame, batch_id: int, is_snapshot: bool) -> None:
+        days = F.concat_ws("_", *(F.unix_date(F.to_date(time)) for time in self.times))
+        place = {"days": days, "batch_id": F.lit(batch_id), "is_snapshot": F.lit(is_snapshot)}
+        lake.folder_replacer(changes.withColumns(place), list(place)).parquet(self.path)
+
+    def _commit(self, changes: DataFrame, batch_id: int) -> None:
+        self._write(changes, batch_id, is_snapshot=False)
+        changed = folders.matching(self.spark, self.path, f"days=*/batch_id={batch_id}")
+        piles = (self._live_parts(path.partition("/")[0]) for path in changed)
+        if piled_up := [part for parts in piles if len(parts) >= SNAPSHOT_EVERY for part in parts]:
+            self._write(self._marked(self._read_parts(piled_up), True), batch_id, is_snapshot=True)

@@ -31,7 +31,7 @@ def consume_with_dead_letters(
     *,
     topics: Sequence[str] = (USER_EVENTS,),
     start: datetime | None = None,
-    settings: StreamSettings = StreamSettings(records_per_batch=1000, bytes_per_batch=2**28),
+    settings: StreamSettings = StreamSettings(records_per_batch=100_000, bytes_per_batch=2**28),
 ) -> DataFrame:
     """Consume topics in bounded batches into ``events``, and what cannot be parsed into ``dead_letters``.
 
@@ -206,12 +206,16 @@ def topic_mirror(
     *,
     pattern: str = ".*",
     source_alias: str = "primary",
+    target_brokers: str | None = None,
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Mirror the topics that match ``pattern`` to ``cluster``, with an ``offset_map`` for failover.
 
     Offsets are preserved. That is the only numbering that keeps a partition's order whatever the order
     of delivery, and it lets a consumer fail over at the offset it had reached.
+
+    With ``target_brokers``, each batch is also sent to those Kafka servers, at least once. They number the records
+    themselves, so the map of offsets holds only for ``cluster``.
     """
     job = StreamJob(spark, "topic_mirror", data_dir, out_dir, settings)
     mirrored = job.once(job.records().where(matches_whole("topic", pattern)), RECORD).select(
@@ -227,7 +231,11 @@ def topic_mirror(
     offset_map = job.log("offset_map", mirrored.drop("record_key", "payload", "ts").schema)
 
     def copy(batch: DataFrame, batch_id: int) -> None:
-        offset_map.append(cluster.append(batch, batch_id), batch_id)
+        copied = cluster.append(batch, batch_id)
+        offset_map.append(copied, batch_id)
+        if target_brokers:
+            addressed = copied.withColumnsRenamed({"target_topic": "topic", "source_offset": "record_offset"})
+            send_to_brokers(addressed, target_brokers)
 
     job.each_batch(mirrored, copy, cache=False)
     return cluster.read()

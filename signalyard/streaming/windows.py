@@ -84,11 +84,12 @@ def stream_sliding_average(
 ) -> DataFrame:
     """Give every event the count and mean value of its user's last minutes, in ``averages``."""
     job = StreamJob(spark, "stream_sliding_average", data_dir, out_dir, settings)
-    averages = job.keyed(
+    averages = job.daily(
         "averages",
         """partition_id int, record_offset long, user_id long, event_time timestamp, window_events long,
            moving_avg double""",
         POSITION,
+        "event_time",
     )
 
     def evaluate(events: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def stream_sliding_average(
     def revise(batch: Revision) -> tuple[DataFrame, DataFrame]:
         touched = batch.touched("user_id")
         affected = partial(touched.near, start="event_time", ahead_s=span_s)
-        return averages.read(batch.batch_id, affected), affected(evaluate(batch.history_near(touched, span_s, span_s)))
+        stale = averages.read(batch.batch_id, affected, touched.days(ahead_s=span_s))
+        return stale, affected(evaluate(batch.history_near(touched, span_s, span_s)))
 
     events = _events(job, "user_id", "value").where(F.isnotnull("user_id"))
     return follow(job, events, "event_time", averages, evaluate, revise)
@@ -108,8 +110,8 @@ def stream_snapshot_groups(
 ) -> DataFrame:
     """Sum up the events that carry exactly the same instant, in ``snapshots``."""
     job = StreamJob(spark, "stream_snapshot_groups", data_dir, out_dir, settings)
-    snapshots = job.keyed(
-        "snapshots", "event_time timestamp, events long, users long, total_value double", ["event_time"]
+    snapshots = job.daily(
+        "snapshots", "event_time timestamp, events long, users long, total_value double", ["event_time"], "event_time"
     )
 
     def evaluate(events: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def stream_snapshot_groups(
 
     def revise(batch: Revision) -> tuple[DataFrame, DataFrame]:
         touched = batch.touched("event_time")
-        stale = snapshots.read(batch.batch_id, partial(touched.near, start="event_time"))
+        stale = snapshots.read(batch.batch_id, partial(touched.near, start="event_time"), touched.days())
         return stale, evaluate(batch.history_near(touched))
 
     return follow(job, _events(job, "user_id", "value").drop(*POSITION), "event_time", snapshots, evaluate, revise)
@@ -151,14 +153,14 @@ def stream_user_sessions(
             *(part.alias(name) for name, part in _purchase_figures().items()),
         )
     )
-    sessions = job.keyed("sessions", spans.schema, ["user_id", "session_start"])
+    sessions = job.daily("sessions", spans.schema, ["user_id", "session_start"], "session_start", "session_end")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         if batch_id:
             with scratch_tables(spark) as store:
                 touched = Touched(store, batch, ["user_id"], "session_start")
                 in_reach = partial(touched.near, start="session_start", end="session_end", back_s=gap_s, ahead_s=gap_s)
-                near = sessions.read(batch_id, in_reach)
+                near = sessions.read(batch_id, in_reach, touched.days(gap_s, gap_s))
                 sessions.replace(near, merge_sessions(near.unionByName(batch), ["user_id"], gap_s), batch_id)
         else:
             sessions.upsert(merge_sessions(batch, ["user_id"], gap_s), batch_id)

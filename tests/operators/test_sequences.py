@@ -8,7 +8,9 @@ from signalyard.operators.sequences import crossings, merge_sessions, with_trail
 from tests.support import assert_rows, at, frame
 
 
-def test_trailing_means_include_both_ends_and_simultaneous_events(spark):
+@pytest.mark.parametrize("plan", ["spark", "as_if_large"])
+def test_trailing_means_include_both_ends_and_simultaneous_events(spark, request, plan):
+    request.getfixturevalue(plan)
     chance = random.Random(6)
     events = [(n, n % 2, 20 * chance.randrange(40), chance.choice([None, chance.random()])) for n in range(150)]
     expected = []

@@ -84,3 +84,12 @@ def test_publishing_sends_each_record_once_in_its_keys_order(spark, data, out, s
 def test_a_stream_can_feed_a_topic_on_a_broker(spark, data, sent):
     streaming.uppercase_stream(spark, data.add_records("user-events", ["é", None]), target_brokers="b:1")
     assert sent() == [("b:1", "output-topic", 0, None, "É".encode())]
+
+
+def test_a_mirror_sends_the_matching_topics_under_their_new_names_in_offset_order(spark, data, out, sent):
+    data.add_records("orders", ["late", None], first_offset=5, key="k")
+    data.add_records("audit", ["skipped"])
+    for _ in range(2):
+        streaming.topic_mirror(spark, data.add_records("orders", ["first"]), out, pattern="o.*", target_brokers="b:1")
+    records = [(None, b"first"), (b"k", b"late"), (b"k", None)]
+    assert sent() == [("b:1", "primary.orders", 0, *record) for record in records]

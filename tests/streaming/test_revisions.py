@@ -49,6 +49,23 @@ def test_untouched_days_of_the_history_are_not_read(spark, data, out, name):
     assert_matches_sql(revised, getattr(sql, name.upper()), data.path)
 
 
+@pytest.mark.parametrize("name", ["stream_sliding_average", "stream_snapshot_groups", "stream_user_sessions"])
+def test_a_late_event_opens_and_compacts_only_its_own_days_of_the_results(spark, data, out, name, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    job = getattr(streaming, name)
+    job(spark, deliver(data, [(1, day * DAY + second, 90) for day in (-5, 0, 5) for second in (0, 60)], 0), out)
+    # The files of the day between the two new events are ruined on purpose for a while.
+    earlier, between, later = sorted(Path(out).glob("*/days=*"))
+    files = {file: file.read_bytes() for file in between.rglob("*.parquet")}
+    for file in files:
+        file.write_text("no Parquet")
+    job(spark, deliver(data, [(1, -5 * DAY, 0), (1, 5 * DAY + 70, 0)], 100), out)
+    assert sorted(folder.parents[1] for folder in Path(out).rglob("is_snapshot=true")) == [earlier, later]
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert_matches_sql(job(spark, data.path, out), getattr(sql, name.upper()), data.path)
+
+
 @pytest.mark.parametrize("name", [*REVISING_JOBS, "stream_user_sessions"])
 def test_stretches_that_arrive_in_any_order_give_the_whole_result(spark, data, name, as_if_large, monkeypatch):
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)

@@ -5,6 +5,7 @@ Called again with the same ``out_dir`` it takes up where it stopped, losing and
 ``StreamSettings`` makes it run continuously instead. By default no event is dropped for being late.
 """
 
+from signalyard.streaming.alarms import live_alarm_transitions
 from signalyard.streaming.alerts import ci_log_pattern_alerts, gauge_alerts_stream, stream_threshold_triggers
 from signalyard.streaming.logs import (
     app_log_ingest,
@@ -35,6 +36,7 @@ __all__ = [
     "ci_log_pattern_alerts",
     "consume_with_dead_letters",
     "gauge_alerts_stream",
+    "live_alarm_transitions",
     "log_metric_filters",
     "log_subscription_routing",
     "materialized_daily_summary",

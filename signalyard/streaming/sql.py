@@ -9,6 +9,7 @@ from signalyard.sources.sql import (
     json_object,
     log_objects,
     number,
+    series,
     string,
     topic,
     upper,
@@ -191,3 +192,21 @@ MATERIALIZED_DAILY_SUMMARY = """
 SELECT store_id, order_date, count(*) AS order_lines, sum(quantity)::BIGINT AS units,
        sum(amount)::DECIMAL(22, 2) AS revenue, max(amount) AS max_amount, avg(amount) AS avg_amount
 FROM stage_orders GROUP BY ALL"""
+
+LIVE_ALARM_TRANSITIONS = f"""
+WITH means AS (
+    SELECT address, floor(epoch(ts) / 300)::BIGINT AS period, round(avg(reading), 9) AS mean
+    FROM {series("metric = 'CPUUtilization'")} GROUP BY ALL),
+periods AS (
+    SELECT address,
+           unnest(range(min(period), (SELECT floor(epoch(max(ts)) / 300)::BIGINT FROM metric_samples))) AS period
+    FROM means GROUP BY address),
+states AS (
+    SELECT address, period,
+           CASE WHEN count(mean) OVER judged = 0 THEN 'INSUFFICIENT_DATA'
+                WHEN count(*) FILTER (mean > 80) OVER judged = 2 THEN 'ALARM' ELSE 'OK' END AS state
+    FROM periods LEFT JOIN means USING (address, period)
+    WINDOW judged AS (PARTITION BY address ORDER BY period ROWS 1 PRECEDING))
+SELECT address, to_timestamp(300 * period + 300) AS changed_at,
+       lag(state, 1, 'INSUFFICIENT_DATA') OVER (PARTITION BY address ORDER BY period) AS previous_state, state
+FROM states QUALIFY state <> previous_state"""

@@ -15,6 +15,7 @@ SOURCES = {
     "ci_log_pattern_alerts": "file_lines",
     "consume_with_dead_letters": "topic_records",
     "gauge_alerts_stream": "metric_samples",
+    "live_alarm_transitions": "metric_samples",
     "log_metric_filters": "log_events",
     "log_subscription_routing": "log_events",
     "materialized_daily_summary": "stage_orders",
@@ -61,13 +62,14 @@ def test_a_crash_after_a_write_but_before_its_commit_doubles_nothing(spark, samp
     job, whole = getattr(streaming, name), pq.read_table(f"{sample_dir}/{SOURCES[name]}.parquet")
     job(spark, data.add(SOURCES[name], whole.slice(0, 1000)), out)
     data.add(SOURCES[name], whole.slice(1000))
-    append = tables.BatchLog.append
+    table, method = (tables.DailyTable, "_write") if name == "stream_user_sessions" else (tables.BatchLog, "append")
+    append = getattr(table, method)
 
-    def append_and_crash(*arguments):
-        append(*arguments)
+    def append_and_crash(*arguments, **options):
+        append(*arguments, **options)
         raise OSError("crashed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(tables.BatchLog, "append", append_and_crash)
+        patch.setattr(table, method, append_and_crash)
         job(spark, data.path, out)
     assert_matches_sql(job(spark, data.path, out), getattr(sql, name.upper()), sample_dir)

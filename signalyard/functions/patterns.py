@@ -14,10 +14,23 @@ from signalyard.functions.text import matches_of
 
 
 class Entity(NamedTuple):
-    """A regular expression, and a ``clue`` that every match contains and that is far cheaper to look for."""
+    """A regular expression, and a ``clue`` that every match contains and that is far cheaper to look for.
+
+    With ``first_only`` the later matches in a text are no entity, like the proxies that follow a client's address.
+    """
 
     pattern: str
     clue: str = ""
+    first_only: bool = False
+
+    def found(self, text: Column) -> Column:
+        matches = matches_of(text, self.pattern)
+        return F.slice(matches, 1, 1) if self.first_only else matches
+
+    def replaced(self, text: Column, label: str) -> Column:
+        if self.first_only:
+            return F.array_join(F.split(text, self.pattern, 2), label)
+        return F.regexp_replace(text, self.pattern, label)
 
 
 # Kinds of personal data, in the order they are looked for: an address in a link is part of the link.
@@ -73,7 +86,7 @@ def redact(text: ColumnOrName, kinds: Mapping[str, Entity] = ENTITY_PATTERNS) ->
     """``text`` with each match replaced by ``[KIND]``; a pattern sees the outcome of the one before."""
     redacted = text = column(text)
     for kind, entity in kinds.items():
-        redacted = F.regexp_replace(redacted, entity.pattern, f"[{kind}]")
+        redacted = entity.replaced(redacted, f"[{kind}]")
     return F.when(_has_clue(text, kinds), redacted).otherwise(text)
 
 
@@ -86,6 +99,6 @@ def entities(text: ColumnOrName, kinds: Mapping[str, Entity] = ENTITY_PATTERNS)
     lists = []
     remaining = text = column(text)
     for kind, entity in kinds.items():
-        lists.append(tagged(kind, matches_of(remaining, entity.pattern)))
-        remaining = F.regexp_replace(remaining, entity.pattern, f"[{kind}]")
+        lists.append(tagged(kind, entity.found(remaining)))
+        remaining = entity.replaced(remaining, f"[{kind}]")
     return F.when(_has_clue(text, kinds), F.concat(*lists)).otherwise(F.array())

@@ -25,6 +25,9 @@ from signalyard.functions.times import MICROS
 SERIES = ("metric", "address", "label_text")
 WINDOWS_PER_BLOCK = 12
 
+# A series is taken to go on past a window's edge if that is less than this many of its usual gaps away.
+EDGE_GAPS = 1.1
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -106,11 +109,25 @@ def latest_readings(series: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def counter_windows(series: DataFrame, grid: Grid) -> DataFrame:
+def _extrapolated(windows: DataFrame, grid: Grid) -> DataFrame:
+    """Stretch each increase to the window's edges, or by half a usual gap where the series seems to begin or end."""
+    increase, span, step_at = F.col("increase"), F.col("last_at") - F.col("first_at"), F.unix_micros("step_ts")
+    usual = span / F.col("gaps")
+    lead, lag = (
+        F.when(distance < EDGE_GAPS * usual, distance).otherwise(usual / 2)
+        for distance in (F.col("first_at") - (step_at - grid.window), step_at - F.col("last_at"))
+    )
+    since_zero = F.when(F.col("first_reading") >= 0, F.try_divide(span * F.col("first_reading"), increase))
+    stretched = increase * (span + F.least(lead, since_zero) + lag) / span
+    return windows.withColumns({"increase": stretched, "rate": stretched / grid.window_s})
+
+
+def counter_windows(series: DataFrame, grid: Grid, extrapolate: bool = False) -> DataFrame:
     """``increase``, ``rate`` and ``instant_rate`` per series and ``step_ts`` with two or more samples.
 
     A falling reading is a reset and gains its own value. Rates are per second between the window's
-    first and last sample (the last two for ``instant_rate``) and are not extrapolated to its edges.
+    first and last sample (the last two for ``instant_rate``). With ``extrapolate``, increase and rate are
+    estimated for the whole window instead, though never back to where the counter would have been below zero.
 
     Time is cut into cells of one window, so a window is the tail of one cell and the head of the next. Both
     are plain sums of gains. A difference of running sums would let one huge gain swallow all later ones.
@@ -126,6 +143,7 @@ def counter_windows(series: DataFrame, grid: Grid) -> DataFrame:
         {
             "previous_at": F.lag(at).over(in_order),
             "next_at": F.lead(at).over(in_order),
+            "sample_no": F.row_number().over(in_order),
             "gain": F.when(reading < before, reading).otherwise(reading - before),
         }
     )
@@ -153,16 +171,21 @@ def counter_windows(series: DataFrame, grid: Grid) -> DataFrame:
     gained = F.when(is_last & in_head, bridge + F.coalesce("head", F.lit(0.0))).when(~is_last & ~in_head, F.col("tail"))
     increase, span_s = F.sum(gained), F.sum(F.when(is_last, at).otherwise(-at)) / MICROS
     last_gap_s = (at - F.col("previous_at")) / MICROS
-    return (
+    windows = (
         edges.select("*", F.posexplode(F.concat("closes", "opens")).alias("edge", "step"))
         .groupBy(*block, F.timestamp_micros(step_at).alias("step_ts"))
         .agg(
             increase.alias("increase"),
             (increase / span_s).alias("rate"),
             F.max(F.when(is_last, F.col("gain") / last_gap_s)).alias("instant_rate"),
+            F.min(at).alias("first_at"),
+            F.max(at).alias("last_at"),
+            F.min_by(reading, at).alias("first_reading"),
+            (F.max("sample_no") - F.min("sample_no")).alias("gaps"),
         )
-        .select(*identity, "step_ts", "increase", "rate", "instant_rate")
     )
+    figures = _extrapolated(windows, grid) if extrapolate else windows
+    return figures.select(*identity, "step_ts", "increase", "rate", "instant_rate")
 
 
 def histogram_quantile(buckets: DataFrame, keys: Sequence[str], quantile: float, into: str) -> DataFrame:

@@ -44,9 +44,12 @@ INSTANCE_RULES = (LabelRule([ADDRESS], "instance"), LabelRule([ADDRESS], "instan
 RETENTION_DAYS = {MINUTE: 15, 5 * MINUTE: 63, HOUR: 455}
 
 
-def counter_rates(spark: SparkSession, data_dir: str, *, grid: Grid = Grid()) -> DataFrame:
-    """Compute the reset-aware increase, rate and instant rate of every ``_total`` counter."""
-    return counter_windows(read_samples(spark, data_dir, F.col("metric").endswith("_total")), grid)
+def counter_rates(spark: SparkSession, data_dir: str, *, grid: Grid = Grid(), extrapolate: bool = False) -> DataFrame:
+    """Compute the reset-aware increase, rate and instant rate of every ``_total`` counter.
+
+    They are measured between a window's samples, or with ``extrapolate`` estimated up to its edges.
+    """
+    return counter_windows(read_samples(spark, data_dir, F.col("metric").endswith("_total")), grid, extrapolate)
 
 
 def metric_relabel(

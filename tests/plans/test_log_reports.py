@@ -2,6 +2,7 @@
 
 import json
 
+from signalyard.functions.patterns import Entity
 from signalyard.plans import logs
 from tests.support import NOON, assert_rows, at, rows, stored
 
@@ -188,3 +189,15 @@ def test_a_call_needs_another_span_of_its_trace_as_parent(spark, data):
         data.add("log_events", [(n, f"/app/{service}", "s", NOON, NOON, json.dumps(body))])
     expected = [("web", "db", 2, 1, 1, 20.0, 30.0), ("db", "db", 1, 1, 0, None, None)]
     assert_rows(logs.service_call_graph(spark, data.path), expected)
+
+
+def test_a_kind_of_entity_can_be_replaced_only_where_it_first_occurs(spark, data):
+    logged(data, "/app/web", (0, {"message": "𝄞 10.0.0.1 via 10.0.0.2 for kim, kim"}), (1, {"message": "none"}))
+    kinds = {"CLIENT": Entity(r"\d+(\.\d+){3}", first_only=True), "NAME": Entity("kim")}
+    assert_rows(
+        logs.log_pii_redaction(spark, data.path, kinds=kinds),
+        [
+            (0, "𝄞 [CLIENT] via 10.0.0.2 for [NAME], [NAME]", ["CLIENT:10.0.0.1", "NAME:kim", "NAME:kim"]),
+            (1, "none", []),
+        ],
+    )

@@ -185,3 +185,14 @@ def test_exactly_half_of_the_builds_may_fail(spark, data):
         data.add("platform_samples", series("jenkins_builds_total_build_count", 0, built, job=job))
     expected = [("h", "job=bad", at(s), 0.75, at(240), "pending") for s in range(240, 600, 15)]
     assert_rows(metrics.build_failure_ratio_alert(spark, data.path), expected)
+
+
+def test_extrapolation_reaches_near_edges_goes_half_a_gap_towards_far_ones_and_stops_at_zero(spark, data):
+    steady, fresh = series("a_total", 100, 110, 120, 5, 15, every=60), series("b_total", 1, 11, 21, 31, 41, every=60)
+    data.add("metric_samples", [*steady, *fresh, *series("c_total", 7, 7, 13, every=20), *series("d_total", 3, 3)])
+    found = metrics.counter_rates(spark, data.path, extrapolate=True)
+    increases = {"a_total": 35 * 300 / 240, "b_total": 40 * 276 / 240, "c_total": 6 * 60 / 40, "d_total": 0.0}
+    assert_rows(
+        found.where(found["step_ts"] == at(270)).select("metric", "increase", "rate"),
+        [(metric, increase, increase / 300) for metric, increase in increases.items()],
+    )

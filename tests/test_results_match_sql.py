@@ -23,7 +23,7 @@ PLANNED_BY_SIZE = """
     faceted_search fact_load_with_key_lookup grounded_prompt_assembly hybrid_search incremental_order_load key_phrases
     keyword_search metric_relabel plugin_audit product_order_coverage product_price_ranks query_history_insights
     question_answer_lookup replay_from_timestamp service_call_graph stream_product_demand topic_archive_sink
-    user_orders_nested warehouse_load_run""".split()
+    fielded_search live_alarm_transitions upstream_health_audit user_orders_nested warehouse_load_run""".split()
 
 
 def stated_jobs(names=None):

@@ -18,6 +18,8 @@ PAD = 256
 SYMBOLS = 257
 _SHUT = 60.0
 
+BATCH_SEGMENTS = 64
+
 
 class _Step(NamedTuple):
     before: np.ndarray
@@ -117,6 +119,6 @@ def train_gru(segments: np.ndarray, classes: np.ndarray, units: int, steps: int,
     sizes = np.bincount(classes)
     network = ByteGru.untrained(units, len(sizes), random)
     optimiser = Adam(network, rate=0.04, steps=steps)
-    for batch in random.choice(len(classes), (steps, 64), p=1 / (len(sizes) * sizes[classes])):
+    for batch in random.choice(len(classes), (steps, BATCH_SEGMENTS), p=1 / (len(sizes) * sizes[classes])):
         optimiser.step(network.gradients(segments[:, batch], classes[batch]))
     return network

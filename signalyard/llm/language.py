@@ -1,12 +1,13 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
 The network is trained on a bounded sample. It then labels every byte of every text, where the text lies, and
-a document's probabilities are the mean over its bytes. Texts are read in segments, so that a very long one
-advances in parallel with itself.
+a document's probabilities are the mean over its bytes. A long text advances in parallel with itself, in segments
+that overlap, so that both directions have read some context before they label a byte.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,84 +16,126 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.gru import PAD, ByteGru, train_gru
+from signalyard.functions.columns import first_label
+from signalyard.llm.gru import BATCH_SEGMENTS, PAD, ByteGru, train_gru
 from signalyard.llm.rows import named, packed, sample_per_class, unpacked
 from signalyard.llm.tasks import enumerate_groups, prepare_workers, struct_array, text_function
 from signalyard.llm.words import text_bytes
 from signalyard.operators.parsing import computed_once
+from signalyard.workspace import scratch_tables
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
-SEGMENT_BYTES = 64
-SEGMENTS_AT_ONCE = 512
-EXCERPT_CHARACTERS = 300
+SEGMENT_BYTES = 384
+CONTEXT_BYTES = 64
+SEGMENTS_AT_ONCE = 384
 
+# Each step of training follows the gradient through fresh windows of this length.
+TRAINING_BYTES = 64
 
-def _segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of the texts as padded columns, and the text that each column belongs to."""
+# After training, this many passages of each language show what texts of these lengths usually score.
+TRIAL_PASSAGES = 32
+TRIAL_BYTES = (1, 4, 16, 64, 512)
+
+
+def _columns(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """These ranges of bytes as padded columns."""
+    at = starts + np.arange((stops - starts).max())[:, None]
+    return np.where(at < stops, data.take(at, mode="clip"), np.int16(PAD))
+
+
+def pooled_probabilities(network: ByteGru, texts: pa.Array) -> np.ndarray:
+    """``(text, language)``: the mean of the probabilities of all positions."""
     data, offsets = text_bytes(texts)
-    lengths = np.diff(offsets)
-    owner, place = enumerate_groups(-(-lengths // SEGMENT_BYTES))
-    segments = np.full((len(owner), SEGMENT_BYTES), PAD, np.int16)
-    segments[np.arange(SEGMENT_BYTES) < (lengths[owner] - place * SEGMENT_BYTES)[:, None]] = data
-    return segments.T, owner
+    owner, place = enumerate_groups(-(-np.diff(offsets) // SEGMENT_BYTES))
+    starts = offsets[owner] + place * SEGMENT_BYTES
+    read_from = np.maximum(starts - CONTEXT_BYTES, offsets[owner])
+    read_to = np.minimum(starts + SEGMENT_BYTES + CONTEXT_BYTES, offsets[owner + 1])
+    sums, by_length = np.zeros((len(texts), len(network.bias))), np.argsort(read_to - read_from)
+    for part in np.array_split(by_length, math.ceil(len(owner) / SEGMENTS_AT_ONCE)):
+        labelled = network.probabilities(_columns(data, read_from[part], read_to[part]))
+        at = (read_from - starts)[part] + np.arange(len(labelled))[:, None]
+        is_own = ((at >= 0) & (at < SEGMENT_BYTES)).astype(labelled.dtype)
+        np.add.at(sums, owner[part], np.einsum("tcs,ts->sc", labelled, is_own))
+    return sums / np.maximum(sums.sum(axis=1, keepdims=True), np.finfo(float).tiny)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network of some tens of kilobytes and the languages of its classes. It may know none."""
+    """A small network and the languages of its classes. It may know none.
+
+    usual_scores: ``(language, length)``, the median score of passages in that language with ``TRIAL_BYTES``.
+    """
 
     languages: tuple[str, ...] = ()
     network: ByteGru | None = None
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """``(text, language)``: the mean of the probabilities of all positions."""
-        segments, owner = _segments(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owner), SEGMENTS_AT_ONCE):
-            part = slice(first, first + SEGMENTS_AT_ONCE)
-            labelled = self.network.probabilities(np.ascontiguousarray(segments[:, part]))
-            np.add.at(sums, owner[part], labelled.sum(axis=0, dtype=np.float64).T)
-        return sums / np.maximum(sums.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+    usual_scores: np.ndarray | None = None
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        language, score, usual = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
         readable = np.flatnonzero(pc.match_substring_regex(texts, LETTER))
         if self.languages and readable.size:
-            probabilities = self.probabilities(texts.take(readable))
-            language[readable] = np.array(self.languages, object)[probabilities.argmax(axis=1)]
-            score[readable] = probabilities.max(axis=1)
-        return struct_array(language=pa.array(language, pa.string()), score=score)
+            probabilities = pooled_probabilities(self.network, texts.take(readable))
+            best, lengths = probabilities.argmax(axis=1), np.asarray(pc.binary_length(texts))[readable]
+            language[readable], score[readable] = np.array(self.languages, object)[best], probabilities.max(axis=1)
+            usual[readable] = self.usual_scores[best, np.searchsorted(TRIAL_BYTES, lengths, "right") - 1]
+        return struct_array(language=pa.array(language, pa.string()), score=score, usual=usual)
+
+
+def _windows(sample: DataFrame, sizes: dict[str, int], count: int, length: int) -> tuple[pa.Array, np.ndarray]:
+    """For each language, at least ``count`` windows from anywhere in its texts, shuffled, and their classes."""
+    size, all_bytes = F.octet_length("text"), F.create_map(*(F.lit(item) for pair in sizes.items() for item in pair))
+    draws = F.explode(F.sequence(F.lit(1), F.ceil(size / all_bytes[F.col("language")] * count)))
+    drawn = sample.withColumn("draw", draws).withColumn("draw", F.xxhash64("id", size, "draw", F.lit(length)))
+    start = F.pmod("draw", F.greatest(size - length + 1, F.lit(1))) + 1
+    window = F.substring(F.col("text").cast("binary"), start, length).alias("window")
+    found = drawn.select("draw", "language", window).toArrow()
+    found = found.sort_by([(name, "ascending") for name in found.column_names])
+    return found["window"].combine_chunks(), np.asarray(pc.index_in(found["language"], pa.array(sizes.keys())))
 
 
 def train_language_model(
     docs: DataFrame,
     max_examples: int = 8000,
-    units: int = 8,
-    steps: int = 200,
+    units: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
-    """Learn from at most ``max_examples`` rows, an equal number per language and a random excerpt of each.
+    """Learn from the whole texts of at most ``max_examples`` rows, an equal number per language.
 
-    ``units`` is the size of the state in each direction; more languages need more units and ``steps``. Rows
-    without a language or without a letter teach nothing, and with no other rows the model knows no language.
-    The id only serves to draw the sample. The same rows and seed give the same model.
+    The executors draw the windows for all ``steps`` evenly from these texts. By default the steps, and the
+    ``units`` of the state in each direction, grow with the number of languages. Rows without a language or
+    without a letter teach nothing, and with no other rows the model knows no language. The id only serves to
+    draw the sample. The same rows and seed give the same model.
     """
     labelled = docs.select(*named(id=F.col(id_column), text=F.col(text_column), language=F.col(language_column)))
-    sample = sample_per_class(labelled.where(F.col("text").rlike(LETTER)), "language", max_examples, seed)
-    start = F.pmod(F.hash("id", "text"), F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))) + 1
-    examples = sample.select("language", F.substring("text", start, EXCERPT_CHARACTERS).alias("text")).toArrow()
-    if not examples.num_rows:
-        return LanguageModel()
-    examples = examples.sort_by([("language", "ascending"), ("text", "ascending")])
-    languages = examples["language"].combine_chunks().dictionary_encode()
-    segments, owner = _segments(examples["text"].combine_chunks())
-    network = train_gru(segments, languages.indices.to_numpy()[owner], units, steps, seed)
-    return LanguageModel(tuple(languages.dictionary.to_pylist()), network)
+    with scratch_tables(docs.sparkSession) as store:
+        sample = store(sample_per_class(labelled.where(F.col("text").rlike(LETTER)), "language", max_examples, seed))
+        sizes = dict(sorted(sample.groupBy("language").agg(F.sum(F.octet_length("text"))).collect()))
+        if not sizes:
+            return LanguageModel()
+        units, steps = units or 8 * math.ceil(math.sqrt(len(sizes)) / 2), steps or 120 + 20 * len(sizes)
+        windows, classes = _windows(sample, sizes, math.ceil(steps * BATCH_SEGMENTS / len(sizes)), TRAINING_BYTES)
+        passages, spoken = _windows(sample, sizes, TRIAL_PASSAGES, TRIAL_BYTES[-1])
+    data, offsets = text_bytes(windows)
+    network = train_gru(_columns(data, offsets[:-1], offsets[1:]), classes, units, steps, seed)
+
+    def usual(language: int, length: int) -> float:
+        own = passages.filter(spoken == language)[:TRIAL_PASSAGES]
+        return np.median(pooled_probabilities(network, pc.binary_slice(own, 0, length))[:, language])
+
+    usual_scores = [[usual(language, length) for length in TRIAL_BYTES] for language in range(len(sizes))]
+    return LanguageModel(tuple(sizes), network, np.array(usual_scores))
+
+
+def _guessed(docs: DataFrame, model: LanguageModel, text_column: str) -> DataFrame:
+    prepare_workers(docs.sparkSession)
+    predict = text_function(model.predict, "language string, score double, usual double", 2**20)
+    return computed_once(packed(docs, text=F.col(text_column)), guess=predict("text"))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -103,13 +146,22 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
     is shuffled, and columns with the names of the two results are replaced. Every byte of a long text counts
     alike, and an empty table stays empty.
     """
-    prepare_workers(docs.sparkSession)
-    predict = text_function(model.predict, "language string, score double", 2**20)
-    guessed = computed_once(packed(docs, text=F.col(text_column)), guess=predict("text"))
-    return unpacked(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
+    return unpacked(_guessed(docs, model, text_column), lang_pred=F.col("guess.language"), score=F.col("guess.score"))
+
+
+def with_rejection(
+    docs: DataFrame, model: LanguageModel, min_share: float = 0.5, text_column: str = "text"
+) -> DataFrame:
+    """:func:`with_language`, and the reason for a ``rejection``: ``undetermined``, ``mixed``, or else null.
+
+    A text is mixed if its score is below ``min_share`` of what clean texts of that language and length usually
+    get. A fixed floor would reject clean texts too once there are many languages, or similar ones.
+    """
+    language, score, usual = (F.col("guess")[name] for name in ("language", "score", "usual"))
+    rejection = first_label({"undetermined": language == UNDETERMINED, "mixed": score < min_share * usual})
+    return unpacked(_guessed(docs, model, text_column), lang_pred=language, score=score, rejection=rejection)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of :func:`with_language` in which one language has at least ``min_score``; never ``und`` ones."""
-    identified = with_language(docs, model)
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
+    """The rows of :func:`with_language` for which :func:`with_rejection` finds no reason."""
+    return with_rejection(docs, model, min_share).where(F.isnull("rejection")).drop("rejection")

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.operators.joins import sieved
 from signalyard.operators.ranking import top_per_group
 
 TEXT_KEY = ("key_id", "key_hash")
 
-# The most 64-bit words in the bitmap of a sieve, which bounds its broadcast whatever the number of keys.
-SIEVE_WORDS = 2**21
-
 
 def text_key(id_column: str, text_column: str) -> dict[str, Column]:
     """Two short columns that stand for a text in shuffles, even if its id is null or shared with another text.
@@ -42,15 +40,8 @@ def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
 
 
 def sieved_join(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """An inner join that spares most unwanted ``rows`` the shuffle, through a bitmap of the hashed wanted keys.
-
-    The join itself is exact. Beyond some hundred million keys the bitmap fills up and just stops saving work.
-    """
-    word, bit = F.pmod(F.shiftright(F.xxhash64(*keys), 6), F.lit(SIEVE_WORDS)), F.pmod(F.xxhash64(*keys), F.lit(64))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(sieve), may_match, "left_semi").join(wanted, list(keys))
+    """An exact inner join that spares most unwanted ``rows`` the shuffle."""
+    return sieved(rows, wanted, *keys).join(wanted, list(keys))
 
 
 def sample_per_class(rows: DataFrame, label: str, limit: int, seed: int) -> DataFrame:

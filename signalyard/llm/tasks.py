@@ -25,8 +25,12 @@ CHUNK_BYTES = 2**18
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the Arrow batches by bytes, since texts vary in length, and send this package to the executors."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    """Send this package to the executors, and bound the session's Arrow batches by bytes, since texts vary in length.
+
+    The bound stays, because it is needed whenever a result is computed. A smaller one is left as it is.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     _ship_package(spark)
 
 

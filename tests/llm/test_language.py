@@ -1,9 +1,21 @@
+import random
+import string
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from signalyard.llm.gru import PAD, ByteGru
-from signalyard.llm.language import keep_identified, train_language_model, with_language
+from signalyard.llm.language import (
+    CONTEXT_BYTES,
+    SEGMENT_BYTES,
+    keep_identified,
+    pooled_probabilities,
+    train_language_model,
+    with_language,
+    with_rejection,
+)
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose, texts_frame
 from tests.support import frame, physical_plan, rows
 
@@ -77,3 +89,59 @@ def test_without_examples_every_text_is_undetermined(spark):
     model = train_language_model(nothing)
     assert rows(with_language(texts_frame(spark, ["word"]), model)) == [(0, "word", "und", 0.0)]
     assert rows(with_language(nothing, model)) == []
+
+
+def byte_by_byte(network, text):
+    """The probabilities of every position, from one unbroken pass in each direction."""
+    scores = np.tile(network.bias.T.astype(float), (len(text), 1))
+    for direction, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.inputs.shape[2])
+        for place in places:
+            given, recalled = network.inputs[:, text[place] + 257 * direction], state @ network.recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            scores[place] += network.readout[direction] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_a_plain_network_gives_the_same_probabilities_for_each_segment_in_its_context(model):
+    texts = [f"{prose(size, 1)} {prose(size // 2, 2, 'de')} {prose(size // 3, 3, 'el')}" for size in (1, 12, 90, 400)]
+    for text, found in zip(map(str.encode, texts), pooled_probabilities(model.network, pa.array(texts))):
+        labelled = []
+        for start in range(0, len(text), SEGMENT_BYTES):
+            lead = min(start, CONTEXT_BYTES)
+            in_context = byte_by_byte(model.network, text[start - lead : start + SEGMENT_BYTES + CONTEXT_BYTES])
+            labelled += list(in_context[lead : lead + SEGMENT_BYTES])
+        assert len(labelled) == len(text) and found == pytest.approx(np.mean(labelled, axis=0), abs=1e-5)
+
+
+def test_for_a_text_in_one_language_the_segments_hardly_differ_from_an_unbroken_pass(model):
+    texts = [prose(300, 7, lang) for lang in SYLLABLES]
+    for text, found in zip(texts, pooled_probabilities(model.network, pa.array(texts))):
+        assert found == pytest.approx(byte_by_byte(model.network, text.encode()).mean(axis=0), abs=0.001)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    undecided = model.network._replace(readout=0 * model.network.readout, bias=0 * model.network.bias)
+    assert replace(model, network=undecided).predict(pa.array(["word"])).field("language").to_pylist() == ["de"]
+
+
+def test_training_reaches_the_ends_of_long_texts(spark):
+    records = [(seed, f"{'0 ' * 2000}{prose(300, seed, lang)}", lang) for lang in ("en", "de") for seed in range(2)]
+    model = train_language_model(frame(spark, DOCUMENTS, records), steps=60)
+    assert model.predict(pa.array([prose(9, 9), prose(9, 9, "de")])).field("language").to_pylist() == ["en", "de"]
+
+
+@pytest.mark.parametrize("languages", [4, 12, 30])
+def test_clean_documents_stay_however_many_languages_there_are(spark, languages):
+    # The languages are made up for the test, each from its own syllables of the same Latin letters.
+    chance, records = random.Random(languages), []
+    for language in range(languages):
+        syllables = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 3))) for _ in range(40)]
+        for _ in range(3000 // languages):
+            words = ("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(chance.randint(5, 150)))
+            records.append((len(records), " ".join(words), str(language)))
+    docs = frame(spark, DOCUMENTS, records)
+    judged = with_rejection(docs, train_language_model(docs.where("doc_id % 4 > 0"))).where("doc_id % 4 = 0")
+    ((kept, right),) = rows(judged.selectExpr("avg(int(rejection IS NULL))", "avg(int(lang_pred = lang))"))
+    assert kept >= 0.99 and right >= 0.98

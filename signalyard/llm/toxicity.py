@@ -3,13 +3,15 @@
 A text's features are its lower-case words and their stems, which carry over to inflections that no label
 covers. Spark counts them over a bounded sample of labelled texts to find the cues: features that toxic texts
 have significantly more often. The regression weighs the cues, and scoring needs no shuffle.
+
+Clean texts hold a cue now and then too, so a sum over the text would measure its length. Instead every word
+takes a little weight away, and a text is judged by the passage in which the most is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -34,9 +36,6 @@ FEATURES_PER_WORD = 1 + len(STEM_BYTES)
 LEAST_EVIDENCE = 10.83
 LEAST_LIFT = 3
 
-# Repeats of a cue beyond this add nothing, so that one word said over and over cannot outweigh all else.
-SATURATION = 12
-
 # Both penalties are divided by the evidence for a cue, so that weight goes to the best-attested ones.
 LASSO = 0.3
 RIDGE = 20.0
@@ -62,37 +61,59 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
     return list_array(np.bincount(owner[is_new], minlength=len(texts)), features[is_new])
 
 
-def _hits(texts: pa.Array, cues: np.ndarray) -> pa.ListArray:
-    """Per text, each ``(word, cue)`` where a word has one of the ``cues``."""
-    features, bounds = _features(texts)
-    found = pc.index_in(pa.array(features), value_set=pa.array(cues))
-    places = np.flatnonzero(found.is_valid())
-    counts = np.diff(np.searchsorted(places, bounds))
-    word = (places - np.repeat(bounds[:-1], counts)) // FEATURES_PER_WORD
-    return list_array(counts, struct_array(word=word.astype(np.int32), cue=found.drop_null()))
-
-
-def _hit_columns(hits: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    word, cue = hits.flatten().flatten()
-    return np.repeat(np.arange(len(hits)), hits.value_lengths()), word.to_numpy(), cue.to_numpy()
+@dataclass(frozen=True)
+class PassageFinder:
+    """Finds the run of words whose hashed ``cues`` weigh most, less ``fading`` for each step from word to word."""
 
+    cues: np.ndarray
+    weights: np.ndarray
+    fading: float
+
+    def _worst(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The text, word and cue of each hit in such a passage and the share of it that is left; and all lengths."""
+        features, bounds = _features(texts)
+        found = pc.index_in(pa.array(features), value_set=pa.array(self.cues, mask=self.weights == 0))
+        places, cue = np.flatnonzero(found.is_valid()), found.drop_null().to_numpy()
+        word, left = places // FEATURES_PER_WORD, np.zeros(len(places))
+        for start, stop in pairwise(np.unique(np.searchsorted(places, bounds)).tolist()):
+            gains = self.weights[cue[start:stop]]
+            after = np.cumsum(gains) - self.fading * (word[start:stop] - word[start])
+            excess = after - np.minimum.accumulate(after - gains)
+            end = excess.argmax() + 1
+            first = (after - gains)[:end].argmin()
+            left[start + first : start + end] = excess.max() / gains[first:end].sum()
+        text = np.searchsorted(bounds, places, "right") - 1
+        return *(values[left > 0] for values in (text, word, cue, left)), np.diff(bounds) // FEATURES_PER_WORD
+
+    def describe(self, texts: pa.Array, abusive_weight: float = np.inf) -> pa.StructArray:
+        """Per text, its ``words``, and of its worst passage the faded ``counts`` of cues and the ``abusive`` words."""
+        text, word, cue, left, words = self._worst(texts)
+        cells, cell = np.unique(text << 32 | cue, return_inverse=True)
+        counts = struct_array(cue=cells & 0xFFFFFFFF, count=np.bincount(cell, left).astype(float))
+        _, first_hit, word = np.unique(word, return_index=True, return_inverse=True)
+        abusive = text[first_hit][np.bincount(word, self.weights[cue]) >= abusive_weight]
+        return struct_array(
+            words=words,
+            counts=list_array(np.bincount(cells >> 32, minlength=len(texts)), counts),
+            abusive=np.bincount(abusive, minlength=len(texts)),
+        )
 
-def _cue_counts(hits: pa.ListArray, cues: int) -> SparseRows:
-    text, _, cue = _hit_columns(hits)
-    cells, counts = np.unique(text << 32 | cue, return_counts=True)
-    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.minimum(counts, SATURATION), (len(hits), cues))
+    def features(self, described: pa.StructArray) -> SparseRows:
+        counts = described.field("counts")
+        cells = pc.list_parent_indices(counts), *counts.flatten().flatten()
+        return SparseRows(*map(np.asarray, cells), (len(described), len(self.cues)))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashed ``cues``, the ``grades`` in rising order from 0, and the regression from the ones to the others."""
+    """The ``grades`` in rising order from 0, and the regression to them from the cues of a text's worst passage."""
 
-    cues: np.ndarray
+    passages: PassageFinder
     grades: np.ndarray
     regression: OrdinalModel
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        above = self.regression.chances_above(_cue_counts(_hits(texts, self.cues), len(self.cues)))
+        above = self.regression.chances_above(self.passages.features(self.passages.describe(texts)))
         return struct_array(
             severity=above @ np.diff(self.grades),
             grade=self.grades[(above > 0.5).sum(axis=1)].astype(np.int32),
@@ -121,12 +142,39 @@ def _find_cues(examples: DataFrame) -> pa.Table:
     return judged.where(F.col("is_lifted") & (F.col("evidence") >= LEAST_EVIDENCE)).toArrow().sort_by("feature")
 
 
-def _abusive_words(hits: pa.ListArray, regression: OrdinalModel) -> np.ndarray:
-    """The number of abusive words in each text."""
-    text, word, cue = _hit_columns(hits)
-    words, index = np.unique(text << 32 | word, return_inverse=True)
-    abusive = np.bincount(index, regression.weights[cue]) >= ABUSIVE_SHARE * regression.thresholds.min(initial=np.inf)
-    return np.bincount(words[abusive] >> 32, minlength=len(hits))
+def _described(examples: DataFrame, finder: PassageFinder, abusive_weight: float) -> tuple[pa.StructArray, np.ndarray]:
+    """The examples as the executors have reduced them, in a fixed order, and their grades."""
+    schema = "words long, counts array<struct<cue: long, count: double>>, abusive long"
+    describe = text_function(lambda texts: finder.describe(texts, abusive_weight), schema)
+    reduced = examples.select("grade", *named(order=F.xxhash64("text"), found=describe("text")))
+    table = reduced.toArrow().sort_by("order")
+    return table["found"].combine_chunks(), table["grade"].to_numpy()
+
+
+def _fading(weight: np.ndarray, words: np.ndarray, is_toxic: np.ndarray) -> float:
+    """A weight per word that is as many times above that of the clean texts as it is below that of the toxic ones."""
+    clean, toxic = (weight[side].sum() / max(words[side].sum(), 1) for side in (~is_toxic, is_toxic))
+    return float(np.sqrt(clean * toxic))
+
+
+def _fit_model(examples: DataFrame, escalate_at: Sequence[int]) -> SeverityModel:
+    """A first fit on whole texts tells where their worst passages are, and a second one is made on those."""
+    found = _find_cues(examples)
+    cues, evidence = found["feature"].to_numpy(), found["evidence"].to_numpy()
+    everything = PassageFinder(cues, np.ones(len(cues)), 0)
+    texts, grades = _described(examples, everything, np.inf)
+    whole, penalties = everything.features(texts), (LASSO * np.sqrt(len(grades)) / evidence, RIDGE / evidence)
+
+    def fitted(features: SparseRows, grades: np.ndarray) -> SeverityModel:
+        scale = np.union1d(grades, [0])
+        regression = fit_ordinal(features, np.searchsorted(scale, grades), *penalties)
+        fading = _fading(whole.times(regression.weights), np.asarray(texts.field("words")), grades > 0)
+        return SeverityModel(PassageFinder(cues, regression.weights, fading), scale, regression)
+
+    first = fitted(whole, grades)
+    worst, _ = _described(examples, first.passages, ABUSIVE_SHARE * first.regression.thresholds.min(initial=np.inf))
+    steps = np.searchsorted(sorted(escalate_at), worst.field("abusive"), side="right")
+    return fitted(everything.features(worst), np.where(grades > 0, grades + steps, 0))
 
 
 def train_severity_model(
@@ -156,26 +204,7 @@ def train_severity_model(
         usable = store(graded.groupBy("id").agg(highest).join(texts.select("id"), "id", "left_semi"))
         bounded = F.broadcast(sample_per_class(usable, "grade", max_examples, seed))
         one_per_id = texts.join(bounded, "id").groupBy("id").agg(F.max("text").alias("text"), highest)
-        examples = store(one_per_id.groupBy("text").agg(highest))
-        found = _find_cues(examples)
-        cues = found["feature"].to_numpy()
-        find_hits = text_function(partial(_hits, cues=cues), "array<struct<word: int, cue: int>>")
-        table = examples.select("grade", *named(order=F.xxhash64("text"), hits=find_hits("text"))).toArrow()
-    table = table.sort_by("order")
-    hits, grades = table["hits"].combine_chunks(), table["grade"].to_numpy()
-    features = _cue_counts(hits, len(cues))
-    evidence = found["evidence"].to_numpy()
-    penalties = LASSO * np.sqrt(len(grades)) / evidence, RIDGE / evidence
-
-    def fitted(grades: np.ndarray) -> SeverityModel:
-        scale = np.union1d(grades, [0])
-        return SeverityModel(cues, scale, fit_ordinal(features, np.searchsorted(scale, grades), *penalties))
-
-    model = fitted(grades)
-    if not escalate_at:
-        return model
-    steps = np.searchsorted(sorted(escalate_at), _abusive_words(hits, model.regression), side="right")
-    return fitted(np.where(grades > 0, grades + steps, 0))
+        return _fit_model(store(one_per_id.groupBy("text").agg(highest)), escalate_at)
 
 
 def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
@@ -183,8 +212,8 @@ def with_severity(docs: DataFrame, model: SeverityModel, text_column: str = "tex
 
     ``p_toxic`` is the probability of any grade above 0, and ``toxic`` says that it is above one half. A null
     text scores like an empty one, which has no cue. Every row stays, repeated or not, and columns with the
-    names of the four results are replaced. A cue counts wherever it stands in a long text, and an empty table
-    stays empty.
+    names of the four results are replaced. An abusive passage counts wherever it stands in a long text, clean text
+    around it neither hides it nor adds to it, and an empty table stays empty.
     """
     prepare_workers(docs.sparkSession)
     predict = text_function(model.predict, "severity double, grade int, p_toxic double")

@@ -1,13 +1,16 @@
 """The insults here are made up for the tests, like the prose around them."""
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from signalyard.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from signalyard.llm.toxicity import train_severity_model, with_severity
+from signalyard.llm.toxicity import _features, train_severity_model, with_severity
+from signalyard.sources.catalog import read_table
 from tests.llm.corpus import prose, texts_frame
 from tests.support import frame, rows
 
@@ -81,3 +84,43 @@ def test_without_examples_everything_is_clean(spark):
     model = train_severity_model(texts_frame(spark, []), frame(spark, LABELS, []), escalate_at=(4,))
     assert rows(with_severity(texts_frame(spark, ["zmuck"]), model)) == [(0, "zmuck", 0.0, 0, 0.0, False)]
     assert rows(with_severity(texts_frame(spark, []), model)) == []
+
+
+@pytest.fixture(scope="module")
+def sample(spark, sample_dir):
+    """A model of the sample's labels, and the clean and the toxic texts about which it agrees with them."""
+    labelled = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = train_severity_model(*labelled, escalate_at=(4, 10))
+    tables = [pq.read_table(f"{sample_dir}/{name}.parquet").to_pandas() for name in ("documents", "labels")]
+    docs = tables[0].merge(tables[1]).dropna(subset="text")
+    agreed = docs[(model.predict(pa.array(docs.text.tolist())).field("grade").to_numpy() > 0) == docs.toxic]
+    return model, agreed.text[agreed.toxic == 0].tolist(), agreed.text[agreed.toxic == 1].tolist()
+
+
+def test_length_neither_makes_a_text_toxic_nor_hides_a_toxic_part(sample):
+    (model, clean, toxic), chance = sample, random.Random(0)
+    halves = [["\n".join(chance.sample(clean, 50)) for _ in range(2)] for _ in range(100)]
+    flagged = model.predict(pa.array(map("\n".join, halves))).field("grade").to_numpy() > 0
+    hidden = model.predict(pa.array(f"\n{text}\n".join(around) for text, around in zip(toxic[:20], halves)))
+    assert flagged.mean() <= 0.02 and min(hidden.field("grade").to_pylist()) > 0
+
+
+def test_a_plain_scorer_that_tries_every_passage_agrees(sample):
+    model, clean, toxic = sample
+    weights = dict(zip(model.passages.cues.tolist(), model.regression.weights))
+    texts = [*toxic[:10], " ".join(clean[:40]), f"{toxic[0]} {' '.join(clean[:40])} {toxic[1]}"]
+    for text, found in zip(texts, model.predict(pa.array(texts)).field("p_toxic").to_pylist()):
+        words = _features(pa.array([text]))[0].reshape(-1, 6).tolist()
+        hits = {at: weight for at, word in enumerate(words) if (weight := sum(weights.get(cue, 0) for cue in word))}
+        passages = (
+            sum(weight for at, weight in hits.items() if first <= at <= last) - model.passages.fading * (last - first)
+            for first in hits
+            for last in hits
+            if first <= last
+        )
+        assert found == pytest.approx(1 / (1 + math.exp(model.regression.thresholds[0] - max(passages, default=0))))
+
+
+def test_every_repeat_of_an_insult_adds_to_the_severity(model):
+    severities = model.predict(pa.array(["zmuck " * count for count in (1, 6, 12, 13)])).field("severity").to_pylist()
+    assert severities == sorted(set(severities))

@@ -6,7 +6,8 @@ is calibrated to the target recall, have their cosine computed.
 
 A window holds a fixed share of all vectors, so counting over a whole label would be quadratic. The signs of
 further projections first cut a large label into cells of about equal size, in as many independent ways as the
-recall requires. A pair is reported only by the first cut that keeps it together.
+recall requires. Vectors that share a direction agree in most signs, so how many it takes is measured. A pair
+is reported only by the first cut that keeps it together.
 
 Only the projections, a byte each, travel to the cells of all cuts. A vector follows to those in which it passed.
 """
@@ -27,7 +28,7 @@ from signalyard.llm import linking
 from signalyard.llm.rows import named
 from signalyard.llm.tasks import boundaries, list_array, prepare_workers
 from signalyard.operators.joins import skew_join
-from signalyard.workspace import scratch_tables, spill
+from signalyard.workspace import Store, scratch_tables, spill
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 WINDOW_DEVIATIONS = 2.5
@@ -38,6 +39,12 @@ WINDOW_STEPS = 16
 # The vector components in one block of a cell: 16 MB in double precision.
 BLOCK_COMPONENTS = 2**21
 
+# More signs would take hundreds of cuts. Cells that are still too full with this many are compared in tiles.
+MAX_SIGNS = 40
+
+# Up to this many pairs, collisions are counted sooner than the lines are sorted.
+UNSORTED_PAIRS = 4096
+
 
 @lru_cache(maxsize=8)
 def _directions(count: int, dimensions: int, *seed: int) -> np.ndarray:
@@ -79,9 +86,20 @@ class CollisionCounting:
         chance = math.erf(WINDOW_DEVIATIONS / math.sqrt(2))
         return linking.calibrated_count(self.projections, chance, (1 - self.recall) / 2)
 
+    @property
+    def sign_agreement(self) -> float:
+        """The chance that a pair at the threshold has the same sign on a line."""
+        return 1 - math.acos(self.threshold) / math.pi
+
+    def signs_needed(self, count: Column, agreement: Column) -> Column:
+        """The signs that cut so many vectors into cells, if two of them have the same sign with this chance."""
+        # Where strangers agree almost as often as duplicates do, further signs would only multiply the cuts.
+        parting = F.least(agreement, F.lit(max(self.sign_agreement**2, 0.5)))
+        return F.least(F.greatest(F.ceil(F.log(self.cell_size / count) / F.log(parting)), F.lit(0)), F.lit(MAX_SIGNS))
+
     def cuts_needed(self, signs: int) -> int:
         """How many cuts by so many ``signs`` each it takes to keep a pair at the threshold together once."""
-        parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** signs
+        parted = 1 - self.sign_agreement**signs
         return math.ceil(math.log((1 - self.recall) / 2, parted)) if signs else 1
 
     def cells(self, vectors: pa.Array, signs: pa.Array) -> pa.Array:
@@ -113,6 +131,8 @@ class CollisionCounting:
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each projected query and other vector, on how many lines the other falls into the query's window."""
+        if len(queries) * len(others) <= UNSORTED_PAIRS:
+            return (np.abs(queries[:, None].astype(np.int16) - others) <= WINDOW_STEPS).sum(axis=2)
         counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
         ranks = np.empty(len(others), np.min_scalar_type(len(others)))
         for centres, values in zip(queries.T.astype(np.int16), others.T.astype(np.int16)):
@@ -149,6 +169,8 @@ def _if_first_met(
     def linked(rows: slice, columns: slice) -> np.ndarray:
         passed = np.triu(alike(rows, columns), 1) if rows == columns else alike(rows, columns)
         left, right = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
+        if not left.size:
+            return passed
         is_new = np.ones((len(left), len(right)), bool)
         for own, other in zip(earlier_cells(rows), earlier_cells(columns)):
             is_new &= own[left, None] != other[right]
@@ -162,7 +184,7 @@ def _is_comparable(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _projected(nodes: DataFrame, search: CollisionCounting) -> DataFrame:
+def _projected(nodes: DataFrame, search: CollisionCounting, store: Store) -> DataFrame:
     @F.arrow_udf("binary")
     def marks(vectors: pa.Array) -> pa.Array:
         return search.marks(vectors)
@@ -171,9 +193,12 @@ def _projected(nodes: DataFrame, search: CollisionCounting) -> DataFrame:
     def cells(vectors: pa.Array, signs: pa.Array) -> pa.Array:
         return search.cells(vectors, signs)
 
-    signs = F.greatest(F.ceil(F.log2(F.col("count") / search.cell_size)), F.lit(0))
-    sized = skew_join(nodes, nodes.groupBy("space").count(), ["space"], frequency="count")
-    return sized.select("space", "node", "copies", *named(marks=marks("vector"), cells=cells("vector", signs)))
+    marked = store(nodes.withColumn("marks", marks("vector")))
+    below = [f"avg(int(substring(marks, {line + 1}, 1) >= X'80'))" for line in range(search.projections)]
+    agreement = 1 - F.expr(" + ".join(f"2 * {share} * (1 - {share})" for share in below)) / search.projections
+    spaces = marked.groupBy("space").agg(*named(count=F.count("*"), signs=search.signs_needed(F.count("*"), agreement)))
+    sized = skew_join(marked, store(spaces), ["space"], frequency="count")
+    return sized.select("space", "node", "copies", "marks", cells("vector", "signs").alias("cells"))
 
 
 def near_duplicate_vectors(
@@ -202,7 +227,7 @@ def near_duplicate_vectors(
     items = vectors.select(*named(id=F.col(id_column), digest=F.when(usable, digest), space=space, vector=vector))
     with scratch_tables(spark) as store:
         nodes = store(linking.merge_copies(items, space=F.first("space"), vector=F.first("vector")))
-        placed = store(_projected(nodes, search)).select("*", F.posexplode("cells").alias("cut", "cell"))
+        placed = store(_projected(nodes, search, store)).select("*", F.posexplode("cells").alias("cut", "cell"))
         members = placed.withColumn("earlier", F.slice("cells", 1, F.col("cut"))).drop("cells")
         cell = ["space", "cut", "cell"]
         by_bytes = F.least(F.col("space.dimensions") / BLOCK_COMPONENTS, F.lit(1.0))

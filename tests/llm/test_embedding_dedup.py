@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from signalyard.llm import linking
 from signalyard.llm.embedding_dedup import CollisionCounting, _directions, near_duplicate_vectors
 from tests.llm.corpus import classes_by_brute_force
 from tests.support import assert_rows, frame, rows
@@ -55,3 +56,26 @@ def test_odd_vectors_link_with_nothing_not_even_their_copies(spark):
 
 def test_an_empty_table_has_no_components(spark):
     assert rows(near_duplicate_vectors(frame(spark, VECTORS, []), label_column=None)) == []
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    vectors = frame(spark, VECTORS, [(1, [1, 0, 0, 0], 0), (2, [1, 1, 1, 1], 0), (3, [1, -1, -1, -1.001], 0)])
+    assert_rows(near_duplicate_vectors(vectors, CollisionCounting(0.5)).select("n_links"), [(1,), (1,), (0,)])
+
+
+def test_vectors_that_share_a_direction_are_cut_further_and_no_link_is_lost(spark, monkeypatch):
+    chance, tiles, pairs = np.random.default_rng(4), linking.tiles, []
+    matrix = 2 + chance.normal(size=(10_000, 64))
+    matrix[:500] = matrix[500:1000] + chance.normal(0, 0.4, (500, 64))
+    directions = unit(matrix)
+    links = np.concatenate([(part @ directions.T >= 0.98).sum(axis=1) - 1 for part in np.split(directions, 10)])
+
+    def counting(members, cell, *payload):
+        pairs.append(members.groupBy(*cell).count().selectExpr("sum(count * (count - 1))").first()[0])
+        return tiles(members, cell, *payload)
+
+    monkeypatch.setattr(linking, "tiles", counting)
+    vectors = frame(spark, VECTORS, [(vec_id, vector, 0) for vec_id, vector in enumerate(matrix.tolist())])
+    found = near_duplicate_vectors(vectors, CollisionCounting(cell_size=64))
+    assert_rows(found.select("vec_id", "n_links"), list(enumerate(links.tolist())))
+    assert links.sum() > 500 and pairs[0] < 0.5 * len(matrix) ** 2

@@ -4,7 +4,9 @@
 2. A run splits the sets into buckets on a sampled token that they share, and crowded buckets again on further
    ones. Small buckets are brute-forced on the sketches. A bucket whose sets are so alike that splitting would
    not shrink it is kept whole. Runs are repeated until the target recall is certain for the depth reached.
-3. Sets that these candidates connect are dealt into blocks and compared exactly, on their whole texts. A text
+3. Sketches cannot tell pages of one template from near copies, so a crowd of candidates is parted into those
+   that share some of their rarest shingles, as every similar pair must.
+4. Sets that these candidates connect are dealt into blocks and compared exactly, on their whole texts. A text
    meets its own block and the blocks of its candidates, once each, however many runs proposed them.
 """
 
@@ -15,13 +17,14 @@ from functools import partial, reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.llm import linking, shingles
 from signalyard.llm.rows import TEXT_KEY, named, packed, sieved_join, text_key, unpacked
-from signalyard.llm.tasks import prepare_workers, text_function
-from signalyard.operators.joins import skew_join
+from signalyard.llm.tasks import list_array, prepare_workers, text_function
+from signalyard.operators.joins import sieved, skew_join
 from signalyard.workspace import Store, scratch_tables, spill
 
 # A pair at the threshold has this many common children per split on average. Above 1, deep paths stay likely.
@@ -130,6 +133,46 @@ def _candidate_links(sets: DataFrame, join: ChosenPathJoin, store: Store) -> Dat
     return store(reduce(DataFrame.unionByName, links))
 
 
+def _rare_shingle_links(texts: DataFrame, join: ChosenPathJoin, store: Store) -> DataFrame:
+    """``(node, other)`` links that connect every two of these texts that can be similar (Xiao and others, 2008).
+
+    With all shingles in order of rarity, a similar pair shares one that is among the first ``1 - t`` of either set,
+    and even among the first ``(1 - t) / (1 + t)`` of the smaller.
+    """
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        sets = shingles.shingle_sets(texts, join.shingle_words)
+        return list_array(np.array([*map(len, sets)]), np.concatenate(sets).view(np.int64))
+
+    own = store(texts.select("node", text_function(hashed, "array<bigint>")("text").alias("shingles")))
+    held = own.select("node", *named(size=F.size("shingles"), shingle=F.explode("shingles")))
+    recurring = store(held.groupBy("shingle").count().where("count > 1"))
+    commoner = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")) + 1
+    rare = store(
+        skew_join(held, recurring, ["shingle"], frequency="count")
+        .select("node", "shingle", (commoner / F.col("size")).alias("rest"))
+        .where(F.col("rest") >= join.threshold)
+    )
+    hubs = rare.groupBy("shingle").agg(*named(other=F.min("node"), most=F.max("rest"), count=F.count("*")))
+    telling = hubs.where((F.col("most") >= 2 * join.threshold / (1 + join.threshold)) & (F.col("count") > 1))
+    return skew_join(rare, store(telling), ["shingle"], frequency="count").select("node", "other").distinct()
+
+
+def _parted(
+    groups: DataFrame, spokes: DataFrame, sets: DataFrame, texts: DataFrame, join: ChosenPathJoin, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The groups of candidates and their hubs, with every crowded group parted by its texts' rare shingles."""
+    crowded = store(groups.groupBy("root").count().where(F.col("count") > join.bucket_size))
+    if crowded.isEmpty():
+        return groups, spokes
+    inside = skew_join(groups, crowded, ["root"], "left_semi", frequency="count")
+    others = skew_join(groups, crowded, ["root"], "left_anti", frequency="count")
+    wanted = store(sets.select("node", *TEXT_KEY).join(inside, "node", "left_semi"))
+    links = _rare_shingle_links(sieved_join(texts, wanted, *TEXT_KEY).dropDuplicates(list(TEXT_KEY)), join, store)
+    groups = store(others.unionByName(linking.components(links, store)))
+    return groups, spokes.join(groups, "node").withColumn("hub", F.xxhash64("hub", "root"))
+
+
 def _classed(docs: DataFrame, join: ChosenPathJoin, id_column: str, text_column: str, store: Store) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -142,7 +185,7 @@ def _classed(docs: DataFrame, join: ChosenPathJoin, id_column: str, text_column:
 
     with scratch_tables(spark) as store_briefly:
         spokes = _candidate_links(sets, join, store_briefly)
-        groups = linking.components(spokes, store_briefly)
+        groups, spokes = _parted(linking.components(spokes, store_briefly), spokes, sets, texts, join, store_briefly)
         sized = store_briefly(sets.select("node", "copies", "size", *key).join(groups, "node"))
         share = F.greatest(F.lit(1 / join.block_sets), F.least(F.col("size") / join.block_shingles, F.lit(1.0)))
         blocked = store_briefly(linking.with_blocks(sized, ["root"], share))
@@ -168,8 +211,9 @@ def near_duplicate_classes(
     Every row counts for itself, also with a null or repeated id; a class whose ids are all null has a null
     ``class_id``. Other columns are ignored, long texts are compared in full, and an empty table has no classes.
 
-    A chain of revisions costs work in proportion to its length. Distinct texts that all resemble each other cost
-    quadratic work, like the number of their links, spread over tasks of bounded size.
+    A chain of revisions costs work in proportion to its length, and so do pages that share only a template.
+    Distinct texts that all resemble each other even in their rarest shingles cost quadratic work, spread over
+    tasks of bounded size.
     """
     with scratch_tables(docs.sparkSession) as store:
         classed = _classed(docs, join, id_column, text_column, store)
@@ -181,12 +225,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The one row with the least id of each class of :func:`near_duplicate_classes`, with all its columns.
 
-    Of rows that tie in their id, or are repeated, one stays.
+    Of rows that tie in their id, or are repeated, one stays. Rows that have no rival are not shuffled.
     """
     with scratch_tables(docs.sparkSession) as store:
-        kept = _classed(docs, join, id_column, text_column, store).where("kept")
+        classed = store(_classed(docs, join, id_column, text_column, store).select(*TEXT_KEY, "root", "kept"))
+        has_rival = ((F.count("*") > 1) | (F.count("root") > 0)).alias("has_rival")
+        contested = spill(classed.groupBy(*TEXT_KEY).agg(has_rival).where("has_rival").select(*TEXT_KEY))
         key = F.struct(*TEXT_KEY)
-        classes = kept.groupBy("root", F.when(F.isnull("root"), key))
+        classes = classed.where("kept").join(contested, list(TEXT_KEY)).groupBy("root", F.when(F.isnull("root"), key))
         survivors = spill(classes.agg(F.min(key).alias("key")).select("key.*"))
     keyed = packed(docs, **text_key(id_column, text_column))
-    return unpacked(keyed.join(survivors, list(TEXT_KEY), "left_semi").dropDuplicates(list(TEXT_KEY)))
+    losers = contested.join(survivors, list(TEXT_KEY), "left_anti")
+    settled = sieved(keyed, contested, *TEXT_KEY).join(losers, list(TEXT_KEY), "left_anti").dropDuplicates([*TEXT_KEY])
+    return unpacked(sieved(keyed, contested, *TEXT_KEY, how="left_anti").unionByName(settled))

@@ -90,3 +90,18 @@ def test_exactly_one_row_of_each_class_stays_with_its_columns(odd_docs):
 
 def test_an_empty_table_has_no_classes(spark):
     assert rows(near_duplicate_classes(texts_frame(spark, []))) == []
+
+
+def test_pages_of_one_template_travel_only_to_meet_their_true_copies(spark, monkeypatch):
+    template, compare, sent = prose(184, "template"), linking.compare_groups, []
+    texts = [f"{template} {prose(30, seed)}" for seed in range(600)]
+    texts += [f"{text} revised" for text in texts[:100]]
+
+    def counting(tiles, comparison):
+        sent.append(tiles.selectExpr("sum(size(members))").first()[0])
+        return compare(tiles, comparison)
+
+    monkeypatch.setattr(linking, "compare_groups", counting)
+    found = near_duplicate_classes(texts_frame(spark, texts), ChosenPathJoin(bucket_size=100, block_sets=16))
+    assert_rows(found.drop("kept"), by_brute_force(texts))
+    assert sent == [200]

@@ -87,3 +87,23 @@ def test_an_empty_table_needs_no_sequence(spark):
 def test_a_search_needs_an_island():
     with pytest.raises(ValueError, match="positive"):
         Evolution(islands=0)
+
+
+def fewest_bins(lengths, fills=()):
+    """The optimum, by trying each item in every bin of 100 that has room, and in a new one."""
+    if not lengths:
+        return len(fills)
+    first, *rest = lengths
+    roomy = [(at, fill) for at, fill in enumerate([*fills, 0]) if fill + first <= 100]
+    choices = [(*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in roomy]
+    return min(fewest_bins(rest, choice) for choice in choices)
+
+
+def test_small_inputs_are_packed_as_tightly_as_by_exhaustive_search():
+    chance, beats_greedy = np.random.default_rng(5), 0
+    for _ in range(150):
+        island = Island(chance.integers(18, 55, 8), 100, chance)
+        greedy, evolved = (island.evolve([], 4, children)[0].max() + 1 for children in (0, 216))
+        assert evolved == fewest_bins(island.lengths.tolist())
+        beats_greedy += evolved < greedy
+    assert beats_greedy > 3

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result is written
 as Parquet and read again, so a lost executor costs a task and never an earlier stage. All stages but the last
-return the columns of ``documents``; other columns are dropped. An empty table stays empty.
+return the columns of ``documents``; other columns are dropped. An empty table stays empty, and very long texts
+are handled whole.
 """
 
 from __future__ import annotations
@@ -12,30 +13,37 @@ from pyspark.sql import functions as F
 
 from signalyard.llm import jobs
 from signalyard.llm.jaccard_join import drop_near_duplicates
-from signalyard.llm.language import keep_identified, train_language_model
+from signalyard.llm.language import train_language_model, with_rejection
 from signalyard.llm.mixing import allot_copies, cyclic_weights, repeat_copies
 from signalyard.llm.packing import pack_pieces, token_pieces
 from signalyard.llm.substrings import remove_repeated_passages
 from signalyard.llm.tokenizing import Tokenizer
 from signalyard.operators.sizing import spread
 from signalyard.sources.catalog import read_table
-from signalyard.workspace import output_folder
+from signalyard.workspace import output_folder, releasing_spills, spill
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, rejected_dir: str | None = None) -> DataFrame:
     """Keep the documents that are mostly in one of the languages that the labelled ones teach.
 
-    Null texts and those without a letter go. A null ``lang`` is no reason to go, and stays null, but if no
-    document has one there is nothing to learn and all go. Repeated rows share their fate.
+    The others are stored with the reason in ``rejected_dir``, by default below the shared folder. Null texts and
+    those without a letter go. A null ``lang`` is no reason to go, and stays null, but if no document has one there
+    is nothing to learn and all go. Every byte of a long text counts, a tie between two languages that cannot be
+    told apart rejects nothing, and repeated rows share their fate.
     """
     docs = spread(docs.select(*COLUMNS))
-    return keep_identified(docs, train_language_model(docs)).select(*COLUMNS)
+    judged = spill(with_rejection(docs, train_language_model(docs)))
+    judged.where(F.isnotnull("rejection")).write.parquet(output_folder(spark, "rejected_documents", rejected_dir))
+    return judged.where(F.isnull("rejection")).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, and one of repeated rows. Texts without words stay."""
+    """Keep the least id of each group of near copies, and one of rows that tie in it or are repeated.
+
+    Texts without words stay, and long ones are compared in full.
+    """
     return drop_near_duplicates(spread(docs.select(*COLUMNS)))
 
 
@@ -43,6 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut long passages that occur more than once, and recount ``n_chars`` of the texts that lose some.
 
     A document that loses all its words goes, as long repeated rows do. Null, empty and short texts stay.
+    All occurrences of a passage go, also those within one very long text, so there is no tie to break.
     """
     cut = remove_repeated_passages(spread(docs.select(*COLUMNS)), jobs.REPEAT_WINDOW)
     untouched = F.col("n_removed") == 0
@@ -54,7 +63,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its weight. A repeat is a second row with the same id.
 
-    A null source is a source of its own, and a null text has size 0.
+    A null source is a source of its own, and a null text has size 0. A very long text is taken whole or not at
+    all, and a seeded draw decides between documents that are otherwise tied.
     """
     docs = spread(docs.select(*COLUMNS))
     allotted = allot_copies(docs, cyclic_weights(docs, jobs.SOURCE_WEIGHTS), jobs.MIX_VOLUME, jobs.MAX_EPOCHS)
@@ -64,7 +74,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids``, its ``sequence_id`` and its ``offset`` there.
 
-    Each row is packed, repeated or not, and a null text is the end-of-document token alone.
+    Each row is packed, repeated or not, and a null text is the end-of-document token alone. A very long text is
+    cut into full pieces and a rest, and pieces of equal length go in row order.
     ``signalyard.llm.packing.assemble_sequences`` turns the result into one row per sequence.
     """
     tokenizer = Tokenizer.from_file(jobs.PACKING_TOKENIZER)
@@ -82,11 +93,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Each writes a new table ``<out_dir>/<stage>``."""
+    """Apply all stages to the ``documents`` of a data folder. Each writes a new table ``<out_dir>/<stage>``.
+
+    Beside these only the table ``rejected`` stays; what a stage stores on its way ends with it.
+    """
     folder = output_folder(spark, "corpus_pipeline", out_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
+        options = {"rejected_dir": f"{folder}/rejected"} if stage is identify_languages else {}
+        with releasing_spills(spark):
+            result = stage(spark, docs, sf_dir, **options)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs

@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
+from signalyard.workspace import shared_folder
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.llm.test_packing import assert_gapless
 from tests.support import assert_rows, frame, rows, stored
@@ -17,10 +20,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data, out):
         24: (f"{prose(80, 24)}\n{passage}", None),
         25: (f"{passage}\n{prose(80, 25)}", "en"),
         26: (passage, "en"),
-        None: (prose(3000, "long"), "en"),
+        None: (prose(60_000, "long"), "en"),
     }
     records = [(doc_id, text, lang, lang, None) for doc_id, (text, lang) in (clean | planted).items()]
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*/*.parquet"))
     pieces = corpus_pipeline.run(spark, data.add("documents", [*records, records[2]]), out)
+    assert set(shared.glob("*/*.parquet")) == before
+    assert_rows(stored(spark, f"{out}/rejected", "doc_id", "rejection"), [(20, "undetermined"), (21, "undetermined")])
 
     def after(stage, *columns):
         assert spark.read.parquet(f"{out}/{stage}").columns == list(corpus_pipeline.COLUMNS)

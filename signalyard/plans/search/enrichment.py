@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions import patterns, text
-from signalyard.functions.columns import first_label
+from signalyard.functions.columns import bind, first_label
 from signalyard.functions.numbers import finite
 from signalyard.operators.joins import skew_join
+from signalyard.operators.parsing import computed_once
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import characteristic_terms, term_counts
 from signalyard.sources import lake
@@ -48,19 +49,10 @@ def _phrases(documents: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _segmented(documents: DataFrame, word_lists: DataFrame) -> DataFrame:
-    """Each document as ``pieces`` with their polarity and translation: from the left, always the longest listed one."""
-
-    def take(kept: Column, found: Column) -> Column:
-        last = F.try_element_at(kept, F.lit(-1))
-        return F.when(found["at"] < last["at"] + last["words"], kept).otherwise(F.array_append(kept, found))
-
-    def places(found: Column) -> Column:
-        return F.sequence(found["at"], found["at"] + found["words"] - 1)
-
+def _looked_up(documents: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """Per document, all its words as ``singles`` and the listed ``longer`` phrases, with polarity and translation."""
     meanings = F.avg(finite("polarity")).alias("polarity"), F.min("translation").alias("translation")
-    entries = _listed(word_lists, "lexicon", "glossary").groupBy("lang", "phrase", "words").agg(*meanings)
-    entries = spill(entries.dropna(how="all", subset=["polarity", "translation"]))
+    entries = spill(_listed(word_lists, "lexicon", "glossary").groupBy("lang", "phrase", "words").agg(*meanings))
     is_word, is_listed = F.col("words") == 1, F.isnotnull("polarity") | F.isnotnull("translation")
     piece = F.struct("at", (-F.col("words")).alias("longest_first"), "words", "phrase", "polarity", "translation")
     return (
@@ -71,31 +63,46 @@ def _segmented(documents: DataFrame, word_lists: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.when(is_word, piece))).alias("singles"),
             F.sort_array(F.collect_list(F.when(~is_word, piece))).alias("longer"),
         )
-        .withColumn("longer", F.aggregate("longer", F.slice("longer", 1, 0), take))
-        .withColumn("alone", F.array_except("singles.at", F.flatten(F.transform("longer", places))))
-        .withColumn("pieces", F.sort_array(F.concat("longer", F.transform("alone", lambda at: F.get("singles", at)))))
-        .select("doc_id", "pieces")
     )
 
 
+def _pieces(meaning: str) -> Column:
+    """A looked-up document cut up from the left, always by the longest phrase that has this ``meaning``."""
+
+    def take(kept: Column, found: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        is_idle = found[meaning].isNull() | (found["at"] < last["at"] + last["words"])
+        return F.when(is_idle, kept).otherwise(F.array_append(kept, found))
+
+    def with_other_words(kept: Column) -> Column:
+        covered = F.flatten(F.transform(kept, lambda one: F.sequence(one["at"], one["at"] + one["words"] - 1)))
+        alone = F.transform(F.array_except("singles.at", covered), lambda at: F.get("singles", at))
+        return F.sort_array(F.concat(kept, alone))
+
+    return bind(F.aggregate("longer", F.slice("longer", 1, 0), take), with_other_words)
+
+
 def _tones_and_translations(documents: DataFrame, word_lists: DataFrame) -> DataFrame:
     """A ``sentiment`` with a score from -1 to 1, and a ``translation`` in which unlisted words stay as they are."""
 
-    def total(amount: Callable[[Column], Column]) -> Column:
-        return F.aggregate("pieces", F.lit(0.0), lambda so_far, piece: so_far + F.coalesce(amount(piece), F.lit(0)))
+    def total(amounts: Column) -> Column:
+        return F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
 
-    tone = F.try_divide(total(lambda piece: piece["polarity"]), total(lambda piece: F.abs(piece["polarity"])))
-    translated = total(lambda piece: F.when(piece["translation"].isNotNull(), piece["words"]))
+    cut = computed_once(
+        _looked_up(documents, word_lists),
+        tones=F.array_compact(_pieces("polarity")["polarity"]),
+        pieces=_pieces("translation"),
+    )
+    tone = F.try_divide(total(F.col("tones")), total(F.transform("tones", lambda polarity: F.abs(polarity))))
     rendered = F.transform("pieces", lambda piece: F.coalesce(piece["translation"], piece["phrase"]))
-    found = _segmented(documents, word_lists).select(
+    translated = F.filter("pieces", lambda piece: piece["translation"].isNotNull())
+    return cut.select(
         "doc_id",
+        first_label({"positive": tone >= 0.5, "negative": tone <= -0.5, "mixed": tone.isNotNull()}).alias("sentiment"),
         tone.alias("sentiment_score"),
         F.array_join(rendered, " ").alias("translation"),
-        (translated / total(lambda piece: piece["words"])).alias("translated_share"),
+        (total(translated["words"]) / F.size("singles")).alias("translated_share"),
     )
-    score = F.col("sentiment_score")
-    labels = {"positive": score >= 0.5, "negative": score <= -0.5, "mixed": score.isNotNull()}
-    return found.withColumn("sentiment", first_label(labels))
 
 
 def _summary(sentences: int) -> Column:

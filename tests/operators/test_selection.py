@@ -40,7 +40,7 @@ def test_the_shape_stays_through_records_lists_and_maps_and_only_the_selected_le
     assert rows(select_nested(spark.read.parquet(out), SELECTION)) == rows(found)
     assert found.dtypes[0][1] == "array<struct<by_day:map<string,array<array<struct<up:boolean>>>>,title:string>>"
     with overridden(spark, "spark.sql.maxMetadataStringLength", 1000):
-        plan = physical_plan(found)
+        plan = physical_plan(read_selection(spark, out, SELECTION))
     assert "up:boolean" in plan and not re.search("body|by:string|Exchange", plan)
 
 

@@ -11,10 +11,14 @@ from signalyard.functions.columns import any_of, is_true
 from signalyard.functions.network import narrowest_range
 from signalyard.functions.patterns import matches_whole
 from signalyard.functions.text import text_after
+from signalyard.operators.joins import skew_join
+from signalyard.operators.networks import with_narrowest_range
+from signalyard.operators.pattern_index import PatternIndex
 from signalyard.operators.rate_limit import audit_rate_limit
 from signalyard.sources import lake
 from signalyard.sources.access_logs import read_access_lines
-from signalyard.workspace import cached, output_folder
+from signalyard.sources.catalog import read_table
+from signalyard.workspace import cached, output_folder, spill
 
 # User agents that count as mobile.
 MOBILE_AGENT = "(?i)mobile|android|iphone"
@@ -75,6 +79,16 @@ def rate_limit_audit(
     return audit_rate_limit(limited, ["host", "remote_addr"], rate, burst)
 
 
+def _denied_by_table(requests: DataFrame, rules: DataFrame) -> DataFrame:
+    """The requests counted per day, client and query string, with how many of them some rule has ``denied``."""
+    counted = spill(requests.groupBy(*requests.columns).agg(F.count("*").alias("requests")))
+    queries = counted.select("query").dropna().distinct().select(F.md5("query").alias("digest"), "query")
+    matches = PatternIndex.build(rules, queries, "query").matches(queries, ["digest"], "query")
+    refused = matches.select("digest", F.lit(True).alias("is_denied")).distinct()
+    judged = skew_join(counted.withColumn("digest", F.md5("query")), refused, ["digest"], "left")
+    return judged.withColumn("denied", F.when(F.col("is_denied"), F.col("requests")).otherwise(0))
+
+
 def edge_traffic_screening(
     spark: SparkSession,
     data_dir: str,
@@ -82,19 +96,23 @@ def edge_traffic_screening(
     regions: Mapping[str, str] = REGIONS,
     default_region: str = "us-east",
     deny_rules: Sequence[str] = DENY_RULES,
+    rules_dir: str | None = None,
 ) -> DataFrame:
-    """Count requests, clients and firewall denials per day and region of the client's address."""
-    denied = any_of(text_after("target", "?").rlike(rule) for rule in deny_rules)
-    return (
-        read_access_lines(spark, data_dir)
-        .where("is_request")
-        .groupBy(F.to_date("ts").alias("request_day"), "remote_addr")
-        .agg(F.count("*").alias("requests"), F.count_if(denied).alias("denied"))
-        .withColumn("region", narrowest_range("remote_addr", regions, default_region))
-        .groupBy("request_day", "region")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.sum("denied").alias("denied"),
-            F.count("*").alias("client_count"),
-        )
-    )
+    """Count requests, clients and firewall denials per day and region of the client's address.
+
+    With ``rules_dir``, its tables ``client_regions`` and ``deny_rules`` replace the two short lists. They may be of
+    any size, and each distinct address and query string is held against them once.
+    """
+    lines, client = read_access_lines(spark, data_dir).where("is_request"), ["request_day", "remote_addr"]
+    requests = lines.select(F.to_date("ts"), "remote_addr", text_after("target", "?")).toDF(*client, "query")
+    totals = F.sum("requests").alias("requests"), F.sum("denied").alias("denied")
+    if rules_dir:
+        judged = _denied_by_table(requests, read_table(spark, rules_dir, "deny_rules"))
+        clients = spill(judged.groupBy(*client).agg(*totals))
+        placed = with_narrowest_range(clients, "remote_addr", read_table(spark, rules_dir, "client_regions"))
+        placed = placed.fillna({"region": default_region})
+    else:
+        denied = any_of(F.col("query").rlike(rule) for rule in deny_rules)
+        clients = requests.groupBy(*client).agg(F.count("*").alias("requests"), F.count_if(denied).alias("denied"))
+        placed = clients.withColumn("region", narrowest_range("remote_addr", regions, default_region))
+    return placed.groupBy("request_day", "region").agg(*totals, F.count("*").alias("client_count"))

@@ -79,6 +79,9 @@ SCHEMAS = {
     "watchlist": "pattern string, severity string",
     # Address ranges such as 10.8.4.0/22, which may nest. Of equal ones, that with the lowest precedence counts.
     "network_ranges": "network string, owner_id bigint, precedence bigint",
+    # The firewall's own lists: address ranges by region, and regular expressions for forbidden query strings.
+    "client_regions": "network string, region string",
+    "deny_rules": "pattern string",
     # Crawled web pages.
     "pages": "page_id bigint, url string, html string",
     # The sales snowflake schema, as far as the reports need it.

@@ -3,7 +3,8 @@
 import json
 
 from signalyard.plans import logs, proxy
-from tests.support import NOON, assert_rows, at, rows, stored
+from signalyard.plans.proxy import sql, traffic
+from tests.support import NOON, assert_matches_sql, assert_rows, at, rows, stored
 
 
 def access_line(second=0, **fields):
@@ -49,3 +50,11 @@ def test_an_event_raises_one_alert_per_pattern_and_broken_patterns_are_set_aside
     assert_rows(alerts, [(1, "(?i)disk \\w+", "HIGH", "/os"), (1, "\\d\\d", None, "/os")])
     assert_rows(stored(spark, f"{out}/alerts"), rows(alerts))
     assert_rows(stored(spark, f"{out}/rejected_rules"), rules[3:])
+
+
+def test_screening_against_large_tables_equals_screening_against_their_few_rules_that_fit(spark, sample_dir, data):
+    idle_ranges = [(f"240.{number // 256}.{number % 256}.0/24", "nowhere") for number in range(5000)]
+    data.add("client_regions", [*traffic.REGIONS.items(), *idle_ranges])
+    data.add("deny_rules", [(rule,) for rule in [*traffic.DENY_RULES, *(f"probe{n}=.*x" for n in range(5000))]])
+    found = proxy.edge_traffic_screening(spark, sample_dir, regions={}, deny_rules=[], rules_dir=data.path)
+    assert_matches_sql(found, sql.EDGE_TRAFFIC_SCREENING, sample_dir)

@@ -119,6 +119,8 @@ def prefix_examples(
     whole, cut = (_rendered(blocks, template, keep_unanswered) for blocks in turn_blocks(conversations, block_turns))
     own = F.size("ends").cast("long")
     cut = ordered_scan(cut, ["conv_id"], ["block"], F.col("block"), through=running_sum(own), total=group_total(own))
+    # A block of a long conversation is repeated for every later reply, so Spark is not left to pool them by size.
+    cut = cut.repartition(int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions")), "conv_id", "block")
     blocks = whole.withColumns({"through": own, "total": own}).unionByName(cut)
 
     first, last = F.col("through") - own, F.col("total") - 1

@@ -8,12 +8,14 @@ maximum, and a row leaves the bitmap of candidates as soon as no such amount can
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 
-# Doubles hold every integer below this, and so every score and partial score.
-SCORE_LIMIT = 2**53
-_SINGLE_PRECISION_LIMIT = 2**23
+SCORE_LIMIT = 2**63 - 1
+
+# The quickest types that add integers exactly, by how large a sum may get. Beyond these, Python's integers do.
+_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52}
 
 # The dimensions that are read between two attempts at pruning.
 STRIDE = 8
@@ -26,7 +28,7 @@ ScoreWindow = tuple[int, int]
 
 def _still_to_come(amounts: np.ndarray) -> list[int]:
     """The sum of the amounts from each one on, followed by 0."""
-    return [*np.cumsum(amounts[::-1])[::-1].tolist(), 0]
+    return list(accumulate(amounts[::-1].tolist(), initial=0))[::-1]
 
 
 def _may_win(partial: np.ndarray, least: int, most: int, windows: Sequence[ScoreWindow], count: int) -> np.ndarray:
@@ -46,8 +48,9 @@ class Columns:
 
     def __init__(self, vectors: np.ndarray, anchors: np.ndarray) -> None:
         self._extremes = np.array([vectors.min(axis=0), vectors.max(axis=0)])
-        reach = (np.abs(anchors) @ np.abs(self._extremes).max(axis=0)).max(initial=0)
-        self._values = np.ascontiguousarray(vectors.T, np.float32 if reach < _SINGLE_PRECISION_LIMIT else np.float64)
+        reach = (np.abs(anchors) @ np.abs(self._extremes).max(axis=0).astype(float)).max(initial=0)
+        exact = next((kind for kind, limit in _EXACT_BELOW.items() if reach < limit), object)
+        self._values = np.ascontiguousarray(vectors.T, exact)
         self.values_read = 0
 
     def best(
@@ -61,8 +64,9 @@ class Columns:
         contributions, weights = anchor[order] * self._extremes[:, order], anchor.astype(self._values.dtype)
         least, most = _still_to_come(contributions.min(axis=0)), _still_to_come(contributions.max(axis=0))
 
-        # A row that is out has no score, so that it fails every comparison without being picked out of the columns.
-        partial, rows = np.where(candidates, 0, np.nan).astype(weights.dtype), np.arange(len(candidates))
+        partial, rows = np.zeros(len(candidates), weights.dtype), np.arange(len(candidates))
+        # Such a score lies below every window, so these rows need not be picked out of the columns.
+        partial[~candidates] = -np.inf
         for start in range(0, len(order), STRIDE):
             dimensions, read = order[start : start + STRIDE], min(start + STRIDE, len(order))
             is_dense = np.count_nonzero(candidates) > DENSE_SHARE * self._values.shape[1]

@@ -44,14 +44,15 @@ class Mining:
     scale: int = 256
 
     def __post_init__(self) -> None:
-        if min(self.positives, self.negatives, self.scale) < 1 or not 0 <= self.lowest_pct <= self.highest_pct <= 1000:
-            raise ValueError("counts and scale must be positive, and the percentages rise from 0 to at most 1000")
+        if min(self.positives, self.negatives, self.scale) < 1 or not 0 <= self.lowest_pct <= self.highest_pct <= 100:
+            raise ValueError("counts and scale must be positive, and the percentages rise from 0 to at most 100")
 
 
 def _quantised(rows: DataFrame, scale: int) -> DataFrame:
     """The usable rows with integer vectors, one per id."""
-    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"), F.lit(0.0)) * scale + 1
-    is_usable = ~F.exists("vector", F.isnull) & (largest * largest * F.size("vector") < SCORE_LIMIT)
+    # This bounds the squared length, and so every score. A null or non-finite component fails the test as well.
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x.cast("double")) * scale + 1, 2))
+    is_usable = squares < SCORE_LIMIT
     single = latest_per_key(rows.dropna(subset=["id", "label"]).where(is_usable), ["id"], rows.columns)
     integers = F.transform("vector", lambda component: F.floor(component.cast("double") * scale))
     return single.withColumn("vector", F.when(F.size("vector") > 0, integers).otherwise(F.array(F.lit(0))))
@@ -91,7 +92,7 @@ def _best_in_windows(anchors: DataFrame, rows: DataFrame, same_label: bool, coun
 
 
 def _floor_of_percent(score: Column, percent: int) -> Column:
-    return F.call_function("div", score * percent - F.pmod(score * percent, F.lit(100)), F.lit(100))
+    return F.floor(score.cast("decimal(19,0)") * percent / 100).cast("long")
 
 
 def mine_hard_negatives(
@@ -107,8 +108,8 @@ def mine_hard_negatives(
 
     Higher inner products come first, and ties go to the lower id. A positive that scores below 0 has no negatives.
 
-    A row takes no part if its id, label or vector is null, if a component is null or not finite, or if it is so
-    large that a score could pass 2**53. Components that a shorter vector lacks count as 0. Of several rows with
+    A row takes no part if its id, label or vector is null, if a component is null or not finite, or if its score
+    with itself would not fit 64 bits. Components that a shorter vector lacks count as 0. Of several rows with
     one id, that with the greatest label and vector counts. Other columns are ignored, and no rows give no triples.
     """
     prepare_workers(rows.sparkSession)

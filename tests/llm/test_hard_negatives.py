@@ -24,7 +24,7 @@ def triples_by_brute_force(records, anchors):
     return triples
 
 
-@pytest.mark.parametrize("largest", [2, 200, 10**7])
+@pytest.mark.parametrize("largest", [2, 200, 10**7, 10**9])
 def test_the_scan_finds_the_best_of_every_window(largest):
     chance = np.random.default_rng(largest)
     vectors = (chance.integers(-largest, largest + 1, (600, 21)) * 0.8 ** np.arange(21)).astype(np.int64)
@@ -63,6 +63,12 @@ def test_both_ends_of_the_window_count(spark):
     assert_rows(found, [(0, 1, 1, 95, 100, 95), (0, 1, 2, 50, 100, 50)])
 
 
+def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
+    records = [(0, [1e7, 1 / 256], 0), (1, [1e7, 1 / 256], 0), *((2 + n, [5e6, n / 256], 1) for n in range(3))]
+    found = rows(mine_hard_negatives(frame(spark, VECTORS, records), F.col("vec_id") == 0))
+    assert sorted(found) == triples_by_brute_force(records, [0]) and len(found) == 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(0, [1.0, 1.0], 0), (1, [1.0], 0), (2, [0.3, 0.3, 9.0], 1), (3, [], 1), (4, [0.0], 0), (5, [-1.0], 0)]
     unusable = [(None, [0.7], 1), (6, None, 1), (7, [0.7], None), (8, [0.7, None], 1), (9, [0.7, 0, math.nan], 1)]

@@ -69,7 +69,8 @@ def allot_copies(
 
     ``weights`` has the columns source and weight, and the budget is ``volume`` times the size of all rows.
     ``size`` is by default the number of words of column ``text``. Each source ends within half a document of
-    its target. If the caps add up to less than the budget, every source stops at its cap.
+    its target. If the caps add up to less than the budget, every source stops at its cap. The seed
+    breaks ties between documents, and one that would overshoot by as much as is lacking without it is left out.
 
     A null source is a source of its own, and a null size is 0. A source without size or without a positive
     weight gives nothing; of several weights the greatest counts. Rows of a source that share an id, or have

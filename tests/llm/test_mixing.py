@@ -38,6 +38,13 @@ def test_sources_reach_their_capped_targets_whatever_the_layout(spark, as_if_lar
     assert_rows(allotted(docs.repartition(3)), found)
 
 
+def test_the_seed_breaks_ties_and_a_document_that_brings_the_target_no_nearer_is_left_out(spark):
+    docs = frame(spark, "doc_id long, source string, text string", [(doc_id, "a", "x y") for doc_id in range(21)])
+    weights = frame(spark, WEIGHTS, [("a", 1)])
+    one, other = (set(rows(repeat_copies(allot_copies(docs, weights, 0.5, seed=seed)), "doc_id")) for seed in (0, 1))
+    assert len(one) == len(other) == 10 and one != other
+
+
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
     docs = frame(spark, "source string", [(source,) for source in ["b", None, "é", "B", "b", "a10", "a2"]])
     expected = [("B", 3.0), ("a10", 1.0), ("a2", 2.0), ("b", 3.0), ("é", 1.0), (None, 2.0)]

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from signalyard.llm import jobs
 from signalyard.llm.jaccard_join import drop_near_duplicates
-from signalyard.llm.language import train_language_model, with_rejection
+from signalyard.llm.language import keep_identified, train_language_model
 from signalyard.llm.mixing import allot_copies, cyclic_weights, repeat_copies
 from signalyard.llm.packing import pack_pieces, token_pieces
 from signalyard.llm.substrings import remove_repeated_passages
 from signalyard.llm.tokenizing import Tokenizer
 from signalyard.operators.sizing import spread
 from signalyard.sources.catalog import read_table
-from signalyard.workspace import output_folder, releasing_spills, spill
+from signalyard.workspace import output_folder, releasing_spills
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -34,9 +34,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, reject
     told apart rejects nothing, and repeated rows share their fate.
     """
     docs = spread(docs.select(*COLUMNS))
-    judged = spill(with_rejection(docs, train_language_model(docs)))
-    judged.where(F.isnotnull("rejection")).write.parquet(output_folder(spark, "rejected_documents", rejected_dir))
-    return judged.where(F.isnull("rejection")).select(*COLUMNS)
+    rejected_dir = output_folder(spark, "rejected_documents", rejected_dir)
+    return keep_identified(docs, train_language_model(docs), rejected_dir=rejected_dir)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.columns import first_label
 from signalyard.llm.gru import BATCH_SEGMENTS, PAD, ByteGru, train_gru
-from signalyard.llm.rows import named, packed, sample_per_class, unpacked
+from signalyard.llm.rows import named, packed, sample_per_class, sieved_anti_join, text_key, unpacked
 from signalyard.llm.tasks import enumerate_groups, prepare_workers, struct_array, text_function
 from signalyard.llm.words import text_bytes
 from signalyard.operators.parsing import computed_once
-from signalyard.workspace import scratch_tables
+from signalyard.sources import lake
+from signalyard.workspace import scratch_tables, spill
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
+# In much longer segments the state clings to one language well after a text has changed to another.
 SEGMENT_BYTES = 384
 CONTEXT_BYTES = 64
 SEGMENTS_AT_ONCE = 384
@@ -162,6 +164,19 @@ def with_rejection(
     return unpacked(_guessed(docs, model, text_column), lang_pred=language, score=score, rejection=rejection)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """The rows of :func:`with_language` for which :func:`with_rejection` finds no reason."""
-    return with_rejection(docs, model, min_share).where(F.isnull("rejection")).drop("rejection")
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_share: float = 0.5, rejected_dir: str | None = None
+) -> DataFrame:
+    """The rows for which :func:`with_rejection` finds no reason, as they are.
+
+    With ``rejected_dir``, the others are first written there with their reason. Only they are stored, and the
+    network still reads each text once.
+    """
+    judged = with_rejection(packed(docs, text=F.col("text")), model, min_share)
+    if not rejected_dir:
+        return unpacked(judged.where(F.isnull("rejection")))
+    findings = {name: F.col(name) for name in ("lang_pred", "score", "rejection")}
+    rejected, key = unpacked(judged.where(F.isnotnull("rejection")), **findings), text_key("doc_id", "text")
+    rejected.write.parquet(rejected_dir)
+    unwanted = spill(lake.read_like(rejected, rejected_dir).select(*named(**key)).distinct())
+    return unpacked(sieved_anti_join(packed(docs, **key), unwanted, *key))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.operators import sizing
 from signalyard.operators.joins import sieved
 from signalyard.operators.ranking import top_per_group
 
@@ -44,6 +45,14 @@ def sieved_join(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return sieved(rows, wanted, *keys).join(wanted, list(keys))
 
 
+def sieved_anti_join(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys the stored table ``unwanted`` lacks. However large that is, most are not shuffled."""
+    if sizing.fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), list(keys), "left_anti")
+    doubtful = sieved(rows, unwanted, *keys).join(unwanted, list(keys), "left_anti")
+    return sieved(rows, unwanted, *keys, how="left_anti").unionByName(doubtful)
+
+
 def sample_per_class(rows: DataFrame, label: str, limit: int, seed: int) -> DataFrame:
     """At most ``limit`` rows to learn from, an equal quota for each non-null ``label``. Reruns agree."""
     counts = rows.where(F.isnotnull(label)).groupBy(label).count()

@@ -17,7 +17,7 @@ from signalyard.llm.language import (
     with_rejection,
 )
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose, texts_frame
-from tests.support import frame, physical_plan, rows
+from tests.support import assert_rows, frame, physical_plan, rows, stored
 
 
 def test_backpropagation_equals_finite_differences():
@@ -84,6 +84,16 @@ def test_texts_in_no_one_language_are_rejected(spark, model):
     assert rows(keep_identified(texts_frame(spark, [mixture, "42", prose(50, 1)]), model), "doc_id") == [(2,)]
 
 
+@pytest.mark.parametrize("plan", ["spark", "as_if_large"])
+def test_rejected_rows_are_stored_with_their_reason(spark, model, out, request, plan):
+    request.getfixturevalue(plan)
+    mixture, clean = " ".join(prose(60, 1, lang) for lang in SYLLABLES), prose(50, 1)
+    records = [(0, mixture, 7), (0, clean, 7), (None, None, 7), (None, clean, 7), (None, clean, 7)]
+    docs = frame(spark, "doc_id long, text string, score int", records)
+    assert_rows(keep_identified(docs, model, 0.6, out), [records[1], *records[3:]])
+    assert_rows(stored(spark, out, "doc_id", "rejection"), [(0, "mixed"), (None, "undetermined")])
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     nothing = frame(spark, DOCUMENTS, [])
     model = train_language_model(nothing)

@@ -17,6 +17,7 @@ from signalyard.sources.texts import read_corpus, read_questions
 from signalyard.workspace import output_folder, spill
 
 DIMENSIONS = 64
+RECALL = 0.95
 
 # The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 FUSION_OFFSET = 60
@@ -27,11 +28,26 @@ def _stored_vectors(spark: SparkSession, data_dir: str, dimensions: int) -> Data
 
 
 def vector_search(
-    spark: SparkSession, data_dir: str, *, queries: DataFrame, count: int = 10, dimensions: int = DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    queries: DataFrame,
+    count: int = 10,
+    dimensions: int = DIMENSIONS,
+    index_dir: str | None = None,
+    probes: int | None = None,
 ) -> DataFrame:
-    """Find exactly the most similar stored vectors for ``queries``, which has ``query_id`` and ``embedding``."""
+    """Find exactly the most similar stored vectors for ``queries``, which has ``query_id`` and ``embedding``.
+
+    With ``index_dir``, the index of :func:`approx_vector_neighbours` answers instead, from so many ``probes``. By
+    default these are first measured for the usual recall; :func:`vector_index_recall` shows what to pass.
+    """
     asked = usable_vectors(queries, "query_id", "embedding", dimensions)
-    found = nearest(asked, _stored_vectors(spark, data_dir, dimensions), count)
+    if index_dir:
+        index = VectorIndex(spark, index_dir)
+        found = index.search(asked, count, probes or index.recall_curve(count).probes_for(RECALL))
+    else:
+        found = nearest(asked, _stored_vectors(spark, data_dir, dimensions), count)
     return found.select(F.col("id").alias("query_id"), "place", F.col("neighbour_id").alias("vec_id"), "cosine")
 
 
@@ -41,7 +57,7 @@ def approx_vector_neighbours(
     out_dir: str | None = None,
     *,
     count: int = 5,
-    recall: float = 0.95,
+    recall: float = RECALL,
     sample_size: int = SAMPLE_SIZE,
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
@@ -65,7 +81,7 @@ def vector_index_recall(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    targets: Sequence[float] = (0.8, 0.95),
+    targets: Sequence[float] = (0.8, RECALL),
     count: int = 5,
     query_every: int = 50,
     sample_size: int = SAMPLE_SIZE,

@@ -144,3 +144,11 @@ def test_further_searches_need_only_the_index(spark, data, out, tmp_path):
     only_questions = DataFolder(tmp_path / "later").add("benchmark", [(5, "two stove")])
     request = {"index_dir": f"{out}/index", "search_fields": ["body"], "mode": "any", "count": 1}
     assert_rows(search.fielded_search(spark, only_questions, **request), [(5, 1, "body", 1, 1, math.log(2))])
+
+
+def test_a_vector_search_can_be_answered_by_the_index_alone(spark, data, out):
+    data.add("embeddings", [(1, [3.0, 4.0]), (2, [3.0, 4.0]), (3, [-1.0, 0.0])])
+    search.approx_vector_neighbours(spark, data.path, out, dimensions=2)
+    queries = frame(spark, "query_id long, embedding array<double>", [(7, [2.0, 0.0])])
+    found = search.vector_search(spark, "unused", queries=queries, count=2, dimensions=2, index_dir=f"{out}/index")
+    assert_rows(found, [(7, 1, 1, 0.6), (7, 2, 2, 0.6)])

@@ -10,6 +10,7 @@ from signalyard.operators.parsing import computed_once
 from signalyard.workspace import materialize, spill
 
 SMALL_TREE_NODES = 512
+BACKWARD_STEPS = 8
 
 
 def _store_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -99,6 +100,22 @@ def find_roots(nodes: DataFrame, small_tree: int = SMALL_TREE_NODES) -> DataFram
     return _climb_in_row(in_small).unionByName(_climb_by_joins(in_large))
 
 
+def links_towards(links: DataFrame, ends: DataFrame) -> DataFrame:
+    """Of ``(source, target)`` links, all that lie on a way to one of the ``ends``, found by walking back from those.
+
+    A walk that has not ended after ``BACKWARD_STEPS`` is given up, and then only links into dead ends are left out.
+    """
+    ends = ends.toDF("target").distinct()
+    reached, fresh = _store_counting(ends.withColumn("steps", F.lit(0)), F.lit(True))
+    for steps in range(1, BACKWARD_STEPS + 1):
+        if fresh:
+            arriving = skew_join(links, reached.where(F.col("steps") == steps - 1), ["target"], "left_semi")
+            both = reached.union(arriving.select("source", F.lit(steps))).groupBy("target")
+            reached, fresh = _store_counting(both.agg(F.min("steps").alias("steps")), F.col("steps") == steps)
+    useful = ends.union(links.select("source")).distinct() if fresh else reached
+    return skew_join(links, useful, ["target"], "left_semi").select(*links.columns)
+
+
 def shortest_paths(links: DataFrame, precedence: Column | None = None) -> DataFrame:
     """Every ``(source, target, hops)`` reachable over ``(source, target)`` links, self-pairs aside.
 

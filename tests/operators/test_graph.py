@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from signalyard.operators.graph import find_roots, shortest_paths
+from signalyard.operators.graph import find_roots, links_towards, shortest_paths
 from signalyard.workspace import spill
 from tests.support import assert_rows, frame
 
@@ -60,3 +60,11 @@ def test_shortest_paths_equal_a_breadth_first_search(spark):
     links += [(chance.randrange(15, 45), chance.randrange(15, 45)) for _ in range(40)]
     found = shortest_paths(frame(spark, "source int, target int", [*links, (1, None)]))
     assert_rows(found, list(breadth_first(links)))
+
+
+@pytest.mark.parametrize(("steps", "also_kept"), [(8, []), (1, [(1, 7)])])
+def test_walking_back_keeps_every_link_on_a_way_to_the_ends(spark, monkeypatch, steps, also_kept):
+    monkeypatch.setattr("signalyard.operators.graph.BACKWARD_STEPS", steps)
+    useful = [(0, 1), (1, 2), (2, 1), (2, 3)]
+    links = frame(spark, "source int, target int", [*useful, (3, 4), (1, 7), (7, 8)])
+    assert_rows(links_towards(links, frame(spark, "node int", [(3,), (3,)])), useful + also_kept)

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from signalyard.operators.vectors import COSINE_DECIMALS, PAIR_SCHEMA, unit_rows
@@ -19,13 +18,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 KMEANS_PASSES = 8
 
 # The most similarities that are held at once.
-PRODUCT_CELLS = 2**20
+PRODUCT_CELLS = 2**19
 
+# By how much one cosine can differ between two matrix products.
+_LAST_BITS = 1e-12
 
-def _similarities(vectors: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    step = max(1, PRODUCT_CELLS // len(others))
-    for start in range(0, len(vectors), step):
-        yield slice(start, start + step), vectors[start : start + step] @ others.T
+
+def _parts(rows: int, width: int) -> list[slice]:
+    step = max(1, PRODUCT_CELLS // width)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
+def _similarities(vectors: np.ndarray, others: np.ndarray, width: int = 0) -> Iterator[tuple[slice, np.ndarray]]:
+    return ((part, vectors[part] @ others.T) for part in _parts(len(vectors), max(width, len(others))))
 
 
 def closest_centroid(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -67,45 +72,48 @@ class Lists:
         """Each list's first shard and number of shards. Neighbours share one, and a crowded list gets several."""
         return (np.cumsum(self.sizes) - self.sizes) // shard_rows, -(-self.sizes // shard_rows)
 
-    def visits(self, vectors: pa.Array, probes: int, shard_rows: int) -> pa.Array:
-        """Per vector, each ``shard`` that holds some of its nearest ``probes`` lists, and these ``lists``."""
-        blocks = _similarities(unit_rows(vectors), self.centroids)
-        probed = np.concatenate([np.sort(np.argpartition(cosines, -probes)[:, -probes:]) for _, cosines in blocks])
-        first, pieces = (figure[probed.ravel()] for figure in self.shards(shard_rows))
-        probe = np.repeat(np.arange(probed.size), pieces)
-        query, shard = probe // probes, first[probe] + np.arange(len(probe)) - (np.cumsum(pieces) - pieces)[probe]
-        starts = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(shard, prepend=-1))
-        lists = pa.ListArray.from_arrays(np.append(starts, len(probe)), self.numbers[probed.ravel()[probe]])
-        visits = pa.StructArray.from_arrays([shard[starts], lists], ["shard", "lists"])
-        return pa.ListArray.from_arrays(np.searchsorted(query[starts], np.arange(len(vectors) + 1)), visits)
-
-
-def _groups(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return dict(zip(keys[order[starts]].tolist(), np.split(values[order], starts[1:])))
-
-
-def scan_lists(queries: pa.Table, entries: pa.Table, count: int) -> pa.Table:
-    """Each query's best ``count`` entries among those in its ``lists``, ties going to the lowest id.
-
-    A list meets all its queries in one product. A query keeps its best as numbers that hold both the rounded
-    cosine and the entry, and it is touched only by the lists that can improve them.
-    """
-    if not (queries.num_rows and entries.num_rows):
-        return PAIR_SCHEMA.empty_table()
-    entries = entries.sort_by([("id", "descending")])
-    asked, held = unit_rows(queries["vector"]), unit_rows(entries["vector"])
-    askers = _groups(*(np.asarray(part(queries["lists"])) for part in (pc.list_flatten, pc.list_parent_indices)))
-    best, least = np.full((len(asked), count), -np.inf), np.full(len(asked), -np.inf)
-    for number, members in _groups(np.asarray(entries["list_no"]), np.arange(len(held))).items():
-        asking = askers.get(number, members[:0])
-        for part, scaled in _similarities(asked[asking], held[members] * 10.0**COSINE_DECIMALS):
-            improves = scaled.max(axis=1) >= least[asking[part]]
-            improved, offers = asking[part][improves], np.rint(scaled[improves]) * len(held) + members
-            best[improved] = np.partition(np.hstack([best[improved], offers]), -count)[:, -count:]
-            least[improved] = best[improved, 0] / len(held) - 2
-    query, entry = np.nonzero(best > -np.inf)[0], best[best > -np.inf].astype(np.int64) % len(held)
-    # Row by row, a pair's cosine is the same to the last bit in whichever task it meets.
-    cosines = (asked[query] * held[entry]).sum(axis=1)
-    return pa.table([queries["id"].take(query), entries["id"].take(entry), cosines], schema=PAIR_SCHEMA)
+    def routes(self, vectors: pa.Array, probes: int, shard_rows: int) -> pa.Array:
+        """Per vector, the ``shards`` that hold its nearest ``probes`` lists, and their least cosine, ``reach``."""
+        first, pieces = self.shards(shard_rows)
+        place = np.repeat(np.arange(len(first)), pieces)
+        shard = first[place] + np.arange(len(place)) - (np.cumsum(pieces) - pieces)[place]
+        shards, starts = np.unique(shard, return_index=True)
+        found = []
+        for _, cosines in _similarities(unit_rows(vectors), self.centroids, len(place)):
+            reach = np.partition(cosines, -probes)[:, -probes] - _LAST_BITS
+            query, visited = np.nonzero(np.logical_or.reduceat((cosines >= reach[:, None])[:, place], starts, axis=1))
+            lists = pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(reach) + 1)), shards[visited])
+            found.append(pa.StructArray.from_arrays([lists, reach], ["shards", "reach"]))
+        return pa.concat_arrays(found)
+
+    def scan(self, queries: pa.Table, entries: pa.Table, count: int) -> pa.Table:
+        """Each query's best ``count`` entries in the lists within its ``reach``, ties going to the lowest id.
+
+        A list meets all its queries in one single-precision product, and only those whose best it may improve in
+        an exact one. A query keeps its best as numbers that hold both the rounded cosine and the entry.
+        """
+        if not (queries.num_rows and entries.num_rows):
+            return PAIR_SCHEMA.empty_table()
+        entries = entries.sort_by([("id", "descending")])
+        asked, held, scale = unit_rows(queries["vector"]), unit_rows(entries["vector"]), 10.0**COSINE_DECIMALS
+        rough, error = asked.astype(np.float32), (asked.shape[1] + 2) * np.finfo(np.float32).eps
+        best, least = np.full((len(asked), count), -np.inf), np.full(len(asked), -np.inf)
+        for members, asking in self._meetings(asked, np.asarray(queries["reach"]), np.asarray(entries["list_no"])):
+            asking = asking[(held[members].astype(np.float32) @ rough[asking].T).max(axis=0) >= least[asking]]
+            offers = np.rint(asked[asking] @ held[members].T * scale) * len(held) + members
+            best[asking] = np.partition(np.hstack([best[asking], offers]), -count)[:, -count:]
+            least[asking] = best[asking, 0] / len(held) / scale - error
+        query, entry = np.nonzero(best > -np.inf)[0], best[best > -np.inf].astype(np.int64) % len(held)
+        # Row by row, a pair's cosine is the same to the last bit in whichever task it meets.
+        cosines = [(asked[query[part]] * held[entry[part]]).sum(axis=1) for part in _parts(len(query), held.shape[1])]
+        found = queries["id"].take(query), entries["id"].take(entry), np.concatenate([[], *cosines])
+        return pa.table(list(found), schema=PAIR_SCHEMA)
+
+    def _meetings(self, asked: np.ndarray, reach: np.ndarray, homes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The entries of each list, with a bounded number at a time of the queries that reach it."""
+        by_list = np.argsort(homes)
+        numbers, starts = np.unique(homes[by_list], return_index=True)
+        lists = np.split(by_list, starts[1:])
+        for some, cosines in _similarities(self.centroids[np.searchsorted(self.numbers, numbers)], asked):
+            for members, asking in zip(lists[some], map(np.flatnonzero, cosines >= reach)):
+                yield from ((members, asking[part]) for part in _parts(len(asking), len(members)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import hash_fraction
 from signalyard.operators.blocks import BLOCK_ELEMENTS
-from signalyard.operators.inverted_lists import Lists, closest_centroid, fit_centroids, scan_lists
+from signalyard.operators.inverted_lists import Lists, closest_centroid, fit_centroids
 from signalyard.operators.joins import skew_join
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.vectors import PAIRS, closest_first, nearest, unit_rows
@@ -30,12 +30,15 @@ from signalyard.workspace import scratch_tables, spill
 SAMPLE_SIZE = 100_000
 
 # The number of lists follows the square root of the entries, as far as the sample has enough vectors for each.
-LISTS_PER_ROOT = 4
+LISTS_PER_ROOT = 8
 SAMPLE_PER_LIST = 16
 
 # The most entries that are searched exactly in order to measure the recall.
 TRIAL_QUERIES = 500
 
+# Beyond this many tasks for each core, a task works through several tiles in turn.
+TASKS_PER_CORE = 16
+
 
 def _drawn(entries: DataFrame, total: int, count: int, seed: int) -> DataFrame:
     """About ``count`` of the ``total`` entries and never more, in random order. Reruns agree."""
@@ -89,16 +92,16 @@ class VectorIndex:
 
             centroids = np.empty((0, 1))
             if total := distinct.count():
-                wanted = min(sample_size, math.ceil(SAMPLE_PER_LIST * LISTS_PER_ROOT * math.sqrt(total)))
-                sample = unit_rows(_drawn(distinct.select("vector"), total, wanted, seed=2).toArrow()["vector"])
-                centroids = fit_centroids(sample, math.ceil(len(sample) / SAMPLE_PER_LIST))
+                sample = _drawn(distinct.select("vector"), total, sample_size, seed=2).toArrow()["vector"]
+                count = math.ceil(min(LISTS_PER_ROOT * math.sqrt(total), len(sample) / SAMPLE_PER_LIST))
+                centroids = fit_centroids(unit_rows(sample).astype(np.float32), count)
             shared = spark.sparkContext.broadcast(centroids)
 
             @F.arrow_udf("int")
             def list_of(vectors: pa.Array) -> pa.Array:
                 return pa.array(closest_centroid(unit_rows(vectors), shared.value), pa.int32())
 
-            # Sorted files let a search that probes few lists skip most pages.
+            # Sorted files let a search that visits few shards skip most pages.
             listed = distinct.select(list_of("vector").alias("list_no"), "id", "vector").sortWithinPartitions("list_no")
             sizes = lake.overwrite(listed, f"{folder}/entries").groupBy("list_no").agg(F.count("*").alias("size"))
         lists = sizes.toArrow()
@@ -125,32 +128,33 @@ class VectorIndex:
         shared, dimensions = self.spark.sparkContext.broadcast(vars(self.lists)), self.lists.centroids.shape[1]
         shard_rows = max(1, block_elements // dimensions)
 
-        @F.arrow_udf("array<struct<shard: long, lists: array<int>>>")
-        def visits(vectors: pa.Array) -> pa.Array:
-            return Lists(**shared.value).visits(vectors, probes, shard_rows)
+        @F.arrow_udf("shards array<long>, reach double")
+        def route(vectors: pa.Array) -> pa.Array:
+            return Lists(**shared.value).routes(vectors, probes, shard_rows)
+
+        def scan(queries: pa.Table, entries: pa.Table) -> pa.Table:
+            return Lists(**shared.value).scan(queries, entries, count)
 
-        routed = spill(queries.select("id", "vector", visits("vector").alias("visits")))
-        visitors = routed.select("id", "vector", F.inline("visits"))
-        first, pieces = self.lists.shards(shard_rows)
-        for_all_cores = math.ceil(self.spark.sparkContext.defaultParallelism / (first[-1] + pieces[-1]))
-        demand = F.greatest(F.ceil(F.sum(F.size("lists") + dimensions) / block_elements), F.lit(for_all_cores))
-        shares = spill(visitors.groupBy("shard").agg(demand.alias("shares")))
-        tiles = shares.agg(F.sum("shares")).first()[0] or 1
-        probed = visitors.select(F.explode("lists").alias("list_no")).distinct().toArrow()["list_no"].to_pylist()
+        routed = spill(queries.select("id", "vector", route("vector").alias("route")))
+        visitors = routed.select("id", "vector", "route.reach", F.explode("route.shards").alias("shard"))
+        (first, pieces), cores = self.lists.shards(shard_rows), self.spark.sparkContext.defaultParallelism
+        shares = spill(visitors.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("shares")))
+        tiles, lowest, highest = shares.agg(F.sum("shares"), F.min("shard"), F.max("shard")).fillna(0).first()
+        tasks = min(2 * tiles + 1, TASKS_PER_CORE * cores)
 
         layout = self.spark.createDataFrame(pa.table({"list_no": self.lists.numbers, "first": first, "pieces": pieces}))
         shard = F.col("first") + F.pmod(F.xxhash64("id"), "pieces")
-        wanted = self.entries.where(f"list_no IN ({', '.join(map(str, [-1, *probed]))})")
+        visited = self.lists.numbers[(first + pieces > lowest) & (first <= highest)].tolist()
+        wanted = self.entries.where(F.col("list_no").between(visited[0], visited[-1]))
         placed = wanted.join(F.broadcast(layout), "list_no").select(*self.entries.columns, shard.alias("shard"))
         one, every = F.pmod(F.hash("id"), "shares"), F.expr("explode(sequence(0L, shares - 1))")
 
         def tiled(side: DataFrame, share: Column) -> GroupedData:
             dealt = skew_join(side, shares, ["shard"]).withColumn("share", share).drop("shares")
             # A tile is much work for its bytes, so Spark is not left to merge the partitions by size.
-            return dealt.repartition(2 * tiles, "shard", "share").groupBy("shard", "share")
+            return dealt.repartition(tasks, "shard", "share").groupBy("shard", "share")
 
-        asking, held = tiled(visitors, one), tiled(placed, every)
-        return asking.cogroup(held).applyInArrow(lambda queries, entries: scan_lists(queries, entries, count), PAIRS)
+        return tiled(visitors, one).cogroup(tiled(placed, every)).applyInArrow(scan, PAIRS)
 
     def probed(self, probes: int, count: int) -> int:
         """The lists that a search really probes: at least ``count``, since each has at least one entry."""

@@ -69,8 +69,8 @@ def test_tiny_tables(spark, out, records, expected):
 
 def test_a_query_visits_each_shard_once_and_every_shard_of_a_crowded_list():
     lists = Lists(np.array([2, 3, 5, 7], np.int32), np.eye(4), np.array([4, 4, 25, 4]))
-    (visits,) = lists.visits(pa.array([[3.0, 0.0, 2.0, 1.0]]), probes=3, shard_rows=10).to_pylist()
-    assert [tuple(visit.values()) for visit in visits] == [(0, [2, 5]), (1, [5]), (2, [5]), (3, [7])]
+    routes = lists.routes(pa.array([[4.0, 0.0, 3.0, 0.0], [0.0, 3.0, 0.0, 4.0]]), probes=2, shard_rows=10)
+    assert routes.to_pylist() == [{"shards": shards, "reach": pytest.approx(0.6)} for shards in ([0, 1, 2], [0, 3])]
 
 
 def test_a_small_trial_asks_for_more_probes_than_a_large_one():

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalyard import streaming
 from signalyard.operators.log_filters import LogFilter
+from signalyard.streaming.logs import MetricFilter
 from signalyard.streaming.runner import StreamSettings
 from signalyard.streaming.topics import read_archive
 from tests.support import NOON, assert_rows, at, rows, stored
@@ -215,3 +216,10 @@ def test_a_full_refresh_is_continued_by_later_runs(spark, data, out):
     assert summary_after(2, full_refresh=True) == [(2, 1.5)]
     assert summary_after(6) == [(3, 3.0)]
     assert len(list(Path(out).glob("generation=*"))) == 2
+
+
+def test_own_metric_filters_count_matches_or_sum_a_field(spark, data):
+    data.add_events("/batch", ["sent 12", "sent 30", "sent -", "idle 5"])
+    filters = {"Sends": MetricFilter(LogFilter(contains="sent")), "Bytes": MetricFilter(LogFilter(contains="sent"), 2)}
+    found = streaming.log_metric_filters(spark, data.path, filters=filters)
+    assert_rows(found.select("metric", "matches", "total"), [("Sends", 3, 3.0), ("Bytes", 2, 42.0)])

@@ -6,7 +6,7 @@ one step is a handful of array operations. The gates are stacked in the order re
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,7 @@ class _Step(NamedTuple):
 
 def _both_ways(segments: np.ndarray) -> np.ndarray:
     """``(time, direction, segment)`` rows of the input table: the second direction reads backwards."""
-    return np.stack([segments, segments[::-1] + SYMBOLS], axis=1).astype(np.intp)
+    return np.stack([segments, segments[::-1] + SYMBOLS], axis=1).astype(np.int32)
 
 
 class ByteGru(NamedTuple):
@@ -74,20 +74,25 @@ class ByteGru(NamedTuple):
             state += candidate
             yield _Step(before, sigmoids[0], sigmoids[1], recalled[2], candidate, state)
 
-    def _read_out(self, steps: Iterator[_Step]) -> np.ndarray:
-        votes = np.array([self.readout @ step.state.mT for step in steps])
-        scores = votes[:, 0] + votes[::-1, 1] + self.bias
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def _read_out(self, segments: np.ndarray, steps: Iterable[_Step]) -> np.ndarray:
+        scores = np.tile(self.bias, (len(segments), 1, segments.shape[1]))
+        for forward, backward, step in zip(scores, scores[::-1], steps):
+            votes = self.readout @ step.state.mT
+            forward += votes[0]
+            backward += votes[1]
+        scores -= scores.max(axis=1, keepdims=True)
+        odds = np.exp(scores, out=scores)
+        odds *= (segments != PAD)[:, None] / odds.sum(axis=1, keepdims=True)
+        return odds
 
     def probabilities(self, segments: np.ndarray) -> np.ndarray:
         """``(time, class, segment)``: the class probabilities of every position, and zeros at the padding."""
-        return self._read_out(self._steps(segments)) * (segments != PAD)[:, None]
+        return self._read_out(segments, self._steps(segments))
 
     def gradients(self, segments: np.ndarray, classes: np.ndarray) -> ByteGru:
         """Backpropagation through time, for the mean cross-entropy of all positions with their segment's class."""
         steps, is_byte = list(self._steps(segments)), segments != PAD
-        errors = self._read_out(iter(steps))
+        errors = self._read_out(segments, steps)
         errors[:, classes, np.arange(len(classes))] -= 1
         errors *= is_byte[:, None] / is_byte.sum()
         both_errors = np.stack([errors, errors[::-1]], axis=1)

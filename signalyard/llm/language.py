@@ -31,7 +31,7 @@ LETTER = r"\p{L}"
 # In much longer segments the state clings to one language well after a text has changed to another.
 SEGMENT_BYTES = 384
 CONTEXT_BYTES = 64
-SEGMENTS_AT_ONCE = 384
+SEGMENTS_AT_ONCE = 768
 
 # Each step of training follows the gradient through fresh windows of this length.
 TRAINING_BYTES = 64

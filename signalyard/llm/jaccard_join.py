@@ -4,7 +4,7 @@
 2. A run splits the sets into buckets on a sampled token that they share, and crowded buckets again on further
    ones. Small buckets are brute-forced on the sketches. A bucket whose sets are so alike that splitting would
    not shrink it is kept whole. Runs are repeated until the target recall is certain for the depth reached.
-3. Sketches cannot tell pages of one template from near copies, so a crowd of candidates is parted into those
+3. Sketches cannot tell pages of one template from near copies, so in a crowd only those stay candidates
    that share some of their rarest shingles, as every similar pair must.
 4. Sets that these candidates connect are dealt into blocks and compared exactly, on their whole texts. A text
    meets its own block and the blocks of its candidates, once each, however many runs proposed them.
@@ -33,6 +33,9 @@ SURVIVING_CHILDREN = 1.2
 # The first runs are enough for paths of this length. More follow only if buckets had to be split further.
 EXPECTED_DEPTH = 6
 
+# In a group of candidates with more blocks than this, the texts are first asked for their rarest shingles.
+CROWDED_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class ChosenPathJoin:
@@ -133,8 +136,8 @@ def _candidate_links(sets: DataFrame, join: ChosenPathJoin, store: Store) -> Dat
     return store(reduce(DataFrame.unionByName, links))
 
 
-def _rare_shingle_links(texts: DataFrame, join: ChosenPathJoin, store: Store) -> DataFrame:
-    """``(node, other)`` links that connect every two of these texts that can be similar (Xiao and others, 2008).
+def _rare_shingle_hubs(texts: DataFrame, join: ChosenPathJoin, store: Store) -> DataFrame:
+    """``(node, hub)`` such that every two of these texts that can be similar share a hub (Xiao and others, 2008).
 
     With all shingles in order of rarity, a similar pair shares one that is among the first ``1 - t`` of either set,
     and even among the first ``(1 - t) / (1 + t)`` of the smaller.
@@ -146,31 +149,26 @@ def _rare_shingle_links(texts: DataFrame, join: ChosenPathJoin, store: Store) ->
 
     own = store(texts.select("node", text_function(hashed, "array<bigint>")("text").alias("shingles")))
     held = own.select("node", *named(size=F.size("shingles"), shingle=F.explode("shingles")))
-    recurring = store(held.groupBy("shingle").count().where("count > 1"))
+    recurring = held.groupBy("shingle").count().where("count > 1")
     commoner = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")) + 1
     rare = store(
         skew_join(held, recurring, ["shingle"], frequency="count")
         .select("node", "shingle", (commoner / F.col("size")).alias("rest"))
         .where(F.col("rest") >= join.threshold)
     )
-    hubs = rare.groupBy("shingle").agg(*named(other=F.min("node"), most=F.max("rest"), count=F.count("*")))
+    holders = named(hub=F.bit_xor(F.xxhash64("node")), most=F.max("rest"), count=F.count("*"))
+    hubs = rare.groupBy("shingle").agg(*holders)
     telling = hubs.where((F.col("most") >= 2 * join.threshold / (1 + join.threshold)) & (F.col("count") > 1))
-    return skew_join(rare, store(telling), ["shingle"], frequency="count").select("node", "other").distinct()
+    return skew_join(rare, telling, ["shingle"], frequency="count").select("node", "hub")
 
 
-def _parted(
-    groups: DataFrame, spokes: DataFrame, sets: DataFrame, texts: DataFrame, join: ChosenPathJoin, store: Store
-) -> tuple[DataFrame, DataFrame]:
-    """The groups of candidates and their hubs, with every crowded group parted by its texts' rare shingles."""
-    crowded = store(groups.groupBy("root").count().where(F.col("count") > join.bucket_size))
-    if crowded.isEmpty():
-        return groups, spokes
-    inside = skew_join(groups, crowded, ["root"], "left_semi", frequency="count")
-    others = skew_join(groups, crowded, ["root"], "left_anti", frequency="count")
-    wanted = store(sets.select("node", *TEXT_KEY).join(inside, "node", "left_semi"))
-    links = _rare_shingle_links(sieved_join(texts, wanted, *TEXT_KEY).dropDuplicates(list(TEXT_KEY)), join, store)
-    groups = store(others.unionByName(linking.components(links, store)))
-    return groups, spokes.join(groups, "node").withColumn("hub", F.xxhash64("hub", "root"))
+def _thinned(spokes: DataFrame, members: DataFrame, texts: DataFrame, join: ChosenPathJoin, store: Store) -> DataFrame:
+    """The hubs of the candidates, with those of rare shingles instead for the members of a group of many blocks."""
+    crowd = members.where(F.col("blocks") > CROWDED_BLOCKS).select("node", *TEXT_KEY)
+    if crowd.isEmpty():
+        return spokes
+    fetched = sieved_join(texts, crowd, *TEXT_KEY).dropDuplicates(list(TEXT_KEY))
+    return spokes.select("node", "hub").join(crowd, "node", "left_anti").union(_rare_shingle_hubs(fetched, join, store))
 
 
 def _classed(docs: DataFrame, join: ChosenPathJoin, id_column: str, text_column: str, store: Store) -> DataFrame:
@@ -185,10 +183,11 @@ def _classed(docs: DataFrame, join: ChosenPathJoin, id_column: str, text_column:
 
     with scratch_tables(spark) as store_briefly:
         spokes = _candidate_links(sets, join, store_briefly)
-        groups, spokes = _parted(linking.components(spokes, store_briefly), spokes, sets, texts, join, store_briefly)
+        groups = linking.components(spokes, store_briefly)
         sized = store_briefly(sets.select("node", "copies", "size", *key).join(groups, "node"))
         share = F.greatest(F.lit(1 / join.block_sets), F.least(F.col("size") / join.block_shingles, F.lit(1.0)))
         blocked = store_briefly(linking.with_blocks(sized, ["root"], share))
+        spokes = _thinned(spokes, blocked, texts, join, store_briefly)
         candidates = store(linking.with_facings(blocked, spokes, store_briefly))
 
     fetched = sieved_join(texts, candidates, *key).dropDuplicates(list(key))

@@ -15,8 +15,9 @@ from signalyard.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BUCKET_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 _passing_store: ContextVar[Store | None] = ContextVar("passing_store", default=None)
 
@@ -65,17 +66,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written_in_buckets(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Spark learns of buckets only through the catalog, so the files are an external table until they are opened."""
+    spark, table = rows.sparkSession, f"spill_{uuid.uuid4().hex}"
+    buckets = min(int(spark.conf.get(setting)) for setting in BUCKET_SETTINGS)
+    # The catalog would look for a relative path below the warehouse.
+    file_system, folder = locate(spark, path)
+    rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=file_system.makeQualified(folder).toString())
+    try:
+        return spark.table(table).toDF(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def _written(rows: DataFrame, path: str, bucket_by: str | None) -> DataFrame:
     # The table replaces the shuffles behind it, whose files would otherwise wait for a garbage collection.
     with overridden(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        if bucket_by:
+            return _written_in_buckets(rows, path, bucket_by)
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: later reads prune columns and know the true size."""
+def spill(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: later reads prune columns and know the true size.
+
+    A later join on the column ``bucket_by`` moves only its other side. Each task writes a file for every bucket
+    that it has rows for, so a task should hold few values of that column.
+    """
     store = _passing_store.get()
-    return store(rows) if store else _written(rows, output_folder(rows.sparkSession, "spill"))
+    return store(rows, bucket_by) if store else _written(rows, output_folder(rows.sparkSession, "spill"), bucket_by)
 
 
 @contextmanager
@@ -83,7 +103,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A :func:`spill` whose tables last only for a ``with`` block, in a folder made for that block."""
     folder = output_folder(spark, "scratch")
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, bucket_by=None: _written(rows, f"{folder}/{uuid.uuid4().hex}", bucket_by)
     finally:
         file_system, own_folder = locate(spark, folder)
         file_system.delete(own_folder, True)

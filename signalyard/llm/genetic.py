@@ -75,12 +75,15 @@ class Island:
         return self.best_fit(packing, self.random.choice([0, 0.3]))
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
-        """The population after breeding so many ``children``, best first. An optimal packing ends the search.
+        """The population, best first, after breeding so many ``children`` and as many again for each bin they save.
 
-        A new island starts from best-fit decreasing, so its elite is never worse than that.
+        The search thus goes on while it pays, and an optimal packing ends it. A new island starts from best-fit
+        decreasing, so its elite is never worse than that.
         """
         population = sorted(population, key=self.cost) or [self.best_fit(np.full(len(self.lengths), UNPLACED), 0)]
-        for _ in range(children):
+        last_bin, bred = population[0].max(initial=0), 0
+        while bred < children * (1 + last_bin - population[0].max(initial=0)):
+            bred += 1
             if self.is_optimal(population[0]):
                 return population[:1]
             if len(population) < size:

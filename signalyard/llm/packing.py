@@ -3,7 +3,8 @@
 Pieces are dealt at random into shards of a few thousand, each a faithful miniature of the corpus. Every shard
 is evolved on several islands, which are separate Spark groups. Between epochs a shuffle takes each island's
 elite to the next island in a ring. The least-filled sequences of several shards are then packed again as one
-shard, and so on until a single one is left. Only lengths take part in this; the tokens wait in a table.
+shard, and so on until a single one is left. Only lengths take part in this. The tokens wait in a bucketed table,
+and their places are brought to them, so they are never shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ ID_TYPE = np.dtype("<u4")
 # So many shards pool their least-filled sequences in one shard of the next pass.
 POOLED_SHARDS = 16
 
+# A task's pieces are stored in runs of 2**13. A run lies in one file, and its places travel to it in one row.
+RUN_BITS = 13
+
 _INHABITANT = "shard bigint, island int, lengths array<int>, packing array<int>, bins int"
 
 
@@ -36,6 +40,7 @@ _INHABITANT = "shard bigint, island int, lengths array<int>, packing array<int>,
 class Evolution:
     """The settings of the search. Each island breeds ``children`` per epoch and keeps the best ``population``.
 
+    children: every sequence that an island saves earns it as many again.
     shard_size: the mean number of pieces in a shard.
     """
 
@@ -162,6 +167,15 @@ def _placements(items: DataFrame, capacity: int, evolution: Evolution) -> DataFr
     return numbered.select("item", "sequence_id", (through - F.col("length")).alias("offset"))
 
 
+def _places_by_run(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """The ``sequence_ids`` and ``offsets`` of all items of each ``run``, in order; null for one without a length."""
+    unplaced = items.where(F.isnull("length")).select("item")
+    places = _placements(items.dropna(), capacity, evolution).unionByName(unplaced, allowMissingColumns=True)
+    in_order = F.sort_array(F.collect_list(F.struct("item", "sequence_id", "offset"))).alias("places")
+    runs = places.groupBy(F.shiftright("item", RUN_BITS).alias("run")).agg(in_order)
+    return runs.select("run", *named(sequence_ids=F.col("places.sequence_id"), offsets=F.col("places.offset")))
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int, evolution: Evolution = Evolution(), length_column: str = "length"
 ) -> DataFrame:
@@ -173,9 +187,12 @@ def pack_pieces(
     """
     prepare_workers(pieces.sparkSession)
     length = F.when(F.col(length_column).between(1, capacity), F.col(length_column)).cast("int")
-    numbered = spill(packed(pieces, item=F.monotonically_increasing_id(), length=length))
-    placements = _placements(numbered.select("item", "length").dropna(), capacity, evolution)
-    return unpacked(numbered.join(placements, "item", "left"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    numbered = packed(pieces, item=F.monotonically_increasing_id(), length=length)
+    stored = spill(numbered.withColumn("run", F.shiftright("item", RUN_BITS)), bucket_by="run")
+    places = _places_by_run(stored.select("item", "length"), capacity, evolution)
+    at = (F.col("item") % 2**RUN_BITS).cast("int")
+    placed = stored.join(places.hint("shuffle_hash"), "run", "left")
+    return unpacked(placed, sequence_id=F.get("sequence_ids", at), offset=F.get("offsets", at))
 
 
 def assemble_sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -107,3 +107,26 @@ def test_small_inputs_are_packed_as_tightly_as_by_exhaustive_search():
         assert evolved == fewest_bins(island.lengths.tolist())
         beats_greedy += evolved < greedy
     assert beats_greedy > 3
+
+
+def test_the_search_goes_on_while_it_saves_bins():
+    island = Island(np.array(AWKWARD * 100), 100, np.random.default_rng(6))
+    greedy, evolved = (island.evolve([], 4, children)[0] for children in (0, Evolution().children))
+    assert island.fills(evolved).max() <= 100
+    # The optimum is 900, and one epoch closes three quarters of the gap to it.
+    assert greedy.max() + 1 == 1100 and evolved.max() + 1 <= 950
+
+
+def test_places_come_to_the_stored_pieces_and_no_shuffle_carries_the_rows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("signalyard.llm.packing.RUN_BITS", 4)
+    tables = spark.catalog.listTables()
+    pieces = spark.range(500, numPartitions=3).selectExpr("id", "id * 37 % 110 AS length")
+    placed = pack_pieces(pieces, 100, Evolution(epochs=1))
+    found = placed.collect()
+    assert sorted(row.id for row in found) == list(range(500))
+    assert all((row.sequence_id is not None) == (1 <= row.length <= 100) for row in found)
+    assert_gapless([(row.sequence_id, row.offset, row.length) for row in found if row.offset is not None], 100)
+    steps = placed._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(at for at, step in enumerate(steps) if "FileScan" in step)
+    assert "[row#" in steps[scan] and not any("Exchange" in step for step in steps[:scan])
+    assert spark.catalog.listTables() == tables

@@ -18,6 +18,7 @@ from signalyard.functions.text import text_after
 from signalyard.operators.joins import skew_join
 from signalyard.operators.parsing import computed_once
 from signalyard.operators.ranking import top_per_group
+from signalyard.operators.sizing import spread
 from signalyard.workspace import spill
 
 DIGIT_BITS = 4
@@ -35,7 +36,7 @@ def _digit(digits: Column, depth: Column) -> Column:
 
 def _parsed(ranges: DataFrame) -> DataFrame:
     """Add the ``_digits`` and prefix ``_length`` of each ``network``; the length is null if the text is malformed."""
-    rows = computed_once(ranges, _digits=address_digits(F.substring_index("network", "/", 1)))
+    rows = computed_once(spread(ranges), _digits=address_digits(F.substring_index("network", "/", 1)))
     bits, written = F.length("_digits") * DIGIT_BITS, text_after("network", "/")
     length = F.when(written.isNull(), bits).when(written.rlike(r"\A[0-9]{1,3}\z"), written.try_cast("int"))
     return computed_once(rows, _length=F.when(length <= bits, length))
@@ -51,12 +52,18 @@ def _trie(ranges: DataFrame, precedence: Sequence[ColumnOrName]) -> DataFrame:
     depth = F.floor(F.greatest(length - 1, F.lit(0)) / DIGIT_BITS).cast("int")
     span = F.pow(2, DIGIT_BITS * (depth + 1) - length).cast("int")
     low = _digit(digits, depth) - _digit(digits, depth) % span
-    first = F.rpad(F.concat(F.left(digits, depth), F.hex(low)), F.length(digits), "0")
     valid = _parsed(ranges).where(length.isNotNull())
-    placed = computed_once(valid, _node=_node(digits, depth), _low=low, _high=low + span - 1, _first=first)
-    single = top_per_group(placed, ["_first", "_length"], [*precedence, *ranges.columns], 1, "_place")
-    written = F.concat_ws("/", address_text("_first"), length)
-    return single.withColumn("network", written).select(*ranges.columns, *_TRIE)
+    placed = valid.withColumns({"_node": _node(digits, depth), "_low": low, "_high": low + span - 1})
+    # The digits lead the key, since they tell most ranges apart within the first bytes that a sort looks at.
+    same_range = ["_node.digits", "_node.width", "_low", "_length"]
+    single = top_per_group(placed, same_range, [*precedence, *ranges.columns], 1, "_place")
+    return single.select(*ranges.columns, *_TRIE)
+
+
+def _network_text() -> Column:
+    """A range of the trie as its first address and its length."""
+    first = F.rpad(F.concat("_node.digits", F.hex("_low")), F.col("_node.width"), "0")
+    return F.concat_ws("/", address_text(first), "_length")
 
 
 def with_narrowest_range(
@@ -81,5 +88,5 @@ def with_narrowest_range(
     )
     holding = skew_join(probes, trie, ["_node"], condition=F.col("_digit").between(F.col("_low"), F.col("_high")))
     narrowest = top_per_group(holding, [address], [F.desc("_length")], 1, "_place")
-    found = skew_join(rows, narrowest.select(address, *ranges.columns), [address], "left")
-    return found.select(*rows.columns, *ranges.columns)
+    attributed = narrowest.withColumn("network", _network_text()).select(address, *ranges.columns)
+    return skew_join(rows, attributed, [address], "left").select(*rows.columns, *ranges.columns)

@@ -31,6 +31,7 @@ _TOKEN = re.compile(
       | (?P<unknown>\.|\[\^?+\]?+(?:[^][\\]|\\[^c])*+\]|\\(?:[dDsSwWhHvVRX]|[pP](?:\{[^}]*\}|\w)|[0-9]+|k<\w+>))
       | \\(?P<control>[tnrfae])
       | \\(?P<code>x[0-9A-Fa-f]{2}|u(?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})
+      | (?P<plain>[^\\[(){|?*+.^$]{2,}(?![?*+{]))
       | (?P<character>\\[^0-9A-Za-z]|[^\\[({])
       | (?P<obscure>.)""",
     re.VERBOSE | re.DOTALL,
@@ -73,6 +74,8 @@ def _atom(tokens: deque[re.Match]) -> _Known:
             return _one_of(_CONTROLS[text])
         case "code":
             return _one_of(chr(int(text[1:], 16)))
+        case "plain":
+            return _one_of(text)
         case "character":
             return _one_of(text[-1])
         case "unknown":

@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import ColumnOrName, column
 from signalyard.functions.text import tally
+from signalyard.operators.batches import BATCH, Batches
 from signalyard.operators.blocks import BLOCK_ELEMENTS, Search, search_in_blocks
 from signalyard.operators.joins import sieved, skew_join
 from signalyard.operators.ranking import top_per_group
@@ -122,11 +123,18 @@ def top_matches(entries: DataFrame, keys: Sequence[str], queries: DataFrame, cou
     return top_per_group(contenders(entries, keys, queries, count), ["item_id"], best_first("score", keys), count)
 
 
-def characteristic_terms(counts: DataFrame, keys: Sequence[str], entries: int, count: int) -> DataFrame:
-    """From :func:`term_counts`, each entry's ``count`` terms with the highest TF-IDF ``score``."""
+def characteristic_terms(entries: DataFrame, keys: Sequence[str], terms: Column, count: int) -> DataFrame:
+    """Of each entry's ``terms``, the ``count`` with the highest TF-IDF ``score``.
+
+    Terms are made, scored and ranked within their entry's batch. Only each batch's frequencies are shuffled.
+    """
+    batches = Batches(entries)
+    dealt = batches.shared(entries, *keys)
+    own = dealt.select(BATCH, F.explode(F.array_distinct(terms)).alias("term")).groupBy(BATCH, "term").count()
+    holders = F.sum("count").over(Window.partitionBy("term")).alias("holders")
     # Most terms occur in one entry only. Leaving those out keeps the side that is joined in small.
-    shared = counts.groupBy("term").agg(F.count("*").alias("holders")).where("holders > 1")
-    scored = skew_join(counts, shared, ["term"], "left", frequency="holders").select(
-        *keys, "term", (F.col("tf") * idf(entries, F.coalesce("holders", F.lit(1)))).alias("score")
-    )
-    return top_per_group(scored, keys, best_first("score", ["term"]), count)
+    shared = own.repartition(batches.count, "term").select(BATCH, "term", holders).where("holders > 1")
+    score = F.col("tf") * idf(entries.count(), F.coalesce("holders", F.lit(1)))
+    counts = batches.answered(term_counts(dealt, [*keys, BATCH], terms), shared, ["term"])
+    scored = counts.select(*keys, BATCH, "term", score.alias("score"))
+    return top_per_group(scored, [*keys, BATCH], best_first("score", ["term"]), count).drop(BATCH)

@@ -22,6 +22,7 @@ from signalyard.functions.text import tokens
 from signalyard.operators.joins import sieved, skew_join
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import SCORE_DECIMALS, best_first, idf, term_counts
+from signalyard.operators.sizing import in_bounded_tasks, spread
 from signalyard.sources import lake
 from signalyard.workspace import spill
 
@@ -30,6 +31,9 @@ Mode = Literal["all", "any"]
 # Up to this many asked terms are handed to the Parquet reader, which then skips the pages of all others.
 PUSHED_TERMS = 200
 
+# Stored bytes of documents whose postings one task sorts.
+INDEX_TASK_BYTES = 16 * 2**20
+
 # A document this close to the last place may still tie with it once the scores are rounded.
 _ROUNDING = 2 * 10.0**-SCORE_DECIMALS
 
@@ -37,6 +41,11 @@ _POSTING = "doc_id long, term string, tf int, field string"
 _MATCH = ["query", "doc_id"]
 
 
+def for_indexing(documents: DataFrame) -> DataFrame:
+    """The documents on all cores, and in tasks that can sort their postings in memory."""
+    return in_bounded_tasks(spread(documents), ["doc_id"], INDEX_TASK_BYTES)
+
+
 def _completed(matches: DataFrame, further: DataFrame, weights: DataFrame) -> DataFrame:
     """Add the weights of their queries' ``further`` terms to the matches, and count the terms they are ``lacking``."""
     looked_up = skew_join(matches, further.select("query", "want"), ["query"], "left")

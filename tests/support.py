@@ -1,7 +1,11 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
+import re
+import uuid
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -124,3 +128,24 @@ def assert_matches_sql(result, statement, data_dir):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def stage_sizes(spark, action):
+    """The number of tasks in each stage that ``action`` runs, in order."""
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [info.numTasks for info in map(tracker.getStageInfo, sorted(stages)) if info and info.numCompletedTasks]
+
+
+def shuffled_columns(result):
+    """The names of the columns that each shuffle of ``result`` carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

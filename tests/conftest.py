@@ -60,3 +60,9 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def as_if_megabytes(monkeypatch):
+    """Let the tables behind any rows seem to have a given size, from which operators derive their tasks."""
+    return lambda size: monkeypatch.setattr(sizing, "table_bytes", lambda _: size * 2**20, raising=False)

@@ -32,3 +32,10 @@ def test_pod_alerts_are_evaluated_in_bounded_tasks(tasks_of):
     samples = rising("container_memory_usage_bytes", 85, 1) + rising("container_spec_memory_limit_bytes", 100, 0)
     sizes = tasks_of(metrics.pod_health_alerts, samples + rising("kube_pod_container_status_restarts_total", 0, 1))
     assert sum(size >= 40 for size in sizes) == 2 and 5 in sizes
+
+
+def test_the_operands_of_rules_are_paired_in_bounded_tasks(tasks_of):
+    samples = rising("container_spec_cpu_quota", 100, 0) + rising("container_spec_cpu_period", 100, 0)
+    samples += rising("container_cpu_usage_seconds_total", 0, 1)
+    sizes = tasks_of(metrics.alert_rule_evaluation, samples, "platform_samples")
+    assert max(sizes) >= 40 and sizes.count(5) >= 2

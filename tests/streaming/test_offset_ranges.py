@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from signalyard import streaming
+from signalyard.session import overridden
 from signalyard.streaming import sql, tables
 from signalyard.streaming.offset_ranges import OffsetRanges
 from signalyard.streaming.runner import StreamSettings
@@ -71,3 +72,13 @@ def test_a_running_job_cuts_and_consumes_files_as_they_come(spark, data, out):
             query.stop()
         job.result()
     assert sorted(stored(spark, f"{out}/output_topic", "batch_id", "payload")) == list(zip([0, 0, 1, 2], "ABCD"))
+
+
+def test_a_bounded_batch_runs_no_more_tasks_for_a_larger_cluster_setting(spark, data, out, monkeypatch):
+    monkeypatch.setattr("signalyard.streaming.runner.is_single_machine", lambda _: False)
+    data.add_records("user-events", [{"timestamp": "2025-03-14T12:00:00Z"}, "x", None])
+    cores = spark.sparkContext.defaultParallelism
+    with overridden(spark, "spark.sql.shuffle.partitions", cores + 50):
+        found = streaming.consume_with_dead_letters(spark, data.path, out)
+    assert_matches_sql(found, sql.CONSUME_WITH_DEAD_LETTERS, data.path)
+    assert len(list(Path(out).glob("checkpoint/state/0/[0-9]*"))) == max(cores, 10)

@@ -39,3 +39,10 @@ def test_the_operands_of_rules_are_paired_in_bounded_tasks(tasks_of):
     samples += rising("container_cpu_usage_seconds_total", 0, 1)
     sizes = tasks_of(metrics.alert_rule_evaluation, samples, "platform_samples")
     assert max(sizes) >= 40 and sizes.count(5) >= 2
+
+
+def test_histograms_are_gathered_in_bounded_tasks(tasks_of):
+    gains = {"1": 1, "5": 97, "+Inf": 100}
+    samples = [row for le in gains for row in rising("http_server_requests_seconds_bucket", 0, gains[le], le=le)]
+    sizes = tasks_of(metrics.latency_quantile_alert, samples)
+    assert 40 in sizes and sizes.count(5) >= 2

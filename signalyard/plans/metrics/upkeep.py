@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard import clock
-from signalyard.clock import HOUR, MINUTE
+from signalyard.clock import DAY, HOUR, MINUTE
 from signalyard.functions.columns import first_match
-from signalyard.functions.labels import label_text, sorted_labels
+from signalyard.functions.labels import label_text
 from signalyard.functions.times import bin_start
-from signalyard.operators.joins import skew_join
+from signalyard.operators.batches import Batches
 from signalyard.operators.relabel import ADDRESS, LabelRule, NameRule, relabel
-from signalyard.operators.series import SERIES, Grid, counter_windows
+from signalyard.operators.series import SERIES, Grid, counter_windows, per_series_and_time
 from signalyard.operators.sizing import spread
 from signalyard.sources import lake
 from signalyard.sources.catalog import read_table
@@ -62,20 +62,23 @@ def metric_relabel(
 ) -> DataFrame:
     """Write all samples under clean names and labels to ``samples``; return what each series became."""
     out = output_folder(spark, "metric_relabel", out_dir)
-    identity = ["old_metric", "address", "old_entries"]
+    identity = F.col("metric").alias("old_metric"), "address", F.map_entries("label_set").alias("old_entries")
     samples = spread(read_table(spark, data_dir, "metric_samples")).select(
-        F.col("metric").alias("old_metric"), "address", sorted_labels().alias("old_entries"), "ts", "reading"
+        F.struct(*identity).alias("series"), bin_start("ts", DAY).alias("day"), "ts", "reading"
     )
-    series = (
-        samples.groupBy(*identity)
-        .agg(F.count("*").alias("samples"))
-        .withColumns({"metric": F.col("old_metric"), "label_set": F.map_from_entries("old_entries")})
-        .withColumn("old_labels", label_text())
-    )
-    # The rules run once per series, not once per sample.
-    renamed = spill(relabel(series, name_rules, label_rules))
-    clean = skew_join(samples, renamed, identity).select("metric", "address", "label_set", "ts", "reading")
-    lake.overwrite(clean, f"{out}/samples")
+    days = spill(samples.groupBy("series", "day").agg(F.count("*").alias("samples")))
+    days = days.select("*", "series.*").withColumn("old_entries", F.sort_array("old_entries"))
+
+    def relabelled(series: DataFrame) -> DataFrame:
+        old = {"metric": F.col("old_metric"), "label_set": F.map_from_entries("old_entries")}
+        return relabel(series.withColumns(old).withColumn("old_labels", label_text()), name_rules, label_rules)
+
+    # The rules run once per series and day, not once per sample, and a task holds only the series of its batch.
+    batches, keys = Batches(samples), ["series", "day"]
+    names = batches.numbered(relabelled(days).select(*keys, "metric", "address", "label_set"), *keys)
+    clean = batches.answered(batches.dealt(samples, *keys), names, keys)
+    lake.overwrite(clean.select("metric", "address", "label_set", "ts", "reading"), f"{out}/samples")
+    renamed = relabelled(days.groupBy("old_metric", "address", "old_entries").agg(F.sum("samples").alias("samples")))
     return renamed.select(
         F.col("old_metric").alias("metric"),
         "address",

@@ -46,3 +46,11 @@ def test_histograms_are_gathered_in_bounded_tasks(tasks_of):
     samples = [row for le in gains for row in rising("http_server_requests_seconds_bucket", 0, gains[le], le=le)]
     sizes = tasks_of(metrics.latency_quantile_alert, samples)
     assert 40 in sizes and sizes.count(5) >= 2
+
+
+def test_samples_are_relabelled_in_batches_whatever_their_day_or_label_order(spark, tasks_of, out):
+    labels = [("a", "1"), ("b", "2")]
+    points = [(labels, at(), 1.0), (labels, at(), 1.0), (labels[::-1], at(), None), (labels, at(-(10**6)), 2.0)]
+    assert 10 in tasks_of(metrics.metric_relabel, [("up", "h:1", *point) for point in points], out_dir=out)
+    clean = [*labels, ("instance", "h")]
+    assert_rows(stored(spark, f"{out}/samples"), [("up", "h:1", clean, *point[1:]) for point in points])

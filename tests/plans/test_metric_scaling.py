@@ -54,3 +54,9 @@ def test_samples_are_relabelled_in_batches_whatever_their_day_or_label_order(spa
     assert 10 in tasks_of(metrics.metric_relabel, [("up", "h:1", *point) for point in points], out_dir=out)
     clean = [*labels, ("instance", "h")]
     assert_rows(stored(spark, f"{out}/samples"), [("up", "h:1", clean, *point[1:]) for point in points])
+
+
+def test_request_durations_are_recorded_from_bounded_tasks(tasks_of):
+    samples = rising("http_server_requests_seconds_sum", 0, 3, job="shop")
+    samples += rising("http_server_requests_seconds_count", 0, 7, job="shop")
+    assert 40 in tasks_of(metrics.request_duration_recording, samples)

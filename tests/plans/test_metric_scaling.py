@@ -60,3 +60,7 @@ def test_request_durations_are_recorded_from_bounded_tasks(tasks_of):
     samples = rising("http_server_requests_seconds_sum", 0, 3, job="shop")
     samples += rising("http_server_requests_seconds_count", 0, 7, job="shop")
     assert 40 in tasks_of(metrics.request_duration_recording, samples)
+
+
+def test_counter_rates_are_taken_in_bounded_tasks(tasks_of):
+    assert 40 in tasks_of(metrics.counter_rates, rising("calls_total", 0, 3) + rising("calls_total", 30, -1))

@@ -102,16 +102,17 @@ def metric_retention_rollup(
     out = output_folder(spark, "metric_retention_rollup", out_dir)
     kept_since = {period_s: now - timedelta(days=days) for period_s, days in sorted(retention_days.items())}
     period_s = first_match((F.col("ts") >= since, period_s) for period_s, since in kept_since.items())
-    rollup = (
-        read_series(spark, data_dir, F.col("ts") >= min(kept_since.values()))
-        .withColumn("period_s", period_s)
-        .groupBy(*SERIES, "period_s", bin_start("ts", F.col("period_s")).alias("period_start"))
-        .agg(
-            F.count("*").alias("sample_count"),
-            F.sum("reading").alias("total"),
-            F.min("reading").alias("minimum"),
-            F.max("reading").alias("maximum"),
-            F.avg("reading").alias("average"),
-        )
+    series = read_series(spark, data_dir, F.col("ts") >= min(kept_since.values())).withColumn("period_s", period_s)
+    rollup = per_series_and_time(
+        series.withColumn("period_start", bin_start("ts", F.col("period_s"))),
+        [*SERIES, "period_s"],
+        "period_start",
+        F.count("*").alias("sample_count"),
+        F.sum("reading").alias("total"),
+        F.min("reading").alias("minimum"),
+        F.max("reading").alias("maximum"),
+        F.avg("reading").alias("average"),
     )
-    return lake.overwrite(rollup, f"{out}/rollup", ["period_s"])
+    # Each task writes its own periods. Gathering them by folder would bring a few tasks millions of rows to sort.
+    lake.folder_writer(rollup).partitionBy("period_s").mode("overwrite").parquet(f"{out}/rollup")
+    return lake.read_like(rollup, f"{out}/rollup")

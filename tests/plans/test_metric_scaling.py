@@ -64,3 +64,8 @@ def test_request_durations_are_recorded_from_bounded_tasks(tasks_of):
 
 def test_counter_rates_are_taken_in_bounded_tasks(tasks_of):
     assert 40 in tasks_of(metrics.counter_rates, rising("calls_total", 0, 3) + rising("calls_total", 30, -1))
+
+
+def test_samples_are_settled_and_rolled_up_in_bounded_tasks(tasks_of):
+    samples = rising("load", 0, 3) + rising("load", 30, -1) + [("load", "a:1", [], at(-(10**7)), 1.0)]
+    assert tasks_of(metrics.metric_retention_rollup, samples).count(40) == 2

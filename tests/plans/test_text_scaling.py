@@ -36,3 +36,11 @@ def test_enrichment_shuffles_no_row_per_word_when_the_lists_cannot_be_broadcast(
     ]
     assert shuffles and not any("tf" in columns for columns in shuffles)
     assert {"_batch", "lang", "phrase"} in shuffles
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_key_phrases_are_ranked_without_shuffling_the_phrases_of_each_document(spark, texts):
+    phrases = search.key_phrases(spark, texts)
+    shuffles = shuffled_columns(phrases)
+    assert shuffles and not any({"doc_id", "term"} <= columns for columns in shuffles)
+    assert_matches_sql(phrases, sql.KEY_PHRASES, texts)

@@ -1,7 +1,7 @@
 """A stored inverted index that keeps the fields of documents apart, and ranked search in it.
 
 A term weighs, in each searched field, its count there times ``ln((N + 1) / (df + 1))`` of that field. Each
-task writes the postings of its own documents in order of term, so only document frequencies are shuffled.
+task writes the postings of its own documents in order of term, so building shuffles no postings.
 
 A search reads the postings of the asked terms and nothing else. Few of a query's terms propose documents: the
 rarest if all are needed, and otherwise those without which no document can win (Turtle and Flood, 1995). The
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import ColumnOrName
 from signalyard.functions.numbers import sum_or_zero
 from signalyard.functions.text import tokens
+from signalyard.operators.batches import BATCH, BATCH_BYTES, Batches
 from signalyard.operators.joins import sieved, skew_join
 from signalyard.operators.ranking import top_per_group
 from signalyard.operators.retrieval import SCORE_DECIMALS, best_first, idf, term_counts
@@ -49,13 +50,16 @@ def for_indexing(documents: DataFrame) -> DataFrame:
 def _completed(matches: DataFrame, further: DataFrame, weights: DataFrame) -> DataFrame:
     """Add the weights of their queries' ``further`` terms to the matches, and count the terms they are ``lacking``."""
     looked_up = skew_join(matches, further.select("query", "want"), ["query"], "left")
+    batches = Batches(weights)
     return (
-        looked_up.join(weights, ["want", "doc_id"], "left")
-        .groupBy(*_MATCH)
+        batches.dealt(looked_up, "doc_id")
+        .join(batches.dealt(weights, "doc_id"), ["doc_id", "want", BATCH], "left")
+        .groupBy(*_MATCH, BATCH)
         .agg(
             (F.max("score") + sum_or_zero("weight")).alias("score"),
             (F.count("want") - F.count("weight")).alias("lacking"),
         )
+        .drop(BATCH)
     )
 
 
@@ -127,7 +131,7 @@ class SearchIndex:
         known = spill(asked_for(self.terms).join(by_field, ["field", "term"]))
         postings = asked_for(self.postings.where(F.col("field").isin(searched)))
         weights = (
-            skew_join(postings, known, ["field", "term"])
+            in_bounded_tasks(skew_join(postings, known, ["field", "term"]), ["want", "doc_id"], BATCH_BYTES)
             .groupBy("want", "doc_id")
             .agg(F.sum(F.col("tf") * idf(self.documents, "holders")).alias("weight"))
         )

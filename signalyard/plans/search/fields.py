@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import text_after
-from signalyard.operators.search_index import Mode, SearchIndex
-from signalyard.operators.sizing import spread
+from signalyard.operators.search_index import Mode, SearchIndex, for_indexing
 from signalyard.sources.catalog import read_table
 from signalyard.workspace import output_folder
 
@@ -17,7 +16,7 @@ from signalyard.workspace import output_folder
 def index_documents(documents: DataFrame, folder: str) -> SearchIndex:
     """Index each document's first line as its ``title`` and the rest as its ``body``."""
     fields = {"title": F.substring_index("text", "\n", 1), "body": text_after("text", "\n")}
-    return SearchIndex.build(spread(documents), fields, folder)
+    return SearchIndex.build(for_indexing(documents), fields, folder)
 
 
 def fielded_search(

@@ -44,3 +44,12 @@ def test_key_phrases_are_ranked_without_shuffling_the_phrases_of_each_document(s
     shuffles = shuffled_columns(phrases)
     assert shuffles and not any({"doc_id", "term"} <= columns for columns in shuffles)
     assert_matches_sql(phrases, sql.KEY_PHRASES, texts)
+
+
+def test_a_larger_corpus_is_indexed_and_searched_in_more_tasks(spark, data, texts, as_if_megabytes):
+    data.add("benchmark", [(0, "gut so. Bad Ems nicht gut, unheard")])
+    as_if_megabytes(80)
+    sizes = stage_sizes(
+        spark, lambda: assert_matches_sql(search.fielded_search(spark, texts), sql.FIELDED_SEARCH, texts)
+    )
+    assert 5 in sizes and sizes.count(20) >= 3

@@ -69,3 +69,9 @@ def test_counter_rates_are_taken_in_bounded_tasks(tasks_of):
 def test_samples_are_settled_and_rolled_up_in_bounded_tasks(tasks_of):
     samples = rising("load", 0, 3) + rising("load", 30, -1) + [("load", "a:1", [], at(-(10**7)), 1.0)]
     assert tasks_of(metrics.metric_retention_rollup, samples).count(40) == 2
+
+
+def test_node_figures_are_gathered_in_bounded_tasks(tasks_of):
+    samples = rising("node_memory_Active_bytes", 10, 1) + rising("node_memory_MemTotal_bytes", 100, 0)
+    sizes = tasks_of(metrics.node_dashboard_panels, samples + rising("node_cpu_seconds_total", 0, 30, mode="user"))
+    assert sum(size >= 40 for size in sizes) == 2 and sizes[-1] == 5

@@ -23,14 +23,26 @@ from signalyard.workspace import output_folder
 BATCH_BYTES = 4 * 2**20
 CHUNK_BYTES = 2**18
 
+# Workers outlive their tasks, and by default Arrow and NumPy each keep the most memory that they ever needed.
+# With these settings they share one heap, which hands large blocks and spare room back to the system.
+WORKER_ENVIRONMENT = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(4 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(16 * 2**20),
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+}
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors, and bound the session's Arrow batches by bytes, since texts vary in length.
 
-    The bound stays, because it is needed whenever a result is computed. A smaller one is left as it is.
+    The bound stays, because it is needed whenever a result is computed. A smaller one is left as it is, and so is
+    any part of the ``WORKER_ENVIRONMENT`` that the session has set through ``spark.executorEnv``.
     """
     if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    for name, value in WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     _ship_package(spark)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 import uuid
 from array import array
 from collections.abc import Callable
@@ -28,6 +29,9 @@ LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 REMEMBERED_BYTES = 64 * 2**20
 WORDS_PER_CALL = 128
 
+# A worker that has encoded nothing for so long gives up its tokenizer and words, to make room for other jobs.
+IDLE_S = 3.0
+
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " It's  a\tprobe,\r\n of 12 spaces . \n\nÉtude\x0b'll\x0cend, e.g.,it's... the end. "
 
@@ -57,7 +61,31 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text (null: empty), without added special tokens, truncation or padding."""
-        return _encoder(self)(texts.fill_null("").cast(pa.string()))
+        with _in_use:
+            return _encoder(self)(texts.fill_null("").cast(pa.string()))
+
+
+class _IdleRelease:
+    """Forgets the loaded encoder once ``IDLE_S`` have passed outside a ``with`` block."""
+
+    _timer: threading.Timer | None = None
+
+    def __enter__(self) -> None:
+        if self._timer:
+            self._timer.cancel()
+
+    def __exit__(self, *_: object) -> None:
+        self._timer = timer = threading.Timer(IDLE_S, self._release)
+        timer.daemon = True
+        timer.start()
+
+    @staticmethod
+    def _release() -> None:
+        _encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
+
+
+_in_use = _IdleRelease()
 
 
 @lru_cache(maxsize=1)

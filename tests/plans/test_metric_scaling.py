@@ -75,3 +75,26 @@ def test_node_figures_are_gathered_in_bounded_tasks(tasks_of):
     samples = rising("node_memory_Active_bytes", 10, 1) + rising("node_memory_MemTotal_bytes", 100, 0)
     sizes = tasks_of(metrics.node_dashboard_panels, samples + rising("node_cpu_seconds_total", 0, 30, mode="user"))
     assert sum(size >= 40 for size in sizes) == 2 and sizes[-1] == 5
+
+
+@pytest.fixture
+def files_per_scan_task(spark, data, as_if_megabytes):
+    """Check a job against its SQL over many files that pass for 8 MB each, and return how many a task reads."""
+    files = 3 * spark.sparkContext.defaultParallelism
+    as_if_megabytes(8 * files)
+
+    def run(job, samples):
+        for number in range(files):
+            data.add("metric_samples", samples[number::files])
+        settings, statement = spark.conf.getAll, getattr(sql, job.__name__.upper())
+        sizes = stage_sizes(spark, lambda: assert_matches_sql(job(spark, data.path), statement, data.path))
+        assert spark.conf.getAll == settings and not spark.catalog.listTables("global_temp", "scan_*")
+        return files / sizes[0]
+
+    return run
+
+
+def test_request_durations_are_read_in_bounded_splits(files_per_scan_task):
+    samples = rising("http_server_requests_seconds_sum", 0, 3, job="shop")
+    samples += rising("http_server_requests_seconds_count", 0, 7, job="shop")
+    assert files_per_scan_task(metrics.request_duration_recording, samples) == 1

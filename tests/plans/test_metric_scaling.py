@@ -98,3 +98,8 @@ def test_request_durations_are_read_in_bounded_splits(files_per_scan_task):
     samples = rising("http_server_requests_seconds_sum", 0, 3, job="shop")
     samples += rising("http_server_requests_seconds_count", 0, 7, job="shop")
     assert files_per_scan_task(metrics.request_duration_recording, samples) == 1
+
+
+def test_counters_are_read_in_bounded_splits(files_per_scan_task):
+    samples = rising("calls_total", 0, 3) + rising("calls_total", 30, -1)
+    assert files_per_scan_task(metrics.counter_rates, samples) == 1

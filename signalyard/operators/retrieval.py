@@ -123,6 +123,54 @@ def top_matches(entries: DataFrame, keys: Sequence[str], queries: DataFrame, cou
     return top_per_group(contenders(entries, keys, queries, count), ["item_id"], best_first("score", keys), count)
 
 
+def _line(term: ColumnOrName) -> Column:
+    """A term escaped so that it is one line, and no other term the same line."""
+    return F.replace(F.replace(term, F.lit("\\"), F.lit(r"\\")), F.lit("\n"), F.lit(r"\n"))
+
+
+def _shard(line: ColumnOrName, batches: Batches) -> Column:
+    """The number of the task that counts a term over all batches."""
+    return F.pmod(F.xxhash64(line), F.lit(batches.count)).cast("int")
+
+
+def _code(line: ColumnOrName) -> Column:
+    """Four bytes that tell nearly all terms of a shard apart."""
+    return F.hash(line)
+
+
+def _shared_terms(dealt: DataFrame, terms: Column, batches: Batches) -> DataFrame:
+    """Each batch's terms that have several ``holders`` in all, named by ``shard`` and ``code``.
+
+    A term's ``line`` is given only if another term has that name too. All that a batch and a shard tell
+    each other travels as one row, since a row for each term would take twice the room.
+    """
+    held = dealt.select(BATCH, F.explode(F.array_distinct(terms)).alias("term")).dropna(subset="term")
+    asked = (
+        held.groupBy(BATCH, _line("term").alias("line"))
+        .count()
+        .groupBy(_shard("line", batches).alias("shard"), BATCH)
+        .agg(F.collect_list(F.struct("line", F.col("count").cast("int").alias("count"))).alias("own"))
+        .select("shard", BATCH, F.array_join("own.line", "\n").alias("lines"), "own.count")
+        .repartitionById(batches.count, "shard")
+        .select("shard", BATCH, F.inline(F.arrays_zip(F.split("lines", "\n"), "count")).alias("line", "count"))
+    )
+    same_code = Window.partitionBy("code", "shard").orderBy("line")
+    counted = asked.withColumn("code", _code("line")).select(
+        "*",
+        F.sum("count").over(same_code.rangeBetween(Window.currentRow, Window.currentRow)).alias("holders"),
+        F.sum("count").over(same_code.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all"),
+    )
+    answer = F.struct("code", F.when(F.col("holders") < F.col("all"), F.col("line")).alias("line"), "holders")
+    return (
+        counted.where("holders > 1")
+        .groupBy(BATCH, "shard")
+        .agg(F.collect_list(answer).alias("own"))
+        .select(BATCH, "shard", "own.code", "own.line", "own.holders")
+        .repartitionById(batches.count, BATCH)
+        .select(BATCH, "shard", F.inline(F.arrays_zip("code", "line", "holders")))
+    )
+
+
 def characteristic_terms(entries: DataFrame, keys: Sequence[str], terms: Column, count: int) -> DataFrame:
     """Of each entry's ``terms``, the ``count`` with the highest TF-IDF ``score``.
 
@@ -130,11 +178,14 @@ def characteristic_terms(entries: DataFrame, keys: Sequence[str], terms: Column,
     """
     batches = Batches(entries)
     dealt = batches.shared(entries, *keys)
-    own = dealt.select(BATCH, F.explode(F.array_distinct(terms)).alias("term")).groupBy(BATCH, "term").count()
-    holders = F.sum("count").over(Window.partitionBy("term")).alias("holders")
-    # Most terms occur in one entry only. Leaving those out keeps the side that is joined in small.
-    shared = own.repartition(batches.count, "term").select(BATCH, "term", holders).where("holders > 1")
-    score = F.col("tf") * idf(entries.count(), F.coalesce("holders", F.lit(1)))
-    counts = batches.answered(term_counts(dealt, [*keys, BATCH], terms), shared, ["term"])
-    scored = counts.select(*keys, BATCH, "term", score.alias("score"))
+    shared, line = _shared_terms(dealt, terms, batches).alias("shared"), _line("own.term")
+    same_term = (
+        (F.col(f"shared.{BATCH}") == F.col(f"own.{BATCH}"))
+        & (F.col("shared.shard") == _shard(line, batches))
+        & (F.col("shared.code") == _code(line))
+        & (F.isnull("shared.line") | (F.col("shared.line") == line))
+    )
+    counts = term_counts(dealt, [*keys, BATCH], terms).alias("own").join(shared.hint("shuffle_hash"), same_term, "left")
+    score = F.col("tf") * idf(entries.count(), F.coalesce("shared.holders", F.lit(1)))
+    scored = counts.select("own.*", score.alias("score")).drop("tf")
     return top_per_group(scored, [*keys, BATCH], best_first("score", ["term"]), count).drop(BATCH)

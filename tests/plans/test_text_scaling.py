@@ -1,11 +1,15 @@
 """Text jobs keep the words of a document in one task. The texts and word lists are made up for the tests."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
+from signalyard.operators import retrieval
 from signalyard.plans import search
 from signalyard.plans.search import sql
 from signalyard.sources import lake
-from tests.support import assert_matches_sql, rows, shuffled_columns, stage_sizes
+from tests.support import assert_matches_sql, assert_rows, frame, rows, shuffled_columns, shuffled_rows, stage_sizes
 
 
 @pytest.fixture
@@ -46,6 +50,24 @@ def test_key_phrases_are_ranked_without_shuffling_the_phrases_of_each_document(s
     assert_matches_sql(phrases, sql.KEY_PHRASES, texts)
 
 
+def test_the_phrases_of_a_batch_are_counted_without_shuffling_a_row_for_each(spark, data):
+    written = [" ".join(f"w{word}" for word in range(100 * n, 100 * n + 500)) for n in range(20)]
+    path = data.add("documents", list(enumerate(written)))
+    phrases = search.key_phrases(spark, path)
+    assert len(written) <= shuffled_rows(phrases) < 100
+    assert_matches_sql(phrases, sql.KEY_PHRASES, path)
+
+
+@pytest.mark.parametrize("code", [F.hash, F.length])
+def test_terms_keep_their_own_counts_whatever_their_codes_and_characters(spark, monkeypatch, code):
+    monkeypatch.setattr(retrieval, "_code", code)
+    terms = ["", "a\nb", r"a\nb", r"a\\nb", "\n", "\\", "é😀", *(f"t{n}" for n in range(10, 40))]
+    entries = frame(spark, "id long, terms array<string>", [(n, [None, *terms[n:] * 2]) for n in range(40)])
+    scored = retrieval.characteristic_terms(entries, ["id"], F.col("terms"), len(terms))
+    expected = [(n, term, 2 * math.log(41 / (last + 2))) for last, term in enumerate(terms) for n in range(last + 1)]
+    assert_rows(scored.select("id", "term", "score"), expected)
+
+
 def test_a_larger_corpus_is_indexed_and_searched_in_more_tasks(spark, data, texts, as_if_megabytes):
     data.add("benchmark", [(0, "gut so. Bad Ems nicht gut, unheard")])
     as_if_megabytes(80)

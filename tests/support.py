@@ -149,3 +149,17 @@ def shuffled_columns(result):
         result.explain("formatted")
     inputs = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", plan.getvalue())
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def shuffled_rows(result):
+    """How many rows all shuffles write while ``result`` is collected."""
+
+    def written(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, below = node.metrics().get("shuffleRecordsWritten"), node.children()
+        count = own.get().value() if own.isDefined() else 0
+        return count + sum(written(below.apply(index)) for index in range(below.size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())

@@ -16,10 +16,8 @@ from signalyard.functions.times import bin_start
 from signalyard.operators.batches import Batches
 from signalyard.operators.relabel import ADDRESS, LabelRule, NameRule, relabel
 from signalyard.operators.series import SERIES, Grid, counter_windows, per_series_and_time
-from signalyard.operators.sizing import spread
 from signalyard.sources import lake
-from signalyard.sources.catalog import read_table
-from signalyard.sources.metrics import read_samples, read_series
+from signalyard.sources.metrics import read_samples, read_series, scan_samples
 from signalyard.workspace import output_folder, spill
 
 # The bean names that brokers and their coordinators export, and what they become.
@@ -63,7 +61,7 @@ def metric_relabel(
     """Write all samples under clean names and labels to ``samples``; return what each series became."""
     out = output_folder(spark, "metric_relabel", out_dir)
     identity = F.col("metric").alias("old_metric"), "address", F.map_entries("label_set").alias("old_entries")
-    samples = spread(read_table(spark, data_dir, "metric_samples")).select(
+    samples = scan_samples(spark, data_dir, F.lit(True)).select(
         F.struct(*identity).alias("series"), bin_start("ts", DAY).alias("day"), "ts", "reading"
     )
     days = spill(samples.groupBy("series", "day").agg(F.count("*").alias("samples")))

@@ -3,11 +3,18 @@
 They pass for 40 MB: 40 tasks where samples are sorted, 10 batches, and 5 tasks where steps are grouped.
 """
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from signalyard.operators import sizing
+from signalyard.operators.series import is_metric
 from signalyard.plans import metrics
 from signalyard.plans.metrics import sql
-from tests.support import assert_matches_sql, assert_rows, at, stage_sizes, stored
+from signalyard.session import overridden
+from signalyard.sources.catalog import SCHEMAS, read_table
+from signalyard.sources.metrics import read_samples
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, rows, stage_sizes, stored
 
 
 def rising(metric, first, gain, **labels):
@@ -103,3 +110,63 @@ def test_request_durations_are_read_in_bounded_splits(files_per_scan_task):
 def test_counters_are_read_in_bounded_splits(files_per_scan_task):
     samples = rising("calls_total", 0, 3) + rising("calls_total", 30, -1)
     assert files_per_scan_task(metrics.counter_rates, samples) == 1
+
+
+def rows_per_task(samples):
+    return [count for _, count in rows(samples.groupBy(F.spark_partition_id()).count())]
+
+
+@pytest.fixture
+def as_if_huge_row_groups(monkeypatch):
+    """Let more than twenty samples, or bytes of them, be too many for one task."""
+    for bound in ("SCAN_ROWS", "SORT_ROWS", "COPY_FILE_ROWS", "COPY_SPLIT_BYTES"):
+        monkeypatch.setattr(sizing, bound, 20, raising=False)
+
+
+def test_the_counters_of_a_huge_row_group_are_shared_among_tasks(spark, data, as_if_huge_row_groups):
+    samples = rising("calls_total", 0, 3, a="1", b=None) + rising("calls_total", 30, -1, b=None, a="1")
+    samples += [("calls_total", "a:1", [], at(), reading) for reading in (None, float("nan"), float("inf"))]
+    path = data.add("metric_samples", samples + rising("load", 0, 1))
+    sizes = rows_per_task(read_samples(spark, path, is_metric("calls_total")))
+    assert max(sizes) <= 20 and sum(sizes) == 80
+    assert_matches_sql(metrics.counter_rates(spark, path), sql.COUNTER_RATES, path)
+
+
+def test_steps_after_a_huge_row_group_take_their_tasks_from_the_whole_table(spark, data, as_if_huge_row_groups):
+    path = data.add("metric_samples", rising("calls_total", 0, 3) + rising("load", 0, 1))
+    table, read = read_table(spark, path, "metric_samples"), read_samples(spark, path, is_metric("calls_total"))
+    assert read.inputFiles() != table.inputFiles() and sizing.task_count(read, 1) == sizing.task_count(table, 1)
+
+
+def test_a_few_samples_of_a_huge_row_group_are_read_in_place(spark, data, as_if_huge_row_groups):
+    path = data.add("metric_samples", rising("calls_total", 0, 3)[:20] + rising("load", 0, 1))
+    table, read = read_table(spark, path, "metric_samples"), read_samples(spark, path, is_metric("calls_total"))
+    assert read.inputFiles() == table.inputFiles() and read.count() == 20
+
+
+def test_a_huge_row_group_without_counters_has_no_rates(spark, data, as_if_huge_row_groups):
+    assert_rows(metrics.counter_rates(spark, data.add("metric_samples", rising("load", 0, 1))), [])
+
+
+@pytest.mark.parametrize(
+    "job", [metrics.metric_relabel, metrics.metric_retention_rollup, metrics.alert_rule_evaluation]
+)
+def test_jobs_lose_no_sample_of_a_huge_row_group(spark, data, as_if_huge_row_groups, job):
+    samples = rising("container_spec_cpu_quota", 100, 0) + rising("container_spec_cpu_period", 100, 0)
+    for table in ("metric_samples", "platform_samples"):
+        data.add(table, samples + 2 * rising("container_cpu_usage_seconds_total", 0, 1))
+    assert_matches_sql(job(spark, data.path), getattr(sql, job.__name__.upper()), data.path)
+
+
+def test_one_file_of_small_row_groups_is_read_in_place_and_keeps_its_splits(
+    spark, tmp_path, as_if_megabytes, monkeypatch
+):
+    cores, file = spark.sparkContext.defaultParallelism, tmp_path / "metric_samples.parquet"
+    samples = [row for number in range(4 * cores) for row in rising("calls_total", 0, 3, number=str(number))]
+    pq.write_table(arrow_table(SCHEMAS["metric_samples"], samples), file, row_group_size=20)
+    as_if_megabytes(8 * 4 * cores)
+    monkeypatch.setattr(sizing, "TRIVIAL_BYTES", 0)
+    with overridden(spark, "spark.sql.files.openCostInBytes", 1):
+        read = read_samples(spark, str(tmp_path), is_metric("calls_total"))
+        sizes = rows_per_task(read)
+    assert len(sizes) > cores and sum(sizes) == len(samples) and read.inputFiles() == [file.as_uri()]

@@ -3,6 +3,9 @@
 They pass for 40 MB: 40 tasks where samples are sorted, 10 batches, and 5 tasks where steps are grouped.
 """
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from signalyard.plans.metrics import sql
 from signalyard.session import overridden
 from signalyard.sources.catalog import SCHEMAS, read_table
 from signalyard.sources.metrics import read_samples
+from signalyard.workspace import releasing_spills
 from tests.support import arrow_table, assert_matches_sql, assert_rows, at, rows, stage_sizes, stored
 
 
@@ -170,3 +174,35 @@ def test_one_file_of_small_row_groups_is_read_in_place_and_keeps_its_splits(
         read = read_samples(spark, str(tmp_path), is_metric("calls_total"))
         sizes = rows_per_task(read)
     assert len(sizes) > cores and sum(sizes) == len(samples) and read.inputFiles() == [file.as_uri()]
+
+
+def test_many_samples_in_few_bytes_are_split_by_rows_and_read_in_place(spark, data, monkeypatch):
+    files = 4 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        data.add("metric_samples", rising("calls_total", 0, 3, number=str(number)))
+    for bound, value in {"SCAN_ROWS": 40, "SORT_ROWS": 80, "COPY_SPLIT_BYTES": 20}.items():
+        monkeypatch.setattr(sizing, bound, value)
+    read = read_samples(spark, data.path, is_metric("calls_total"))
+    assert rows_per_task(read) == [40] * files
+    assert set(read.inputFiles()) == set(read_table(spark, data.path, "metric_samples").inputFiles())
+    assert_matches_sql(metrics.counter_rates(spark, data.path), sql.COUNTER_RATES, data.path)
+
+
+def test_one_small_file_of_many_samples_is_split_by_rows_and_read_in_place(spark, tmp_path, monkeypatch):
+    groups, file = 4 * spark.sparkContext.defaultParallelism, tmp_path / "metric_samples.parquet"
+    samples = [row for number in range(groups) for row in rising("calls_total", 0, 3, number=str(number))]
+    pq.write_table(arrow_table(SCHEMAS["metric_samples"], samples), file, row_group_size=40)
+    for bound, value in {"SCAN_ROWS": 20, "SORT_ROWS": 80, "COPY_SPLIT_BYTES": 20}.items():
+        monkeypatch.setattr(sizing, bound, value)
+    read = read_samples(spark, str(tmp_path), is_metric("calls_total"))
+    sizes = rows_per_task(read)
+    assert max(sizes) <= 80 and sum(sizes) == len(samples) and read.inputFiles() == [file.as_uri()]
+
+
+def test_the_copy_of_a_huge_row_group_is_released_like_other_spills(spark, data, as_if_huge_row_groups):
+    path = data.add("metric_samples", rising("calls_total", 0, 3))
+    with releasing_spills(spark):
+        files = [Path(urlparse(file).path) for file in metrics.counter_rates(spark, path).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert read_table(spark, path, "metric_samples").count() == 40
